@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import Awkward
+from tests.support import write_data_folder
 from wordtrail.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,3 +41,32 @@ def medium_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return Awkward(20240201).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, awkward_tables) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def sql_settings(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wordtrail import schemas
 from wordtrail.functions.times import EPOCH, MILLISECOND
+from wordtrail.plans.catalog import sql_definitions
 
 
 def at(text: str) -> datetime:
@@ -66,17 +67,27 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in schemas.TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
-def records(rows: DataFrame) -> list[dict]:
-    return rows.toArrow().to_pylist()
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    return duck(data_dir).sql(sql).to_arrow_table()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def defined_result(data_dir: str, query: str) -> pa.Table:
+    """What the query's SQL definition gives."""
+    return run_sql(data_dir, sql_definitions()[query])
+
+
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return _as_table(rows).to_pylist()
+
+
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
-    selected = rows.select(*columns) if columns else rows
+    selected = rows.select(list(columns)) if columns else rows
     return sorted((tuple(row.values()) for row in records(selected)), key=_sort_key)
 
 
@@ -84,15 +95,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any order, with floats equal up to summation error."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.columns == expected.column_names
-    found = tuples(actual)
-    wanted = sorted((tuple(row.values()) for row in expected.to_pylist()), key=_sort_key)
-    for one, other in zip(found, wanted):
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names, f"got columns {actual.column_names}"
+    for one, other in zip(tuples(actual), tuples(expected)):
         assert all(map(_same_value, one, other)), f"got {one}, expected {other}"
-    assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _sort_key(row: tuple) -> list[tuple]:

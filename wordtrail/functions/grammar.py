@@ -57,20 +57,20 @@ PARTICLE_CLASS = "助詞"
 ENDING_PARTICLES = ("て", "で")
 
 # How a tagger writes a missing feature, and what stands between the meanings of a conjugation.
-MISSING_MARKS = ("", "*")
+MISSING_MARK = "*"
 MEANING_SEPARATOR = " · "
 
 NON_WORD_CLASSES = ("symbol", "whitespace")
 
 
-def feature(value: Column, missing: Column | str = "") -> Column:
-    """A tagger's feature, or ``missing`` where the tagger gave none."""
-    return F.when(~value.isin(*MISSING_MARKS), value).otherwise(missing)
+def feature(value: Column) -> Column:
+    """A tagger's feature, or ``''`` where the tagger gave none."""
+    return F.when(value != MISSING_MARK, value).otherwise("")
 
 
 def pos_english(pos: Column, names: Mapping[str, str] = POS_ENGLISH) -> Column:
     """The English name of a word class. Unknown classes pass through."""
-    return F.coalesce(look_up(names, pos), pos)
+    return F.coalesce(look_up(names, pos), feature(pos))
 
 
 def ending_meaning(surface: Column, meanings: Mapping[str, str] = ENDING_MEANINGS) -> Column:
@@ -80,12 +80,12 @@ def ending_meaning(surface: Column, meanings: Mapping[str, str] = ENDING_MEANING
 
 def clean_features(morpheme: Column, pos_names: Mapping[str, str] = POS_ENGLISH) -> Column:
     """A raw morpheme with no feature missing: the lemma falls back to the surface, others to ''."""
-    pos = feature(morpheme["pos1"])
+    surface, lemma, pos = morpheme["surface"], morpheme["lemma"], morpheme["pos1"]
     return F.struct(
-        morpheme["surface"].alias("surface"),
-        feature(morpheme["lemma"], morpheme["surface"]).alias("lemma"),
+        surface.alias("surface"),
+        F.when((lemma != "") & (lemma != MISSING_MARK), lemma).otherwise(surface).alias("lemma"),
         feature(morpheme["kana"]).alias("reading"),
-        pos.alias("pos"),
+        feature(pos).alias("pos"),
         pos_english(pos, pos_names).alias("pos_en"),
         feature(morpheme["ctype"]).alias("ctype"),
         feature(morpheme["cform"]).alias("cform"),
@@ -118,39 +118,44 @@ def final_form(forms: Column) -> Column:
     return or_empty(F.try_element_at(F.array_remove(forms, ""), F.lit(-1)))
 
 
-def group_phrases(morphemes: Column) -> Column:
-    """Cut an array of cleaned morphemes into phrases: a head with its endings, or one morpheme.
+def phrase_sizes(morphemes: Column) -> Column:
+    """For each raw morpheme of an array, the size of the phrase that starts there, or else 0.
 
-    The morphemes are spelled as one letter each (head, ending, other), which makes a phrase a
-    match of ``he*|.`` and keeps the work linear in the length of the text.
+    A phrase is a head with the endings right after it, or any other single morpheme. Spelling the
+    morphemes as one letter each (head, ending, other) makes that a match of ``he*|.``, and keeps
+    the work linear in the length of the text.
     """
 
     def role(morpheme: Column) -> Column:
-        ending = is_ending(morpheme["pos"], morpheme["surface"])
-        return F.when(is_head(morpheme["pos"]), "h").when(ending, "e").otherwise("o")
+        pos = morpheme["pos1"]
+        ending = is_ending(pos, morpheme["surface"])
+        return F.when(is_head(pos), "h").when(ending, "e").otherwise("o")
 
     def size_then_zeros(shape: Column) -> Column:
-        return F.concat(F.array(F.length(shape)), F.array_repeat(F.lit(0), F.length(shape) - 1))
-
-    def cut(pieces: Column) -> Column:
-        spelling = F.array_join(F.transform(pieces, role), "")
-        shapes = F.regexp_extract_all(spelling, F.lit("he*|."), 0)
-        sizes = F.flatten(F.transform(shapes, size_then_zeros))
-        return F.array_compact(
-            F.transform(sizes, lambda size, at: F.when(size > 0, F.slice(pieces, at + 1, size)))
-        )
+        size = F.length(shape)
+        longer = F.concat(F.array(size), F.array_repeat(F.lit(0), size - 1))
+        return F.when(size > 1, longer).otherwise(F.lit([1]))
+
+    spelling = F.array_join(F.transform(morphemes, role), "")
+    shapes = F.regexp_extract_all(spelling, F.lit("he*|."), 0)
+    return F.flatten(F.transform(shapes, size_then_zeros))
 
-    return _evaluated_once(morphemes, cut)
 
+def phrase_tokens(
+    morphemes: Column,
+    pos_names: Mapping[str, str] = POS_ENGLISH,
+    meanings: Mapping[str, str] = ENDING_MEANINGS,
+) -> Column:
+    """The phrase tokens of an array of raw morphemes, in text order and with no null field."""
 
-def phrase_tokens(morphemes: Column, meanings: Mapping[str, str] = ENDING_MEANINGS) -> Column:
-    """The phrase tokens of an array of cleaned morphemes, in text order."""
+    def alone(morpheme: Column) -> Column:
+        return clean_features(morpheme, pos_names).withField("conjugation", F.lit(""))
 
-    def token(phrase: Column) -> Column:
-        head = phrase[0]
-        endings = F.slice(phrase["surface"], 2, F.size(phrase))
+    def merged(phrase: Column) -> Column:
+        head, surfaces = phrase[0], phrase["surface"]
+        endings = F.slice(surfaces, 2, F.size(phrase))
         return F.struct(
-            F.array_join(phrase["surface"], "").alias("surface"),
+            F.array_join(surfaces, "").alias("surface"),
             head["lemma"].alias("lemma"),
             F.array_join(phrase["reading"], "").alias("reading"),
             head["pos"].alias("pos"),
@@ -160,7 +165,15 @@ def phrase_tokens(morphemes: Column, meanings: Mapping[str, str] = ENDING_MEANIN
             conjugation_summary(endings, meanings).alias("conjugation"),
         )
 
-    return F.transform(group_phrases(morphemes), token)
+    def tokens(pieces: Column) -> Column:
+        def token(size: Column, start: Column) -> Column:
+            # Slicing would copy the whole sentence once for every phrase.
+            phrase = F.transform(F.sequence(start, start + size - 1), lambda at: pieces[at])
+            return F.when(size == 1, pieces[start]).when(size > 1, _evaluated_once(phrase, merged))
+
+        return F.array_compact(F.transform(phrase_sizes(morphemes), token))
+
+    return _evaluated_once(F.transform(morphemes, alone), tokens)
 
 
 def word_lemmas(tokens: Column) -> Column:

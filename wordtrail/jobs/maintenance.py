@@ -38,7 +38,8 @@ def read_compacted_checks(source: Snapshots, period: Period) -> DataFrame:
     first, last = (utc_day(F.lit(moment)).cast("string") for moment in (period.start, period.end))
     schema = StructType([*schemas.CHECK, StructField("day", schemas.STRING)])
     checks = source.spark.read.schema(schema).parquet(source.latest())
-    return checks.where(F.col("day").between(first, last) & period.contains(F.col("ts"))).drop("day")
+    in_folders = checks.where(F.col("day").between(first, last)).drop("day")
+    return in_folders.where(period.contains(F.col("ts")))
 
 
 def quarantine_faults(logs: Mapping[str, DataFrame], target: Snapshots) -> DataFrame:

@@ -31,7 +31,8 @@ class WordIndex:
     def search(self, queries: pa.Table, k: int) -> pa.Table:
         """``label``, ``rank``, ``lemma`` and ``score`` of the best words not ``excluded``."""
         banned = pc.index_in(pc.list_flatten(queries["excluded"]), self.lemmas)
-        banned_rows = np.asarray(pc.list_parent_indices(queries["excluded"]).filter(banned.is_valid()))
+        owners = pc.list_parent_indices(queries["excluded"])
+        banned_rows = np.asarray(owners.filter(banned.is_valid()))
         banned_places = self.places[np.asarray(banned.drop_null())]
         vectors = to_matrix(queries["factors"])
         best = np.full((len(vectors), k), NO_WORD)

@@ -46,6 +46,7 @@ class Lattice:
     """Splits texts by longest match or, given the costs of ``links``, by lowest total cost."""
 
     def __init__(self, entries: pa.Table, links: pa.Table | None = None) -> None:
+        entries = _cheapest(entries, ["surface"] if links is None else ["surface", "pos1"])
         entries = entries.sort_by([("surface", "ascending"), ("entry_id", "ascending")])
         self.features = entries.drop_columns("word_cost").combine_chunks()
         self._index_surfaces(entries["surface"].to_pylist())
@@ -173,6 +174,13 @@ class Costs:
         return successor
 
 
+def _cheapest(entries: pa.Table, alike: list[str]) -> pa.Table:
+    """Of the entries that are ``alike``, the only one that can ever be chosen."""
+    by_cost = entries.sort_by([("word_cost", "ascending"), ("entry_id", "ascending")])
+    rows = by_cost.select(alike).append_column("row", pa.array(np.arange(len(by_cost))))
+    return by_cost.take(rows.group_by(alike).aggregate([("row", "min")])["row_min"])
+
+
 def _follow(candidates: Candidates, successor: np.ndarray) -> np.ndarray:
     """The candidates on the chain of successors, traced from all unavoidable ones at once."""
     reached = np.append(candidates.unavoidable(), True)

@@ -6,26 +6,34 @@ estimate has a standard normal prior.
 """
 
 import warnings
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtrail.functions.grammar import word_lemmas
 from wordtrail.models.interactions import LEMMA, USER
 from wordtrail.operators.records import filled
+from wordtrail.operators.vocabulary import sentence_words
 from wordtrail.session import materialize
 
-# Newton steps on a logistic loss can overshoot when they start far from the minimum.
-LONGEST_STEP = 1.5
-# Starting difficulties are pulled towards the overall rate by this many imaginary trials.
-SMOOTHING_TRIALS = 4
+# A step on a logistic loss can overshoot when it starts far from the minimum.
+LONGEST_STEP = 2.0
+
+
+class Side(NamedTuple):
+    """The users or the words. ``sign`` tells how an estimate moves the odds of a check."""
+
+    key: str
+    estimate: str
+    sign: int
+
+
+USERS = Side("user_id", "ability", -1)
+WORDS = Side("lemma", "difficulty", 1)
 
 
 def trial_counts(checks: DataFrame, results: DataFrame) -> DataFrame:
     """Per user and word, the number of ``trials`` and how many of them were ``checked``."""
-    sentences = results.select(
-        F.col("id").alias("sentence_id"), F.array_distinct(word_lemmas(F.col("tokens"))).alias("words")
-    )
     # A row with a null lemma stands for the reading of the sentence, any other for a click in it.
     events = (
         checks.where(filled("user_id", "sentence_id"))
@@ -35,7 +43,7 @@ def trial_counts(checks: DataFrame, results: DataFrame) -> DataFrame:
     is_click = filled("clicked")
     concerned = F.when(is_click, F.array("clicked")).otherwise(F.col("words"))
     return (
-        events.join(sentences, "sentence_id")
+        events.join(sentence_words(results), "sentence_id")
         .where(~is_click | F.array_contains("words", F.col("clicked")))
         .select("user_id", "clicked", F.explode(concerned).alias("lemma"))
         .groupBy("user_id", "lemma")
@@ -43,89 +51,64 @@ def trial_counts(checks: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def fit_difficulty(trials: DataFrame, tolerance: float = 0.005, max_sweeps: int = 200) -> DataFrame:
+def fit_difficulty(trials: DataFrame, tolerance: float = 0.01, max_sweeps: int = 200) -> DataFrame:
     """One row per user and per word, with its counts and its most probable ``estimate``.
 
-    Each sweep takes one Newton step for all users and then one for all words. Both sets of
-    estimates stay in tables. It stops once the shrinking steps add up to less than ``tolerance``.
+    Each sweep improves all words and then all users. Both sets of estimates stay in tables. It
+    stops once the last step and all that would follow it add up to less than ``tolerance``.
     """
     trials = materialize(trials)
-    users, words = _starting_estimates(trials)
-    shift, last_step = 0.0, None
-    for _ in range(max_sweeps):
-        users, of_users = _newton_step(trials, users, words, "user_id", shift, shift)
-        words, of_words = _newton_step(trials, users, words, "lemma", 0.0, shift)
+    updates = {side: _halley_update(side) for side in (USERS, WORDS)}
+
+    def improve(side: Side, estimated_trials: DataFrame) -> DataFrame:
+        return materialize(estimated_trials.groupBy(side.key).agg(*updates[side]))
+
+    def values(side: Side, estimates: DataFrame, shift: float = 0.0) -> DataFrame:
+        return estimates.select(side.key, (F.col("estimate") - shift).alias(side.estimate))
+
+    known_odds = (F.sum("trials") - F.sum("checked") + 2) / (F.sum("checked") + 2)
+    abilities = materialize(trials.groupBy(USERS.key).agg(F.log(known_odds).alias(USERS.estimate)))
+    graded = trials.withColumn(WORDS.estimate, F.lit(0.0))
+    steps = []
+    while _remaining_distance(steps) >= tolerance and len(steps) < max_sweeps:
+        words = improve(WORDS, graded.join(abilities, USERS.key))
+        graded = trials.join(values(WORDS, words), WORDS.key)
+        users = improve(USERS, graded.join(abilities, USERS.key))
+        both = users.select(F.lit(USER), "*").union(words.select(F.lit(LEMMA), "*"))
         # Moving all estimates alike changes only the prior's term, which is least at a mean of 0.
         # The sweeps alone would approach that very slowly.
-        count = of_users["count"] + of_words["count"]
-        shift = (of_users["total"] + of_words["total"]) / max(count, 1)
-        step = max(of_users["step"], of_words["step"]) + abs(shift)
-        if _remaining_distance(step, last_step) < tolerance:
-            break
-        last_step = step
-    else:
-        warnings.warn(f"The estimates still moved by {step:.4f} after {max_sweeps} sweeps.")
-
-    def report(side: str, key: str, estimates: DataFrame) -> DataFrame:
-        rows = estimates.select(F.lit(side), key, "trials", "checked", F.col("estimate") - shift)
-        return rows.toDF("side", "label", "trials", "checked", "estimate")
-
-    return report(USER, "user_id", users).union(report(LEMMA, "lemma", words))
-
-
-def _starting_estimates(trials: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every ability at 0, and every difficulty at the word's smoothed log odds."""
-    rate = trials.agg((F.sum("checked") + 1) / (F.sum("trials") + 2)).scalar()
-    words = trials.groupBy("lemma").agg(
-        F.sum("checked").alias("hits"), F.sum(F.col("trials") - F.col("checked")).alias("misses")
-    )
-    hits = F.col("hits") + SMOOTHING_TRIALS * rate
-    misses = F.col("misses") + SMOOTHING_TRIALS * (1 - rate)
-    users = trials.select("user_id").distinct().withColumn("estimate", F.lit(0.0))
-    return users, materialize(words.select("lemma", F.log(hits / misses).alias("estimate")))
-
-
-def _newton_step(
-    trials: DataFrame,
-    users: DataFrame,
-    words: DataFrame,
-    key: str,
-    user_shift: float,
-    word_shift: float,
-) -> tuple[DataFrame, dict[str, float]]:
-    """New estimates for the side named by ``key``, with their count, total and longest step."""
-    abilities = users.select("user_id", (F.col("estimate") - user_shift).alias("ability"))
-    difficulties = words.select("lemma", (F.col("estimate") - word_shift).alias("difficulty"))
-    own, sign = ("ability", -1) if key == "user_id" else ("difficulty", 1)
-    chance = 1 / (1 + F.exp(F.col("ability") - F.col("difficulty")))
-    slope = sign * F.sum(F.col("trials") * chance - F.col("checked")) + F.max(own)
-    curvature = F.sum(F.col("trials") * chance * (1 - chance)) + 1
-    step = F.greatest(F.lit(-LONGEST_STEP), F.least(F.lit(LONGEST_STEP), slope / curvature))
-    summary = Observation()
-    estimates = (
-        trials.join(difficulties, "lemma")
-        .join(abilities, "user_id")
-        .groupBy(key)
-        .agg(
-            F.sum("trials").alias("trials"),
-            F.sum("checked").alias("checked"),
-            (F.max(own) - step).alias("estimate"),
-            F.abs(step).alias("step"),
-        )
-        .observe(
-            summary,
-            F.count("*").alias("count"),
-            F.coalesce(F.sum("estimate"), F.lit(0.0)).alias("total"),
-            F.coalesce(F.max("step"), F.lit(0.0)).alias("step"),
-        )
-    )
-    return materialize(estimates), summary.get
-
-
-def _remaining_distance(step: float, last_step: float | None) -> float:
-    """This step and all later ones added up, if they go on shrinking at the present rate."""
-    if step < 1e-9:
-        return step
-    if last_step is None or step >= last_step:
+        shift, step = both.agg(F.avg("estimate"), F.max("step")).fillna(0.0).first()
+        abilities = values(USERS, users, shift)
+        graded = trials.join(values(WORDS, words, shift), WORDS.key)
+        steps.append(step + abs(shift))
+    if _remaining_distance(steps) >= tolerance:
+        warnings.warn(f"The estimates still moved by {steps[-1]:.4f} in the last sweep.")
+    report = both.withColumn("estimate", F.col("estimate") - shift).drop("step")
+    return report.toDF("side", "label", "trials", "checked", "estimate")
+
+
+def _halley_update(side: Side) -> list[Column]:
+    """Aggregates for one step of Halley's method on a side, while the other is held still."""
+    chance = 1 / (1 + F.exp(F.col(USERS.estimate) - F.col(WORDS.estimate)))
+    variance = F.col("trials") * chance * (1 - chance)
+    current = F.max(side.estimate)
+    slope = side.sign * F.sum(F.col("trials") * chance - F.col("checked")) + current
+    curvature = F.sum(variance) + 1
+    bend = side.sign * F.sum(variance * (1 - 2 * chance))
+    step = slope / F.greatest(curvature - slope * bend / (2 * curvature), curvature / 2)
+    step = F.greatest(F.lit(-LONGEST_STEP), F.least(F.lit(LONGEST_STEP), step))
+    return [
+        F.sum("trials").alias("trials"),
+        F.sum("checked").alias("checked"),
+        (current - step).alias("estimate"),
+        F.abs(step).alias("step"),
+    ]
+
+
+def _remaining_distance(steps: list[float]) -> float:
+    """The last step and all later ones added up, if they go on shrinking at the present rate."""
+    if steps and steps[-1] < 1e-9:
+        return 0.0
+    if len(steps) < 2 or steps[-1] >= steps[-2]:
         return float("inf")
-    return step / (1 - step / last_step)
+    return steps[-1] / (1 - steps[-1] / steps[-2])

@@ -36,7 +36,10 @@ def score_lists(model: Recommender, later_pairs: DataFrame, k: int = LIST_LENGTH
         model.recommend(k, returning)
         .join(later_pairs, ["user_id", "lemma"], "left")
         .groupBy("user_id")
-        .agg(ranked_list("lemma")["lemma"].alias("lemmas"), F.count("checks").cast("int").alias("hits"))
+        .agg(
+            ranked_list("lemma")["lemma"].alias("lemmas"),
+            F.count("checks").cast("int").alias("hits"),
+        )
     )
 
 

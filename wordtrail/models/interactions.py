@@ -34,7 +34,10 @@ def index_labels(pairs: DataFrame) -> DataFrame:
     sides = pairs.select(F.col("user_id").alias(USER), F.col("lemma").alias(LEMMA))
     labels = sides.unpivot([], [USER, LEMMA], "side", "label")
     partners = count_by(labels, "side", "label", name="partners")
-    return materialize(numbered(partners, [F.desc("partners"), "label"], "index", group=["side"]))
+    words_then_users = numbered(partners, ["side", F.desc("partners"), "label"], "index")
+    words = words_then_users.where(F.col("side") == LEMMA).count()
+    first = F.when(F.col("side") == USER, words).otherwise(0)
+    return words_then_users.withColumn("index", F.col("index") - first)
 
 
 def with_indexes(pairs: DataFrame, labels: DataFrame) -> DataFrame:

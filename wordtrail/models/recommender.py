@@ -6,7 +6,6 @@ Datasets" (2008): a check count is the confidence that a user needs a word, not
 
 import json
 import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -36,7 +35,7 @@ MAX_PAIRS_PER_BLOCK = 5_000_000
 
 @dataclass(frozen=True)
 class Settings:
-    """How a recommender is fitted. Without ``blocks``, their number follows the size of the data."""
+    """How a recommender is fitted. By default the number of ``blocks`` follows the data's size."""
 
     factors: int = 16
     regularisation: float = 0.1

@@ -2,11 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.functions.times import DAY, MICROSECOND
@@ -35,7 +33,8 @@ def histories(checks: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON)
     The features describe the pair, its user and its word from checks before the cutoff only.
     """
     ts = F.col("ts")
-    age = F.when(ts < cutoff, (F.unix_micros(F.lit(cutoff)) - F.unix_micros(ts)) / (DAY / MICROSECOND))
+    micros_before = F.unix_micros(F.lit(cutoff)) - F.unix_micros(ts)
+    age = F.when(ts < cutoff, micros_before / (DAY / MICROSECOND))
     pairs = materialize(
         checks.where(filled("user_id", "lemma") & (ts < cutoff + horizon))
         .groupBy("user_id", "lemma")
@@ -57,41 +56,44 @@ def histories(checks: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON)
         F.max("age_days").alias("user_age_days"),
     )
     words = pairs.groupBy("lemma").agg(
-        F.sum("past_checks").alias("word_checks"), F.avg("past_checks").alias("word_checks_per_user")
+        F.sum("past_checks").alias("word_checks"),
+        F.avg("past_checks").alias("word_checks_per_user"),
     )
     all_checks = pairs.agg(F.sum("past_checks")).scalar()
+    features = F.array(*map(F.log1p, FEATURES))
     return (
         pairs.join(materialize(words), "lemma")
         .join(users, "user_id")
         .withColumn("span_days", F.col("age_days") - F.col("idle_days"))
         .withColumn("word_checks_per_million", 1e6 * F.col("word_checks") / all_checks)
-        .select("user_id", "lemma", "past_checks", "checked_again", *map(_on_log_scale, FEATURES))
+        .select("user_id", "lemma", "past_checks", "checked_again", features.alias("features"))
     )
 
 
-def fit_relookup(checks: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> PipelineModel:
+def fit_relookup(
+    checks: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
+) -> GeneralizedLinearRegressionModel:
     """A logistic regression on the last horizon before the cutoff, whose outcomes are known."""
-    inputs = [f"log_{name}" for name in FEATURES]
     examples = histories(checks, cutoff - horizon, horizon).select(
-        F.col("checked_again").cast("double").alias("label"), *inputs
+        F.col("checked_again").cast("double").alias("label"), "features"
     )
     # One blank example of each outcome keeps the fit defined where the history shows only one.
-    prior = checks.sparkSession.range(0, 2, 1, 1).select("id", *(F.lit(0.0) for _ in inputs))
-    stages = [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4, probabilityCol="chances"),
-    ]
-    return Pipeline(stages=stages).fit(materialize(examples.union(prior)))
+    prior = checks.sparkSession.range(0, 2, 1, 1).select("id", F.lit([0.0] * len(FEATURES)))
+    # Reweighted least squares needs far fewer passes over the examples than a gradient method.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
+    return regression.fit(_with_vector(materialize(examples.union(prior))))
 
 
 def predict_relookup(
-    model: PipelineModel, checks: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
+    model: GeneralizedLinearRegressionModel,
+    checks: DataFrame,
+    cutoff: datetime,
+    horizon: timedelta = HORIZON,
 ) -> DataFrame:
     """Each pair's ``probability`` of another check within the horizon, beside what happened."""
-    probability = vector_to_array(F.col("chances"))[1].alias("probability")
-    scored = model.transform(histories(checks, cutoff, horizon))
-    return scored.select("user_id", "lemma", "past_checks", "checked_again", probability)
+    scored = model.transform(_with_vector(histories(checks, cutoff, horizon)))
+    return scored.drop("features").withColumnRenamed("prediction", "probability")
 
 
-def _on_log_scale(name: str) -> Column:
-    return F.log1p(name).alias(f"log_{name}")
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))

@@ -27,7 +27,8 @@ def best_words(
     """
     if "excluded" not in queries.columns:
         queries = queries.withColumn("excluded", F.array().cast("array<string>"))
-    queries = queries.select("label", "factors", F.coalesce("excluded", F.array()).alias("excluded"))
+    excluded = F.coalesce("excluded", F.array()).alias("excluded")
+    queries = queries.select("label", "factors", excluded)
     words = words.select("lemma", "factors")
     word_bytes = F.octet_length("lemma") + 8 * (F.size("factors") + 3)
     shards = math.ceil((words.agg(F.sum(word_bytes)).first()[0] or 0) / max_index_bytes)
@@ -55,7 +56,9 @@ def _search_shards(queries: DataFrame, words: DataFrame, k: int, shards: int) ->
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
         return WordIndex(shard).search(asked, k)
 
-    asked = queries.select("*", one_of(groups, "label").alias("group"), each_of(shards).alias("shard"))
+    asked = queries.select(
+        "*", one_of(groups, "label").alias("group"), each_of(shards).alias("shard")
+    )
     held = words.select("*", each_of(groups).alias("group"), one_of(shards, "lemma").alias("shard"))
     meetings = asked.groupBy("group", "shard").cogroup(held.groupBy("group", "shard"))
     found = meetings.applyInArrow(search, MATCHES).drop("rank")

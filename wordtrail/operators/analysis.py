@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
-from wordtrail.functions.grammar import ENDING_MEANINGS, POS_ENGLISH, clean_features, phrase_tokens
+from wordtrail.functions.grammar import ENDING_MEANINGS, POS_ENGLISH, phrase_tokens
 from wordtrail.operators.intake import ACCEPTED, ANALYZED, REJECTED
 from wordtrail.operators.records import decode_log
 from wordtrail.operators.tokenizers import Tokenizer
@@ -27,10 +27,10 @@ def analyze(
     meanings: Mapping[str, str] = ENDING_MEANINGS,
 ) -> DataFrame:
     """Add ``status``, ``tokens`` and ``token_count`` to every row that has a ``text`` column."""
-    cleaned = F.transform("morphemes", lambda morpheme: clean_features(morpheme, pos_names))
+    tokens = phrase_tokens(F.col("morphemes"), pos_names, meanings)
     return (
         tokenizer.tokenize(sentences)
-        .withColumns({"status": F.lit(ANALYZED), "tokens": phrase_tokens(cleaned, meanings)})
+        .withColumns({"status": F.lit(ANALYZED), "tokens": tokens})
         .withColumn("token_count", F.size("tokens"))
         .drop("morphemes")
     )

@@ -83,7 +83,8 @@ def sentence_engagement(slotted: DataFrame) -> DataFrame:
     return (
         slotted.where(side == 0)
         .join(counts.where(side == 0), ["sentence_id", "edge"])
-        .select("feed_seq", "sentence_id", "checks", "words", first_check_ms.alias("first_check_ms"))
+        .withColumn("first_check_ms", first_check_ms)
+        .select("feed_seq", "sentence_id", "checks", "words", "first_check_ms")
     )
 
 

@@ -13,10 +13,10 @@ TERM_KEY = ("user_id", "kind", "term")
 TOP_TERMS = 10
 
 
-def check_terms(checks: DataFrame) -> DataFrame:
+def check_terms(checks: DataFrame, *keep: str) -> DataFrame:
     """Two rows per check: its ``word`` and its ``conjugation``, as ``kind`` and ``term``."""
-    terms = checks.select("user_id", F.col("lemma").alias("word"), "conjugation")
-    return terms.unpivot("user_id", ["word", "conjugation"], "kind", "term")
+    terms = checks.select("user_id", *keep, F.col("lemma").alias("word"), "conjugation")
+    return terms.unpivot(["user_id", *keep], ["word", "conjugation"], "kind", "term")
 
 
 def top_terms(term_counts: DataFrame, k: int = TOP_TERMS) -> DataFrame:

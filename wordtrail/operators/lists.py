@@ -7,7 +7,7 @@ from wordtrail import schemas
 from wordtrail.functions.display import dictionary_url, score_label
 from wordtrail.functions.times import utc_day
 from wordtrail.operators.dashboard import most_checked
-from wordtrail.operators.ranking import latest_per_key, ranked_list
+from wordtrail.operators.ranking import count_by, latest_per_key, ranked_list
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.operators.sequences import integer_blocks, max_of, with_preceding
 from wordtrail.session import materialize
@@ -75,38 +75,30 @@ def recommendation_hits(checks: DataFrame, log: DataFrame) -> DataFrame:
     Clicks and lists are put on one timeline per user, where the list in force is the running
     maximum of the offsets. No click is ever paired with more than that one list.
     """
-    lists = materialize(_with_words(published_lists(log)))
-    clicks = checks.where(filled("user_id", "lemma", "ts")).groupBy("user_id", "ts", "lemma").count()
-    timeline = clicks.unionByName(
-        lists.groupBy("user_id", F.col("logged_at").alias("ts")).agg(
-            F.max("log_offset").alias("published")
-        ),
-        allowMissingColumns=True,
+    lists = materialize(
+        _with_words(published_lists(log))
+        .groupBy("user_id", F.col("logged_at").alias("ts"))
+        .agg(F.max(F.struct("log_offset", "words")).alias("published"))
     )
-    clicks_by_list = (
-        with_preceding(
-            timeline,
-            ["user_id"],
-            ["ts", F.asc_nulls_last("published")],
-            [F.shiftright(F.unix_micros("ts"), MICROSECOND_BLOCK_BITS)],
-            log_offset=max_of(F.col("published")),
-        )
-        .where(filled("lemma"))
-        .groupBy(utc_day(F.col("ts")).alias("day"), "log_offset", "lemma")
-        .agg(F.sum("count").alias("count"))
+    clicks = count_by(checks, "user_id", "ts", "lemma")
+    timeline = with_preceding(
+        clicks.unionByName(lists, allowMissingColumns=True),
+        ["user_id"],
+        ["ts", filled("lemma")],
+        [F.shiftright(F.unix_micros("ts"), MICROSECOND_BLOCK_BITS)],
+        in_force=max_of(F.col("published")),
     )
-    listed = lists.select("log_offset", F.explode("words").alias("lemma"), F.lit(1).alias("hit"))
 
-    def clicks_with(column: str) -> Column:
-        return F.sum(F.when(filled(column), F.col("count")).otherwise(0))
+    def clicks_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("checks")).otherwise(0))
 
     return (
-        clicks_by_list.join(listed, ["log_offset", "lemma"], "left")
-        .groupBy("day")
+        timeline.where(filled("lemma"))
+        .groupBy(utc_day(F.col("ts")).alias("day"))
         .agg(
-            F.sum("count").alias("checks"),
-            clicks_with("log_offset").alias("with_list"),
-            clicks_with("hit").alias("hits"),
+            F.sum("checks").alias("checks"),
+            clicks_where(filled("in_force")).alias("with_list"),
+            clicks_where(F.array_contains("in_force.words", F.col("lemma"))).alias("hits"),
         )
         .withColumn("hit_rate", F.try_divide("hits", "with_list"))
     )

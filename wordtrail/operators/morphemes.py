@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
-from wordtrail.functions.grammar import clean_features, feature, is_ending, phrase_tokens
+from wordtrail.functions import grammar
 from wordtrail.functions.times import floor_div
-from wordtrail.operators.analysis import morpheme_rows
 from wordtrail.operators.ranking import count_by
 from wordtrail.operators.tokenizers import DictionaryTokenizer
+from wordtrail.session import materialize
 
 CHUNK = ["sentence_id", "chunk"]
 # An INT index has 2**32 values, so a sentence has at most 2**18 chunks of this span.
@@ -21,30 +21,27 @@ CHUNK_SPAN = 2**14
 
 def clean_morphemes(tagged: DataFrame) -> DataFrame:
     """Each distinct morpheme, with its missing features filled in and its class in English."""
-    cleaned = clean_features(F.struct(*schemas.MORPHEME.names)).alias("morpheme")
+    cleaned = grammar.clean_features(F.struct(*schemas.MORPHEME.names)).alias("morpheme")
     rows = tagged.distinct().select("sentence_id", "morph_index", cleaned)
     return rows.select("sentence_id", "morph_index", "morpheme.*")
 
 
 def merge_phrases(tagged: DataFrame, chunk_span: int = CHUNK_SPAN) -> DataFrame:
     """One row per phrase token, with its ``token_index`` from 0 in the sentence."""
-    opens_phrase = ~is_ending(feature(F.col("pos1")), F.col("surface"))
-    pieces = F.sort_array(F.collect_set(F.struct("morph_index", *schemas.MORPHEME.names)))
-    chunks = (
-        _with_chunk(tagged, opens_phrase, chunk_span)
-        .groupBy(*CHUNK)
-        .agg(pieces.alias("pieces"))
-        .withColumn("tokens", phrase_tokens(F.transform("pieces", lambda m: clean_features(m))))
-    )
-    tokens_before = (
-        chunks.select(*CHUNK, F.size("tokens").alias("size"))
-        .select(*CHUNK, F.sum("size").over(_earlier_chunks()).alias("before"))
-        .where(F.col("before") > 0)
+    opens_phrase = ~grammar.is_ending(grammar.feature(F.col("pos1")), F.col("surface"))
+    cuts = _find_cuts(tagged, opens_phrase, chunk_span)
+    phrases = F.size(F.array_remove(grammar.phrase_sizes(F.col("pieces")), 0))
+    tokens_before = materialize(
+        _gather_chunks(tagged.join(cuts, "sentence_id", "left_semi"), cuts, chunk_span)
+        .select(*CHUNK, phrases.alias("phrases"))
+        .select(*CHUNK, F.sum("phrases").over(_earlier_chunks()).alias("before"))
     )
+    tokens = F.posexplode_outer(grammar.phrase_tokens(F.col("pieces")))
     token_index = F.coalesce("before", F.lit(0)) + F.col("place")
     return (
-        chunks.join(tokens_before, CHUNK, "left")
-        .select("sentence_id", "before", F.posexplode_outer("tokens").alias("place", "token"))
+        _gather_chunks(tagged, cuts, chunk_span)
+        .join(tokens_before, CHUNK, "left")
+        .select("sentence_id", "before", tokens.alias("place", "token"))
         .select("sentence_id", token_index.cast("int").alias("token_index"), "token.*")
     )
 
@@ -53,42 +50,45 @@ def tagger_agreement(
     tagged: DataFrame, lexicon: DataFrame, chunk_span: int = CHUNK_SPAN
 ) -> DataFrame:
     """Per word class, how many tagged morphemes a longest-match split finds as well."""
-    # No entry reaches across the place before a character that occurs only at the start of
-    # entries. There is at most one row per Unicode code point here, so they can be broadcast.
-    inner_characters = (
-        lexicon.select(F.explode(F.regexp_extract_all("surface", F.lit("(?s)(?:^.)?+(.)"), 1)))
-        .toDF("initial")
-        .distinct()
-        .withColumn("is_inner", F.lit(True))
+    cuts = _find_cuts(_with_safe_cuts(tagged, lexicon), F.col("safe_cut"), chunk_span)
+    classed = tagged.select(
+        "sentence_id", "morph_index", "surface", grammar.feature(F.col("pos1")).alias("pos")
     )
-    morphemes = tagged.select(
-        "sentence_id",
-        "morph_index",
-        "surface",
-        feature(F.col("pos1")).alias("pos"),
-        F.left("surface", F.lit(1)).alias("initial"),
-    ).join(F.broadcast(inner_characters), "initial", "left")
-    safe_cut = F.col("is_inner").isNull() & (F.col("surface") != "")
-    end = F.sum(F.length("surface")).over(Window.partitionBy(*CHUNK).orderBy("morph_index"))
-    spans = (
-        _with_chunk(morphemes, safe_cut, chunk_span)
-        .select(*CHUNK, "morph_index", "surface", "pos")
-        .distinct()
-        .withColumn("start", end - F.length("surface"))
+
+    def at_first_place(piece: Column) -> Column:
+        return F.transform(
+            F.array_repeat(piece, F.length(piece["surface"])),
+            lambda same, place: F.when(place == 0, same),
+        )
+
+    chunks = _gather_chunks(classed, cuts, chunk_span).select(
+        "pieces",
+        F.array_join("pieces.surface", "").alias("text"),
+        F.flatten(F.transform("pieces", at_first_place)).alias("starting_at"),
     )
 
-    surfaces = F.sort_array(F.collect_list(F.struct("morph_index", "surface", "pos")))["surface"]
-    texts = spans.groupBy(*CHUNK).agg(F.array_join(surfaces, "").alias("text"))
-    split = morpheme_rows(DictionaryTokenizer(lexicon).tokenize(texts), *CHUNK).select(
-        *CHUNK, "start", "surface", feature(F.col("pos1")).alias("split_pos")
+    def tally(pos: Column, same_pos: Column) -> Column:
+        return F.struct(pos.alias("pos"), same_pos.alias("same_pos"))
+
+    def found_again(found: Column) -> Column:
+        piece = F.col("starting_at")[found["start"]]
+        same_pos = piece["pos"] == grammar.feature(found["pos1"])
+        return F.when(piece["surface"] == found["surface"], tally(piece["pos"], same_pos))
+
+    # Every tagged morpheme gives a tally with a null same_pos, and a second one if it is found.
+    tallies = F.concat(
+        F.transform("pieces.pos", lambda pos: tally(pos, F.lit(None).cast("boolean"))),
+        F.array_compact(F.transform("morphemes", found_again)),
     )
     return (
-        spans.join(split, [*CHUNK, "start", "surface"], "left")
+        DictionaryTokenizer(lexicon)
+        .tokenize(chunks)
+        .select(F.inline_outer(tallies))
         .groupBy("pos")
         .agg(
-            F.count("*").alias("morphemes"),
-            F.count("split_pos").alias("same_span"),
-            F.count_if(F.col("split_pos") == F.col("pos")).alias("same_pos"),
+            F.count_if(F.col("same_pos").isNull()).alias("morphemes"),
+            F.count("same_pos").alias("same_span"),
+            F.count_if("same_pos").alias("same_pos"),
         )
         .withColumn("span_recall", F.col("same_span") / F.col("morphemes"))
     )
@@ -115,16 +115,47 @@ def _earlier_chunks() -> Window:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_chunk(morphemes: DataFrame, may_open: Column, span: int) -> DataFrame:
-    """Add ``chunk``, which rises about every ``span`` indexes, but only at a ``may_open`` row."""
-    index, chunk = F.col("morph_index"), F.col("chunk")
-    rows = morphemes.withColumn("chunk", floor_div(index.cast("bigint"), span))
+def _with_block(morphemes: DataFrame, span: int) -> DataFrame:
+    return morphemes.withColumn("chunk", floor_div(F.col("morph_index").cast("bigint"), span))
+
+
+def _with_safe_cuts(tagged: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``safe_cut``: whether the morpheme's first character is inside no dictionary entry."""
+    after_first = F.regexp_extract_all(F.substr("surface", F.lit(2)), F.lit("(?s)."), 0)
+    inner_characters = lexicon.select(F.explode(after_first).alias("inner")).distinct()
+    # There is at most one row per Unicode code point.
+    marked = tagged.join(
+        F.broadcast(inner_characters), F.left("surface", F.lit(1)) == F.col("inner"), "left"
+    )
+    return marked.withColumn("safe_cut", F.col("inner").isNull() & (F.col("surface") != ""))
+
+
+def _find_cuts(morphemes: DataFrame, may_open: Column, span: int) -> DataFrame:
+    """One row for each block of ``span`` indexes that is not the first of its sentence.
+
+    The block's chunk starts at its ``opening``, the first index at which ``may_open`` holds. Rows
+    before that belong to the chunk ``previous``.
+    """
+    chunk = F.col("chunk")
     last_opened = F.max(F.when(F.col("opening").isNotNull(), chunk)).over(_earlier_chunks())
-    handovers = (
-        rows.groupBy(*CHUNK)
-        .agg(F.min(F.when(may_open, index)).alias("opening"))
+    return materialize(
+        _with_block(morphemes, span)
+        .groupBy(*CHUNK)
+        .agg(F.min(F.when(may_open, F.col("morph_index"))).alias("opening"))
         .withColumn("previous", F.coalesce(last_opened, F.min(chunk).over(_earlier_chunks())))
         .where(F.col("previous").isNotNull())
     )
-    settled = F.when(index >= F.col("opening"), chunk).otherwise(F.coalesce("previous", chunk))
-    return rows.join(handovers, CHUNK, "left").select(*morphemes.columns, settled.alias("chunk"))
+
+
+def _gather_chunks(morphemes: DataFrame, cuts: DataFrame, span: int) -> DataFrame:
+    """One row per chunk, with its distinct morphemes in order as ``pieces``."""
+    chunk = F.col("chunk")
+    opened = F.col("morph_index") >= F.col("opening")
+    fields = (name for name in morphemes.columns if name not in ("sentence_id", "morph_index"))
+    return (
+        _with_block(morphemes, span)
+        .join(cuts, CHUNK, "left")
+        .withColumn("chunk", F.when(opened, chunk).otherwise(F.coalesce("previous", chunk)))
+        .groupBy(*CHUNK)
+        .agg(F.sort_array(F.collect_set(F.struct("morph_index", *fields))).alias("pieces"))
+    )

@@ -43,9 +43,8 @@ def decode(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     frame = F.col("frame")
     # A complaint may be about one field's type only; a parse that asks for no fields can tell.
     readable = is_sound(frame) | F.exists(F.array(parse(StructType())), is_sound)
-    checked = parsed.withColumn("readable", readable)
-    fields = (F.when(F.col("readable"), frame["body"][name]).alias(name) for name in schema.names)
-    return checked.select(*rows.columns, "readable", *fields)
+    checked = parsed.select(*rows.columns, F.when(readable, frame["body"]).alias("body"))
+    return checked.select(*rows.columns, F.col("body").isNotNull().alias("readable"), "body.*")
 
 
 def decode_log(log: DataFrame, schema: StructType, *fields: str) -> DataFrame:

@@ -4,7 +4,9 @@ A plain window sends a whole group to one task. Here a group is cut into blocks:
 scanned on its own, and only one summary row per block meets the rest of its group.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wordtrail.session import materialize
 
+PLACE_BITS = 33
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose partial results can be combined."""
@@ -77,21 +81,18 @@ def _scan_summaries(
     return scanned.select(*group, *block_names, *carries)
 
 
-def with_preceding_sorted(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **folds: Fold
-) -> DataFrame:
-    """:func:`with_preceding` for an order without natural blocks, such as a global ranking.
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 0 without gaps, along an ``order`` in which no two are equal.
 
-    The blocks are the ranges of a distributed sort. Their bounds come from a sample, so they are
-    written down once before two branches of the plan rely on them.
+    The rows are sorted into ranges and written with their place in their range. Only the size of
+    each range is collected, to turn those places into numbers when the result is read.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id())
-    scanned = with_preceding(materialize(ranged), group, order, [F.col("range")], **folds)
-    return scanned.drop("range")
-
-
-def numbered(
-    rows: DataFrame, order: Sequence[Column | str], name: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 0 without gaps."""
-    return with_preceding_sorted(rows, group, order, **{name: sum_of(F.lit(1))})
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    # Such an id holds the partition in its upper bits and the place within it in the lower ones.
+    part, place = F.shiftright(name, PLACE_BITS), F.col(name).bitwiseAND(2**PLACE_BITS - 1)
+    sizes = dict(placed.groupBy(part).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = accumulate(in_order, initial=0)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[part]
+    return placed.withColumn(name, start + place)

@@ -87,7 +87,7 @@ def similar_learners(
         return closest_in_block(block, k)
 
     found = (
-        numbered(signatures, ["key", "user_id"], "place", group=["ordering"])
+        numbered(signatures, ["ordering", "key", "user_id"], "place")
         .select("user_id", "ordering", floor_div(F.col("place"), block_size).alias("block"))
         .join(learners, "user_id")
         .groupBy("ordering", "block")

@@ -61,13 +61,15 @@ class DictionaryTokenizer:
             F.greatest(F.max(F.length("surface")), F.lit(1)),
         ).first()
         self._links = None if links is None else _collect_links(links)
-        entries = _best_entries(lexicon, ["surface"] if links is None else ["surface", "pos1"])
+        usable = (F.col("surface") != "") & ~F.col("surface").contains(" ")
+        entries = lexicon.where(usable).select(*schemas.LEXICON_ENTRY.names)
         self._entries = self._lattice = None
         if size <= max_broadcast_bytes:
             lattice = Lattice(entries.toArrow(), self._links)
             self._lattice = kernels.broadcast(lexicon.sparkSession, lattice)
         else:
-            self._entries = materialize(entries)
+            cheapest = top_per_group(entries, ["surface", "pos1"], ["word_cost", "entry_id"], 1)
+            self._entries = materialize(cheapest)
 
     def tokenize(self, sentences: DataFrame) -> DataFrame:
         """Add ``morphemes``, each with its entry, its ``start`` in the text and its ``cost``."""
@@ -136,13 +138,6 @@ class OutsideTokenizer:
         return sentences.withColumn("morphemes", tag("text"))
 
 
-def _best_entries(lexicon: DataFrame, rivals: list[str]) -> DataFrame:
-    """The entries that can ever be chosen: the cheapest of those alike in ``rivals``."""
-    usable = lexicon.where((F.col("surface") != "") & ~F.col("surface").contains(" "))
-    best = top_per_group(usable, rivals, ["word_cost", "entry_id"], 1)
-    return best.select(*schemas.LEXICON_ENTRY.names)
-
-
 def _collect_links(links: DataFrame) -> pa.Table:
     """The link costs, which every task holds as a matrix over the word classes."""
     classes = links.select(F.explode(F.array("left_pos", "right_pos"))).distinct().count()

@@ -9,53 +9,57 @@ from wordtrail.functions.times import utc_week
 from wordtrail.operators.intake import REJECTED
 from wordtrail.operators.ranking import count_by, top_per_group
 from wordtrail.operators.records import filled
-from wordtrail.operators.sequences import sum_of, with_preceding_sorted
+from wordtrail.operators.sequences import numbered, sum_of, with_preceding
 from wordtrail.session import materialize
 
 
 def sentence_words(results: DataFrame) -> DataFrame:
-    """One row per sentence and distinct word in it."""
-    lemmas = F.array_distinct(word_lemmas(F.col("tokens")))
-    sentences = results.select(F.col("id").alias("sentence_id"), lemmas.alias("lemmas"))
-    words = sentences.select("sentence_id", F.explode_outer("lemmas").alias("lemma"))
-    return words.where(filled("lemma"))
+    """Each ``sentence_id`` with the array of its distinct ``words``."""
+    words = F.array_distinct(word_lemmas(F.col("tokens")))
+    return results.select(F.col("id").alias("sentence_id"), words.alias("words"))
 
 
 def lemma_frequency(results: DataFrame) -> DataFrame:
     """The words by frequency, with the share of running words covered up to each rank."""
     # In a sorted list a word's repeats are adjacent, so sentences are counted without a shuffle.
     repeated = F.col("lemma").eqNullSafe(F.get("lemmas", F.col("place") - 1))
-    counts = materialize(
+    occurrences = F.col("occurrences")
+    counts = (
         results.select(F.sort_array(word_lemmas(F.col("tokens"))).alias("lemmas"))
         .select("lemmas", F.posexplode_outer("lemmas").alias("place", "lemma"))
         .where(filled("lemma"))
         .groupBy("lemma")
         .agg(F.count("*").alias("occurrences"), F.count_if(~repeated).alias("sentences"))
     )
-    occurrences = F.col("occurrences")
-    running = with_preceding_sorted(
-        counts,
-        [],
-        [occurrences.desc(), "lemma"],
-        commoner_words=sum_of(F.lit(1)),
-        covered=sum_of(occurrences),
-    )
-    all_occurrences = counts.agg(F.sum(occurrences)).scalar()
-    return running.select(
+    ranked = numbered(counts, [occurrences.desc(), "lemma"], "place")
+    million = F.shiftright("place", 20)
+    all_occurrences = ranked.agg(F.sum(occurrences)).scalar()
+    return with_preceding(ranked, [], ["place"], [million], covered=sum_of(occurrences)).select(
         *counts.columns,
-        (F.col("commoner_words") + 1).alias("rank"),
+        (F.col("place") + 1).alias("rank"),
         ((F.col("covered") + occurrences) / all_occurrences).alias("coverage"),
     )
 
 
 def word_lookup_rate(results: DataFrame, checks: DataFrame) -> DataFrame:
     """For each word, the share of the sentences holding it in which anyone clicked it."""
-    clicked = count_by(checks, "sentence_id", "lemma")
+    sentences = sentence_words(results)
+    # Sentences are shuffled as one row each, not as one row per word.
+    clicked = (
+        checks.select("sentence_id", "lemma")
+        .distinct()
+        .join(sentences, "sentence_id")
+        .where(F.array_contains("words", F.col("lemma")))
+    )
     return (
-        sentence_words(results)
-        .join(clicked, ["sentence_id", "lemma"], "left")
+        _one_row_per_word(sentences)
+        .select("lemma", F.lit(False).alias("clicked"))
+        .union(clicked.select("lemma", F.lit(True)))
         .groupBy("lemma")
-        .agg(F.count("*").alias("sentences"), F.count("checks").alias("checked_sentences"))
+        .agg(
+            F.count_if(~F.col("clicked")).alias("sentences"),
+            F.count_if("clicked").alias("checked_sentences"),
+        )
         .withColumn("lookup_rate", F.col("checked_sentences") / F.col("sentences"))
     )
 
@@ -65,7 +69,7 @@ def sentence_difficulty(results: DataFrame, checks: DataFrame) -> DataFrame:
     rates = materialize(word_lookup_rate(results, checks).select("lemma", "lookup_rate"))
     rate = F.col("lookup_rate")
     return (
-        sentence_words(results)
+        _one_row_per_word(sentence_words(results))
         .join(rates, "lemma")
         .groupBy("sentence_id")
         .agg(
@@ -187,3 +191,9 @@ def site_report(results: DataFrame, checks: DataFrame) -> DataFrame:
         )
     )
     return reading.join(clicking, "host", "left").fillna(0, ["checks", "users"])
+
+
+def _one_row_per_word(sentences: DataFrame) -> DataFrame:
+    # An inner explode would compute every word list a second time, to filter on its size.
+    words = sentences.select("sentence_id", F.explode_outer("words").alias("lemma"))
+    return words.where(filled("lemma"))

@@ -13,11 +13,11 @@ from wordtrail.operators import analysis, lookups, morphemes
 from wordtrail.operators.records import decode_log
 from wordtrail.operators.tokenizers import OutsideTokenizer
 from wordtrail.plans.inputs import event_feed, longest_match, lowest_cost, stored_log
-from wordtrail.session import scratch_path
+from wordtrail.session import scratch_path, spread
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.keyed import result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import read_table
 from wordtrail.streaming import Run
 from wordtrail.streaming.sentences import start_analysis, start_sentence_flow
 
@@ -55,7 +55,8 @@ def analyze_with_outside_tagger(spark: SparkSession, data_dir: str) -> DataFrame
     else:
         logger.warning("fugashi is not installed; tagging with the dictionary in %s", data_dir)
         load = lowest_cost(spark, data_dir).as_tagger()
-    return analysis.analyze(_logged_sentences(spark, data_dir), OutsideTokenizer(spark, load)).select(
+    tokenizer = OutsideTokenizer(spark, load)
+    return analysis.analyze(_logged_sentences(spark, data_dir), tokenizer).select(
         "log_offset", *analysis.ANALYSIS_FIELDS
     )
 
@@ -92,7 +93,7 @@ def token_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reanalyze_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse the stored sentences again, and report those whose words changed."""
-    results = read_table(spark, data_dir, "sentence_results")
+    results = spread(read_table(spark, data_dir, "sentence_results"))
     target = Snapshots(spark, scratch_path(spark, "reanalyzed-results"))
     return maintenance.reanalyze_results(results, longest_match(spark, data_dir), target)
 
@@ -110,4 +111,4 @@ def tagger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.parse_sentences(read_table(spark, data_dir, "sentence_log"))
+    return analysis.parse_sentences(spread(read_table(spark, data_dir, "sentence_log")))

@@ -6,7 +6,7 @@ WITH tagged AS (
     SELECT owner, string_agg(surface, '' ORDER BY morph_index) AS text FROM tagged GROUP BY owner
 ), split AS (
     SELECT owner, surface, if(pos1 <> '*', pos1, '') AS split_pos,
-           sum(length(surface)) OVER (PARTITION BY owner ORDER BY morph_index) AS ends_at
+           place + length(surface) - 1 AS ends_at
     FROM {{longest_matches}}
 )
 SELECT pos, count(*) AS morphemes, count(split_pos) AS same_span,

@@ -1,2 +1,2 @@
 WITH texts AS (SELECT position AS owner, text FROM {{decoded}} WHERE source = 'sentence_log')
-SELECT * RENAME (owner AS log_offset) FROM {{longest_matches}}
+SELECT * EXCLUDE (place) RENAME (owner AS log_offset) FROM {{longest_matches}}

@@ -1,5 +1,6 @@
 WITH shown AS (
-    SELECT *, strftime(time_bucket(INTERVAL 12 HOUR, ts AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M') AS half
+    SELECT *,
+           strftime(time_bucket(INTERVAL 12 HOUR, ts AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M') AS half
     FROM {{dated_checks}}
     WHERE in_period
 ), scoped AS (

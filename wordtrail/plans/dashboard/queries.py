@@ -7,8 +7,8 @@ from wordtrail.jobs import publishing
 from wordtrail.operators import dashboard, sketches
 from wordtrail.plans.defaults import REPORT_PERIOD, VIEWER_ZONE
 from wordtrail.session import scratch_path
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import read_table
 
 
 def dashboard_refresh(

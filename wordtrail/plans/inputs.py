@@ -3,9 +3,9 @@
 from pyspark.sql import SparkSession
 
 from wordtrail.operators.tokenizers import DictionaryTokenizer
+from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.logs import FileLog
-from wordtrail.sources.tables import read_table, table_path
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> Feed:

@@ -9,11 +9,11 @@ from wordtrail.operators import intake
 from wordtrail.operators.records import decode_feed, decode_log
 from wordtrail.plans.inputs import event_feed
 from wordtrail.session import scratch_path
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.keyed import VERSION, result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import read_table
 from wordtrail.streaming import Run
 from wordtrail.streaming.sentences import start_intake
 

@@ -12,5 +12,6 @@ WITH pairs AS (
            (SELECT count(*) FROM spells WHERE duration = gap AND again) AS relookups
     FROM generate_series(1, 90) numbers(gap)
 )
-SELECT *, product(if(at_risk = 0, 1, 1 - relookups / at_risk)) OVER (ORDER BY gap_days) AS remembered
+SELECT *,
+       product(if(at_risk = 0, 1, 1 - relookups / at_risk)) OVER (ORDER BY gap_days) AS remembered
 FROM gaps

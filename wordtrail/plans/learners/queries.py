@@ -10,8 +10,8 @@ from wordtrail.models import relookup, segments
 from wordtrail.operators import learners, memory, sessions
 from wordtrail.plans.defaults import REPORT_PERIOD, TRAINING_CUTOFF
 from wordtrail.session import scratch_path
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import read_table
 
 
 def learner_stats(spark: SparkSession, data_dir: str) -> DataFrame:

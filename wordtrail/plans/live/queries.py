@@ -7,7 +7,8 @@ from wordtrail.functions.times import Period
 from wordtrail.plans.defaults import REPORT_PERIOD
 from wordtrail.plans.inputs import event_feed, stored_log
 from wordtrail.session import scratch_path
-from wordtrail.sources.tables import AppendOnlyTable, read_table, table_path
+from wordtrail.sources.data_folder import read_table, table_path
+from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming import Run
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats

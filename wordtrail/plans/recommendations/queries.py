@@ -11,9 +11,9 @@ from wordtrail.operators import lists
 from wordtrail.plans.defaults import TRAINING_CUTOFF
 from wordtrail.plans.inputs import stored_log
 from wordtrail.session import scratch_path
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.keyed import list_table
 from wordtrail.sources.logs import FileLog
-from wordtrail.sources.tables import read_table
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

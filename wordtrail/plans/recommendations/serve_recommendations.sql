@@ -8,11 +8,12 @@ WITH users AS (
     WHERE entry.lemma IS NOT NULL AND entry.score IS NOT NULL
     UNION ALL
     SELECT user_id, 'popular',
-           unnest((SELECT list(struct_pack(lemma, score)) FROM {{popular_words}}), recursive := true)
+           unnest((SELECT list(struct_pack(lemma, score)) FROM {{popular_words}}),
+                  recursive := true)
     FROM users ANTI JOIN lists USING (user_id)
 )
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, lemma))::INT AS rank,
        source, lemma, score,
-       if(score = floor(score), score::HUGEINT::TEXT, printf('%.2f', round(score, 2))) AS score_label,
+       if(score = floor(score), score::HUGEINT::TEXT, score::DECIMAL(38, 2)::TEXT) AS score_label,
        {{dictionary_link}} AS link
 FROM entries

@@ -9,10 +9,10 @@ from wordtrail.operators import audits, lookups
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.plans.inputs import stored_log
 from wordtrail.session import scratch_path
+from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.keyed import VERSION, check_table, list_table, result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import read_table
 from wordtrail.streaming import Run, shipping
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtrail.models import difficulty
 from wordtrail.operators import similarity, vocabulary
-from wordtrail.sources.tables import read_table
+from wordtrail.sources.data_folder import read_table
 
 
 def lemma_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

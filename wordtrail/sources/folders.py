@@ -53,10 +53,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._locate())
 
-    def create(self) -> None:
-        """Make the folder if it is not there yet."""
-        if not self.exists():
-            self._files.mkdirs(self._locate())
+    def create(self, name: str = "") -> None:
+        """Make the folder, or the named one in it, if it is not there yet."""
+        if not self.exists(name):
+            self._files.mkdirs(self._locate(name))
 
     def batches(self) -> list[Batch]:
         """The committed batches, each writer's in ascending order."""

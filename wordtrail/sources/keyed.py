@@ -1,8 +1,9 @@
 """Current-state tables on plain Parquet: one row per key, kept up to date by upserts."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from operator import ge, gt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wordtrail import schemas
 from wordtrail.operators.ranking import latest_per_key
+from wordtrail.operators.records import filled
 from wordtrail.sources.folders import Batch, Folder
 from wordtrail.sources.tables import no_rows
 
@@ -20,6 +22,7 @@ SEED = Batch("seed", 0)
 SEED_VERSION = -(2**63)
 COMPACTOR = "compacted"
 COMPACTION_NOTE = "_compaction.json"
+MARKER = "_keyed_table"
 
 
 class KeyedTable:
@@ -47,22 +50,28 @@ class KeyedTable:
             [*schema, StructField(VERSION, schemas.BIGINT), StructField(DELETED, BooleanType())]
         )
 
+    def exists(self) -> bool:
+        """Whether the path holds a keyed table, as opposed to plain Parquet or nothing."""
+        return self.folder.exists(MARKER)
+
     def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows. Filters on the key reach the Parquet scan."""
+        """The current rows."""
         rows = self._winners(self._parts()).where(~F.col(DELETED)).drop(DELETED)
         return rows if with_version else rows.drop(VERSION)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows, with versions, that match ``keys`` on some or all key columns."""
-        return self._winners(self._parts(), keys).where(~F.col(DELETED)).drop(DELETED)
+        stored = self._scan(self._parts())
+        matching = stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)
+        return latest_per_key(matching, self.key, VERSION).where(~F.col(DELETED)).drop(DELETED)
 
     def changes(self) -> DataFrame:
         """Every row as it was upserted, with its version, from the batches that are still kept."""
         return self._scan([b.name for b in self.folder.batches() if b.writer != COMPACTOR])
 
     def seed(self, rows: DataFrame) -> None:
-        """Start from existing rows, which any upsert beats. Only the first call has an effect."""
-        self.upsert(rows.withColumn(VERSION, F.lit(SEED_VERSION)), SEED)
+        """Start from one row per key, which any upsert beats. Only the first call has an effect."""
+        self.upsert(rows.where(filled(*self.key)).withColumn(VERSION, F.lit(SEED_VERSION)), SEED)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add or replace whole rows. Upserting the same batch again changes nothing.
@@ -76,6 +85,7 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         typed = rows.select(*self._stored_schema.names).to(self._stored_schema)
+        self.folder.create(MARKER)
         self.folder.commit_once(batch or Batch.one_off(), typed.write.parquet)
         if len(self._parts()) > self.max_parts:
             self.compact(everything=False)
@@ -131,11 +141,29 @@ class KeyedTable:
             return no_rows(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*map(self.folder.child, parts))
 
-    def _winners(self, parts: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-        return latest_per_key(rows, self.key, VERSION)
+    def _winners(self, parts: list[str]) -> DataFrame:
+        """The highest version of each key in the given subfolders.
+
+        The largest subfolder that has no key twice is only filtered by the keys of the others.
+        While those are few, it is not shuffled and filters on any column reach its scan.
+        """
+        unique = [part for part in parts if Batch.parse(part).writer in (SEED.writer, COMPACTOR)]
+        if not unique:
+            return latest_per_key(self._scan(parts), self.key, VERSION)
+        largest = max(unique, key=self.folder.size)
+        settled, recent = self._scan([largest]), self._scan([p for p in parts if p != largest])
+        challengers = latest_per_key(recent, self.key, VERSION)
+        if largest != SEED.name:
+            oldest = recent.agg(F.min(VERSION)).scalar()
+            challengers = self._unbeaten(challengers, settled.where(F.col(VERSION) > oldest), gt)
+        return self._unbeaten(settled, recent, ge).union(challengers)
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame, beats: Callable) -> DataFrame:
+        """The rows for whose key no rival has a version that ``beats`` theirs."""
+        best = rivals.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION)).alias("rival")
+        same_key = (F.col(f"rival.{name}") == F.col(f"own.{name}") for name in self.key)
+        beaten = beats(F.col(f"rival.{VERSION}"), F.col(f"own.{VERSION}"))
+        return rows.alias("own").join(best, [*same_key, beaten], "left_anti")
 
 
 def result_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,25 +1,14 @@
-"""Plain Parquet tables, and tables that only ever grow."""
+"""Tables that only ever grow."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtrail import schemas
 from wordtrail.sources.folders import Batch, Folder
 
 MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table. The path may be one file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the standard tables of a data folder, with its declared schema."""
-    return AppendOnlyTable(spark, table_path(data_dir, name), schemas.TABLES[name]).read()
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer recognises as such and removes from unions and joins."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -60,7 +60,8 @@ class RelookupAlerts:
 
     def _first_clicks_with(self, clicks: DataFrame) -> DataFrame:
         """The first distinct clicks, old or new, of the pairs that the new clicks belong to."""
-        remembered = self.first_clicks.lookup(clicks.select(*PAIR)).select(*PAIR, F.inline("clicks"))
+        stored = self.first_clicks.lookup(clicks.select(*PAIR))
+        remembered = stored.select(*PAIR, F.inline("clicks"))
         distinct = (
             clicks.unionByName(remembered)
             .groupBy(*PAIR, "check_id")

@@ -5,8 +5,6 @@ so only the counts that change are written. The click table is committed last. A
 repeated after a failure therefore works out the same changes, and skips the writes it has made.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +49,10 @@ class InteractionCounts:
         """The pairs that have at least one click."""
         return self.counts.read()
 
-    def _apply(self, clicks: DataFrame, batch: Batch) -> None:
-        with pinned(clicks):
-            changes = _count_changes(self.clicks, clicks, lambda rows: rows, self.counts.key)
-            with pinned(changes):
+    def _apply(self, deliveries: DataFrame, batch: Batch) -> None:
+        with pinned(latest_per_key(deliveries, ["id"], VERSION)) as clicks:
+            signed = _signed_clicks(self.clicks, clicks)
+            with pinned(_net_changes(signed, self.counts.key)) as changes:
                 _add_changes(self.counts, changes, batch)
             self.clicks.upsert(clicks, batch)
 
@@ -83,9 +81,11 @@ class LearnerStats:
         terms = self.stats.read().select("*", F.posexplode("top").alias("place", "entry"))
         return terms.select("user_id", "kind", (F.col("place") + 1).alias("rank"), "entry.*")
 
-    def _apply(self, checks: DataFrame, batch: Batch) -> None:
-        with pinned(checks):
-            with pinned(_count_changes(self.checks, checks, check_terms, self.counts.key)) as changes:
+    def _apply(self, deliveries: DataFrame, batch: Batch) -> None:
+        with pinned(latest_per_key(deliveries, ["id"], VERSION)) as checks:
+            counted = checks.select("id", "user_id", "lemma", "conjugation", VERSION)
+            terms = check_terms(_signed_clicks(self.checks, counted), "sign")
+            with pinned(_net_changes(terms, self.counts.key)) as changes:
                 _add_changes(self.counts, changes, batch)
                 self._rank_again(changes.select(*self.stats.key).distinct(), batch)
             self.checks.upsert(checks, batch)
@@ -97,26 +97,27 @@ class LearnerStats:
         self.stats.upsert(rows.withColumn(DELETED, F.col("top").isNull()), batch)
 
 
-def _count_changes(
-    stored: KeyedTable,
-    incoming: DataFrame,
-    counted_as: Callable[[DataFrame], DataFrame],
-    key: list[str],
-) -> DataFrame:
-    """By how much upserting ``incoming`` into ``stored`` moves each count that it moves."""
-    before = stored.lookup(incoming.select(*stored.key))
-    after = latest_per_key(before.unionByName(incoming), stored.key, VERSION)
-    gained, lost = (counted_as(rows).select(*key) for rows in (after, before))
+def _signed_clicks(stored: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """With ``sign`` 1 the incoming clicks that win, and with -1 the stored ones they replace."""
+
+    def packed(clicks: DataFrame, name: str) -> DataFrame:
+        return clicks.select("id", F.struct(*incoming.columns).alias(name))
+
     return (
-        gained.withColumn("sign", F.lit(1))
-        .union(lost.withColumn("sign", F.lit(-1)))
-        .where(filled(*key))
-        .groupBy(*key)
-        .agg(F.sum("sign").alias("checks"))
-        .where(F.col("checks") != 0)
+        packed(incoming, "new")
+        .join(packed(stored.lookup(incoming.select("id")), "old"), "id", "left")
+        .where(~filled("old") | (F.col("new")[VERSION] > F.col("old")[VERSION]))
+        .select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "click"))
+        .select("sign", "click.*")
     )
 
 
+def _net_changes(signed: DataFrame, key: list[str]) -> DataFrame:
+    """By how many ``checks`` each count moves, leaving out those that do not."""
+    changes = signed.where(filled(*key)).groupBy(*key).agg(F.sum("sign").alias("checks"))
+    return changes.where(F.col("checks") != 0)
+
+
 def _add_changes(counts: KeyedTable, changes: DataFrame, batch: Batch) -> None:
     """Add signed changes to a count table, removing the keys that fall to zero."""
     current = counts.lookup(changes.select(*counts.key)).drop(VERSION)

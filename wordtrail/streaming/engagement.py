@@ -54,5 +54,5 @@ class SentenceEngagement:
             nearby = self.events.read().where(F.col("at").between(earliest, latest))
             touched = engagement.in_slots(events, self.reach).select(*engagement.SLOT).distinct()
             slotted = engagement.in_slots(nearby, self.reach)
-            with pinned(touched), pinned(slotted.join(touched, engagement.SLOT, "semi")) as affected:
+            with pinned(slotted.join(touched, engagement.SLOT, "left_semi")) as affected:
                 self.table.upsert(engagement.sentence_engagement(affected), batch)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtrail.operators import analysis, intake
 from wordtrail.operators.records import amend, encode, filled, to_messages
 from wordtrail.operators.tokenizers import Tokenizer
+from wordtrail.session import spread
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import VERSION, KeyedTable
@@ -43,13 +44,13 @@ def start_analysis(
 ) -> StreamingQuery:
     """Publish one result for every message of the sentence log, even an unreadable one."""
 
-    def publish(sentences: DataFrame, batch: Batch) -> None:
-        results = analysis.analyze(sentences, tokenizer)
+    def publish(messages: DataFrame, batch: Batch) -> None:
+        results = analysis.analyze(analysis.parse_sentences(spread(messages)), tokenizer)
         value = encode(*analysis.ANALYSIS_FIELDS)
         result_log.append(to_messages(results, "id", value, "log_offset"), batch)
         run.show(results)
 
-    return run.start(analysis.parse_sentences(sentence_log.stream()), publish)
+    return run.start(sentence_log.stream(), publish)
 
 
 def start_sentence_flow(
@@ -57,12 +58,12 @@ def start_sentence_flow(
 ) -> StreamingQuery:
     """Keep the result table current straight from the feed, with no logs in between."""
 
-    def store(sentences: DataFrame, batch: Batch) -> None:
-        with pinned(sentences):
+    def store(events: DataFrame, batch: Batch) -> None:
+        routed = intake.route_events(spread(events)).where(filled("id", "status"))
+        columns = ("id", "text", "url", "title", "ts", "status", "reason")
+        with pinned(routed.select(F.col("feed_seq").alias(VERSION), *columns)) as sentences:
             rows = analysis.all_results(sentences, tokenizer, VERSION)
             results.upsert(rows, batch)
             run.show(rows)
 
-    sentences = intake.route_events(feed.stream()).where(filled("id", "status"))
-    columns = ("id", "text", "url", "title", "ts", "status", "reason")
-    return run.start(sentences.select(F.col("feed_seq").alias(VERSION), *columns), store)
+    return run.start(feed.stream(), store)

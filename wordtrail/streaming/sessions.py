@@ -71,12 +71,13 @@ class LiveSessions:
 
     def _grown_sessions(self, clicks: DataFrame) -> DataFrame:
         """The sessions that hold a new click, with the starts of the stored ones they replace."""
-        stored = self.sessions.lookup(clicks.select("user_id").distinct())
+        stored = self.sessions.lookup(clicks.select("user_id"))
         spans = (
             sessions.slot_spans(clicks)
             .select(*SPAN, F.lit(True).alias("is_new"))
             .union(stored.select(*SPAN, F.lit(False)))
         )
+        stored_start = F.when(~F.col("is_new"), F.col("started_at"))
         return (
             sessions.number_sessions(spans, self.pause)
             .groupBy(*sessions.SESSION)
@@ -84,7 +85,7 @@ class LiveSessions:
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 F.bool_or("is_new").alias("grew"),
-                F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("stored_starts"),
+                F.collect_list(stored_start).alias("stored_starts"),
             )
             .where("grew")
         )

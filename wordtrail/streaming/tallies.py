@@ -53,7 +53,10 @@ class CheckSeries:
             .where(filled("value"))
             .dropDuplicates()
             .groupBy("bucket_start")
-            .agg(F.count_if(field == "id").alias("checks"), F.count_if(field != "id").alias("users"))
+            .agg(
+                F.count_if(field == "id").alias("checks"),
+                F.count_if(field == "user_id").alias("users"),
+            )
         )
         return run.start_aggregate(totals, self.table.upsert)
 
