@@ -26,7 +26,7 @@ from tests.support import (
 from wordtrail import schemas
 from wordtrail.kernels.lattice import Lattice
 from wordtrail.kernels.taggers import load_mecab
-from wordtrail.operators import morphemes
+from wordtrail.operators import dictionary, morphemes
 from wordtrail.operators.analysis import analyze, morpheme_rows, parse_sentences
 from wordtrail.operators.tokenizers import DictionaryTokenizer, OutsideTokenizer
 from wordtrail.plans.analysis import queries
@@ -246,9 +246,9 @@ def test_a_tagger_that_cannot_be_loaded_fails_the_job(spark):
 
 
 def test_the_dictionary_can_stand_in_for_an_outside_tagger(spark, lexicon, links):
-    dictionary, sentences = DictionaryTokenizer(lexicon, links), texts(spark, "食べられたて猫舌", None)
-    plugged_in = OutsideTokenizer(spark, dictionary.as_tagger())
-    assert_same_rows(analyze(sentences, plugged_in), analyze(sentences, dictionary))
+    built_in, sentences = DictionaryTokenizer(lexicon, links), texts(spark, "食べられたて猫舌", None)
+    plugged_in = OutsideTokenizer(spark, built_in.as_tagger())
+    assert_same_rows(analyze(sentences, plugged_in), analyze(sentences, built_in))
 
 
 def test_mecab_features_are_renamed_and_may_be_absent(monkeypatch):
@@ -257,3 +257,29 @@ def test_mecab_features_are_renamed_and_may_be_absent(monkeypatch):
     monkeypatch.setitem(sys.modules, "fugashi", SimpleNamespace(Tagger=lambda: lambda text: [node]))
     absent = dict.fromkeys(["lemma", "kana", "ctype"])
     assert load_mecab()(["見"]) == [[{"surface": "見", "pos1": "動詞", "cform": "連用形-一般", **absent}]]
+
+
+def test_proposed_entries_close_the_gaps_without_reusing_an_id(spark, medium_data):
+    names = ("tagged_morphemes", "lexicon", "word_checks")
+    tagged, lexicon, checks = (read_table(spark, medium_data, name) for name in names)
+    extended = lexicon.unionByName(dictionary.propose_entries(tagged, lexicon))
+    assert extended.select("entry_id").distinct().count() == extended.count() > lexicon.count()
+    assert dictionary.dictionary_gaps(tagged, extended, checks).count() == 0
+
+
+def test_learned_link_costs_improve_the_tagging_of_unseen_sentences(spark, large_data):
+    tagged = read_table(spark, large_data, "tagged_morphemes").distinct()
+    held_out = F.crc32("sentence_id") % 2 == 0
+    pieces = F.sort_array(F.collect_list(F.struct("morph_index", "surface", "pos1")))
+    sentences = (
+        tagged.where(held_out)
+        .groupBy("sentence_id")
+        .agg(F.array_join(pieces["surface"], "").alias("text"), pieces["pos1"].alias("classes"))
+    )
+
+    def tagged_right(links) -> int:
+        tokenizer = DictionaryTokenizer(read_table(spark, large_data, "lexicon"), links)
+        return tokenizer.tokenize(sentences).where("morphemes.pos1 = classes").count()
+
+    learned = dictionary.learn_link_costs(tagged.where(~held_out))
+    assert tagged_right(learned) > tagged_right(learned.limit(0))

@@ -176,13 +176,18 @@ def phrase_tokens(
     return _evaluated_once(F.transform(morphemes, alone), tokens)
 
 
-def word_lemmas(tokens: Column) -> Column:
-    """The lemmas of the tokens that are words, repeats included. Reads only two token fields."""
+def word_slots(tokens: Column) -> Column:
+    """For each token its lemma, or null if it is not a word. Reads only two token fields."""
 
     def word(lemma: Column, pos_en: Column) -> Column:
         return F.when((lemma != "") & ~or_empty(pos_en).isin(*NON_WORD_CLASSES), lemma)
 
-    return F.array_compact(F.zip_with(tokens["lemma"], tokens["pos_en"], word))
+    return F.zip_with(tokens["lemma"], tokens["pos_en"], word)
+
+
+def word_lemmas(tokens: Column) -> Column:
+    """The lemmas of the tokens that are words, repeats included."""
+    return F.array_compact(word_slots(tokens))
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

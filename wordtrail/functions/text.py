@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 CONTROLS_AND_SPACE = r"[\x00-\x20\x7F]+"
 # CJK punctuation, kana and the common kanji.
 JAPANESE_CHARACTER = r"[\x{3000}-\x{9FFF}]"
+# The CJK ideographs, with their extensions.
+KANJI = r"[\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 # Anything that a browser does not treat as white space.
 VISIBLE_CHARACTER = r"[^\x09-\x0D\x{FEFF}\p{Z}]"
 

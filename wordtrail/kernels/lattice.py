@@ -19,7 +19,11 @@ CODE_POINT_BITS = 21
 # Stand-ins for an entry's row number. They index the two rows appended to the cost tables.
 UNKNOWN = -2
 BOUNDARY = -1
+
+# What an unknown code point costs, and the classes that link costs use for the ends of a text.
 UNKNOWN_COST = 10_000
+START_CLASS = "BOS"
+END_CLASS = "EOS"
 
 
 class Candidates(NamedTuple):
@@ -137,8 +141,8 @@ class Costs:
         self.link = np.zeros((len(classes) + 1, len(classes) + 1), np.int64)
         self.link[numbers(left), numbers(right)] = links["link_cost"].to_numpy()
         self.word = np.append(entries["word_cost"].to_numpy(), [UNKNOWN_COST, 0]).astype(np.int64)
-        self.as_left = numbers([*entries["pos1"].to_pylist(), None, "BOS"])
-        self.as_right = np.append(self.as_left[:-1], numbers(["EOS"]))
+        self.as_left = numbers([*entries["pos1"].to_pylist(), None, START_CLASS])
+        self.as_right = np.append(self.as_left[:-1], numbers([END_CLASS]))
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The cost of each ``right`` entry following the ``left`` one."""

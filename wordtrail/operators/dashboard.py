@@ -85,6 +85,17 @@ def daily_checks(checks: DataFrame, period: Period, zone: str = "UTC") -> DataFr
     )
 
 
+def study_hours(checks: DataFrame, period: Period, zone: str = "UTC") -> DataFrame:
+    """Checks in each of the week's 168 hours in the viewer's zone; ``weekday`` 1 is Monday."""
+    local_hour = bucket_number(F.from_utc_timestamp("ts", zone), timedelta(hours=1))
+    hour_of_week = F.pmod(local_hour + 24 * EPOCH.weekday(), F.lit(7 * 24))
+    return _histogram(select_checks(checks, period), hour_of_week, range(7 * 24)).select(
+        (F.col("bucket") / 24 + 1).cast("int").alias("weekday"),
+        (F.col("bucket") % 24).cast("int").alias("hour"),
+        "checks",
+    )
+
+
 def total_checks(checks: DataFrame, period: Period) -> DataFrame:
     """One row with the number of checks in the period."""
     return select_checks(checks, period).agg(F.count("*").alias("checks"))

@@ -11,6 +11,7 @@ from wordtrail.session import materialize
 
 TERM_KEY = ("user_id", "kind", "term")
 TOP_TERMS = 10
+CLOZE_GAP = "［…］"
 
 
 def check_terms(checks: DataFrame, *keep: str) -> DataFrame:
@@ -100,6 +101,39 @@ def flashcards(checks: DataFrame, results: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def cloze_cards(checks: DataFrame, results: DataFrame) -> DataFrame:
+    """Fill-the-gap cards, from sentences in which a user needed help with exactly one word.
+
+    The user understood the rest, so the sentence tests just that word. Each user and word gets
+    the card with the fewest tokens.
+    """
+    lone_words = (
+        checks.where(filled("user_id", "sentence_id") & (F.col("lemma") != ""))
+        .groupBy("user_id", "sentence_id")
+        .agg(F.min("lemma").alias("lemma"), F.max("lemma").alias("last_lemma"))
+        .where(F.col("lemma") == F.col("last_lemma"))
+    )
+    sentences = results.select("id", "tokens.lemma", "tokens.surface")
+
+    def shown(lemma: Column, surface: Column) -> Column:
+        return F.when(lemma == F.col("lemma"), CLOZE_GAP).otherwise(surface)
+
+    card = F.struct(
+        F.size("lemmas"),
+        "sentence_id",
+        F.array_join(F.zip_with("lemmas", "surfaces", shown), "").alias("cloze"),
+        F.element_at("surfaces", F.col("place")).alias("answer"),
+    )
+    return (
+        lone_words.join(sentences.toDF("sentence_id", "lemmas", "surfaces"), "sentence_id")
+        .withColumn("place", F.array_position("lemmas", F.col("lemma")).cast("int"))
+        .where(F.col("place") > 0)
+        .groupBy("user_id", "lemma")
+        .agg(F.min(card).alias("card"))
+        .select("user_id", "lemma", "card.sentence_id", "card.cloze", "card.answer")
+    )
+
+
 def _exact(count: Column) -> Column:
     """A count in a type in which the product of two cannot overflow."""
     return count.cast("decimal(18, 0)")

@@ -69,6 +69,23 @@ def for_display(entries: DataFrame) -> DataFrame:
     )
 
 
+def fallback_rate(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Per day, the share of requests made before the user's first list had been published."""
+    first_lists = (
+        decode_log(log, schemas.WORD_LIST, "user_id")
+        .groupBy(F.col("user_id").alias("lookup_id"))
+        .agg(F.min("logged_at").alias("first_listed_at"))
+    )
+    had_list = F.col("first_listed_at") <= F.col("requested_at")
+    return (
+        requests.where(F.col("kind") == "recs")
+        .join(materialize(first_lists), "lookup_id", "left")
+        .groupBy(utc_day(F.col("requested_at")).alias("day"))
+        .agg(F.count("*").alias("requests"), F.count_if(had_list).alias("personal"))
+        .withColumn("fallback_rate", 1 - F.col("personal") / F.col("requests"))
+    )
+
+
 def recommendation_hits(checks: DataFrame, log: DataFrame) -> DataFrame:
     """Per day, how often a clicked word was on the list that its user had at that moment.
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wordtrail import schemas
 from wordtrail.functions import grammar
 from wordtrail.functions.times import floor_div
-from wordtrail.operators.ranking import count_by
 from wordtrail.operators.tokenizers import DictionaryTokenizer
 from wordtrail.session import materialize
 
@@ -30,20 +29,15 @@ def merge_phrases(tagged: DataFrame, chunk_span: int = CHUNK_SPAN) -> DataFrame:
     """One row per phrase token, with its ``token_index`` from 0 in the sentence."""
     opens_phrase = ~grammar.is_ending(grammar.feature(F.col("pos1")), F.col("surface"))
     cuts = _find_cuts(tagged, opens_phrase, chunk_span)
-    phrases = F.size(F.array_remove(grammar.phrase_sizes(F.col("pieces")), 0))
-    tokens_before = materialize(
-        _gather_chunks(tagged.join(cuts, "sentence_id", "left_semi"), cuts, chunk_span)
-        .select(*CHUNK, phrases.alias("phrases"))
-        .select(*CHUNK, F.sum("phrases").over(_earlier_chunks()).alias("before"))
-    )
-    tokens = F.posexplode_outer(grammar.phrase_tokens(F.col("pieces")))
-    token_index = F.coalesce("before", F.lit(0)) + F.col("place")
-    return (
-        _gather_chunks(tagged, cuts, chunk_span)
-        .join(tokens_before, CHUNK, "left")
-        .select("sentence_id", "before", tokens.alias("place", "token"))
-        .select("sentence_id", token_index.cast("int").alias("token_index"), "token.*")
-    )
+    chunks = _gather_chunks(tagged, cuts, chunk_span)
+    if cuts is None:
+        chunks = chunks.withColumn("before", F.lit(0))
+    else:
+        chunks = chunks.join(_phrases_before(tagged, cuts, chunk_span), CHUNK, "left")
+    tokens = F.posexplode_outer(grammar.phrase_tokens(F.col("pieces"))).alias("place", "token")
+    token_index = (F.coalesce("before", F.lit(0)) + F.col("place")).cast("int")
+    rows = chunks.select("sentence_id", "before", tokens)
+    return rows.select("sentence_id", token_index.alias("token_index"), "token.*")
 
 
 def tagger_agreement(
@@ -94,22 +88,6 @@ def tagger_agreement(
     )
 
 
-def dictionary_gaps(tagged: DataFrame, lexicon: DataFrame, checks: DataFrame) -> DataFrame:
-    """The tagged surfaces that the lexicon lacks, with how often they are read and clicked."""
-    gaps = (
-        tagged.join(lexicon, "surface", "left_anti")
-        .groupBy("surface", "sentence_id")
-        .agg(F.count_distinct("morph_index").alias("occurrences"))
-        .groupBy("surface")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("sentences"),
-            F.min("sentence_id").alias("example_id"),
-        )
-    )
-    return gaps.join(count_by(checks, "surface"), "surface", "left").fillna(0, "checks")
-
-
 def _earlier_chunks() -> Window:
     in_order = Window.partitionBy("sentence_id").orderBy("chunk")
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -130,32 +108,41 @@ def _with_safe_cuts(tagged: DataFrame, lexicon: DataFrame) -> DataFrame:
     return marked.withColumn("safe_cut", F.col("inner").isNull() & (F.col("surface") != ""))
 
 
-def _find_cuts(morphemes: DataFrame, may_open: Column, span: int) -> DataFrame:
+def _find_cuts(morphemes: DataFrame, may_open: Column, span: int) -> DataFrame | None:
     """One row for each block of ``span`` indexes that is not the first of its sentence.
 
     The block's chunk starts at its ``opening``, the first index at which ``may_open`` holds. Rows
-    before that belong to the chunk ``previous``.
+    before that belong to the chunk ``previous``. There is no table if all rows share one block.
     """
-    chunk = F.col("chunk")
+    blocks, chunk = _with_block(morphemes, span), F.col("chunk")
+    if not blocks.agg(F.min(chunk) < F.max(chunk)).first()[0]:
+        return None
     last_opened = F.max(F.when(F.col("opening").isNotNull(), chunk)).over(_earlier_chunks())
     return materialize(
-        _with_block(morphemes, span)
-        .groupBy(*CHUNK)
+        blocks.groupBy(*CHUNK)
         .agg(F.min(F.when(may_open, F.col("morph_index"))).alias("opening"))
         .withColumn("previous", F.coalesce(last_opened, F.min(chunk).over(_earlier_chunks())))
         .where(F.col("previous").isNotNull())
     )
 
 
-def _gather_chunks(morphemes: DataFrame, cuts: DataFrame, span: int) -> DataFrame:
+def _gather_chunks(morphemes: DataFrame, cuts: DataFrame | None, span: int) -> DataFrame:
     """One row per chunk, with its distinct morphemes in order as ``pieces``."""
-    chunk = F.col("chunk")
-    opened = F.col("morph_index") >= F.col("opening")
+    rows, chunk = _with_block(morphemes, span), F.col("chunk")
+    if cuts is not None:
+        own = F.when(F.col("morph_index") >= F.col("opening"), chunk)
+        settled = F.coalesce(own, "previous", chunk)
+        rows = rows.join(cuts, CHUNK, "left").withColumn("chunk", settled)
     fields = (name for name in morphemes.columns if name not in ("sentence_id", "morph_index"))
-    return (
-        _with_block(morphemes, span)
-        .join(cuts, CHUNK, "left")
-        .withColumn("chunk", F.when(opened, chunk).otherwise(F.coalesce("previous", chunk)))
-        .groupBy(*CHUNK)
-        .agg(F.sort_array(F.collect_set(F.struct("morph_index", *fields))).alias("pieces"))
+    pieces = F.sort_array(F.collect_set(F.struct("morph_index", *fields)))
+    return rows.groupBy(*CHUNK).agg(pieces.alias("pieces"))
+
+
+def _phrases_before(tagged: DataFrame, cuts: DataFrame, span: int) -> DataFrame:
+    """For each chunk of the sentences that were cut, how many phrases come ``before`` it."""
+    phrases = F.size(F.array_remove(grammar.phrase_sizes(F.col("pieces")), 0))
+    return materialize(
+        _gather_chunks(tagged.join(cuts, "sentence_id", "left_semi"), cuts, span)
+        .select(*CHUNK, phrases.alias("phrases"))
+        .select(*CHUNK, F.sum("phrases").over(_earlier_chunks()).alias("before"))
     )

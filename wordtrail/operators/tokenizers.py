@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
@@ -61,8 +61,7 @@ class DictionaryTokenizer:
             F.greatest(F.max(F.length("surface")), F.lit(1)),
         ).first()
         self._links = None if links is None else _collect_links(links)
-        usable = (F.col("surface") != "") & ~F.col("surface").contains(" ")
-        entries = lexicon.where(usable).select(*schemas.LEXICON_ENTRY.names)
+        entries = lexicon.where(can_match(F.col("surface"))).select(*schemas.LEXICON_ENTRY.names)
         self._entries = self._lattice = None
         if size <= max_broadcast_bytes:
             lattice = Lattice(entries.toArrow(), self._links)
@@ -138,10 +137,15 @@ class OutsideTokenizer:
         return sentences.withColumn("morphemes", tag("text"))
 
 
+def can_match(surface: Column) -> Column:
+    """Whether an entry with this surface can be a morpheme, given that spaces separate them."""
+    return (surface != "") & ~surface.contains(" ")
+
+
 def _collect_links(links: DataFrame) -> pa.Table:
     """The link costs, which every task holds as a matrix over the word classes."""
-    classes = links.select(F.explode(F.array("left_pos", "right_pos"))).distinct().count()
-    if classes > MAX_WORD_CLASSES:
-        raise ValueError(f"Links name {classes} word classes; the most is {MAX_WORD_CLASSES}.")
-    costs = links.groupBy("left_pos", "right_pos").agg(F.min("link_cost").alias("link_cost"))
-    return costs.toArrow()
+    costs = links.select(*schemas.POS_LINK.names).limit(MAX_WORD_CLASSES**2 + 1).toArrow()
+    classes = {*costs["left_pos"].to_pylist(), *costs["right_pos"].to_pylist()}
+    if len(classes) > MAX_WORD_CLASSES or len(costs) > MAX_WORD_CLASSES**2:
+        raise ValueError(f"Links must be distinct pairs of at most {MAX_WORD_CLASSES} classes.")
+    return costs

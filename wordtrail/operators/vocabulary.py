@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtrail.functions.grammar import conjugation_meanings, is_head, word_lemmas
-from wordtrail.functions.text import or_empty, url_host
+from wordtrail.functions.grammar import conjugation_meanings, is_head, word_lemmas, word_slots
+from wordtrail.functions.text import KANJI, or_empty, url_host
 from wordtrail.functions.times import utc_week
 from wordtrail.operators.intake import REJECTED
 from wordtrail.operators.ranking import count_by, top_per_group
@@ -32,9 +32,9 @@ def lemma_frequency(results: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.count_if(~repeated).alias("sentences"))
     )
     ranked = numbered(counts, [occurrences.desc(), "lemma"], "place")
-    million = F.shiftright("place", 20)
+    page = F.shiftright("place", 12)
     all_occurrences = ranked.agg(F.sum(occurrences)).scalar()
-    return with_preceding(ranked, [], ["place"], [million], covered=sum_of(occurrences)).select(
+    return with_preceding(ranked, [], ["place"], [page], covered=sum_of(occurrences)).select(
         *counts.columns,
         (F.col("place") + 1).alias("rank"),
         ((F.col("covered") + occurrences) / all_occurrences).alias("coverage"),
@@ -64,6 +64,50 @@ def word_lookup_rate(results: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def kanji_lookup_rate(results: DataFrame, checks: DataFrame) -> DataFrame:
+    """For each kanji, how often the words written with it are clicked when they are read."""
+    kanji = F.array_distinct(F.regexp_extract_all("lemma", F.lit(KANJI), 0))
+    return (
+        word_lookup_rate(results, checks)
+        .select("*", F.explode(kanji).alias("kanji"))
+        .groupBy("kanji")
+        .agg(
+            F.count("*").alias("words"),
+            F.min(F.struct(-F.col("sentences"), "lemma"))["lemma"].alias("commonest_lemma"),
+            F.sum("sentences").alias("sightings"),
+            F.sum("checked_sentences").alias("lookups"),
+        )
+        .withColumn("lookup_rate", F.col("lookups") / F.col("sightings"))
+    )
+
+
+def collocations(results: DataFrame, k: int = 5, min_occurrences: int = 2) -> DataFrame:
+    """For each word, the ``k`` words that most typically come right after it.
+
+    ``dice`` sets a pair's count against how often its first word precedes any word and its second
+    follows any, so that a particle does not win merely by following everything.
+    """
+    words = word_slots(F.col("tokens"))
+    steps = (
+        results.select(words.alias("words"))
+        .select("words", F.posexplode_outer("words").alias("place", "lemma"))
+        .select("lemma", F.get("words", F.col("place") + 1).alias("next_lemma"))
+    )
+    pairs = materialize(count_by(steps, "lemma", "next_lemma", name="occurrences"))
+    leading, following = (
+        materialize(pairs.groupBy(side).agg(F.sum("occurrences").alias(f"{side}_total")))
+        for side in ("lemma", "next_lemma")
+    )
+    dice = 2 * F.col("occurrences") / (F.col("lemma_total") + F.col("next_lemma_total"))
+    scored = (
+        pairs.where(F.col("occurrences") >= min_occurrences)
+        .join(leading, "lemma")
+        .join(following, "next_lemma")
+        .select(*pairs.columns, dice.alias("dice"))
+    )
+    return top_per_group(scored, ["lemma"], [F.desc("dice"), "next_lemma"], k)
+
+
 def sentence_difficulty(results: DataFrame, checks: DataFrame) -> DataFrame:
     """Each sentence, graded by the lookup rates of its distinct words."""
     rates = materialize(word_lookup_rate(results, checks).select("lemma", "lookup_rate"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wordtrail import schemas
 from wordtrail.jobs import maintenance
 from wordtrail.kernels.taggers import load_mecab
-from wordtrail.operators import analysis, lookups, morphemes
+from wordtrail.operators import analysis, dictionary, lookups, morphemes
 from wordtrail.operators.records import decode_log
 from wordtrail.operators.tokenizers import OutsideTokenizer
 from wordtrail.plans.inputs import event_feed, longest_match, lowest_cost, stored_log
@@ -101,7 +101,18 @@ def reanalyze_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged words that the dictionary lacks, with how often learners clicked them."""
     tables = ("tagged_morphemes", "lexicon", "word_checks")
-    return morphemes.dictionary_gaps(*(read_table(spark, data_dir, name) for name in tables))
+    return dictionary.dictionary_gaps(*(read_table(spark, data_dir, name) for name in tables))
+
+
+def propose_lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New dictionary rows for the tagged words that the dictionary lacks."""
+    tagged = read_table(spark, data_dir, "tagged_morphemes")
+    return dictionary.propose_entries(tagged, read_table(spark, data_dir, "lexicon"))
+
+
+def learn_link_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of one word class following another, learned from tagged text."""
+    return dictionary.learn_link_costs(read_table(spark, data_dir, "tagged_morphemes"))
 
 
 def tagger_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

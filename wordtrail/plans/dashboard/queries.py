@@ -54,6 +54,13 @@ def daily_checks(
     return dashboard.daily_checks(read_table(spark, data_dir, "word_checks"), period, zone)
 
 
+def study_hours(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, zone: str = VIEWER_ZONE
+) -> DataFrame:
+    """Checks by weekday and hour in the viewer's time zone."""
+    return dashboard.study_hours(read_table(spark, data_dir, "word_checks"), period, zone)
+
+
 def total_checks(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The number of checks in the period."""
     return dashboard.total_checks(read_table(spark, data_dir, "word_checks"), period)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtrail.functions.times import Period
 from wordtrail.jobs import publishing
 from wordtrail.models import relookup, segments
-from wordtrail.operators import learners, memory, sessions
+from wordtrail.operators import learners, memory, sessions, similarity
 from wordtrail.plans.defaults import REPORT_PERIOD, TRAINING_CUTOFF
 from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import read_table
@@ -34,6 +34,11 @@ def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.learner_segments(read_table(spark, data_dir, "word_checks"))
 
 
+def approx_similar_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each learner, five others who click much the same words."""
+    return similarity.similar_learners(read_table(spark, data_dir, "word_checks"))
+
+
 def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's study sessions, with the words that were new to them in each."""
     return sessions.study_sessions(read_table(spark, data_dir, "word_checks"))
@@ -67,3 +72,9 @@ def flashcard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     results = read_table(spark, data_dir, "sentence_results")
     target = Snapshots(spark, scratch_path(spark, "flashcards"))
     return publishing.export_flashcards(checks, results, target)
+
+
+def cloze_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-the-gap cards from the sentences in which a user clicked exactly one word."""
+    checks = read_table(spark, data_dir, "word_checks")
+    return learners.cloze_cards(checks, read_table(spark, data_dir, "sentence_results"))

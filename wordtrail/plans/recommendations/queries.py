@@ -102,6 +102,12 @@ def recommender_tuning(
     return report
 
 
+def fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many requests got the popular words because the user had no list yet."""
+    requests = read_table(spark, data_dir, "panel_requests")
+    return lists.fallback_rate(requests, read_table(spark, data_dir, "rec_log"))
+
+
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how often a clicked word was on the user's list at that moment."""
     checks = read_table(spark, data_dir, "word_checks")

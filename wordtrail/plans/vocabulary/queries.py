@@ -17,6 +17,16 @@ def word_lookup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.word_lookup_rate(*_results_and_checks(spark, data_dir))
 
 
+def kanji_lookup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each kanji, how often the words written with it are clicked when they are read."""
+    return vocabulary.kanji_lookup_rate(*_results_and_checks(spark, data_dir))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, the five words that most typically follow it."""
+    return vocabulary.collocations(read_table(spark, data_dir, "sentence_results"))
+
+
 def ending_struggle(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grammar point, how often it is clicked against how often it is read."""
     return vocabulary.ending_struggle(*_results_and_checks(spark, data_dir))
@@ -52,11 +62,6 @@ def words_checked_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.words_checked_together(read_table(spark, data_dir, "word_checks"))
 
 
-def approx_similar_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each learner, five others who click much the same words."""
-    return similarity.similar_learners(read_table(spark, data_dir, "word_checks"))
-
-
 def word_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's difficulty and each user's ability, estimated together."""
     results, checks = _results_and_checks(spark, data_dir)
