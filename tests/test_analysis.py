@@ -183,6 +183,21 @@ def test_a_very_long_text_is_analysed_whole(spark, lexicon):
     assert tuples(rows, "token_count", F.array_join("tokens.surface", "")) == [(90_000, text)]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_a_batch_of_long_texts_is_worked_through_in_parts(spark, lexicon, max_broadcast_bytes):
+    sizes = [100_000 + number for number in range(8)]
+    sentences = texts(spark, *("猫" * size for size in sizes)).coalesce(1)
+    rows = DictionaryTokenizer(lexicon, None, max_broadcast_bytes).tokenize(sentences)
+    assert tuples(rows, F.length("text"), F.size("morphemes")) == list(zip(sizes, sizes))
+
+
+def test_invalid_utf8_does_not_stop_the_analysis(spark, lexicon):
+    # A made-up text whose first byte is corrupt.
+    sentences = spark.sql("SELECT cast(X'FFE78CAB' AS STRING) AS text")
+    rows = analyze(sentences, DictionaryTokenizer(lexicon))
+    assert tuples(rows, "tokens.surface") == [(["\ufffd", "猫"],)]
+
+
 def test_analysis_calls_python_once_and_does_not_shuffle(spark, lexicon):
     tokenizer, sentences = DictionaryTokenizer(lexicon), texts(spark, "猫")
     for rows in analyze(sentences, tokenizer), morpheme_rows(tokenizer.tokenize(sentences), "text"):

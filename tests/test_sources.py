@@ -35,7 +35,7 @@ def failing(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, tmp_path / "table", PAIR, ["key"], max_parts=3)
+    return KeyedTable(spark, tmp_path / "a table, 表", PAIR, ["key"], max_parts=3)
 
 
 def test_the_highest_version_replaces_the_whole_row_in_any_order(spark, table):
@@ -105,6 +105,13 @@ def test_a_data_folder_may_hold_a_keyed_table(spark, tmp_path):
     assert tuples(read_table(spark, tmp_path, "word_checks"), "id", "lemma") == [("c1", "new")]
 
 
+def test_a_plain_table_is_not_turned_into_a_keyed_one(spark, table):
+    rows_of(spark, ("a", "x")).write.parquet(table.folder.path)
+    with pytest.raises(ValueError, match="holds other data"):
+        table.upsert(rows_of(spark, ("a", "y")))
+    assert not table.exists()
+
+
 def test_two_writers_cannot_both_commit_one_batch(spark, tmp_path):
     folder, write = Folder(spark, tmp_path), rows_of(spark, ("a", "x")).write.parquet
     folder.commit(Batch("w", 0), write)

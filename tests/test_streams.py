@@ -27,7 +27,7 @@ from wordtrail.plans.inputs import longest_match
 from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Folder
-from wordtrail.sources.keyed import VERSION, check_table, list_table, result_table
+from wordtrail.sources.keyed import VERSION, KeyedTable, check_table, list_table, result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming import Run, sentences, shipping
@@ -57,7 +57,8 @@ class Scenarios:
         self._run(sentences.start_intake, self._feed(), checks, accepted, results)
         logged = checks.read().union(accepted.read())
         forwarded = logged.select("log_offset", F.col("msg_key").cast("string"))
-        return forwarded.union(results.changes().select(VERSION, "id")).toDF("feed_seq", "msg_key")
+        rejected = results.all_versions().select(VERSION, "id")
+        return forwarded.union(rejected).toDF("feed_seq", "msg_key")
 
     def analysis_stream(self):
         results, tokenizer = FileLog(self.spark, self.out), longest_match(self.spark, self.data_dir)
@@ -131,6 +132,9 @@ class Scenarios:
         return source
 
     def _live(self, table, source):
+        for part in vars(table).values():
+            if isinstance(part, KeyedTable):
+                part.max_parts = 1
         self._run(table.start, source)
         return table.read()
 

@@ -21,3 +21,14 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive values, grouped into lists of the given sizes."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+
+
+def runs_by_size(sizes: np.ndarray, target: int) -> list[slice]:
+    """Consecutive runs of items whose sizes add up to about ``target``."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // target)) + 1).tolist(), len(sizes)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
+def text_runs(texts: pa.Array, target_bytes: int = 2**20) -> list[slice]:
+    """Runs of whole texts, so that a batch of long ones is not worked on all at once."""
+    return runs_by_size(np.asarray(pc.binary_length(texts).fill_null(0)), target_bytes)

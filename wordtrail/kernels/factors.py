@@ -1,13 +1,15 @@
 """Arithmetic on non-negative factor vectors: exact top-k search and least squares."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordtrail.kernels.arrays import to_lists, to_matrix
 
-WORDS_PER_PAGE = 512
-QUERIES_PER_PASS = 1024
+WORDS_PER_PAGE = 256
+CELLS_PER_PASS = 2**21
 LOW_BITS = 2**32 - 1
 NO_WORD = -1
 MAX_DESCENT_SWEEPS = 2000
@@ -16,31 +18,26 @@ MAX_DESCENT_SWEEPS = 2000
 class WordIndex:
     """Finds the words with the highest dot product, with ties going to the smaller lemma.
 
-    Words are kept in pages, longest vectors first. A query skips each page whose upper bound
-    cannot beat what it has found, so most queries score only a small part of the vocabulary.
+    Similar vectors share a page, as the leaves of a k-d tree do. A query skips each page whose
+    upper bound cannot beat what it has found, so it scores only a small part of the vocabulary.
     """
 
     def __init__(self, words: pa.Table) -> None:
         words = words.sort_by("lemma")
         self.lemmas = words["lemma"].combine_chunks()
-        vectors = to_matrix(words["factors"])
-        self.numbers = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
-        self.places = np.argsort(self.numbers)
-        self.vectors = vectors[self.numbers]
+        self.vectors = to_matrix(words["factors"])
+        self.pages = list(_split_into_pages(self.vectors))
+        lengths = np.linalg.norm(self.vectors, axis=1)
+        self.corners = np.array([self.vectors[page].max(axis=0) for page in self.pages])
+        self.centres = np.array([self.vectors[page].mean(axis=0) for page in self.pages])
+        self.longest = np.array([lengths[page].max() for page in self.pages])
 
     def search(self, queries: pa.Table, k: int) -> pa.Table:
         """``label``, ``rank``, ``lemma`` and ``score`` of the best words not ``excluded``."""
-        banned = pc.index_in(pc.list_flatten(queries["excluded"]), self.lemmas)
-        owners = pc.list_parent_indices(queries["excluded"])
-        banned_rows = np.asarray(owners.filter(banned.is_valid()))
-        banned_places = self.places[np.asarray(banned.drop_null())]
-        vectors = to_matrix(queries["factors"])
-        best = np.full((len(vectors), k), NO_WORD)
-        for first in range(0, len(vectors), QUERIES_PER_PASS):
-            rows = slice(first, first + QUERIES_PER_PASS)
-            bans = slice(*np.searchsorted(banned_rows, [rows.start, rows.stop]))
-            self._improve(best[rows], vectors[rows], banned_rows[bans] - first, banned_places[bans])
-        best = np.sort(best)[:, ::-1]
+        best = np.full((len(queries), k), NO_WORD)
+        step = max(CELLS_PER_PASS // max(len(self.pages), WORDS_PER_PAGE), 1)
+        for first in range(0, len(queries) if self.pages else 0, step):
+            best[first : first + step] = self._best_entries(queries.slice(first, step), k)
         row, place = np.nonzero(best != NO_WORD)
         scores, numbers = _unpack(best[row, place])
         return pa.table(
@@ -52,21 +49,55 @@ class WordIndex:
             }
         )
 
-    def _improve(
-        self, best: np.ndarray, queries: np.ndarray, ban_rows: np.ndarray, ban_places: np.ndarray
-    ) -> None:
-        """Go through the pages, keeping each query's best packed entries in ``best``."""
-        k, lengths = best.shape[1], np.linalg.norm(queries, axis=1)
-        for first in range(0, len(self.vectors), WORDS_PER_PAGE):
-            page = self.vectors[first : first + WORDS_PER_PAGE]
-            numbers = self.numbers[first : first + WORDS_PER_PAGE]
-            longest = np.linalg.norm(page, axis=1).max()
-            bound = np.minimum(queries @ page.max(axis=0), lengths * longest) * (1 + 1e-9)
-            hopeful = _pack(bound, numbers.min()) > best.min(axis=1)
-            entries = _pack(queries[hopeful] @ page.T, numbers)
-            here = (ban_places >= first) & (ban_places < first + len(page)) & hopeful[ban_rows]
-            entries[np.cumsum(hopeful)[ban_rows[here]] - 1, ban_places[here] - first] = NO_WORD
-            best[hopeful] = np.partition(np.hstack([best[hopeful], entries]), -k)[:, -k:]
+    def _best_entries(self, queries: pa.Table, k: int) -> np.ndarray:
+        """Each query's ``k`` best packed entries, best first."""
+        vectors, banned = to_matrix(queries["factors"]), self._banned(queries["excluded"])
+        lengths = np.linalg.norm(vectors, axis=1)
+        bounds = np.minimum(self.corners @ vectors.T, np.outer(self.longest, lengths)) * (1 + 1e-9)
+        bounds = _pack(bounds, np.array([page[:1] for page in self.pages]))
+        best = np.full((len(vectors), k), NO_WORD)
+        to_beat = best[:, 0]
+
+        def visit(number: int, rows: np.ndarray) -> None:
+            page = self.pages[number]
+            entries = _pack(vectors[rows] @ self.vectors[page].T, page)
+            if len(banned):
+                row, column = np.nonzero(entries > to_beat[rows, None])
+                pair = rows[row] << 32 | page[column]
+                is_banned = banned.take(np.searchsorted(banned, pair), mode="clip") == pair
+                entries[row[is_banned], column[is_banned]] = NO_WORD
+            # Partitioning leaves the weakest entry that is kept in the first column.
+            best[rows] = np.partition(np.hstack([best[rows], entries]), -k)[:, -k:]
+            bounds[number, rows] = NO_WORD
+
+        likeliest = (self.centres @ vectors.T).argmax(axis=0)
+        for number in np.unique(likeliest):
+            visit(number, np.flatnonzero(likeliest == number))
+        hopeful = np.flatnonzero((bounds > to_beat).any(axis=1))
+        for number in hopeful[np.argsort(-self.longest[hopeful])]:
+            visit(number, np.flatnonzero(bounds[number] > to_beat))
+        return np.sort(best)[:, ::-1]
+
+    def _banned(self, excluded: pa.ChunkedArray) -> np.ndarray:
+        """The excluded pairs, each as a query's row and a word's number in one sorted integer."""
+        numbers = pc.index_in(pc.list_flatten(excluded), self.lemmas)
+        rows = np.repeat(np.arange(len(excluded)), np.asarray(pc.list_value_length(excluded)))
+        return np.sort(rows[np.asarray(numbers.is_valid())] << 32 | np.asarray(numbers.drop_null()))
+
+
+def _split_into_pages(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The ascending row numbers of each page, cutting at the middle of the most varied axis."""
+    pending = [np.arange(len(vectors))] if len(vectors) else []
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= WORDS_PER_PAGE:
+            yield np.sort(rows)
+            continue
+        values = vectors[rows, vectors[rows].var(axis=0).argmax()]
+        below_middle = (values < (values.min() + values.max()) / 2).sum()
+        fewest = len(rows) // 8
+        cut = np.clip(below_middle, fewest, len(rows) - fewest)
+        pending += np.split(rows[np.argsort(values, kind="stable")], [cut])
 
 
 def _pack(scores: np.ndarray, numbers: np.ndarray) -> np.ndarray:

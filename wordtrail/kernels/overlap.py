@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordtrail.kernels.arrays import expand_ranges
+from wordtrail.kernels.arrays import expand_ranges, runs_by_size
 
 CELLS_PER_PASS = 2**22
 SIMILARITY_LEVELS = 256
@@ -107,9 +107,8 @@ def _count_cells(left: _TileSide, right: _TileSide, width: int) -> tuple[np.ndar
 
     if sizes.sum() < width * width // 8:
         return np.unique(cells(slice(None)), return_counts=True)
-    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // CELLS_PER_PASS)) + 1), len(sizes)]
     counts = np.zeros(width * width, np.int64)
-    for entries in map(slice, cuts, cuts[1:]):
+    for entries in runs_by_size(sizes, CELLS_PER_PASS):
         counts += np.bincount(cells(entries), minlength=len(counts))
     filled = np.flatnonzero(counts)
     return filled, counts[filled]

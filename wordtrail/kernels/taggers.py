@@ -1,5 +1,6 @@
 """Calling an outside morphological analyser, so that one bad text cannot fail a task."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -49,8 +50,9 @@ class GuardedTagger:
             return pa.array(self.tagger(texts), self.result_type)
         except MemoryError:
             raise
-        except Exception:
+        except Exception as error:
             if len(texts) <= 1:
+                logging.getLogger(__name__).warning("A text gets no morphemes: %r", error)
                 return pa.array([[]] * len(texts), self.result_type)
         middle = len(texts) // 2
         return pa.concat_arrays(map(self._tag_or_halve, (texts[:middle], texts[middle:])))

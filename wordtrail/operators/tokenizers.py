@@ -1,6 +1,6 @@
 """Splitting a corpus into morphemes, with a dictionary table or with an outside tagger."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from wordtrail import kernels, schemas
 from wordtrail.functions.text import or_empty
+from wordtrail.kernels.arrays import text_runs
 from wordtrail.kernels.lattice import Lattice, split_with_entries
 from wordtrail.kernels.taggers import GuardedTagger, Tagger
 from wordtrail.operators.ranking import top_per_group
@@ -77,10 +78,11 @@ class DictionaryTokenizer:
             return self._tokenize_by_join(sentences)
 
         @F.arrow_udf(MATCHED_MORPHEMES)
-        def split(texts: pa.Array) -> pa.Array:
-            return lattice.value.split(texts)
+        def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from (lattice.value.split(texts[run]) for run in text_runs(texts))
 
-        return sentences.withColumn("morphemes", split("text"))
+        return sentences.withColumn("morphemes", split(F.make_valid_utf8("text")))
 
     def as_tagger(self) -> Callable[[], Tagger]:
         """This dictionary in the form that :class:`OutsideTokenizer` loads."""
@@ -93,8 +95,10 @@ class DictionaryTokenizer:
         links = self._links
 
         @F.arrow_udf(MATCHED_MORPHEMES)
-        def split(texts: pa.Array, entries: pa.Array) -> pa.Array:
-            return split_with_entries(texts, entries, links)
+        def split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, entries in batches:
+                for run in text_runs(texts):
+                    yield split_with_entries(texts[run], entries[run], links)
 
         keyed = sentences.withColumn("text_key", F.unhex(F.sha2(or_empty(F.col("text")), 256)))
         lookaheads = F.regexp_extract_all("text", F.lit(f"(?=([^ ]{{1,{self._longest}}}))[^ ]"), 1)
@@ -110,7 +114,7 @@ class DictionaryTokenizer:
             .agg(F.collect_list(F.struct(*schemas.LEXICON_ENTRY.names)).alias("entries"))
         )
         return keyed.join(materialize(entries_in_text), "text_key", "left").select(
-            *sentences.columns, split("text", "entries").alias("morphemes")
+            *sentences.columns, split(F.make_valid_utf8("text"), "entries").alias("morphemes")
         )
 
 
@@ -131,10 +135,12 @@ class OutsideTokenizer:
         tagger = self._tagger
 
         @F.arrow_udf(TAGGED_MORPHEMES)
-        def tag(texts: pa.Array) -> pa.Array:
-            return tagger.value.tag(texts)
+        def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from (tagger.value.tag(texts[run]) for run in text_runs(texts))
 
-        return sentences.withColumn("morphemes", tag("text"))
+        morphemes = F.coalesce(tag(F.make_valid_utf8("text")), F.array())
+        return sentences.withColumn("morphemes", morphemes)
 
 
 def can_match(surface: Column) -> Column:

@@ -36,7 +36,7 @@ def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     fields = ("id", "text", "url", "ts", "status", "reason")
-    rejected = results.changes().select(VERSION, F.lit(intake.TO_RESULTS), "id", *fields)
+    rejected = results.all_versions().select(VERSION, F.lit(intake.TO_RESULTS), "id", *fields)
     return (
         logged(sentences, intake.TO_SENTENCES, *fields)
         .union(rejected)

@@ -25,6 +25,8 @@ class Batch(NamedTuple):
     def parse(cls, name: str) -> "Batch":
         """The inverse of :attr:`name`."""
         writer, _, number = name.rpartition("-")
+        if not number.isdigit():
+            raise ValueError(f"{name} is not a batch; is this the folder of another kind of table?")
         return cls(writer, int(number))
 
     @property
@@ -39,6 +41,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -58,12 +62,21 @@ class Folder:
         if not self.exists(name):
             self._files.mkdirs(self._locate(name))
 
-    def batches(self) -> list[Batch]:
-        """The committed batches, each writer's in ascending order."""
+    def names(self) -> list[str]:
+        """The entries that are not hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
-        return sorted(Batch.parse(name) for name in names if not name.startswith(("_", ".")))
+        # Printing the listing in the JVM takes one call, however many entries there are.
+        paths = self._file_util.stat2Paths(self._files.listStatus(self._locate()))
+        if not len(paths):
+            return []
+        prefix = f"{paths[0].getParent().toString()}/"
+        names = (entry[:-1] for entry in self._arrays.toString(paths).split(prefix)[1:])
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def batches(self) -> list[Batch]:
+        """The committed batches, each writer's in ascending order."""
+        return sorted(map(Batch.parse, self.names()))
 
     def commit(self, batch: Batch, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a hidden folder, then give that folder the batch's name."""

@@ -65,9 +65,9 @@ class KeyedTable:
         matching = stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)
         return latest_per_key(matching, self.key, VERSION).where(~F.col(DELETED)).drop(DELETED)
 
-    def changes(self) -> DataFrame:
-        """Every row as it was upserted, with its version, from the batches that are still kept."""
-        return self._scan([b.name for b in self.folder.batches() if b.writer != COMPACTOR])
+    def all_versions(self) -> DataFrame:
+        """The stored rows without a shuffle, with the outdated ones that are not yet compacted."""
+        return self._scan(self._parts())
 
     def seed(self, rows: DataFrame) -> None:
         """Start from one row per key, which any upsert beats. Only the first call has an effect."""
@@ -80,18 +80,19 @@ class KeyedTable:
         of earlier batches that brought none. A true ``row_deleted`` removes the key. Rows with a
         null key never become current.
         """
+        if not self.exists():
+            self._create()
         if VERSION not in rows.columns:
             rows = rows.withColumn(VERSION, F.lit(self._next_version()))
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         typed = rows.select(*self._stored_schema.names).to(self._stored_schema)
-        self.folder.create(MARKER)
         self.folder.commit_once(batch or Batch.one_off(), typed.write.parquet)
         if len(self._parts()) > self.max_parts:
             self.compact(everything=False)
 
     def compact(self, everything: bool = True) -> None:
-        """Merge subfolders into one that holds only their winning rows.
+        """Merge subfolders into one that holds only their winning rows, each file sorted by key.
 
         Unless ``everything`` is asked for, a subfolder that is larger than all smaller ones
         together is left alone, so a row is rewritten only a logarithmic number of times.
@@ -102,7 +103,7 @@ class KeyedTable:
         note = {"reached": reached, "kept": [part for part in parts if part not in merged]}
 
         def write(path: str) -> None:
-            self._winners(merged).write.parquet(path)
+            self._winners(merged).sortWithinPartitions(*self.key).write.parquet(path)
             Folder(self.spark, path).write_text(COMPACTION_NOTE, json.dumps(note))
 
         self.folder.commit(batch, write)
@@ -112,6 +113,11 @@ class KeyedTable:
         batches, parts = self.folder.batches(), self._parts()
         return [self.folder.child(batch.name) for batch in batches if batch.name not in parts]
 
+    def _create(self) -> None:
+        if self.folder.names() and not self.exists():
+            raise ValueError(f"{self.folder.path} holds other data; seed a new table from it.")
+        self.folder.create(MARKER)
+
     def _state(self) -> tuple[list[str], dict[str, int]]:
         """The subfolders in use, and the last batch number of every writer."""
         batches = self.folder.batches()

@@ -13,7 +13,6 @@ from wordtrail.schemas import BIGINT, STRING
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import KeyedTable
-from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming.runner import Run, pinned
 
 
@@ -33,7 +32,7 @@ class SentenceEngagement:
     )
 
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = engagement.REACH) -> None:
-        self.events = AppendOnlyTable(spark, f"{path}/events", self.EVENT)
+        self.events = KeyedTable(spark, f"{path}/events", self.EVENT, ["at", "feed_seq"])
         self.table = KeyedTable(spark, f"{path}/engagement", self.ROW, ["feed_seq"])
         self.reach = reach
 
@@ -47,11 +46,11 @@ class SentenceEngagement:
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         with pinned(events):
-            self.events.append(events, batch)
+            self.events.upsert(events, batch)
             # Two events can share a slot if each is a reach away from one end of it.
             margin = 4 * self.reach // MICROSECOND
             earliest, latest = events.agg(F.min("at") - margin, F.max("at") + margin).first()
-            nearby = self.events.read().where(F.col("at").between(earliest, latest))
+            nearby = self.events.all_versions().where(F.col("at").between(earliest, latest))
             touched = engagement.in_slots(events, self.reach).select(*engagement.SLOT).distinct()
             slotted = engagement.in_slots(nearby, self.reach)
             with pinned(slotted.join(touched, engagement.SLOT, "left_semi")) as affected:

@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches are written exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtrail.sources.folders import Batch
+from wordtrail.sources.folders import Batch, Folder
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -27,15 +28,16 @@ class Run:
 
     def start(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Hand every micro-batch to ``handle``, with a name that stays the same on a retry."""
+        checkpoint = Folder(rows.sparkSession, self.progress)
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so a job that starts afresh is a new writer.
-            context = batch_rows.sparkSession.sparkContext
-            handle(batch_rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
+            query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+            handle(batch_rows, Batch(query_id, number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=str(self.progress))
+        return writer.start(checkpointLocation=checkpoint.path)
 
     def start_aggregate(self, totals: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Hand ``handle`` the rows of a streaming aggregate that each micro-batch changed."""

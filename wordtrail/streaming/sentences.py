@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtrail import schemas
 from wordtrail.operators import analysis, intake
 from wordtrail.operators.records import amend, encode, filled, to_messages
 from wordtrail.operators.tokenizers import Tokenizer
@@ -26,7 +27,7 @@ def start_intake(
 
     def forward(events: DataFrame, batch: Batch) -> None:
         payload, destination = F.col("payload"), F.col("destination")
-        cleaned = amend(payload, "id", "text", "ts", "status", "reason")
+        cleaned = amend(payload, *schemas.SENTENCE_EVENT.names, "status", "reason")
         with pinned(events):
             checks = events.where(destination == intake.TO_CHECKS)
             check_log.append(to_messages(checks, "msg_key", payload, "feed_seq"), batch)

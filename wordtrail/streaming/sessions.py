@@ -2,19 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtrail import schemas
-from wordtrail.functions.times import Period, bucket_number, instant_from_millis
+from wordtrail.functions.times import DAY, Period, bucket_number, instant_from_millis
 from wordtrail.operators import sessions
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.schemas import BIGINT, STRING, TIMESTAMP
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import DELETED, KeyedTable
 from wordtrail.sources.logs import Log
-from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming.runner import Run, pinned
 
 KEY = ["user_id", "started_at"]
@@ -29,7 +28,9 @@ class LiveSessions:
     counts again only those sessions that gained a click.
     """
 
-    CLICK = schemas.record(**schemas.strings("user_id", "id", "lemma"), slot=BIGINT)
+    CLICK = schemas.record(
+        day=BIGINT, log_offset=BIGINT, slot=BIGINT, **schemas.strings("user_id", "id", "lemma")
+    )
     SESSION = schemas.record(
         user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, checks=BIGINT, words=BIGINT
     )
@@ -41,7 +42,7 @@ class LiveSessions:
         period: Period | None = None,
         pause: timedelta = sessions.LONGEST_PAUSE,
     ) -> None:
-        self.clicks = AppendOnlyTable(spark, f"{path}/clicks", self.CLICK)
+        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["day", "log_offset"])
         self.sessions = KeyedTable(spark, f"{path}/sessions", self.SESSION, KEY)
         self.period = period
         self.pause = pause
@@ -51,9 +52,10 @@ class LiveSessions:
         ts = F.col("ts")
         clicks = (
             decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "user_id", "lemma", "ts")
-            .select("id", "user_id", "lemma", instant_from_millis(ts).alias("ts"))
+            .select("log_offset", "id", "user_id", "lemma", instant_from_millis(ts).alias("ts"))
             .where(filled("id", "user_id"))
             .where(self.period.contains(ts) if self.period else filled("ts"))
+            .withColumn("day", bucket_number(ts, DAY))
         )
         return run.start(sessions.with_slot(clicks, self.pause), self._apply)
 
@@ -63,7 +65,7 @@ class LiveSessions:
 
     def _apply(self, clicks: DataFrame, batch: Batch) -> None:
         with pinned(clicks), pinned(self._grown_sessions(clicks)) as grown:
-            self.clicks.append(clicks, batch)
+            self.clicks.upsert(clicks, batch)
             absorbed = F.explode(F.array_remove("stored_starts", F.col("started_at")))
             gone = grown.select("user_id", absorbed.alias("started_at"), F.lit(True).alias(DELETED))
             counted = self._count(grown).withColumn(DELETED, F.lit(False))
@@ -91,13 +93,18 @@ class LiveSessions:
         )
 
     def _count(self, spans: DataFrame) -> DataFrame:
-        """The distinct clicks and words of each span, from the part of the history it covers."""
-        first, last = (bucket_number(F.col(end), self.pause) for end in ("started_at", "ended_at"))
-        earliest, latest = spans.agg(F.min(first), F.max(last)).first()
-        slots = spans.select(*SPAN, F.explode(F.sequence(first, last)).alias("slot"))
+        """The distinct clicks and words of each span, from the days of history that it covers."""
+
+        def covered(width: timedelta) -> Column:
+            first, last = (bucket_number(F.col(end), width) for end in ("started_at", "ended_at"))
+            return F.explode(F.sequence(first, last))
+
+        # The list is bounded by the calendar, and as a literal it lets the scan skip other days.
+        days = [day for (day,) in spans.select(covered(DAY)).distinct().collect()]
+        slots = spans.select(*SPAN, covered(self.pause).alias("slot"))
         return (
-            self.clicks.read()
-            .where(F.col("slot").between(earliest, latest))
+            self.clicks.all_versions()
+            .where(F.col("day").isin(days))
             .join(slots, ["user_id", "slot"])
             .groupBy(*SPAN)
             .agg(F.count_distinct("id").alias("checks"), F.count_distinct("lemma").alias("words"))
