@@ -6,6 +6,7 @@ import shlex
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import millis, records, tuples
@@ -14,6 +15,26 @@ from wordtrail.sources.keyed import list_table, result_table
 from wordtrail.sources.snapshots import Snapshots
 
 README = Path(__file__).parents[1] / "README.md"
+INPUT_TABLES = {
+    "--feed": "event_feed",
+    "--check-log": "check_log",
+    "--sentence-log": "sentence_log",
+    "--result-log": "result_log",
+    "--rec-log": "rec_log",
+    "--checks": "word_checks",
+    "--seed": "word_checks",
+    "--results": "sentence_results",
+    "--requests": "panel_requests",
+    "--taps": "token_taps",
+    "--lexicon": "lexicon",
+    "--links": "pos_links",
+}
+WRITTEN_INSTEAD = {
+    "sentence-flow": "--results",
+    "retrain-and-serve": "--rec-log",
+    "emit-checks": "--feed",
+    "republish": "--result-log",
+}
 
 
 def run(command: str) -> None:
@@ -38,7 +59,7 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
         "train --check-log @/checks --rec-log @/recs --model @/model --factors 2",
         "ship lists --log @/recs --table @/lists --progress @/p5",
         "dashboard --checks @/word_checks.parquet --out @/dashboard --end 2024-04-03 --days 7",
-        "report top_words --data @ --save @/top",
+        "report top_words --data @ --save @/top --end 2024-04-02T09:00+09:00 --user u1",
     ):
         run(command.replace("@", str(tmp_path)))
 
@@ -56,6 +77,40 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
     assert (stored["user_id"], stored["recs"][0]["lemma"]) == ("u1", "食べる")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stamp-events",
+        "sentence-flow",
+        "click-flow",
+        "retrain-and-serve",
+        "flashcards",
+        "live-series",
+        "live-popular-words",
+        "live-hot-words",
+        "live-counts",
+        "live-sessions",
+        "live-alerts",
+        "live-engagement",
+        "quarantine",
+        "reanalyze",
+        "checks-by-day",
+        "emit-checks",
+        "republish",
+    ],
+)
+def test_the_other_commands_write_their_output(spark, awkward_data, tmp_path, name):
+    inputs = {option: f"{awkward_data}/{table}.parquet" for option, table in INPUT_TABLES.items()}
+    outputs = ["--out", "--table", "--model", "--progress", WRITTEN_INSTEAD.get(name, "--out")]
+    values = inputs | {option: tmp_path / option for option in outputs}
+    values["--feed-format"] = "parquet"
+    options = cli.COMMANDS[getattr(cli, name.replace("-", "_"))]
+    cli.main([name, *(f"{option}={values[option]}" for option in options if option in values)])
+    rows = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    rows += [len(file.read_bytes().splitlines()) - 1 for file in tmp_path.rglob("*.csv")]
+    assert sum(rows) > 0
+
+
 @pytest.mark.parametrize("function", cli.COMMANDS, ids=lambda function: function.__name__)
 def test_every_command_explains_itself(function, capsys):
     with pytest.raises(SystemExit) as stopped:
@@ -63,6 +118,11 @@ def test_every_command_explains_itself(function, capsys):
     assert stopped.value.code == 0 and function.__doc__[:20] in capsys.readouterr().out
 
 
+def test_a_report_refuses_an_option_that_it_would_ignore(spark, awkward_data):
+    with pytest.raises(SystemExit, match="takes no user_id"):
+        run(f"report pos_distribution --data {awkward_data} --user u1")
+
+
 def test_the_commands_in_the_readme_parse():
     text = README.read_text("utf-8").replace("\\\n", " ")
     commands = re.findall(r"^python -m wordtrail ([a-z].*)$", text, re.MULTILINE)

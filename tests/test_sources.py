@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, physical_plan, records, tuples
 from wordtrail import schemas, session
+from wordtrail.plans.inputs import stored_log
 from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.delimited import read_delimited, write_delimited
 from wordtrail.sources.feed import Feed
@@ -19,6 +20,7 @@ from wordtrail.sources.folders import Batch, Folder
 from wordtrail.sources.keyed import DELETED, VERSION, KeyedTable, check_table
 from wordtrail.sources.logs import FileLog, KafkaLog, open_log
 from wordtrail.sources.snapshots import Snapshots
+from wordtrail.sources.tables import AppendOnlyTable
 
 PAIR = schemas.record(key=schemas.STRING, value=schemas.STRING)
 VERSIONED = schemas.record(key=schemas.STRING, value=schemas.STRING, **{VERSION: schemas.BIGINT})
@@ -105,6 +107,17 @@ def test_a_data_folder_may_hold_a_keyed_table(spark, tmp_path):
     assert tuples(read_table(spark, tmp_path, "word_checks"), "id", "lemma") == [("c1", "new")]
 
 
+def test_a_keyed_table_cannot_be_streamed_as_plain_rows(spark, table):
+    table.upsert(rows_of(spark, ("a", "x")))
+    with pytest.raises(ValueError, match="repeat keys"):
+        AppendOnlyTable(spark, table.folder.path, PAIR).stream()
+
+
+def test_a_table_missing_from_a_data_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="check_log"):
+        stored_log(spark, tmp_path, "check_log")
+
+
 def test_a_plain_table_is_not_turned_into_a_keyed_one(spark, table):
     rows_of(spark, ("a", "x")).write.parquet(table.folder.path)
     with pytest.raises(ValueError, match="holds other data"):

@@ -76,7 +76,10 @@ OPTIONS = {
     "--factors": dict(type=int, default=Settings.factors),
     "--regularisation": dict(type=float, default=Settings.regularisation),
     "--end": dict(type=instant, help="end of the period (default: now)"),
-    "--days": dict(type=int, default=90, help="length of the period (default: 90)"),
+    "--days": dict(type=int, help="length of the period (default: 90)"),
+    "--user": dict(help="show only this user's checks"),
+    "--zone": dict(help="the viewer's time zone, e.g. Asia/Tokyo"),
+    "--cutoff": dict(type=instant, help="train only on the checks before this time"),
     "--bucket-minutes": dict(type=int, default=720, help="width of a bucket (default: 720)"),
     "--delimiter": dict(default=","),
     "--save": dict(help="write the result to this folder instead of showing its first rows"),
@@ -99,10 +102,16 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("query", "--data", "--save")
+@command("query", "--data", "--save", "--end", "--days", "--user", "--zone", "--cutoff")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    rows = all_queries()[args.query](spark, args.data)
+    query = all_queries()[args.query]
+    given = {"user_id": args.user, "zone": args.zone, "cutoff": args.cutoff}
+    given["period"] = _period(args) if args.end or args.days else None
+    parameters = {name: value for name, value in given.items() if value is not None}
+    if unusable := parameters.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unusable))}.")
+    rows = query(spark, args.data, **parameters)
     if args.save:
         Snapshots(spark, args.save).publish_table(rows)
     else:
@@ -192,8 +201,7 @@ def retrain_and_serve(spark: SparkSession, args: Namespace) -> None:
 @command("--checks", "--out", "--end", "--days")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh every panel of the dashboard."""
-    period = Period.trailing(args.end or datetime.now(UTC), args.days)
-    publishing.refresh_dashboard(_checks(spark, args), period, Snapshots(spark, args.out))
+    publishing.refresh_dashboard(_checks(spark, args), _period(args), Snapshots(spark, args.out))
 
 
 @command("--checks", "--results", "--out", "--delimiter")
@@ -220,8 +228,6 @@ def live_popular_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command("--checks", "--table", *STREAM)
 def live_hot_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the top words of each seven-day window current from a growing folder of checks."""
-    if check_table(spark, args.checks).exists():
-        raise SystemExit("--checks must be plain Parquet: a keyed table's files repeat clicks.")
     checks = AppendOnlyTable(spark, args.checks, schemas.CHECK, files_per_batch=args.batch_limit)
     return HotWords(spark, args.table).start(checks.stream(), _run(args))
 
@@ -318,6 +324,10 @@ def _log(spark: SparkSession, args: Namespace, option: str) -> Log:
     return open_log(spark, getattr(args, option), args.batch_limit)
 
 
+def _period(args: Namespace) -> Period:
+    return Period.trailing(args.end or datetime.now(UTC), args.days or 90)
+
+
 def _checks(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_as(spark, args.checks, "word_checks")
 

@@ -1,5 +1,7 @@
 """Small helpers for ragged NumPy data and Arrow list columns."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,3 +34,10 @@ def runs_by_size(sizes: np.ndarray, target: int) -> list[slice]:
 def text_runs(texts: pa.Array, target_bytes: int = 2**20) -> list[slice]:
     """Runs of whole texts, so that a batch of long ones is not worked on all at once."""
     return runs_by_size(np.asarray(pc.binary_length(texts).fill_null(0)), target_bytes)
+
+
+def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -1,12 +1,10 @@
 """Testing the recommender on clicks that came after everything it learned from."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from wordtrail.models.interactions import interaction_counts
 from wordtrail.models.recommender import Recommender, Settings, TrainingSet
 from wordtrail.operators.lists import LIST_LENGTH, popular_words
 from wordtrail.operators.ranking import ranked_list
-from wordtrail.session import materialize
+from wordtrail.session import materialize, side_by_side
 
 GRID = tuple(Settings(size, penalty) for size, penalty in product((8, 16, 32), (0.1, 1.0)))
 
@@ -81,15 +79,14 @@ def tune(
     training = TrainingSet(interaction_counts(earlier))
     later_pairs = materialize(interaction_counts(later))
 
-    @inheritable_thread_target(checks.sparkSession)
     def attempt(settings: Settings) -> tuple[int, Recommender, DataFrame]:
         model = training.fit(settings).materialized()
         lists = materialize(score_lists(model, later_pairs))
         return lists.agg(F.sum("hits")).first()[0] or 0, model, lists
 
     simplest_first = sorted(grid, key=lambda settings: (settings.factors, settings.regularisation))
-    with ThreadPoolExecutor(parallel_fits) as pool:
-        attempts = list(pool.map(attempt, simplest_first))
+    fits = [partial(attempt, settings) for settings in simplest_first]
+    attempts = side_by_side(checks.sparkSession, fits, parallel_fits)
     _, best, _ = max(attempts, key=lambda outcome: outcome[0])
     reports = (
         lists.select(

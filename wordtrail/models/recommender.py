@@ -127,7 +127,7 @@ class Recommender:
         """The ``k`` best words for the model's users, or for the given user vectors.
 
         Words that a user has checked stay eligible, since learners forget, unless the pair is
-        listed in ``seen``.
+        listed in ``seen``. A user's seen words are bounded by the vocabulary.
         """
         users = self.users if users is None else users
         if seen is not None:

@@ -1,16 +1,20 @@
 """Kinds of learners, by the word classes that they click."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.operators.records import filled
-from wordtrail.session import materialize
+from wordtrail.session import materialize, side_by_side
 
 # The word classes behind the first four shares of a profile. The fifth share is all the rest.
 PROFILE_CLASSES = (("noun",), ("verb",), ("adjective", "adj-na"), ("particle",))
-MAX_ATTEMPTS = 20
+# k-means can settle in a poor local minimum, so the best of several starts is kept.
+STARTS = 3
+MAX_STARTS = 21
 
 
 def click_profiles(checks: DataFrame, min_checks: int = 20) -> DataFrame:
@@ -52,9 +56,13 @@ def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", (place - 1).cast("int"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    for attempt in range(MAX_ATTEMPTS):
-        clustering = KMeans(k=segments, seed=seed + attempt, maxIter=100, predictionCol="segment")
-        model = clustering.fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points)
-    raise RuntimeError(f"k-means left a segment empty from {MAX_ATTEMPTS} different starts.")
+    for first in range(seed, seed + MAX_STARTS, STARTS):
+        clusterings = (
+            KMeans(k=segments, seed=start, maxIter=100, predictionCol="segment")
+            for start in range(first, first + STARTS)
+        )
+        models = side_by_side(points.sparkSession, [partial(c.fit, points) for c in clusterings])
+        complete = [model for model in models if all(model.summary.clusterSizes)]
+        if complete:
+            return min(complete, key=lambda model: model.summary.trainingCost).transform(points)
+    raise RuntimeError(f"k-means left a segment empty from {MAX_STARTS} different starts.")

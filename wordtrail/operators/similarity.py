@@ -70,7 +70,8 @@ def similar_learners(
 
     Learners are sorted by MinHash signature, which brings similar ones together, and are compared
     only within blocks of that order. Several orderings make up for unlucky cuts. The work is
-    linear in the learners, and a word that everyone clicks cannot make a block larger.
+    linear in the learners, and a word that everyone clicks cannot make a block larger. A
+    learner's word list is bounded by the vocabulary, however many clicks they have.
     """
     learners = materialize(
         personal_words(checks)

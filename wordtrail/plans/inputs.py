@@ -1,21 +1,30 @@
 """A data folder's tables as the sources that the jobs take."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wordtrail import schemas
 from wordtrail.operators.tokenizers import DictionaryTokenizer
 from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.feed import Feed
+from wordtrail.sources.folders import Folder
 from wordtrail.sources.logs import FileLog
+from wordtrail.sources.tables import AppendOnlyTable
 
 
 def event_feed(spark: SparkSession, data_dir: str) -> Feed:
     """The landed JSON events, which a data folder archives as Parquet."""
-    return Feed(spark, table_path(data_dir, "event_feed"), "parquet")
+    return Feed(spark, _existing(spark, data_dir, "event_feed"), "parquet")
 
 
 def stored_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
     """One of the four keyed logs."""
-    return FileLog(spark, table_path(data_dir, name))
+    return FileLog(spark, _existing(spark, data_dir, name))
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A plain table's rows as a stream."""
+    table = AppendOnlyTable(spark, _existing(spark, data_dir, name), schemas.TABLES[name])
+    return table.stream()
 
 
 def longest_match(spark: SparkSession, data_dir: str) -> DictionaryTokenizer:
@@ -27,3 +36,11 @@ def lowest_cost(spark: SparkSession, data_dir: str) -> DictionaryTokenizer:
     """A tokenizer that takes the split with the lowest word and link costs."""
     links = read_table(spark, data_dir, "pos_links")
     return DictionaryTokenizer(read_table(spark, data_dir, "lexicon"), links)
+
+
+def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's path. A stream would take a missing table for one that is still empty."""
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    return path

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtrail import schemas
 from wordtrail.functions.times import Period
 from wordtrail.plans.defaults import REPORT_PERIOD
-from wordtrail.plans.inputs import event_feed, stored_log
+from wordtrail.plans.inputs import event_feed, stored_log, table_stream
 from wordtrail.session import scratch_path
-from wordtrail.sources.data_folder import read_table, table_path
-from wordtrail.sources.tables import AppendOnlyTable
+from wordtrail.sources.data_folder import read_table
 from wordtrail.streaming import Run
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats
@@ -42,9 +40,9 @@ def stream_popular_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most-checked words of every sliding seven-day window."""
-    checks = AppendOnlyTable(spark, table_path(data_dir, "word_checks"), schemas.CHECK)
+    checks = table_stream(spark, data_dir, "word_checks")
     words = HotWords(spark, scratch_path(spark, "hot-words"))
-    words.start(checks.stream(), _first_run(spark)).awaitTermination()
+    words.start(checks, _first_run(spark)).awaitTermination()
     return words.read()
 
 

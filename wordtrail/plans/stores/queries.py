@@ -20,9 +20,10 @@ def ship_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the result table after the result log has been streamed into it."""
     work = scratch_path(spark, "ship-results")
     table = result_table(spark, f"{work}/sentence_results")
-    table.seed(read_table(spark, data_dir, "sentence_results"))
     log = stored_log(spark, data_dir, "result_log")
-    shipping.start_shipping_results(log, table, Run(f"{work}/progress")).awaitTermination()
+    stream = shipping.start_shipping_results(log, table, Run(f"{work}/progress"))
+    table.seed(read_table(spark, data_dir, "sentence_results"))
+    stream.awaitTermination()
     return table.read()
 
 
@@ -30,9 +31,10 @@ def ship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the check table after the check log has been streamed into it."""
     work = scratch_path(spark, "ship-checks")
     table = check_table(spark, f"{work}/word_checks")
-    table.seed(read_table(spark, data_dir, "word_checks"))
     log = stored_log(spark, data_dir, "check_log")
-    shipping.start_shipping_checks(log, table, Run(f"{work}/progress")).awaitTermination()
+    stream = shipping.start_shipping_checks(log, table, Run(f"{work}/progress"))
+    table.seed(read_table(spark, data_dir, "word_checks"))
+    stream.awaitTermination()
     return table.read()
 
 

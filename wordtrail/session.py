@@ -1,12 +1,18 @@
-"""Session defaults, and scratch space in the cluster's shared checkpoint folder."""
+"""Session defaults, scratch space in the shared checkpoint folder, and use of the cores."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+SMALLEST_SHARE_BYTES = 200_000
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -73,9 +79,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or micro-batch that is about to get costly work per row.
+    """Share a small scan or micro-batch evenly among the cores, ahead of costly work per row.
 
-    Input that already has a partition for at least every other core is not shuffled.
+    Input with a few partitions per core is not shuffled, and nor is input too small to share.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    execution = rows._jdf.queryExecution()
+    shares = min(cores, execution.optimizedPlan().stats().sizeInBytes() // SMALLEST_SHARE_BYTES)
+    if shares > 1 and execution.toRdd().getNumPartitions() < 2 * cores:
+        return rows.repartition(shares)
+    return rows
+
+
+def side_by_side(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 3
+) -> list[T]:
+    """Run independent Spark actions concurrently, and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -84,15 +84,12 @@ class Folder:
         write(self.child(staging))
         renamed = self._files.rename(self._locate(staging), self._locate(batch.name))
         # Renaming onto an existing folder moves the source inside it, where it stays hidden.
-        if not renamed or self.exists(f"{batch.name}/{staging}"):
-            raise OSError(f"Could not commit {self.child(batch.name)}; is another job writing it?")
+        if self.exists(f"{batch.name}/{staging}"):
+            raise FileExistsError(f"{self.child(batch.name)} was committed by another job.")
+        if not renamed:
+            raise OSError(f"Could not commit {self.child(batch.name)}.")
         return self.child(batch.name)
 
-    def commit_once(self, batch: Batch, write: Callable[[str], None]) -> None:
-        """Commit the batch, unless an earlier attempt already has."""
-        if not self.exists(batch.name):
-            self.commit(batch, write)
-
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file."""
         stream = self._files.create(self._locate(name), False)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from itertools import accumulate
 from operator import ge, gt
 
@@ -13,7 +14,7 @@ from wordtrail import schemas
 from wordtrail.operators.ranking import latest_per_key
 from wordtrail.operators.records import filled
 from wordtrail.sources.folders import Batch, Folder
-from wordtrail.sources.tables import no_rows
+from wordtrail.sources.tables import KEYED_MARKER, no_rows
 
 VERSION = "row_version"
 DELETED = "row_deleted"
@@ -22,7 +23,6 @@ SEED = Batch("seed", 0)
 SEED_VERSION = -(2**63)
 COMPACTOR = "compacted"
 COMPACTION_NOTE = "_compaction.json"
-MARKER = "_keyed_table"
 
 
 class KeyedTable:
@@ -52,7 +52,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the path holds a keyed table, as opposed to plain Parquet or nothing."""
-        return self.folder.exists(MARKER)
+        return self.folder.exists(KEYED_MARKER)
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows."""
@@ -80,16 +80,22 @@ class KeyedTable:
         of earlier batches that brought none. A true ``row_deleted`` removes the key. Rows with a
         null key never become current.
         """
-        if not self.exists():
-            self._create()
+        batch = batch or Batch.one_off()
+        self._create()
+        parts, reached = self._state()
+        if batch.number <= reached.get(batch.writer, -1):
+            return
         if VERSION not in rows.columns:
-            rows = rows.withColumn(VERSION, F.lit(self._next_version()))
+            batches_so_far = sum(number + 1 for number in reached.values())
+            rows = rows.withColumn(VERSION, F.lit(batches_so_far))
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         typed = rows.select(*self._stored_schema.names).to(self._stored_schema)
-        self.folder.commit_once(batch or Batch.one_off(), typed.write.parquet)
-        if len(self._parts()) > self.max_parts:
-            self.compact(everything=False)
+        self.folder.commit(batch, typed.write.parquet)
+        if len(parts) >= self.max_parts:
+            # Another writer of this table may get there first, which serves just as well.
+            with suppress(FileExistsError):
+                self.compact(everything=False)
 
     def compact(self, everything: bool = True) -> None:
         """Merge subfolders into one that holds only their winning rows, each file sorted by key.
@@ -114,9 +120,10 @@ class KeyedTable:
         return [self.folder.child(batch.name) for batch in batches if batch.name not in parts]
 
     def _create(self) -> None:
+        # Listing comes first, because a rival writer marks the table before it adds to it.
         if self.folder.names() and not self.exists():
             raise ValueError(f"{self.folder.path} holds other data; seed a new table from it.")
-        self.folder.create(MARKER)
+        self.folder.create(KEYED_MARKER)
 
     def _state(self) -> tuple[list[str], dict[str, int]]:
         """The subfolders in use, and the last batch number of every writer."""
@@ -131,9 +138,6 @@ class KeyedTable:
     def _parts(self) -> list[str]:
         return self._state()[0]
 
-    def _next_version(self) -> int:
-        return sum(number + 1 for number in self._state()[1].values())
-
     def _small(self, parts: list[str]) -> list[str]:
         sizes = {part: self.folder.size(part) for part in parts}
         ascending = sorted(parts, key=sizes.get)

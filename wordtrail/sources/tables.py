@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from wordtrail.sources.folders import Batch, Folder
 
 MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+KEYED_MARKER = "_keyed_table"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,6 +44,8 @@ class AppendOnlyTable:
 
     def stream(self) -> DataFrame:
         """All rows so far and all that follow. The writer need not have started yet."""
+        if self.folder.exists(KEYED_MARKER):
+            raise ValueError(f"{self.folder.path} is a keyed table, whose files repeat keys.")
         self.folder.create()
         path = self.folder.path
         if self.folder.is_file():
@@ -55,9 +58,10 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add all of the rows or none. Appending the same batch again adds nothing."""
-        writer = rows.select(*self.schema.names).write.format(self.file_format)
-        writer = writer.option("timestampFormat", MICROSECOND_TIMESTAMPS)
-        self.folder.commit_once(batch or Batch.one_off(), writer.save)
+        batch = batch or Batch.one_off()
+        if not self.folder.exists(batch.name):
+            writer = rows.select(*self.schema.names).write.format(self.file_format)
+            self.folder.commit(batch, writer.option("timestampFormat", MICROSECOND_TIMESTAMPS).save)
 
     def _positioned(self, rows: DataFrame, position: str) -> DataFrame:
         """The rows with a position column: their own, or new values above all stored ones."""

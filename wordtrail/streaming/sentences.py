@@ -1,6 +1,8 @@
 """The sentence flow: intake, analysis, and both in one job."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +10,7 @@ from wordtrail import schemas
 from wordtrail.operators import analysis, intake
 from wordtrail.operators.records import amend, encode, filled, to_messages
 from wordtrail.operators.tokenizers import Tokenizer
-from wordtrail.session import spread
+from wordtrail.session import side_by_side, spread
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import VERSION, KeyedTable
@@ -24,17 +26,21 @@ def start_intake(
     Checks go on untouched. Accepted sentences go on with their cleaned text, their status and
     whatever other fields the client sent.
     """
+    payload, destination = F.col("payload"), F.col("destination")
+    cleaned = amend(payload, *schemas.SENTENCE_EVENT.names, "status", "reason")
 
     def forward(events: DataFrame, batch: Batch) -> None:
-        payload, destination = F.col("payload"), F.col("destination")
-        cleaned = amend(payload, *schemas.SENTENCE_EVENT.names, "status", "reason")
+        def messages(to: str, value: Column) -> DataFrame:
+            return to_messages(events.where(destination == to), "msg_key", value, "feed_seq")
+
+        rejected = analysis.rejected_results(events.withColumnRenamed("feed_seq", VERSION), VERSION)
+        writes = [
+            partial(check_log.append, messages(intake.TO_CHECKS, payload), batch),
+            partial(sentence_log.append, messages(intake.TO_SENTENCES, cleaned), batch),
+            partial(results.upsert, rejected, batch),
+        ]
         with pinned(events):
-            checks = events.where(destination == intake.TO_CHECKS)
-            check_log.append(to_messages(checks, "msg_key", payload, "feed_seq"), batch)
-            sentences = events.where(destination == intake.TO_SENTENCES)
-            sentence_log.append(to_messages(sentences, "msg_key", cleaned, "feed_seq"), batch)
-            rejected = analysis.rejected_results(events, "feed_seq")
-            results.upsert(rejected.withColumnRenamed("feed_seq", VERSION), batch)
+            side_by_side(events.sparkSession, writes)
             run.show(events.select("feed_seq", "destination", "msg_key", "status", "payload"))
 
     return run.start(intake.route_events(feed.stream()), forward)

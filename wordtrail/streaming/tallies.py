@@ -19,6 +19,7 @@ from wordtrail.functions.times import (
     instant_from_millis,
     utc_day,
 )
+from wordtrail.kernels.arrays import distinct_per_batch
 from wordtrail.operators.lists import LIST_LENGTH
 from wordtrail.operators.ranking import top, top_per_group
 from wordtrail.operators.records import decode_log, filled
@@ -29,6 +30,15 @@ from wordtrail.sources.logs import Log
 from wordtrail.streaming.runner import Run
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The rows of a stream that it has not had before.
+
+    Streaming deduplication shuffles every copy of a row to one task, with no partial step. Each
+    task therefore thins out its own copies first, so that a very active user is no hot key.
+    """
+    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
+
+
 class CheckSeries:
     """Distinct clicks and users per time bucket. A late click counts in its own bucket."""
 
@@ -51,7 +61,7 @@ class CheckSeries:
             .withColumn("bucket_start", bucket_start(bucket_number(ts, self.width), self.width))
             .unpivot("bucket_start", ["id", "user_id"], "field", "value")
             .where(filled("value"))
-            .dropDuplicates()
+            .transform(first_sightings)
             .groupBy("bucket_start")
             .agg(
                 F.count_if(field == "id").alias("checks"),
@@ -83,7 +93,7 @@ class PopularWords:
             decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "lemma")
             .where(filled("id", "lemma"))
             .select("id", "lemma")
-            .dropDuplicates()
+            .transform(first_sightings)
             .groupBy("lemma")
             .agg(F.count("*").alias("score"))
         )
