@@ -91,23 +91,22 @@ def test_similar_learners_are_scored_exactly_and_nearly_the_best(spark, data, bl
     assert -sum(score for listed in found.values() for score, _ in listed) >= 0.8 * best > 0
 
 
-@pytest.mark.parametrize(
-    "folder, width, entries", [("medium_data", 128, 300), ("awkward_data", 4, 50)]
-)
-def test_small_and_shared_out_tiles_give_the_exact_partners(request, spark, folder, width, entries):
+@pytest.mark.parametrize("folder, counts_per_task", [("medium_data", 800), ("awkward_data", 20)])
+def test_words_shared_out_by_user_get_their_exact_partners(request, spark, folder, counts_per_task):
     folder = request.getfixturevalue(folder)
     checks = read_table(spark, folder, "word_checks")
-    tiled = similarity.words_checked_together(checks, block_width=width, entries_per_task=entries)
-    assert_same_rows(tiled, defined_result(folder, "words_checked_together"))
+    partners = similarity.words_checked_together(checks, counts_per_task=counts_per_task)
+    assert_same_rows(partners, defined_result(folder, "words_checked_together"))
 
 
-def test_a_user_who_clicked_every_word_counts_like_any_other(spark):
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_a_user_who_clicked_every_word_counts_like_any_other(spark, min_shared):
     draw = random.Random(1)
     words = {f"u{number}": draw.sample(range(300), 12) for number in range(80)}
     words["crawler"] = range(300)
     rows = [{"user_id": user, "lemma": str(word)} for user in words for word in words[user]]
     pairs = Counter((str(a), str(b)) for own in words.values() for a in own for b in own if a != b)
     checks = frame(spark, schemas.CHECK, rows)
-    found = similarity.words_checked_together(checks, k=300, block_width=64)
-    expected = sorted((*pair, shared) for pair, shared in pairs.items() if shared >= 2)
+    found = similarity.words_checked_together(checks, 300, min_shared, counts_per_task=2000)
+    expected = sorted((*pair, shared) for pair, shared in pairs.items() if shared >= min_shared)
     assert tuples(found, "lemma", "other_lemma", "shared_users") == expected

@@ -6,14 +6,19 @@ import pyarrow.compute as pc
 
 from wordtrail.kernels.arrays import expand_ranges, runs_by_size
 
-CELLS_PER_PASS = 2**22
-SIMILARITY_LEVELS = 256
+CELLS_PER_PASS = 2**20
+SIMILARITY_LEVELS = 128
+PARTNER_COLUMNS = ["word", "other_word", "counted"]
 
 
 def best_partners(
     members: np.ndarray, partners: np.ndarray, similarity: np.ndarray, k: int
 ) -> np.ndarray:
-    """The indexes of each member's first ``k`` entries by similarity descending, then partner."""
+    """The indexes of each member's first ``k`` entries by similarity descending, then partner.
+
+    ``members`` must be in ascending order.
+    """
+    members = np.cumsum(np.diff(members, prepend=members[:1]) > 0)
     # A coarse histogram per member rules out most entries before anything is sorted.
     level = ((1 - np.sqrt(similarity)) * (SIMILARITY_LEVELS - 1)).astype(np.int64)
     cells = (members.max(initial=0) + 1) * SIMILARITY_LEVELS
@@ -59,56 +64,40 @@ def closest_in_block(learners: pa.Table, k: int) -> pa.Table:
     )
 
 
-def count_tile(users: pa.Table, width: int, k: int, min_shared: int) -> pa.Table:
-    """Count the users that the words of one block share with the words of another.
+def count_partners(users: pa.Table, k: int, min_shared: int) -> pa.Table:
+    """For each of the ``anchors``, count its users who also have each other word.
 
-    Each row holds one user's words in the ``left`` and in the ``right`` block. If the rows are
-    all of the tile's users, only each word's ``k`` best partners are returned; if they are one of
-    several ``shares``, all counts are, to be added up with those of the other shares.
+    A row holds one user's anchors, and all their ``words`` with each word's ``support`` and
+    whether the ``busiest`` user, who has no row, has it. If the rows are all of the anchors'
+    users, only each anchor's ``k`` best partners are returned. If they are one of several
+    ``shares``, all counts are, to be added up with those of the other shares.
     """
-    left, right = _TileSide(users["left"], width), _TileSide(users["right"], width)
-    cell, shared = _count_cells(left, right, width)
-    is_final = users["shares"][0].as_py() == 1
-    if is_final:
-        cell, shared = cell[shared >= min_shared], shared[shared >= min_shared]
-    row, column = np.divmod(cell, width)
-    similarity = shared / (left.support[row] + right.support[column] - shared)
-    one, other = left.first_word + row, right.first_word + column
-    ordered = one < other
-    word, partner = np.append(one[ordered], other[ordered]), np.append(other[ordered], one[ordered])
-    counts = pa.table({"word": word, "other_word": partner, "shared": np.tile(shared[ordered], 2)})
-    if is_final:
-        member = word % width + width * (word >= left.first_word + width)
-        return counts.take(best_partners(member, partner, np.tile(similarity[ordered], 2), k))
-    return counts
-
-
-class _TileSide:
-    """The users' word lists on one side of a tile, as slots within that side's block."""
-
-    def __init__(self, lists: pa.ChunkedArray, width: int) -> None:
-        entries = pc.list_flatten(lists)
-        words = np.asarray(pc.struct_field(entries, "word"))
-        self.first_word = words[0] - words[0] % width
-        self.slots = words - self.first_word
-        self.sizes = np.asarray(pc.list_value_length(lists)).astype(np.int64)
-        self.support = np.zeros(width, np.int64)
-        self.support[self.slots] = np.asarray(pc.struct_field(entries, "support"))
-
-
-def _count_cells(left: _TileSide, right: _TileSide, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's non-empty cells and their counts, computed in passes of bounded size."""
-    starts = np.repeat(np.cumsum(right.sizes) - right.sizes, left.sizes)
-    sizes = np.repeat(right.sizes, left.sizes)
-
-    def cells(entries: slice) -> np.ndarray:
-        at, owner = expand_ranges(starts[entries], sizes[entries])
-        return (left.slots[entries] * width)[owner] + right.slots[at]
-
-    if sizes.sum() < width * width // 8:
-        return np.unique(cells(slice(None)), return_counts=True)
-    counts = np.zeros(width * width, np.int64)
-    for entries in runs_by_size(sizes, CELLS_PER_PASS):
-        counts += np.bincount(cells(entries), minlength=len(counts))
-    filled = np.flatnonzero(counts)
-    return filled, counts[filled]
+    words, word_counts = _flatten(users["words"])
+    anchors, anchor_counts = _flatten(users["anchors"])
+    support, busiest = np.zeros((2, words.max() + 1), np.int64)
+    support[words], busiest[words] = _flatten(users["support"])[0], _flatten(users["busiest"])[0]
+    list_starts = np.cumsum(word_counts) - word_counts
+
+    by_anchor = np.argsort(anchors)
+    anchors, owners = anchors[by_anchor], np.repeat(np.arange(len(users)), anchor_counts)[by_anchor]
+    bounds = np.append(np.unique(anchors, return_index=True)[1], len(anchors))
+    found = []
+    for run in runs_by_size(np.add.reduceat(word_counts[owners], bounds[:-1]), CELLS_PER_PASS):
+        rows = slice(bounds[run.start], bounds[run.stop])
+        at, row = expand_ranges(list_starts[owners[rows]], word_counts[owners[rows]])
+        cells = (anchors[rows].astype(np.int64) << 32)[row] | words[at]
+        cells, counted = np.unique(cells, return_counts=True)
+        word, other = cells >> 32, cells & (2**32 - 1)
+        kept = np.flatnonzero(word != other)
+        if users["shares"][0].as_py() == 1:
+            shared = counted + busiest[word] * busiest[other]
+            kept = kept[shared[kept] >= min_shared]
+            either = support[word[kept]] + support[other[kept]] - shared[kept]
+            kept = kept[best_partners(word[kept], other[kept], shared[kept] / either, k)]
+        found.append(pa.table([word[kept], other[kept], counted[kept]], PARTNER_COLUMNS))
+    return pa.concat_tables(found)
+
+
+def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a list column, and the size of each list."""
+    return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists), np.int64)

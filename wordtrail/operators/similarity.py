@@ -1,18 +1,19 @@
 """Words that the same learners click, and learners who click the same words (Jaccard)."""
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.functions.times import floor_div
-from wordtrail.kernels.overlap import closest_in_block, count_tile
+from wordtrail.kernels.overlap import closest_in_block, count_partners
 from wordtrail.operators.lookups import ANONYMOUS
 from wordtrail.operators.ranking import count_by, top_per_group
 from wordtrail.operators.records import filled
 from wordtrail.operators.sequences import numbered
 from wordtrail.session import materialize
 
-TILE = ["left_block", "right_block"]
 SIGNATURE_LENGTH = 4
 
 
@@ -23,42 +24,42 @@ def personal_words(checks: DataFrame) -> DataFrame:
 
 
 def words_checked_together(
-    checks: DataFrame,
-    k: int = 10,
-    min_shared: int = 2,
-    block_width: int = 2048,
-    entries_per_task: int = 4_000_000,
+    checks: DataFrame, k: int = 10, min_shared: int = 2, counts_per_task: int = 16_000_000
 ) -> DataFrame:
     """For every word, exactly the ``k`` words whose users overlap most with its own.
 
-    The counts are a blocked sparse matrix product. The vocabulary is cut into blocks, and a task
-    counts one *tile* of two blocks in memory and passes on only each word's best partners, so a
-    user's word pairs never become rows. A tile with more than ``entries_per_task`` entries is
-    shared out by user, and its partial counts are added up.
+    This is a sparse matrix product by rows. A task takes on some words, receives the word lists
+    of their users, counts in memory and passes on only the best partners, so a user's word pairs
+    never become rows. A word with too many users for one task is shared out by user.
+
+    The user with the most words has no list. One user alone cannot make a pair, so a mark on
+    that user's words is enough to add them to the pairs that the others bring up.
     """
     pairs = materialize(personal_words(checks))
-    vocabulary = _blocked_vocabulary(pairs, min_shared, block_width)
-    baskets = (
-        pairs.join(vocabulary, "lemma")
-        .groupBy("user_id", floor_div(F.col("word"), block_width))
-        .agg(F.collect_list(F.struct("word", "support")))
+    is_busiest = _is_busiest_user(pairs) if min_shared > 1 else F.lit(False)
+    words = pairs.groupBy("lemma").agg(
+        F.count("*").alias("support"), F.bool_or(is_busiest).alias("busiest")
     )
+    # Numbers in the order of the lemmas let a task break ties without seeing any text.
+    vocabulary = numbered(words.where(F.col("support") >= min_shared), ["lemma"], "word")
+    entries = materialize(pairs.where(~is_busiest).join(vocabulary, "lemma").drop("lemma"))
 
     def count(users: pa.Table) -> pa.Table:
-        return count_tile(users, block_width, k, min_shared)
+        return count_partners(users, k, min_shared)
 
-    shared = F.col("shared_users")
+    shared = F.col("counted") + (F.col("busiest") & F.col("other_busiest")).cast("int")
+    either = F.col("support") + F.col("other_support") - shared
     partners = (
-        _tile_shares(materialize(baskets.toDF("user_id", "block", "words")), entries_per_task)
-        .groupBy(*TILE, "share")
-        .applyInArrow(count, "word bigint, other_word bigint, shared bigint")
+        _word_lists_by_task(entries, counts_per_task)
+        .groupBy("task", "share")
+        .applyInArrow(count, "word bigint, other_word bigint, counted bigint")
         .groupBy("word", "other_word")
-        .agg(F.sum("shared").alias("shared_users"))
-        .where(shared >= min_shared)
+        .agg(F.sum("counted").alias("counted"))
         .join(vocabulary, "word")
         .join(vocabulary.toDF(*(f"other_{name}" for name in vocabulary.columns)), "other_word")
-        .withColumn("similarity", shared / (F.col("support") + F.col("other_support") - shared))
-        .select("lemma", "other_lemma", shared, "similarity")
+        .where(shared >= min_shared)
+        .withColumns({"shared_users": shared, "similarity": shared / either})
+        .select("lemma", "other_lemma", "shared_users", "similarity")
     )
     return top_per_group(partners, ["lemma"], [F.desc("similarity"), "other_lemma"], k)
 
@@ -101,30 +102,35 @@ def similar_learners(
     return top_per_group(distinct, ["user_id"], [F.desc("similarity"), "other_user_id"], k)
 
 
-def _blocked_vocabulary(pairs: DataFrame, min_support: int, width: int) -> DataFrame:
-    """Each word's number of users (``support``) and its number ``word``.
+def _is_busiest_user(pairs: DataFrame) -> Column:
+    busiest = count_by(pairs, "user_id", name="words").orderBy(F.desc("words"), "user_id").first()
+    return F.col("user_id").eqNullSafe(busiest.user_id if busiest else None)
+
+
+def _word_lists_by_task(entries: DataFrame, counts_per_task: int) -> DataFrame:
+    """One row per task and user: the user's words that the task ranks, and all their words.
 
-    Blocks go by popularity, so that a user's words fall into few of them. Inside a block the
-    numbers follow the lemmas, so that a tile can break ties without seeing any text.
+    A list is bounded by the vocabulary. Ordinary words are dealt out to the tasks in turn, and a
+    crowded word gets ``shares`` tasks of its own.
     """
-    words = count_by(pairs, "lemma", name="support").where(F.col("support") >= min_support)
-    ranked = numbered(words, [F.desc("support"), "lemma"], "place")
-    block = floor_div(F.col("place"), width)
-    slot = F.row_number().over(Window.partitionBy(block).orderBy("lemma")) - 1
-    return materialize(ranked.select("lemma", "support", (block * width + slot).alias("word")))
-
-
-def _tile_shares(baskets: DataFrame, entries_per_task: int) -> DataFrame:
-    """One row per user and tile, with the tile's number of ``shares`` and this row's ``share``."""
-    left, right = (baskets.toDF("user_id", f"{side}_block", side) for side in ("left", "right"))
-    tiles = left.join(right, "user_id").where(F.col("left_block") <= F.col("right_block"))
-    crowded = (
-        tiles.groupBy(*TILE)
-        .agg(F.ceil(F.sum(F.size("left") + F.size("right")) / entries_per_task).alias("shares"))
-        .where(F.col("shares") > 1)
+    word, support, length = F.col("word"), F.col("support"), F.col("length")
+    listed, counts = (
+        count_by(entries, "user_id", name="length")
+        .agg(F.sum(length), F.sum(length.cast("double") * length))
+        .fillna(1)
+        .first()
     )
-    return (
-        tiles.join(materialize(crowded), TILE, "left")
-        .fillna(1, "shares")
-        .withColumn("share", F.pmod(F.xxhash64("user_id"), "shares"))
+    users_per_task = math.ceil(counts_per_task * listed / counts)
+    in_turn = word % math.ceil(counts / counts_per_task)
+    shares = F.ceil(support / users_per_task)
+    anchors = entries.groupBy(
+        "user_id",
+        F.when(support > users_per_task / 4, -1 - word).otherwise(in_turn).alias("task"),
+        F.pmod(F.xxhash64("user_id"), shares).alias("share"),
+        shares.alias("shares"),
+    ).agg(F.collect_list(word.cast("int")).alias("anchors"))
+    entry = F.collect_list(F.struct(word.cast("int").alias("words"), "support", "busiest"))
+    lists = entries.groupBy("user_id").agg(
+        *(entry[name].alias(name) for name in ("words", "support", "busiest"))
     )
+    return anchors.join(lists, "user_id")
