@@ -34,6 +34,7 @@ from wordtrail.streaming import Run, sentences, shipping
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats
 from wordtrail.streaming.engagement import SentenceEngagement
+from wordtrail.streaming.runner import COALESCE_CACHED_ROWS
 from wordtrail.streaming.sessions import LiveSessions
 from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords
 
@@ -201,6 +202,13 @@ def test_a_correction_moves_a_count_and_removes_the_emptied_pair(spark, tmp_path
     assert deliver(counts, click | {"lemma": "犬"}) == [("u", "犬", 1)]
 
 
+def test_a_small_batch_writes_one_file_and_leaves_the_session_as_it_was(spark, tmp_path, deliver):
+    counts = InteractionCounts(spark, tmp_path / "counts")
+    deliver(counts, *({"id": str(n), "user_id": str(n), "lemma": "猫"} for n in range(50)))
+    assert len(counts.read().inputFiles()) == len(counts.clicks.read().inputFiles()) == 1
+    assert spark.conf.get(COALESCE_CACHED_ROWS) == "false"
+
+
 def test_a_late_click_bridges_two_sessions(spark, tmp_path, deliver):
     def click(time: str) -> dict:
         return {"id": time, "user_id": "u", "lemma": "猫", "ts": millis(f"2024-03-01T{time}")}

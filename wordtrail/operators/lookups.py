@@ -74,10 +74,12 @@ def checks_from_taps(taps: DataFrame, results: DataFrame) -> DataFrame:
 def result_outcome() -> Column:
     """What a learner sees for a row of the result table."""
     rejected = F.col("status") == REJECTED
+    # Asking for one field of the tokens spares the scan the other seven.
+    has_tokens = F.size("tokens.pos") > 0
     return (
         F.when(rejected & (F.col("reason") == NO_JAPANESE), NO_JAPANESE)
         .when(rejected, REJECTED)
-        .when(F.size("tokens.pos") > 0, "tokens")
+        .when(has_tokens, "tokens")
         .otherwise("no_tokens")
     )
 

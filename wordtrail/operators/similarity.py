@@ -17,10 +17,10 @@ from wordtrail.session import materialize
 SIGNATURE_LENGTH = 4
 
 
-def personal_words(checks: DataFrame) -> DataFrame:
-    """The distinct words of every user id that stands for one person."""
+def personal_checks(checks: DataFrame) -> DataFrame:
+    """The user and word of each check whose user id stands for one person."""
     personal = ~F.col("user_id").isin("", ANONYMOUS) & filled("lemma")
-    return checks.where(personal).select("user_id", "lemma").distinct()
+    return checks.where(personal).select("user_id", "lemma")
 
 
 def words_checked_together(
@@ -35,7 +35,7 @@ def words_checked_together(
     The user with the most words has no list. One user alone cannot make a pair, so a mark on
     that user's words is enough to add them to the pairs that the others bring up.
     """
-    pairs = materialize(personal_words(checks))
+    pairs = materialize(personal_checks(checks).distinct())
     is_busiest = _is_busiest_user(pairs) if min_shared > 1 else F.lit(False)
     words = pairs.groupBy("lemma").agg(
         F.count("*").alias("support"), F.bool_or(is_busiest).alias("busiest")
@@ -74,16 +74,19 @@ def similar_learners(
     linear in the learners, and a word that everyone clicks cannot make a block larger. A
     learner's word list is bounded by the vocabulary, however many clicks they have.
     """
+
+    def signature(ordering: Column) -> Column:
+        hashes = F.transform("words", lambda word: F.xxhash64(ordering, word))
+        return F.slice(F.sort_array(hashes), 1, SIGNATURE_LENGTH)
+
     learners = materialize(
-        personal_words(checks)
+        personal_checks(checks)
         .groupBy("user_id")
-        .agg(F.collect_list("lemma").alias("words"))
+        .agg(F.collect_set("lemma").alias("words"))
         .where(F.size("words") >= min_words)
+        .withColumn("signatures", F.transform(F.sequence(F.lit(1), F.lit(orderings)), signature))
     )
-    hashes = F.transform("words", lambda word: F.xxhash64("ordering", word))
-    signatures = learners.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(orderings))).alias("ordering")
-    ).select("user_id", "ordering", F.slice(F.sort_array(hashes), 1, SIGNATURE_LENGTH).alias("key"))
+    signatures = learners.select("user_id", F.posexplode("signatures").alias("ordering", "key"))
 
     def compare(block: pa.Table) -> pa.Table:
         return closest_in_block(block, k)

@@ -12,7 +12,7 @@ from wordtrail.kernels.taggers import load_mecab
 from wordtrail.operators import analysis, dictionary, lookups, morphemes
 from wordtrail.operators.records import decode_log
 from wordtrail.operators.tokenizers import OutsideTokenizer
-from wordtrail.plans.inputs import event_feed, longest_match, lowest_cost, stored_log
+from wordtrail.plans.inputs import landed_feed, longest_match, lowest_cost, stored_log
 from wordtrail.session import scratch_path, spread
 from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.keyed import result_table
@@ -39,7 +39,7 @@ def feed_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw feed through intake and analysis into one table of results."""
     work = scratch_path(spark, "sentence-flow")
     results = result_table(spark, f"{work}/sentence_results")
-    feed, tokenizer = event_feed(spark, data_dir), longest_match(spark, data_dir)
+    feed, tokenizer = landed_feed(spark, data_dir), longest_match(spark, data_dir)
     start_sentence_flow(feed, results, tokenizer, Run(f"{work}/progress")).awaitTermination()
     return results.read()
 

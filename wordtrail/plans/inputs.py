@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtrail import schemas
 from wordtrail.operators.tokenizers import DictionaryTokenizer
+from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Folder
@@ -11,11 +12,18 @@ from wordtrail.sources.logs import FileLog
 from wordtrail.sources.tables import AppendOnlyTable
 
 
-def event_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The landed JSON events, which a data folder archives as Parquet."""
+def archived_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The event feed as a data folder keeps it, in Parquet."""
     return Feed(spark, _existing(spark, data_dir, "event_feed"), "parquet")
 
 
+def landed_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The archived events, replayed unchanged into a new landing folder of JSON files."""
+    feed = Feed(spark, scratch_path(spark, "landed-events"))
+    feed.append(archived_feed(spark, data_dir).read())
+    return feed
+
+
 def stored_log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
     """One of the four keyed logs."""
     return FileLog(spark, _existing(spark, data_dir, name))

@@ -7,7 +7,7 @@ from wordtrail import schemas
 from wordtrail.jobs import publishing
 from wordtrail.operators import intake
 from wordtrail.operators.records import decode_feed, decode_log
-from wordtrail.plans.inputs import event_feed
+from wordtrail.plans.inputs import landed_feed
 from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.feed import Feed
@@ -24,7 +24,7 @@ def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = FileLog(spark, f"{work}/check_log")
     sentences = FileLog(spark, f"{work}/sentence_log")
     results = result_table(spark, f"{work}/sentence_results")
-    feed = event_feed(spark, data_dir)
+    feed = landed_feed(spark, data_dir)
     start_intake(feed, checks, sentences, results, Run(f"{work}/progress")).awaitTermination()
 
     def logged(log: FileLog, destination: str, *fields: str) -> DataFrame:

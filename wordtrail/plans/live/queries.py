@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtrail.functions.times import Period
 from wordtrail.plans.defaults import REPORT_PERIOD
-from wordtrail.plans.inputs import event_feed, stored_log, table_stream
+from wordtrail.plans.inputs import archived_feed, landed_feed, stored_log, table_stream
 from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import read_table
 from wordtrail.streaming import Run
@@ -18,7 +18,7 @@ from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords
 def feed_to_learner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top words and conjugations, kept current from the raw feed."""
     stats = LearnerStats(spark, scratch_path(spark, "click-flow"))
-    stats.start(event_feed(spark, data_dir), _first_run(spark)).awaitTermination()
+    stats.start(landed_feed(spark, data_dir), _first_run(spark)).awaitTermination()
     return stats.read()
 
 
@@ -73,7 +73,7 @@ def stream_relookup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentence_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each accepted sentence of the feed, the clicks within half an hour of it."""
     engagement = SentenceEngagement(spark, scratch_path(spark, "sentence-engagement"))
-    engagement.start(event_feed(spark, data_dir), _first_run(spark)).awaitTermination()
+    engagement.start(archived_feed(spark, data_dir), _first_run(spark)).awaitTermination()
     return engagement.read()
 
 

@@ -12,6 +12,9 @@ from wordtrail.sources.folders import Batch, Folder
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+# Without this, pinned rows keep every shuffle partition, and a small batch writes as many files.
+COALESCE_CACHED_ROWS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -31,6 +34,8 @@ class Run:
         checkpoint = Folder(rows.sparkSession, self.progress)
 
         def on_batch(batch_rows: DataFrame, number: int) -> None:
+            # This is the stream's own copy of the session, so the caller's is left as it was.
+            batch_rows.sparkSession.conf.set(COALESCE_CACHED_ROWS, True)
             # The query's id lives in its checkpoint, so a job that starts afresh is a new writer.
             query_id = json.loads(checkpoint.read_text("metadata"))["id"]
             handle(batch_rows, Batch(query_id, number))
