@@ -59,17 +59,27 @@ def test_difficulties_and_abilities_are_at_the_minimum(request, spark, data):
     ]
 
 
+def assert_counts_are_fitted(spark, counts: list[tuple[str, str, int, int]]) -> None:
+    rows = frame(spark, TRIALS, [dict(zip(TRIALS.names, row)) for row in counts])
+    fitted = difficulty.fit_difficulty(rows.coalesce(1))
+    estimates = {(side, label): x for side, label, _, _, x in tuples(fitted)}
+    trials = [(u, w, n < checked) for u, w, tried, checked in counts for n in range(tried)]
+    assert estimates == pytest.approx(exact_estimates(trials), abs=0.05)
+
+
 def test_groups_that_share_no_word_each_reach_their_own_minimum(spark):
-    rows = [
-        {"user_id": f"{group}{user}", "lemma": f"{group}{word}", "trials": 20, "checked": checked}
+    counts = [
+        (f"{group}{user}", f"{group}{word}", 20, checked)
         for group, checked in (("easy", 3), ("hard", 15))
         for user in range(2)
         for word in range(5)
     ]
-    trials = [(row["user_id"], row["lemma"], n < row["checked"]) for row in rows for n in range(20)]
-    fitted = difficulty.fit_difficulty(frame(spark, TRIALS, rows).coalesce(1))
-    estimates = {(side, label): x for side, label, _, _, x in tuples(fitted)}
-    assert estimates == pytest.approx(exact_estimates(trials), abs=0.05)
+    assert_counts_are_fitted(spark, counts)
+
+
+def test_a_user_and_a_word_that_meet_only_each_other_are_not_left_behind(spark):
+    crowd = [(f"u{u}", f"w{w}", 1, (u + w) % 5 // 4) for u in range(4) for w in range(200)]
+    assert_counts_are_fitted(spark, [*crowd, ("loner", "pet word", 2000, 500)])
 
 
 def test_relookup_probabilities_rank_the_words_that_come_back_first(spark, large_data):

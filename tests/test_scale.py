@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples
 from wordtrail.models.interactions import interaction_counts, interaction_matrix
 from wordtrail.operators import audits, learners, lookups, sessions, vocabulary
 from wordtrail.plans.catalog import all_queries
@@ -90,6 +90,17 @@ def test_a_hot_sentence_is_split(spark, large_data, sql_settings, operator, tabl
     assert splits_a_join(operator(rows, results))
 
 
+@pytest.mark.parametrize("name", ["stamp_events", "interaction_matrix", "recommend_unseen_words"])
+def test_random_ids_ranges_and_models_survive_losing_the_executor(spark, small_data, name):
+    rows = all_queries()[name](spark, small_data)
+    before = tuples(rows)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert tuples(rows) == before
+
+
 def test_a_burst_of_one_users_clicks_is_split(spark, medium_data, sql_settings):
     sql_settings(AS_IF_HUGE)
     checks = read_table(spark, medium_data, "word_checks")

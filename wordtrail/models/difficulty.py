@@ -51,11 +51,11 @@ def trial_counts(checks: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def fit_difficulty(trials: DataFrame, tolerance: float = 0.01, max_sweeps: int = 200) -> DataFrame:
+def fit_difficulty(trials: DataFrame, tolerance: float = 0.03, max_sweeps: int = 200) -> DataFrame:
     """One row per user and per word, with its counts and its most probable ``estimate``.
 
     Each sweep improves all words and then all users. Both sets of estimates stay in tables. It
-    stops once the last step and all that would follow it add up to less than ``tolerance``.
+    stops once no estimate appears to have been more than ``tolerance`` off before the last sweep.
     """
     trials = materialize(trials)
     updates = {side: _halley_update(side) for side in (USERS, WORDS)}
@@ -63,32 +63,41 @@ def fit_difficulty(trials: DataFrame, tolerance: float = 0.01, max_sweeps: int =
     def improve(side: Side, estimated_trials: DataFrame) -> DataFrame:
         return materialize(estimated_trials.groupBy(side.key).agg(*updates[side]))
 
-    def values(side: Side, estimates: DataFrame, shift: float = 0.0) -> DataFrame:
-        return estimates.select(side.key, (F.col("estimate") - shift).alias(side.estimate))
+    def values(side: Side, estimates: DataFrame, value: Column) -> DataFrame:
+        return estimates.select(side.key, value.alias(side.estimate))
 
     known_odds = (F.sum("trials") - F.sum("checked") + 2) / (F.sum("checked") + 2)
     abilities = materialize(trials.groupBy(USERS.key).agg(F.log(known_odds).alias(USERS.estimate)))
     graded = trials.withColumn(WORDS.estimate, F.lit(0.0))
-    steps = []
-    while _remaining_distance(steps) >= tolerance and len(steps) < max_sweeps:
+    strains = []
+    for _ in range(max_sweeps):
         words = improve(WORDS, graded.join(abilities, USERS.key))
-        graded = trials.join(values(WORDS, words), WORDS.key)
+        graded = trials.join(values(WORDS, words, F.col("estimate")), WORDS.key)
         users = improve(USERS, graded.join(abilities, USERS.key))
         both = users.select(F.lit(USER), "*").union(words.select(F.lit(LEMMA), "*"))
         # Moving all estimates alike changes only the prior's term, which is least at a mean of 0.
         # The sweeps alone would approach that very slowly.
-        shift, step = both.agg(F.avg("estimate"), F.max("step")).fillna(0.0).first()
-        abilities = values(USERS, users, shift)
-        graded = trials.join(values(WORDS, words, shift), WORDS.key)
-        steps.append(step + abs(shift))
-    if _remaining_distance(steps) >= tolerance:
-        warnings.warn(f"The estimates still moved by {steps[-1]:.4f} in the last sweep.")
-    report = both.withColumn("estimate", F.col("estimate") - shift).drop("step")
+        shift, strain = both.agg(F.avg("estimate"), F.max("strain")).fillna(0.0).first()
+        centred = F.col("estimate") - shift
+        strains.append(strain + abs(shift))
+        if _remaining_distance(strains) < tolerance:
+            break
+        if sweeps_ahead := _steady_creep(strains):
+            centred, strains = centred - (F.col("step") + shift) * sweeps_ahead, []
+        abilities = values(USERS, users, centred)
+        graded = trials.join(values(WORDS, words, centred), WORDS.key)
+    else:
+        warnings.warn(f"The estimates had not settled after {max_sweeps} sweeps.")
+    report = both.withColumn("estimate", centred).drop("step", "strain")
     return report.toDF("side", "label", "trials", "checked", "estimate")
 
 
 def _halley_update(side: Side) -> list[Column]:
-    """Aggregates for one step of Halley's method on a side, while the other is held still."""
+    """Aggregates for one step of Halley's method on a side, while the other is held still.
+
+    ``strain`` is the step that would be needed if the partners gave way. It is far longer than
+    the actual step for a user and a word that meet mostly each other.
+    """
     chance = 1 / (1 + F.exp(F.col(USERS.estimate) - F.col(WORDS.estimate)))
     variance = F.col("trials") * chance * (1 - chance)
     current = F.max(side.estimate)
@@ -101,14 +110,24 @@ def _halley_update(side: Side) -> list[Column]:
         F.sum("trials").alias("trials"),
         F.sum("checked").alias("checked"),
         (current - step).alias("estimate"),
-        F.abs(step).alias("step"),
+        step.alias("step"),
+        (F.abs(slope) / (F.sum(variance / (1 + variance)) + 1)).alias("strain"),
     ]
 
 
-def _remaining_distance(steps: list[float]) -> float:
-    """The last step and all later ones added up, if they go on shrinking at the present rate."""
-    if steps and steps[-1] < 1e-9:
+def _remaining_distance(strains: list[float]) -> float:
+    """The last strain and all later ones added up, if they go on shrinking at the present rate."""
+    if strains[-1] < 1e-9:
         return 0.0
-    if len(steps) < 2 or steps[-1] >= steps[-2]:
+    if len(strains) < 2 or strains[-1] >= strains[-2]:
         return float("inf")
-    return steps[-1] / (1 - steps[-1] / steps[-2])
+    return strains[-1] / (1 - strains[-1] / strains[-2])
+
+
+def _steady_creep(strains: list[float]) -> float:
+    """If progress is slow but steady, how many times the last step is still to go (Aitken)."""
+    if len(strains) < 3:
+        return 0.0
+    rate, previous = strains[-1] / strains[-2], strains[-2] / strains[-3]
+    is_steady = 0.5 < rate < 1 and abs(rate - previous) < (1 - rate) / 5
+    return rate / (1 - rate) if is_steady else 0.0
