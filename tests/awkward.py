@@ -27,6 +27,7 @@ RAW_TEXTS = [None, "", " \t\x7f", "hello\b \fworld", "ｶﾀｶﾅ", "𠮷", "\u
 MOMENTS = [at(day) for day in ("2024-02-01", "2024-02-05", "2024-03-31T01:00", "2024-04-01")]
 MOMENTS += [at(day) for day in ("2024-02-12", "2024-03-31T22:00", "2024-05-01", "1969-12-31")]
 NUDGES = [timedelta(minutes=minutes) for minutes in (0, 0, 10, 30, 45, 60, 90, 125, -30, -720)]
+ODD_TIMES = [None, "12", 1.5, 10**15, -(10**15), millis("0001-01-01"), millis("9999-12-31")]
 BROKEN = [None, "", "{}", "[]", "null", "no route to host", '{"id": "c1"} and more', "{'id': 1}"]
 
 LEXICON = [
@@ -118,7 +119,7 @@ class Awkward(random.Random):
         return self.token() | place | {"user_id": self.choice(USERS)} | fields
 
     def client_time(self):
-        return self.choice([millis(self.time())] * 12 + [None, "12", 1.5, 10**15, -(10**15)])
+        return self.choice([millis(self.time())] * 18 + ODD_TIMES)
 
     def check_event(self) -> dict:
         click_id = self.choice(["c1", f"c{self.randrange(450, 650)}", f"c{self.randrange(700)}", 7])
@@ -136,7 +137,7 @@ class Awkward(random.Random):
         }
 
     def result(self, sentence_id: str | None) -> dict:
-        tokens = self.maybe([self.token() for _ in range(self.choice([0, 2, 5, 5, 9]))])
+        tokens = self.maybe([self.maybe(self.token()) for _ in range(self.choice([0, 2, 5, 5, 9]))])
         return {
             "id": sentence_id,
             "text": self.maybe(self.choice([self.text(), "猫", "～", "𠮷"])),
@@ -152,6 +153,7 @@ class Awkward(random.Random):
     def word_list(self) -> dict:
         scores = [0.3, 0.3, 2.0, 0.0, -1.26, 1e-4, 3e9, None]
         entries = [{"lemma": self.choice(LEMMAS), "score": self.choice(scores)} for _ in range(6)]
+        entries[self.randrange(6)] = self.choice([None, {}, {"lemma": 5, "score": 1}])
         user_id = self.choice(USERS[:-3] + [None])
         return {"user_id": user_id, "recs": self.maybe(entries[: self.randrange(7)])}
 

@@ -118,3 +118,10 @@ def test_reanalysis_keeps_other_rows_and_has_nothing_to_change_the_second_time(
     assert_same_rows(*(rows.where("status != 'analyzed'") for rows in (written, results)))
     assert_same_rows(*(rows.drop("tokens", "token_count") for rows in (written, results)))
     assert maintenance.reanalyze_results(written, tokenizer, target).count() == 0
+
+
+def test_an_extra_old_token_is_a_change_even_if_its_fields_are_null(spark, awkward_data, target):
+    tokens = [{"surface": "。", "lemma": "。"}, {}]
+    stored = [{"id": "s", "text": "。", "status": "analyzed", "tokens": tokens}]
+    results, tokenizer = frame(spark, schemas.RESULT, stored), longest_match(spark, awkward_data)
+    assert tuples(maintenance.reanalyze_results(results, tokenizer, target)) == [("s", 2, 1, 1)]

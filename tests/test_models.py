@@ -45,7 +45,7 @@ def exact_estimates(trials: list[tuple[str, str, bool]]) -> dict[tuple[str, str]
 def test_difficulties_and_abilities_are_at_the_minimum(request, spark, data):
     data, words = request.getfixturevalue(data), defaultdict(set)
     for sentence in records(read_table(spark, data, "sentence_results")):
-        for token in sentence["tokens"] or []:
+        for token in filter(None, sentence["tokens"] or []):
             if token["lemma"] and token["pos_en"] not in ("symbol", "whitespace"):
                 words[sentence["id"]].add(token["lemma"])
     clicks = set(tuples(read_table(spark, data, "word_checks"), "user_id", "sentence_id", "lemma"))

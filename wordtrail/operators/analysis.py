@@ -75,7 +75,9 @@ def reanalyze(results: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     before = results.where(was_analyzed).withColumn("old", F.coalesce("tokens", F.array()))
 
     def same_word(old: Column, new: Column) -> Column:
-        return old["surface"].eqNullSafe(new["surface"]) & old["lemma"].eqNullSafe(new["lemma"])
+        # New tokens have no null field, so a null means a change or the end of one list.
+        same = (old["surface"] == new["surface"]) & (old["lemma"] == new["lemma"])
+        return F.coalesce(same, F.lit(False))
 
     place = F.array_position(F.zip_with("old", "tokens", same_word), False)
     after = analyze(before, tokenizer).select(

@@ -10,5 +10,6 @@ WITH texts AS (
 )
 SELECT id, old_count, new_count, min(place)::INT AS first_difference
 FROM places
-WHERE was.surface IS DISTINCT FROM now.surface OR was.lemma IS DISTINCT FROM now.lemma
+WHERE place >= least(old_count, new_count)
+   OR was.surface IS DISTINCT FROM now.surface OR was.lemma IS DISTINCT FROM now.lemma
 GROUP BY ALL

@@ -1,9 +1,12 @@
 """Keeping the three keyed tables current from their logs.
 
 A message's log offset is its version, so the last one logged wins whatever the client's clock
-says and in whatever order the batches come. Shipping has no state and no shuffle.
+says and in whatever order the batches come. Shipping needs no state.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtrail import schemas
 from wordtrail.operators.intake import conform_checks
 from wordtrail.operators.records import decode_log, filled
+from wordtrail.session import spread
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import VERSION, KeyedTable
 from wordtrail.sources.logs import Log
@@ -19,24 +23,30 @@ from wordtrail.streaming.runner import Run
 
 def start_shipping_results(log: Log, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert analysis results by sentence id, exactly as they were sent."""
-    return _ship(decode_log(log.stream(), schemas.RESULT), table, run)
+    return _ship(log, partial(decode_log, schema=schemas.RESULT), table, run)
 
 
 def start_shipping_checks(log: Log, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert typed checks by click id, so that a redelivered click counts once."""
-    checks = conform_checks(decode_log(log.stream(), schemas.CHECK_EVENT), "log_offset")
-    return _ship(checks, table, run)
+
+    def typed_checks(messages: DataFrame) -> DataFrame:
+        return conform_checks(decode_log(messages, schemas.CHECK_EVENT), "log_offset")
+
+    return _ship(log, typed_checks, table, run)
 
 
 def start_shipping_lists(log: Log, table: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert recommendation lists by user. Users absent from a training run keep theirs."""
-    return _ship(decode_log(log.stream(), schemas.WORD_LIST), table, run)
+    return _ship(log, partial(decode_log, schema=schemas.WORD_LIST), table, run)
 
 
-def _ship(records: DataFrame, table: KeyedTable, run: Run) -> StreamingQuery:
-    def upsert(rows: DataFrame, batch: Batch) -> None:
+def _ship(
+    log: Log, to_rows: Callable[[DataFrame], DataFrame], table: KeyedTable, run: Run
+) -> StreamingQuery:
+    def upsert(messages: DataFrame, batch: Batch) -> None:
+        keyed = to_rows(spread(messages)).where(filled(*table.key))
+        rows = keyed.select(*table.schema.names, F.col("log_offset").alias(VERSION))
         table.upsert(rows, batch)
         run.show(rows)
 
-    keyed = records.where(filled(*table.key))
-    return run.start(keyed.select(*table.schema.names, F.col("log_offset").alias(VERSION)), upsert)
+    return run.start(log.stream(), upsert)
