@@ -6,15 +6,17 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import frame, records, tuples
+from tests.support import assert_same_rows, frame, records, tuples
 from wordtrail import schemas
 from wordtrail.models import difficulty, relookup, segments
 from wordtrail.plans.defaults import TRAINING_CUTOFF
 from wordtrail.plans.learners.queries import learner_segments, relookup_model
 from wordtrail.plans.vocabulary.queries import word_difficulty_fit
 from wordtrail.sources.data_folder import read_table
+from wordtrail.sources.snapshots import Snapshots
 
 TRIALS = schemas.record(
     **schemas.strings("user_id", "lemma"), trials=schemas.BIGINT, checked=schemas.BIGINT
@@ -98,6 +100,14 @@ def test_relookup_probabilities_rank_the_words_that_come_back_first(spark, large
     assert chances.between(0, 1).all() and area >= 0.75
 
 
+def test_a_reloaded_relookup_model_gives_the_same_probabilities(spark, awkward_data, tmp_path):
+    checks, saved = read_table(spark, awkward_data, "word_checks"), Snapshots(spark, tmp_path)
+    fitted = relookup.fit_relookup(checks, TRAINING_CUTOFF)
+    saved.publish(fitted.save)
+    models = fitted, GeneralizedLinearRegressionModel.load(saved.latest())
+    assert_same_rows(*(relookup.predict_relookup(m, checks, TRAINING_CUTOFF) for m in models))
+
+
 def test_checks_after_the_cutoff_do_not_change_the_probabilities(spark, medium_data):
     def probabilities(checks):
         model = relookup.fit_relookup(checks, TRAINING_CUTOFF)

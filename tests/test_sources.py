@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, physical_plan, records, tuples
@@ -174,6 +175,19 @@ def test_kafka_records_are_shown_as_log_messages(spark):
     reader.load.assert_called_with(**{"kafka.bootstrap.servers": "broker.example:9092"})
 
 
+def test_only_keys_and_values_are_published_to_kafka(spark, monkeypatch):
+    saved = []
+
+    def save(writer, **options):
+        saved.append((writer._df.columns, options))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    KafkaLog(spark, "broker.example:9092", "results").append(frame(spark, schemas.LOG, []))
+    options = {"format": "kafka", "mode": "append", "topic": "results"}
+    options["kafka.bootstrap.servers"] = "broker.example:9092"
+    assert saved == [(["key", "value"], options)]
+
+
 def test_a_snapshot_replaces_the_last_without_disturbing_its_readers(spark, tmp_path):
     snapshots = Snapshots(spark, tmp_path / "out")
     with pytest.raises(FileNotFoundError):

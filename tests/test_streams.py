@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,7 @@ from wordtrail.streaming.counts import InteractionCounts, LearnerStats
 from wordtrail.streaming.engagement import SentenceEngagement
 from wordtrail.streaming.runner import COALESCE_CACHED_ROWS
 from wordtrail.streaming.sessions import LiveSessions
-from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords
+from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords, distinct_clicks
 
 BATCHES = 3
 
@@ -209,6 +210,15 @@ def test_a_small_batch_writes_one_file_and_leaves_the_session_as_it_was(spark, t
     assert spark.conf.get(COALESCE_CACHED_ROWS) == "false"
 
 
+def test_hot_words_from_the_log_count_a_redelivered_click_once(spark, tmp_path):
+    log, words = FileLog(spark, tmp_path / "log"), HotWords(spark, tmp_path / "hot", days=2)
+    for offset, click_id in enumerate(["c1", "c1", "c2"]):
+        click = {"id": click_id, "lemma": "猫", "ts": millis("2024-03-02")}
+        log.append(frame(spark, schemas.LOG, [message(offset, click)]))
+    words.start(distinct_clicks(log), Run(str(tmp_path / "progress"))).awaitTermination()
+    assert tuples(words.read()) == [(date(2024, 3, day), 1, "猫", 2) for day in (1, 2)]
+
+
 def test_a_late_click_bridges_two_sessions(spark, tmp_path, deliver):
     def click(time: str) -> dict:
         return {"id": time, "user_id": "u", "lemma": "猫", "ts": millis(f"2024-03-01T{time}")}

@@ -9,7 +9,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtrail import schemas
 from wordtrail.functions.times import Period
 from wordtrail.jobs import maintenance, publishing, training
 from wordtrail.kernels.taggers import load_mecab
@@ -23,13 +22,12 @@ from wordtrail.sources.feed import Feed
 from wordtrail.sources.keyed import check_table, list_table, result_table
 from wordtrail.sources.logs import Log, open_log
 from wordtrail.sources.snapshots import Snapshots
-from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming import Run, sentences, shipping
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats
 from wordtrail.streaming.engagement import SentenceEngagement
 from wordtrail.streaming.sessions import LiveSessions
-from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords
+from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords, distinct_clicks
 
 Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
@@ -225,11 +223,11 @@ def live_popular_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return PopularWords(spark, args.table).start(_log(spark, args, "check_log"), _run(args))
 
 
-@command("--checks", "--table", *STREAM)
+@command("--check-log", "--table", *STREAM)
 def live_hot_words(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the top words of each seven-day window current from a growing folder of checks."""
-    checks = AppendOnlyTable(spark, args.checks, schemas.CHECK, files_per_batch=args.batch_limit)
-    return HotWords(spark, args.table).start(checks.stream(), _run(args))
+    """Keep the top words of each seven-day window current."""
+    clicks = distinct_clicks(_log(spark, args, "check_log"))
+    return HotWords(spark, args.table).start(clicks, _run(args))
 
 
 @command("--check-log", "--table", "--seed", *STREAM)

@@ -39,6 +39,16 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
 
 
+def distinct_clicks(check_log: Log) -> DataFrame:
+    """A check log as a stream of ``id``, ``lemma`` and ``ts``, without its redeliveries."""
+    return (
+        decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "lemma", "ts")
+        .where(filled("id"))
+        .select("id", "lemma", instant_from_millis(F.col("ts")).alias("ts"))
+        .transform(first_sightings)
+    )
+
+
 class CheckSeries:
     """Distinct clicks and users per time bucket. A late click counts in its own bucket."""
 
@@ -124,7 +134,7 @@ class HotWords:
         self.k = k
 
     def start(self, checks: DataFrame, run: Run) -> StreamingQuery:
-        """Keep the table current from a stream of typed checks."""
+        """Keep the table current from a stream of checks, such as :func:`distinct_clicks`."""
         day = utc_day(F.col("ts"))
         starts = F.sequence(F.date_sub(day, self.days - 1), day)
         counts = (
