@@ -17,9 +17,9 @@ COST_SCALE = 700
 
 def dictionary_gaps(tagged: DataFrame, lexicon: DataFrame, checks: DataFrame) -> DataFrame:
     """The tagged surfaces that the lexicon lacks, with how often they are read and clicked."""
+    # Spark moves the join ahead of the counting if, and only if, it can broadcast the lexicon.
     gaps = (
-        tagged.join(lexicon, "surface", "left_anti")
-        .groupBy("surface", "sentence_id")
+        tagged.groupBy("surface", "sentence_id")
         .agg(F.count_distinct("morph_index").alias("occurrences"))
         .groupBy("surface")
         .agg(
@@ -27,6 +27,7 @@ def dictionary_gaps(tagged: DataFrame, lexicon: DataFrame, checks: DataFrame) ->
             F.count("*").alias("sentences"),
             F.min("sentence_id").alias("example_id"),
         )
+        .join(lexicon.select("surface").distinct(), "surface", "left_anti")
     )
     return gaps.join(count_by(checks, "surface"), "surface", "left").fillna(0, "checks")
 
@@ -43,7 +44,7 @@ def propose_entries(tagged: DataFrame, lexicon: DataFrame) -> DataFrame:
         morphemes.where(can_match(F.col("surface")))
         .groupBy("surface", *features)
         .count()
-        .join(lexicon, "surface", "left_anti")
+        .join(lexicon.select("surface").distinct(), "surface", "left_anti")
         .groupBy("surface")
         .agg(
             F.min(F.struct((-F.col("count")).alias("rarity"), *schemas.FEATURES)).alias("usual"),

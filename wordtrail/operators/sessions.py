@@ -52,12 +52,17 @@ def study_sessions(checks: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataF
         F.sum("checks").alias("checks"),
     )
     is_word = F.col("field") == "lemma"
-    first_session = F.min("session_number").over(Window.partitionBy("user_id", "field", "value"))
+    item = ["user_id", "field", "value"]
+    first_session = F.min("session_number").over(Window.partitionBy(*item))
     contents = (
-        clicks.join(slots.select(*SESSION, "slot"), ["user_id", "slot"])
-        .unpivot(SESSION, ["sentence_id", "lemma"], "field", "value")
+        clicks.unpivot(["user_id", "slot"], ["sentence_id", "lemma"], "field", "value")
         .where(filled("value"))
         .distinct()
+        .join(slots, ["user_id", "slot"])
+        .select(*item, "session_number")
+        # An item has at most one row per slot, and this one shuffle serves the next two steps.
+        .repartition(*item)
+        .distinct()
         .withColumn("is_new", F.col("session_number") == first_session)
         .groupBy(*SESSION)
         .agg(

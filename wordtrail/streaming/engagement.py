@@ -53,5 +53,7 @@ class SentenceEngagement:
             nearby = self.events.all_versions().where(F.col("at").between(earliest, latest))
             touched = engagement.in_slots(events, self.reach).select(*engagement.SLOT).distinct()
             slotted = engagement.in_slots(nearby, self.reach)
-            with pinned(slotted.join(touched, engagement.SLOT, "left_semi")) as affected:
+            # Spark splits a hot slot only if both sides are shuffled for the join itself.
+            affected = slotted.join(touched.hint("rebalance"), engagement.SLOT, "left_semi")
+            with pinned(affected):
                 self.table.upsert(engagement.sentence_engagement(affected), batch)
