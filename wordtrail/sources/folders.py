@@ -49,6 +49,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str = "") -> str:
+        """The full URI of the folder or an entry, for readers that lack Spark's settings."""
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, is there."""
         return self._files.exists(self._locate(name))
