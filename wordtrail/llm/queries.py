@@ -1,14 +1,44 @@
 """Each corpus operator with its production settings, over the whole of a data folder's table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtrail.llm import licenses, mixing, quality, sharding
-from wordtrail.llm.columns import or_empty
+from wordtrail.llm import (
+    embeddings,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    pieces,
+    quality,
+    sharding,
+    substrings,
+    warc,
+)
+from wordtrail.llm.columns import or_empty, words_of
+from wordtrail.llm.staging import stage
+from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import table_path
 
 TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_repeats=2)
 SHARDS = 24
+LANGUAGE_FOLDS = 5
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    codec = pieces.PieceCodec(spark)
+    encoded = codec.encode(_read(spark, data_dir, "documents"))
+    return pieces.with_digests(encoded, codec).drop("ids")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing 85% of their four-word shingles links documents."""
+    likeness = jaccard.Likeness(shingle_words=4, threshold=0.85)
+    grouped = jaccard.group_similar(_read(spark, data_dir, "documents"), likeness)
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +48,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to repeats of 20 or more, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(_read(spark, data_dir, "documents"))
+    digest = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each record as it is read back."""
+    archive = warc.WebArchive(spark, scratch_path(spark, "archive"))
+    archive.write(_read(spark, data_dir, "pages"), captured_at=datetime.now(UTC))
+    measured = archive.read().withColumn("size", F.length("payload").cast("long"))
+    records = warc.resolve_revisits(
+        stage(measured.drop("payload", "url")),
+        payload_bytes=F.col("size"),
+        original=F.col("page_id"),
+    )
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict under the fixed rules and those its labels teach."""
     docs = _read(spark, data_dir, "documents")
@@ -32,6 +83,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "terms", "sentences")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
+    docs = _read(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.train_languages(docs.where("not held_out"))
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of equal row counts, with its stored size."""
     content = or_empty("text").cast("binary")
@@ -45,5 +105,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95, and whether it is the one that stays."""
+    grouped = embeddings.group_embeddings(_read(spark, data_dir, "embeddings"), threshold=0.95)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

@@ -5,52 +5,40 @@ from pyspark.sql import functions as F
 
 from wordtrail.llm.columns import unused_name
 from wordtrail.session import scratch_path
-from wordtrail.sources.folders import Folder
 
-BROADCAST_BYTES = 32 * 2**20
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """A copy of ``rows`` in the shared folder, which outlives any executor."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
+    """A compressed copy of ``rows`` in the shared folder, which outlives any executor.
 
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """A staged copy that joins broadcast if it proves to be small, and shuffle otherwise."""
-    path = _write(rows)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    if Folder(rows.sparkSession, path).size("") > BROADCAST_BYTES:
-        return staged
-    # Parquet can shrink rows a hundredfold, so small files are measured again uncompressed.
-    plain_bytes = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(staged) if (plain_bytes or 0) <= BROADCAST_BYTES else staged
+    Nothing reads the shuffle files behind it again, so Spark is told to free them at once.
+    """
+    spark = rows.sparkSession
+    path, before = scratch_path(spark, "rows"), spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     """Add the other columns of ``facts`` to the rows that they match, and nulls to the rest.
 
     ``keys`` gives each key column of ``facts`` as an expression over ``rows``. Null matches null.
+    The facts are staged, so Spark knows their size and broadcasts them only if they are small. The
+    keys are computed first, so a text that only serves as a key is not shuffled.
     """
-    name = unused_name(rows, "facts")
-    found = F.col(name)
-    matches = [value.eqNullSafe(found[key]) for key, value in keys.items()]
-    joined = rows.join(lookup_table(facts).select(F.struct("*").alias(name)), matches, "left")
-    return joined.withColumns({c: found[c] for c in facts.columns if c not in keys}).drop(name)
+    key, found = unused_name(rows, "join_key"), unused_name(rows, "facts")
+    values = [name for name in facts.columns if name not in keys]
+    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
+    staged = stage(facts).select(F.struct(*keys).alias(key), F.struct(*values).alias(found))
+    joined = keyed.join(staged, key, "left").drop(key)
+    return joined.withColumns({name: F.col(found)[name] for name in values}).drop(found)
 
 
 def share_count(rows: DataFrame, amount: Column, per_share: int) -> int:
     """The number of shares, at least one, that hold the sum of ``amount`` over all rows."""
     return (rows.agg(F.sum(amount)).first()[0] or 0) // per_share + 1
-
-
-def _write(rows: DataFrame) -> str:
-    """Write to a new path. Nothing reads the shuffle files behind it again, so Spark frees them."""
-    settings = rows.sparkSession.conf
-    path, before = scratch_path(rows.sparkSession, "rows"), settings.get(FREE_SHUFFLE_FILES)
-    settings.set(FREE_SHUFFLE_FILES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        settings.set(FREE_SHUFFLE_FILES, before)
-    return path
