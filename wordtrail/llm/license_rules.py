@@ -19,7 +19,7 @@ class LicenseRule(NamedTuple):
 class RuleBook(NamedTuple):
     """Sentence patterns by identifier, and rules over identifiers. In both, the first one wins.
 
-    Only sentences in which the ``keywords`` pattern is found are looked up.
+    Only sentences that mention a licence or match the ``keywords`` pattern are looked up.
     """
 
     keywords: str
@@ -30,7 +30,7 @@ class RuleBook(NamedTuple):
 # Kinds of terms, from the freest to the strictest.
 TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
 
-KEYWORDS = r"licen[cs]|copyright|©|rights|permission|redistribut|warrant|domain|under\s"
+KEYWORDS = r"copyright|©|rights|permission|redistribut|warrant|domain|under\s"
 
 # Ways of saying that a licence applies, and of naming a version, in a normalised sentence.
 UNDER = (

@@ -13,6 +13,7 @@ from wordtrail.llm.license_rules import TERMS, LicenseRule, RuleBook, standard_r
 
 # A sentence ends at a stop before white space, unless it abbreviates, or at a line without words.
 SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd|co)\.)\s|\n[ \t\r#*/;-]*\n"
+MENTION = "licen[cs]"
 UNKNOWN, PROSE = "unknown", "prose"
 
 
@@ -60,6 +61,7 @@ def _normalize(sentence: Column) -> Column:
 def _identify_sentences(text: Column, book: RuleBook) -> Column:
     """The identifiers of a lower-case text. Run-on sentences and lists yield several each."""
     known = "|".join(f"(?:{pattern})" for pattern in book.sentences.values())
+    keywords = f"{MENTION}|{book.keywords}"
 
     def identifier(wording: Column) -> Column:
         cases = (F.when(wording.rlike(f"^(?:{p})$"), name) for name, p in book.sentences.items())
@@ -67,12 +69,14 @@ def _identify_sentences(text: Column, book: RuleBook) -> Column:
 
     def look_up(sentence: Column) -> Column:
         wordings = F.regexp_extract_all(_normalize(sentence), F.lit(rf"\b(?:{known})(?= |$)"), 0)
-        other = F.array(F.when(sentence.rlike("licen[cs]"), UNKNOWN).otherwise(PROSE))
+        other = F.array(F.when(sentence.rlike(MENTION), UNKNOWN).otherwise(PROSE))
         found = let(F.transform(wordings, identifier), lambda ids: F.when(F.size(ids) > 0, ids))
-        return F.coalesce(F.when(sentence.rlike(book.keywords), found), other)
+        return F.coalesce(F.when(sentence.rlike(keywords), found), other)
 
-    identifiers = F.flatten(F.transform(F.split(text, SENTENCE_END), look_up))
-    return F.when(text.rlike(book.keywords), identifiers).otherwise(F.array())
+    # The numbers and letters of a list are no sentences, and must not part its items.
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda piece: piece.rlike(r"\p{L}\p{L}"))
+    identifiers = F.flatten(F.transform(sentences, look_up))
+    return F.when(text.rlike(keywords), identifiers).otherwise(F.array())
 
 
 def _apply_rules(identifiers: Column, book: RuleBook) -> Column:
