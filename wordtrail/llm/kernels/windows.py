@@ -38,16 +38,11 @@ def deal_windows(
         windows[0, later] = KNOWN_REPEAT
         bucket[later] = scramble(windows[1, later]) % buckets
         sent = np.flatnonzero(first | later)
-        parcels = [
-            {"bucket": number} | dict(zip(COLUMNS, map(pack, windows[:, sent[rows]])))
-            for number, rows in rows_by(bucket[sent])
-        ]
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+        yield _parcels(bucket[sent], windows[:, sent])
 
 
-def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the starts of a bucket's windows that also occur earlier.
+def find_repeats(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows of a bucket that also occur earlier, dealt into new buckets by document.
 
     Only the earliest window of each hash is held between parcels, however often one recurs.
     """
@@ -59,10 +54,19 @@ def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             windows = np.hstack([earliest, arrived[:, ~known]])
             first, later = _first_and_later(windows)
             earliest = windows[:, first]
-            doc_ids, starts = np.hstack([arrived[1:, known], windows[1:, later]])
-            found, counts = np.unique(doc_ids, return_counts=True)
-            starts = pa.array(starts[np.argsort(doc_ids, kind="stable")], pa.int32())
-            yield pa.record_batch({"doc_id": found, "starts": to_lists(starts, counts)})
+            repeats = np.hstack([arrived[1:, known], windows[1:, later]])
+            yield _parcels(scramble(repeats[0]) % buckets, repeats)
+
+
+def merge_repeats(parcels: pa.Table, length: int) -> pa.Table:
+    """Per document, the spans that its repeated windows cover. Windows that touch are joined."""
+    repeats = np.stack([unpack_all(parcels[name]) for name in COLUMNS[1:]])
+    doc_ids, starts = repeats[:, np.lexsort(repeats[::-1])]
+    is_gap = (np.diff(doc_ids) != 0) | (np.diff(starts) > length)
+    opens, closes = np.append(True, is_gap), np.append(is_gap, True)
+    spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + length], ["start", "end"])
+    found, counts = np.unique(doc_ids[opens], return_counts=True)
+    return pa.table({"doc_id": found, "spans": to_lists(spans, counts)})
 
 
 def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -70,6 +74,17 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_run(texts[run], spans[run]) for run in text_runs(texts)])
 
 
+def _parcels(buckets: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Windows, with or without their row of hashes, packed into one row per bucket."""
+    names = COLUMNS[-len(windows) :]
+    schema = pa.schema({"bucket": "int32"} | dict.fromkeys(names, "binary"))
+    parcels = [
+        {"bucket": bucket} | dict(zip(names, map(pack, windows[:, rows])))
+        for bucket, rows in rows_by(buckets)
+    ]
+    return pa.RecordBatch.from_pylist(parcels, schema)
+
+
 def _hash_run(docs: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
     """The windows of some texts, with their buckets, from a second hash, as a fourth row."""
     words = find_words(docs["text"])

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder, and joining them back to wide rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordtrail.llm.columns import unused_name
@@ -24,21 +24,26 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, hint: str | None = None, **keys: Column) -> DataFrame:
     """Add the other columns of ``facts`` to the rows that they match, and nulls to the rest.
 
     ``keys`` gives each key column of ``facts`` as an expression over ``rows``. Null matches null.
-    The facts are staged, so Spark knows their size and broadcasts them only if they are small. The
-    keys are computed first, so a text that only serves as a key is not shuffled.
+    The facts are staged, so without a join ``hint`` Spark broadcasts them only if they prove to be
+    small. The keys are computed first, so a text that only serves as a key is not shuffled.
     """
     key, found = unused_name(rows, "join_key"), unused_name(rows, "facts")
     values = [name for name in facts.columns if name not in keys]
     keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
     staged = stage(facts).select(F.struct(*keys).alias(key), F.struct(*values).alias(found))
-    joined = keyed.join(staged, key, "left").drop(key)
+    joined = keyed.join(staged.hint(hint) if hint else staged, key, "left").drop(key)
     return joined.withColumns({name: F.col(found)[name] for name in values}).drop(found)
 
 
 def share_count(rows: DataFrame, amount: Column, per_share: int) -> int:
     """The number of shares, at least one, that hold the sum of ``amount`` over all rows."""
     return (rows.agg(F.sum(amount)).first()[0] or 0) // per_share + 1
+
+
+def task_per(share: str, count: int, rows: DataFrame) -> GroupedData:
+    """Group by an INT column of share numbers, each in a task of its own whatever the settings."""
+    return rows.repartitionById(count, share).groupBy(share)

@@ -8,14 +8,16 @@ Windows are told apart by a 64-bit hash within a bucket that a second hash picks
 same size as the corpus grows, so the chance of mistaking a window stays near one in 10**13.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtrail.llm.columns import let, unused_name
+from wordtrail.llm.columns import unused_name
 from wordtrail.llm.kernels import windows
-from wordtrail.llm.staging import attach, share_count
+from wordtrail.llm.staging import attach, share_count, task_per
 
 WINDOW = 20
 BLOCK_BYTES = 8 * 2**20
@@ -36,14 +38,20 @@ def repeated_spans(
     texts = docs.select("doc_id", "text").dropna()
     buckets = share_count(texts, F.octet_length("text"), block_bytes)
     deal = partial(windows.deal_windows, length=window, buckets=buckets, block_bytes=block_bytes)
-    repeats = (
-        texts.mapInArrow(deal, "bucket long, hashes binary, doc_ids binary, starts binary")
-        .groupBy("bucket")
-        .applyInArrow(windows.find_repeats, "doc_id long, starts array<int>")
+
+    def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return windows.find_repeats(parcels, buckets)
+
+    def merge_repeats(parcels: pa.Table) -> pa.Table:
+        return windows.merge_repeats(parcels, window)
+
+    hashed = texts.mapInArrow(deal, "bucket int, hashes binary, doc_ids binary, starts binary")
+    repeats = task_per("bucket", buckets, hashed).applyInArrow(
+        find_repeats, "bucket int, doc_ids binary, starts binary"
+    )
+    return task_per("bucket", buckets, repeats).applyInArrow(
+        merge_repeats, "doc_id long, spans array<struct<start: long, end: long>>"
     )
-    gathered = repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    spans = let(F.sort_array("starts"), lambda starts: _merge_windows(starts, window))
-    return gathered.select("doc_id", spans.alias("spans"))
 
 
 def remove_repeats(
@@ -74,19 +82,5 @@ def _with_cut(docs: DataFrame, name: str, window: int, block_bytes: int) -> Data
     spans = repeated_spans(docs, window, block_bytes).withColumnRenamed("spans", name)
     cut_spans = F.arrow_udf(windows.cut_spans, "text string, n_words long, n_removed long")
     cut = cut_spans("text", name).withField("spans", F.coalesce(name, F.array()))
-    return attach(docs, spans, doc_id=F.col("doc_id")).withColumn(name, cut)
-
-
-def _merge_windows(starts: Column, window: int) -> Column:
-    """The spans that windows with these ascending starts cover. Windows that touch are joined."""
-
-    def far_from(step: int) -> Column:
-        def is_far(start: Column, i: Column) -> Column:
-            return F.coalesce(F.abs(start - F.get(starts, i + step)) > window, F.lit(True))
-
-        return F.filter(starts, is_far)
-
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("start"), (last + window).alias("end"))
-
-    return F.zip_with(far_from(-1), far_from(1), span)
+    # Spans grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    return attach(docs, spans, "shuffle_hash", doc_id=F.col("doc_id")).withColumn(name, cut)
