@@ -22,6 +22,8 @@ from wordtrail.llm.staging import stage
 
 UNDETERMINED = "und"
 EMPTY_CONTEXT = 1
+# The first bytes of a text have no context yet, and cost more in any language.
+START_UP_BITS = 64
 
 
 class LanguageModel(NamedTuple):
@@ -85,7 +87,8 @@ def keep_identified(
         return docs.where(_has_letter())
     name = unused_name(docs, "verdict")
     verdict = F.col(name)
-    is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
+    excess_bits = (verdict["bits_per_byte"] - max_bits_per_byte) * F.octet_length("text")
+    is_clear = (verdict["score"] >= min_score) & (excess_bits <= START_UP_BITS)
     return _with_verdict(docs, model, name).where(is_clear).drop(name)
 
 

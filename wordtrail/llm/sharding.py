@@ -75,7 +75,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     plain = BinaryType | NumericType | StringType
-    values = [docs[i] for i, field in enumerate(docs.schema) if isinstance(field.dataType, plain)]
+    names = (field.name for field in docs.schema if isinstance(field.dataType, plain))
+    values = [f"`{name.replace('`', '``')}`" for name in names]
     name = unused_name(docs, "position")
     in_order = numbered(docs, ["doc_id", F.xxhash64(*values)], name)
 
