@@ -45,9 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``ids``, with their number and digests of them and of the text they decode to."""
-    codec = pieces.PieceCodec(spark)
-    return pieces.with_digests(codec.encode(docs), codec)
+    """Each row's ``ids``, their number, and the SHA-256 of the text that they decode to.
+
+    A null or empty text gets only the begin and end ids. Repeated rows are each encoded.
+    """
+    encoded = pieces.PieceCodec(spark).encode(docs, with_decoded=True)
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).drop("decoded")
 
 
 STAGES = [

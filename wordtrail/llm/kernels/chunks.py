@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from hashlib import sha256
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ MARK = "▁"
 NO_NORMALIZATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 RUN_CHUNKS = 2**17
 
+REQUEST = pa.schema({"shard": "int32", "block": "binary", "places": "binary", "chunks": "binary"})
+
 
 class PieceModel:
     """A SentencePiece model none of whose pieces crosses from one word into the next."""
@@ -86,20 +88,25 @@ class PieceModel:
 def index_blocks(
     batches: Iterator[pa.RecordBatch], model: PieceModel, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct chunks, commonest first, and its texts as places in them."""
+    """One row per block: its distinct chunks, commonest first, and its texts as places in them.
+
+    A block is named after its chunks, so it can never be given the answers for other chunks.
+    """
     for block in text_blocks(batches, block_bytes):
         chunks, counts = zip(*(model.split(run["text"]) for run in block))
         coded = pa.concat_arrays(chunks).dictionary_encode()
         codes = np.asarray(coded.indices)
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+        order = np.asarray(pc.sort_indices(coded.dictionary), np.int64)
+        order = order[np.argsort(-np.bincount(codes)[order], kind="stable")]
+        distinct = pack_strings(coded.dictionary.take(order))
         doc_ids = pa.concat_arrays([run["doc_id"] for run in block])
         yield pa.record_batch(
             {
+                "block": [blake2b(distinct + str(doc_ids[0]).encode(), digest_size=16).digest()],
                 "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
                 "counts": [pack(np.concatenate(counts))],
-                "places": [pack(np.argsort(by_frequency).astype(np.int32)[codes])],
-                "chunks": [pack_strings(coded.dictionary.take(by_frequency))],
-                "chunk_bytes": [coded.dictionary.nbytes],
+                "places": [pack(np.argsort(order).astype(np.int32)[codes])],
+                "chunks": [distinct],
             }
         )
 
@@ -119,8 +126,7 @@ def deal_chunks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
             }
             for shard, places in rows_by(hashes % shards)
         ]
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+        yield pa.RecordBatch.from_pylist(parcels, REQUEST)
 
 
 def segment_shard(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
@@ -144,11 +150,13 @@ def segment_shard(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Itera
         )
 
 
-def assemble_ids(batches: Iterator[pa.RecordBatch], marks: list[int]) -> Iterator[pa.RecordBatch]:
-    """Each document of each block with the ids at its places, between the two ``marks``, if any."""
+def assemble_ids(
+    batches: Iterator[pa.RecordBatch], model: PieceModel, begin_and_end: bool
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Short runs of documents, and for each document the ids that stand at its places."""
+    marks = [model.begin, model.end] if begin_and_end else []
     for block in _rows(batches):
-        places, id_counts, ids = map(unpack_all, block["answers"].values.flatten())
-        table = to_lists(pa.array(ids, pa.int32()), id_counts).take(np.argsort(places))
+        table = _ids_by_place(block, model)
         counts, places = unpack(block["counts"].as_py()), unpack(block["places"].as_py())
         bounds = np.append(0, np.cumsum(counts))
         for docs in runs_by_size(counts, RUN_CHUNKS):
@@ -158,13 +166,22 @@ def assemble_ids(batches: Iterator[pa.RecordBatch], marks: list[int]) -> Iterato
             if marks:
                 ids = np.insert(ids, np.repeat(edges, 2)[1:-1], np.tile(marks, len(edges) - 1))
             lists = to_lists(pa.array(ids), np.diff(edges) + len(marks))
-            yield pa.record_batch({"doc_id": block["doc_ids"].values[docs], "ids": lists})
+            yield block["doc_ids"].values[docs], lists
+
+
+def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
 
 
-def digest_ids(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    digests = [sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids]
-    return pa.array(digests, pa.string())
+def _ids_by_place(block: pa.StructScalar, model: PieceModel) -> pa.ListArray:
+    places, counts, ids = map(unpack_all, block["answers"].values.flatten())
+    answered, first = np.unique(places, return_index=True)
+    chunks = unpack_strings(block["chunks"].as_py())
+    if len(answered) < len(chunks):
+        # Rows that are read again after the loss of an executor may form other blocks than before.
+        return model.segment(chunks)
+    return to_lists(pa.array(ids, pa.int32()), counts).take(first)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

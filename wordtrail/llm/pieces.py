@@ -1,7 +1,7 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
 No piece crosses the mark that begins a word, so the ids of a text are those of its marked words,
-its *chunks*, one after another. Texts are stored in blocks, as places in each block's list of
+its *chunks*, one after another. Texts are held in blocks, as places in each block's list of
 distinct chunks. Spark shuffles those lists by chunk, so that every distinct chunk of the corpus is
 segmented exactly once, and joins the ids back to the blocks by place. Even the commonest word
 travels only once per block.
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from wordtrail.kernels import broadcast
 from wordtrail.llm.kernels import chunks
-from wordtrail.llm.staging import share_count, stage
+from wordtrail.llm.staging import share_count, task_per
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 2**20
 BLOCK_BYTES = 16 * 2**20
+BLOCKS_PER_SHARD = 2
 
-BLOCK = "doc_ids array<long>, counts binary, places binary, chunks binary, chunk_bytes long"
-REQUEST = "shard long, block long, places binary, chunks binary"
-ANSWER = "block long, places binary, counts binary, ids binary"
+BLOCK = "block binary, doc_ids array<long>, counts binary, places binary, chunks binary"
+REQUEST = "shard int, block binary, places binary, chunks binary"
+ANSWER = "block binary, places binary, counts binary, ids binary"
 
 
 class PieceCodec:
@@ -41,45 +42,38 @@ class PieceCodec:
         if path.stat().st_size > MAX_MODEL_BYTES:
             raise ValueError(f"{path} is too large for a SentencePiece model.")
         model = chunks.PieceModel(path.read_bytes())
-        self._marks = [model.begin, model.end]
+        self._has_marks = min(model.begin, model.end) >= 0
         self._model = broadcast(spark, model)
 
     def encode(
-        self, docs: DataFrame, begin_and_end: bool = True, block_bytes: int = BLOCK_BYTES
+        self,
+        docs: DataFrame,
+        begin_and_end: bool = True,
+        as_bytes: bool = False,
+        with_decoded: bool = False,
+        block_bytes: int = BLOCK_BYTES,
     ) -> DataFrame:
         """``doc_id`` and ``ids`` for every row. Other columns are left behind.
 
+        The ids are an array, or ``as_bytes`` the little-endian 32-bit integers that trainers read.
+        ``with_decoded`` adds the text that they decode to, at less cost than :meth:`decode`.
+
         A null or empty text gets only the begin and end ids. Null ids and repeated rows are
         carried through as they are.
         """
-        if begin_and_end and min(self._marks) < 0:
+        if begin_and_end and not self._has_marks:
             raise ValueError("The model has no begin or no end id.")
         model = self._model
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return chunks.index_blocks(batches, model.value, block_bytes)
-
-        def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return chunks.segment_shard(batches, model.value)
+        def assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, ids in chunks.assemble_ids(blocks, model.value, begin_and_end):
+                encoded = {"doc_id": doc_ids, "ids": chunks.id_bytes(ids) if as_bytes else ids}
+                decoded = {"decoded": model.value.decode(ids)} if with_decoded else {}
+                yield pa.record_batch(encoded | decoded)
 
-        indexed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, BLOCK)
-        blocks = stage(indexed.withColumn("block", F.monotonically_increasing_id()))
-        shards = share_count(blocks, F.col("chunk_bytes"), block_bytes // 2)
-        answers = (
-            blocks.select("block", "chunks")
-            .mapInArrow(partial(chunks.deal_chunks, shards=shards), REQUEST)
-            .groupBy("shard")
-            .applyInArrow(segment, ANSWER)
-            .groupBy("block")
-            .agg(F.collect_list(F.struct("places", "counts", "ids")).alias("answers"))
-        )
-        assemble = partial(chunks.assemble_ids, marks=self._marks if begin_and_end else [])
-        return (
-            blocks.select("block", "doc_ids", "counts", "places")
-            .join(answers, "block", "left")
-            .withColumn("answers", F.coalesce("answers", F.array()))
-            .mapInArrow(assemble, "doc_id long, ids array<int>")
-        )
+        columns = ["doc_id long", "ids binary" if as_bytes else "ids array<int>"]
+        columns += ["decoded string"] if with_decoded else []
+        return self._answered_blocks(docs, block_bytes).mapInArrow(assemble, ", ".join(columns))
 
     def decode(self, ids: Column | str) -> Column:
         """The text for an array of ids: empty for no ids, and null for a null array."""
@@ -91,12 +85,26 @@ class PieceCodec:
 
         return decode(ids)
 
+    def _answered_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
+        """The blocks, each with the ids of its distinct chunks as ``answers`` from the shards."""
+        model = self._model
+
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return chunks.index_blocks(batches, model.value, block_bytes)
+
+        def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return chunks.segment_shard(batches, model.value)
 
-def with_digests(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
-    """Add ``n_tokens`` and the SHA-256 of the ids and of their decoded text, to compare runs by."""
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.arrow_udf(chunks.digest_ids, "string")("ids"),
-        "decoded_sha256": F.sha2(codec.decode("ids"), 256),
-    }
-    return encoded.withColumns(digests)
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        shards = share_count(texts, F.octet_length("text"), BLOCKS_PER_SHARD * block_bytes)
+        # This one shuffle serves both the requests and the join, so no other copy is written.
+        blocks = texts.mapInArrow(index, BLOCK).repartition("block")
+        requests = blocks.mapInArrow(partial(chunks.deal_chunks, shards=shards), REQUEST)
+        answers = (
+            task_per("shard", shards, requests)
+            .applyInArrow(segment, ANSWER)
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("places", "counts", "ids")).alias("answers"))
+        )
+        joined = blocks.join(answers, "block", "left")
+        return joined.withColumn("answers", F.coalesce("answers", F.array()))

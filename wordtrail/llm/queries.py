@@ -29,9 +29,14 @@ LANGUAGE_FOLDS = 5
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    codec = pieces.PieceCodec(spark)
-    encoded = codec.encode(_read(spark, data_dir, "documents"))
-    return pieces.with_digests(encoded, codec).drop("ids")
+    docs = _read(spark, data_dir, "documents")
+    encoded = pieces.PieceCodec(spark).encode(docs, as_bytes=True, with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
