@@ -38,6 +38,8 @@ def test_anything_but_one_whole_object_is_unreadable(spark):
     payloads = [None, "", " ", "null", "7", '"id"', "[]", '[{"id":"a"}]', "{oops", "{'id':'a'}"]
     payloads += ['{"id":"a"} more', '{"id":"a"}{"id":"b"}', '{"id":"a"}}', '{"id":"a",}']
     payloads += ['{"id":"a\tb"}', '{"id":"a","n":NaN}']
+    payloads += ['{"id":"a","text":"猫"},"x":1', '{"id":"a"},"body":{"id":"b","text":"犬"}']
+    payloads += ['{"id":"a"},{"id":"b"}', '{"id":"a"},null],"x":[{}', '{"id":"a"},{}]} rest']
     for row in records(decoded(spark, payloads)):
         assert (row["readable"], row["id"]) == (False, None), row
 
@@ -55,7 +57,7 @@ def test_a_payload_cut_off_anywhere_gives_no_field(spark):
 def test_filters_do_not_parse_the_payload_again(spark):
     rows = decoded(spark, ["{}"])
     filtered = rows.where(filled("id", "text", "ts"))
-    assert physical_plan(filtered).count("from_json(StructField(body,StructType(StructField") == 1
+    assert physical_plan(filtered).count("ArrayType(StructType(StructField(id,") == 1
 
 
 def test_encoding_leaves_out_nulls_but_keeps_empty_values(spark):
@@ -76,3 +78,16 @@ def test_amending_replaces_named_fields_and_carries_the_others(spark):
         {"text": "new"},
         {"text": "new", "n": 2},
     ]
+
+
+def test_amending_leaves_the_other_fields_exactly_as_they_were_written(spark):
+    others = [
+        '"tab":1,"m":{"k":1,"k":2}',
+        '"huge":1e400, "fine" : 0.10000000000000000000000000000000000000001',
+        '"deep":{"text":[{"text":","},[]]},"marks":"}],\\\\","quote":"\\",\\"text\\":"',
+        f'"long":{json.dumps("猫" * 100_000)}',
+    ]
+    payloads = [f' {{"te\\u0078t":{{"a":[1,2]}},{members},"text":"old"}}\n' for members in others]
+    rows = decoded(spark, payloads).where("readable").withColumn("text", F.lit("new"))
+    amended = rows.select(amend(F.col("payload"), "text")).collect()
+    assert [row[0] for row in amended] == [f'{{"text":"new",{members}}}' for members in others]

@@ -1,11 +1,12 @@
 """Between JSON payloads and typed columns."""
 
+import secrets
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from wordtrail import schemas
 
@@ -14,6 +15,10 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+# A field name that no client can know, and so cannot put into a payload.
+SEAL = f"seal_{secrets.token_hex(8)}"
+# A string, a bracket or a comma, or whatever lies between those.
+JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++'
 
 
 def filled(*columns: str) -> Column:
@@ -28,23 +33,27 @@ def decode(rows: DataFrame, payload: str, schema: StructType) -> DataFrame:
     null. A field of the wrong type is null while the others survive. No payload raises an error.
     """
     # Spark's parser salvages the start of a cut-off payload and ignores whatever follows a whole
-    # one. Inside a frame, the closing field is reached only after exactly one complete value.
-    framed = F.concat(F.lit('{"body":'), F.col(payload).cast("string"), F.lit(',"closed":true}'))
+    # one. In this frame, the sealed object comes second only after exactly one complete value.
+    opening, closing = f'{{"{SEAL}":[', f',{{"{SEAL}":true}}]}}'
+    framed = F.concat(F.lit(opening), F.col(payload).cast("string"), F.lit(closing))
 
     def parse(body: StructType) -> Column:
-        frame = schemas.record(body=body, closed=BooleanType(), complaint=schemas.STRING)
+        values = ArrayType(StructType([*body, StructField(SEAL, BooleanType())]))
+        frame = schemas.record(**{SEAL: values}, complaint=schemas.STRING)
         return F.from_json(framed, frame, STRICT_JSON)
 
     def is_sound(frame: Column) -> Column:
-        return frame["complaint"].isNull() & frame["body"].isNotNull() & frame["closed"].isNotNull()
+        return frame["complaint"].isNull() & F.get(frame[SEAL], 1)[SEAL].isNotNull()
 
     # The generator keeps later filters from being pushed down, each with its own copy of the parse.
     parsed = rows.select("*", F.explode(F.array(parse(schema))).alias("frame"))
     frame = F.col("frame")
     # A complaint may be about one field's type only; a parse that asks for no fields can tell.
     readable = is_sound(frame) | F.exists(F.array(parse(StructType())), is_sound)
-    checked = parsed.select(*rows.columns, F.when(readable, frame["body"]).alias("body"))
-    return checked.select(*rows.columns, F.col("body").isNotNull().alias("readable"), "body.*")
+    checked = parsed.select(*rows.columns, F.when(readable, F.get(frame[SEAL], 0)).alias("body"))
+    body = F.col("body")
+    fields = (body[name].alias(name) for name in schema.names)
+    return checked.select(*rows.columns, body.isNotNull().alias("readable"), *fields)
 
 
 def decode_log(log: DataFrame, schema: StructType, *fields: str) -> DataFrame:
@@ -65,19 +74,50 @@ def encode(*fields: str | Column) -> Column:
 def amend(payload: Column, *fields: str) -> Column:
     """A readable payload with the named fields taken from the columns of the same name.
 
-    All its other fields are carried over, declared or not. At least one column must be filled.
+    All its other fields are carried over as they were written, without being parsed, so neither
+    repeated keys nor huge numbers are changed. At least one column must be filled.
     """
-    others = F.to_json(
-        F.map_filter(F.from_json(payload, "map<string,variant>"), lambda key, _: ~key.isin(*fields))
-    )
-    members = (F.regexp_extract(part, r"(?s)^\{(.*)\}$", 1) for part in (encode(*fields), others))
-    joined = F.array_join(F.array_remove(F.array(*members), ""), ",")
-    return F.concat(F.lit("{"), joined, F.lit("}"))
+
+    def unless_named(member: Column, key: Column) -> Column:
+        return F.when(~key.isin(*fields), member)
+
+    own = F.regexp_extract(encode(*fields), r"(?s)\{(.*)\}", 1)
+    others = F.zip_with(_members(payload), F.json_object_keys(payload), unless_named)
+    return F.concat(F.lit("{"), F.concat_ws(",", own, others), F.lit("}"))
 
 
 def to_messages(rows: DataFrame, key: str, value: Column, position: str | None = None) -> DataFrame:
-    """Rows as log messages. ``position`` names the column that orders them, if there is one."""
+    """Rows as log messages, with their ``feed_seq`` if they have one.
+
+    ``position`` names the column that orders them, if there is one.
+    """
     offset = [F.col(position).alias("log_offset")] if position else []
-    return rows.select(
-        *offset, F.col(key).cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
-    )
+    origin = [name for name in rows.columns if name == "feed_seq"]
+    content = F.col(key).cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")
+    return rows.select(*offset, *content, *origin)
+
+
+def _members(payload: Column) -> Column:
+    """The text of each member of a JSON object, found by cutting at the outermost commas."""
+
+    def scan(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        place, cuts = state["place"] + 1, state["cuts"]
+        is_cut = (token == ",") & (state["depth"] == 0)
+        return scanned(depth, place, F.when(is_cut, F.array_append(cuts, place)).otherwise(cuts))
+
+    def scanned(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def cut(tokens: Column) -> Column:
+        def between_cuts(state: Column) -> Column:
+            def member(after: Column, i: Column) -> Column:
+                until = F.coalesce(F.get(state["cuts"], i + 1), state["place"] + 1)
+                return F.concat_ws("", F.slice(tokens, after + 1, until - after - 1))
+
+            return F.transform(state["cuts"], member)
+
+        return F.aggregate(tokens, scanned(F.lit(0), F.lit(0), F.lit([0])), scan, between_cuts)
+
+    inside = F.regexp_extract(payload, r"(?s)\{(.*)\}", 1)
+    return F.transform(F.array(F.regexp_extract_all(inside, F.lit(JSON_TOKEN), 0)), cut)[0]
