@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, defined_result, frame, millis, records, tuples
 from wordtrail import schemas
+from wordtrail.kernels.overlap import WORD_BITS, rank_partners
 from wordtrail.operators import similarity, sketches
 from wordtrail.operators.records import decode_log
 from wordtrail.plans.dashboard import queries
@@ -103,10 +105,19 @@ def test_words_shared_out_by_user_get_their_exact_partners(request, spark, folde
 def test_a_user_who_clicked_every_word_counts_like_any_other(spark, min_shared):
     draw = random.Random(1)
     words = {f"u{number}": draw.sample(range(300), 12) for number in range(80)}
-    words["crawler"] = range(300)
+    words |= {"crawler": range(300), "second crawler": range(0, 300, 2)}
     rows = [{"user_id": user, "lemma": str(word)} for user in words for word in words[user]]
     pairs = Counter((str(a), str(b)) for own in words.values() for a in own for b in own if a != b)
     checks = frame(spark, schemas.CHECK, rows)
     found = similarity.words_checked_together(checks, 300, min_shared, counts_per_task=2000)
     expected = sorted((*pair, shared) for pair, shared in pairs.items() if shared >= min_shared)
     assert tuples(found, "lemma", "other_lemma", "shared_users") == expected
+
+
+def test_counts_that_are_summed_as_they_arrive_give_the_same_partners(monkeypatch):
+    draw = random.Random(2)
+    lists = [draw.sample([(word << WORD_BITS) + 50 for word in range(20)], 6) for _ in range(50)]
+    batches = [pa.record_batch({"anchors": [w], "words": [w], "counts": [[1] * 6]}) for w in lists]
+    at_once = pa.Table.from_batches(rank_partners(batches, k=3, min_shared=2))
+    monkeypatch.setattr("wordtrail.kernels.overlap.FOLD_BYTES", 1000)
+    assert pa.Table.from_batches(rank_partners(batches, k=3, min_shared=2)) == at_once

@@ -79,6 +79,19 @@ def test_groups_that_share_no_word_each_reach_their_own_minimum(spark):
     assert_counts_are_fitted(spark, counts)
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    trials = frame(spark, TRIALS, [{"user_id": "u", "lemma": "w", "trials": 900, "checked": 100}])
+    with pytest.raises(RuntimeError, match="not settled"):
+        difficulty.fit_difficulty(trials, max_sweeps=1)
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_fit(spark):
+    counts = [(f"u{u}", f"w{w}", 3, (u * w) % 3) for u in range(4) for w in range(9)]
+    trials = frame(spark, TRIALS, [dict(zip(TRIALS.names, row)) for row in counts])
+    joined = difficulty.fit_difficulty(trials, max_broadcast_bytes=0)
+    assert_same_rows(joined, difficulty.fit_difficulty(trials))
+
+
 def test_a_user_and_a_word_that_meet_only_each_other_are_not_left_behind(spark):
     crowd = [(f"u{u}", f"w{w}", 1, (u + w) % 5 // 4) for u in range(4) for w in range(200)]
     assert_counts_are_fitted(spark, [*crowd, ("loner", "pet word", 2000, 500)])

@@ -24,10 +24,13 @@ def train_and_publish(
 ) -> DataFrame:
     """Train on the whole check log, save the model, and publish and return one list per user.
 
-    The lists are scored from the saved model. An empty log publishes no lists.
+    The lists are scored from the saved model. An empty log publishes no lists, and leaves the last
+    model in place.
     """
-    pairs = logged_interactions(check_log.read(), count_redeliveries)
-    model = TrainingSet(pairs).fit(settings).save(model_path)
+    counts = TrainingSet(logged_interactions(check_log.read(), count_redeliveries))
+    model = counts.fit(settings)
+    if counts.size:
+        model = model.save(model_path)
     entries = model.recommend().groupBy("user_id")
     lists = materialize(entries.agg(ranked_list("lemma", "score").alias("recs")))
     list_log.append(to_messages(lists, "user_id", encode("user_id", "recs")))

@@ -1,14 +1,18 @@
 """Set overlaps inside one bounded block, reduced to each member's best partners."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordtrail.kernels.arrays import expand_ranges, runs_by_size
+from wordtrail.kernels.arrays import expand_ranges, runs_by_size, to_lists
 
 CELLS_PER_PASS = 2**20
 SIMILARITY_LEVELS = 128
-PARTNER_COLUMNS = ["word", "other_word", "counted"]
+FOLD_BYTES = 256 * 2**20
+# A word's code has its number in the upper bits, and its count of users in this many lower ones.
+WORD_BITS = 32
 
 
 def best_partners(
@@ -64,38 +68,70 @@ def closest_in_block(learners: pa.Table, k: int) -> pa.Table:
     )
 
 
-def count_partners(users: pa.Table, k: int, min_shared: int) -> pa.Table:
-    """For each of the ``anchors``, count its users who also have each other word.
+def count_pairs(users: pa.Table) -> pa.Table:
+    """For each ``word`` of some users, their other ``words``, and ``counts`` of users with both."""
+    words, sizes = _flatten(users["words"])
+    ones = to_lists(pa.array(np.ones_like(words)), sizes)
+    return _summed(pa.table({"anchors": users["words"], "words": users["words"], "counts": ones}))
+
+
+def rank_partners(
+    batches: Iterator[pa.RecordBatch], k: int, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    """Each anchor's ``k`` best partners, from all the rows that count for it.
 
-    A row holds one user's anchors, and all their ``words`` with each word's ``support`` and
-    whether the ``busiest`` user, who has no row, has it. If the rows are all of the anchors'
-    users, only each anchor's ``k`` best partners are returned. If they are one of several
-    ``shares``, all counts are, to be added up with those of the other shares.
+    A row adds its ``counts`` to the pair of each of its ``anchors`` with each of its ``words``.
+    Rows are summed as they pile up, so memory follows the distinct pairs and not the users.
     """
-    words, word_counts = _flatten(users["words"])
-    anchors, anchor_counts = _flatten(users["anchors"])
-    support, busiest = np.zeros((2, words.max() + 1), np.int64)
-    support[words], busiest[words] = _flatten(users["support"])[0], _flatten(users["busiest"])[0]
-    list_starts = np.cumsum(word_counts) - word_counts
-
-    by_anchor = np.argsort(anchors)
-    anchors, owners = anchors[by_anchor], np.repeat(np.arange(len(users)), anchor_counts)[by_anchor]
-    bounds = np.append(np.unique(anchors, return_index=True)[1], len(anchors))
-    found = []
-    for run in runs_by_size(np.add.reduceat(word_counts[owners], bounds[:-1]), CELLS_PER_PASS):
-        rows = slice(bounds[run.start], bounds[run.stop])
-        at, row = expand_ranges(list_starts[owners[rows]], word_counts[owners[rows]])
-        cells = (anchors[rows].astype(np.int64) << 32)[row] | words[at]
-        cells, counted = np.unique(cells, return_counts=True)
-        word, other = cells >> 32, cells & (2**32 - 1)
-        kept = np.flatnonzero(word != other)
-        if users["shares"][0].as_py() == 1:
-            shared = counted + busiest[word] * busiest[other]
-            kept = kept[shared[kept] >= min_shared]
-            either = support[word[kept]] + support[other[kept]] - shared[kept]
-            kept = kept[best_partners(word[kept], other[kept], shared[kept] / either, k)]
-        found.append(pa.table([word[kept], other[kept], counted[kept]], PARTNER_COLUMNS))
-    return pa.concat_tables(found)
+    held, unsummed_bytes = [], 0
+    for batch in batches:
+        held.append(pa.table(batch).select(["anchors", "words", "counts"]))
+        unsummed_bytes += batch.nbytes
+        if unsummed_bytes > FOLD_BYTES:
+            sums = _summed(pa.concat_tables(held))
+            anchors = to_lists(sums["word"].combine_chunks(), np.ones(len(sums)))
+            held = [pa.table([anchors, sums["words"], sums["counts"]], schema=held[0].schema)]
+            unsummed_bytes = 0
+    for word, other, shared in _sum_cells(pa.concat_tables(held)):
+        enough = shared >= min_shared
+        word, other, shared = word[enough], other[enough], shared[enough]
+        similarity = shared / (word % 2**WORD_BITS + other % 2**WORD_BITS - shared)
+        found = {"word": word, "other": other, "shared_users": shared, "similarity": similarity}
+        yield pa.record_batch(found).take(best_partners(word, other, similarity, k))
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """The sums of some rows, as one row per anchor ``word``."""
+    parts = []
+    for word, other, count in _sum_cells(rows):
+        anchors, sizes = np.unique(word, return_counts=True)
+        lists = (to_lists(pa.array(values), sizes) for values in (other, count))
+        parts.append(pa.table([anchors, *lists], ["word", "words", "counts"]))
+    return pa.concat_tables(parts)
+
+
+def _sum_cells(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ascending pairs of an anchor and another word, with their sums, a few anchors at a time."""
+    (words, sizes), (counts, _) = _flatten(rows["words"]), _flatten(rows["counts"])
+    anchors, anchor_counts = _flatten(rows["anchors"])
+    vocabulary, words = np.unique(words, return_inverse=True)
+    starts, by_anchor = np.cumsum(sizes) - sizes, np.argsort(anchors)
+    owners = np.repeat(np.arange(len(rows)), anchor_counts)[by_anchor]
+    codes, firsts, numbers = np.unique(anchors[by_anchor], return_index=True, return_inverse=True)
+    bounds = np.append(firsts, len(anchors))
+    for run in runs_by_size(np.add.reduceat(sizes[owners], firsts), CELLS_PER_PASS):
+        span = slice(bounds[run.start], bounds[run.stop])
+        at, row = expand_ranges(starts[owners[span]], sizes[owners[span]])
+        cells = (numbers[span] - run.start)[row] * len(vocabulary) + words[at]
+        if (run.stop - run.start) * len(vocabulary) <= 16 * len(cells):
+            sums = np.bincount(cells, counts[at])
+            cells, sums = np.flatnonzero(sums), sums[sums > 0]
+        else:
+            cells, which = np.unique(cells, return_inverse=True)
+            sums = np.bincount(which, counts[at])
+        word, other = codes[run][cells // len(vocabulary)], vocabulary[cells % len(vocabulary)]
+        apart = word != other
+        yield word[apart], other[apart], sums[apart].astype(np.int64)
 
 
 def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

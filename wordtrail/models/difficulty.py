@@ -5,7 +5,6 @@ not. A trial is checked with probability ``1 / (1 + exp(ability - difficulty))``
 estimate has a standard normal prior.
 """
 
-import warnings
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,8 @@ from wordtrail.session import materialize
 
 # A step on a logistic loss can overshoot when it starts far from the minimum.
 LONGEST_STEP = 2.0
+PAIRS_PER_TASK = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class Side(NamedTuple):
@@ -51,29 +52,55 @@ def trial_counts(checks: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def fit_difficulty(trials: DataFrame, tolerance: float = 0.03, max_sweeps: int = 200) -> DataFrame:
+def fit_difficulty(
+    trials: DataFrame,
+    tolerance: float = 0.03,
+    max_sweeps: int = 1000,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """One row per user and per word, with its counts and its most probable ``estimate``.
 
-    Each sweep improves all words and then all users. Both sets of estimates stay in tables. It
-    stops once no estimate appears to have been more than ``tolerance`` off before the last sweep.
+    Each sweep improves all words and then all users. It stops once no estimate appears to have
+    been more than ``tolerance`` off before the last sweep, and raises if that takes more than
+    ``max_sweeps``.
+
+    The trials are partitioned by user once, and a user has at most one row per word. Only the
+    estimates move after that: abilities to their users' partitions, and difficulties by broadcast.
+    A vocabulary beyond ``max_broadcast_bytes`` is joined instead.
     """
     trials = materialize(trials)
+    by_word = trials.groupBy(WORDS.key).count()
+    word_bytes = F.sum(F.octet_length(WORDS.key) + 64)
+    pairs, size = by_word.agg(F.sum("count"), word_bytes).fillna(0).first()
+    tasks = pairs // PAIRS_PER_TASK + 2
+    # A cached partition that is lost with its executor is rebuilt from the written trials.
+    by_user = trials.repartition(tasks, USERS.key).sortWithinPartitions(USERS.key).persist()
+    try:
+        return _sweep(by_user, tolerance, max_sweeps, broadcast_words=size <= max_broadcast_bytes)
+    finally:
+        by_user.unpersist()
+
+
+def _sweep(
+    trials: DataFrame, tolerance: float, max_sweeps: int, broadcast_words: bool
+) -> DataFrame:
     updates = {side: _halley_update(side) for side in (USERS, WORDS)}
 
-    def improve(side: Side, estimated_trials: DataFrame) -> DataFrame:
-        return materialize(estimated_trials.groupBy(side.key).agg(*updates[side]))
-
     def values(side: Side, estimates: DataFrame, value: Column) -> DataFrame:
         return estimates.select(side.key, value.alias(side.estimate))
 
+    def improve(side: Side, abilities: DataFrame, difficulties: DataFrame) -> DataFrame:
+        difficulties = F.broadcast(difficulties) if broadcast_words else difficulties
+        estimated = trials.join(abilities.hint("merge"), USERS.key).join(difficulties, WORDS.key)
+        return materialize(estimated.groupBy(side.key).agg(*updates[side]))
+
     known_odds = (F.sum("trials") - F.sum("checked") + 2) / (F.sum("checked") + 2)
     abilities = materialize(trials.groupBy(USERS.key).agg(F.log(known_odds).alias(USERS.estimate)))
-    graded = trials.withColumn(WORDS.estimate, F.lit(0.0))
+    difficulties = values(WORDS, trials.select(WORDS.key).distinct(), F.lit(0.0))
     strains = []
     for _ in range(max_sweeps):
-        words = improve(WORDS, graded.join(abilities, USERS.key))
-        graded = trials.join(values(WORDS, words, F.col("estimate")), WORDS.key)
-        users = improve(USERS, graded.join(abilities, USERS.key))
+        words = improve(WORDS, abilities, difficulties)
+        users = improve(USERS, abilities, values(WORDS, words, F.col("estimate")))
         both = users.select(F.lit(USER), "*").union(words.select(F.lit(LEMMA), "*"))
         # Moving all estimates alike changes only the prior's term, which is least at a mean of 0.
         # The sweeps alone would approach that very slowly.
@@ -81,15 +108,12 @@ def fit_difficulty(trials: DataFrame, tolerance: float = 0.03, max_sweeps: int =
         centred = F.col("estimate") - shift
         strains.append(strain + abs(shift))
         if _remaining_distance(strains) < tolerance:
-            break
+            report = both.withColumn("estimate", centred).drop("step", "strain")
+            return report.toDF("side", "label", "trials", "checked", "estimate")
         if sweeps_ahead := _steady_creep(strains):
             centred, strains = centred - (F.col("step") + shift) * sweeps_ahead, []
-        abilities = values(USERS, users, centred)
-        graded = trials.join(values(WORDS, words, centred), WORDS.key)
-    else:
-        warnings.warn(f"The estimates had not settled after {max_sweeps} sweeps.")
-    report = both.withColumn("estimate", centred).drop("step", "strain")
-    return report.toDF("side", "label", "trials", "checked", "estimate")
+        abilities, difficulties = values(USERS, users, centred), values(WORDS, words, centred)
+    raise RuntimeError(f"The estimates had not settled after {max_sweeps} sweeps.")
 
 
 def _halley_update(side: Side) -> list[Column]:

@@ -5,7 +5,6 @@ Datasets" (2008): a check count is the confidence that a user needs a word, not
 """
 
 import json
-import math
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -29,19 +28,21 @@ VECTORS = schemas.record(
     **schemas.strings("side", "label"), partners=schemas.BIGINT, factors=ArrayType(schemas.FLOAT)
 )
 SETTINGS_FILE = "_settings.json"
-MIN_PAIRS_PER_BLOCK = 10_000
-MAX_PAIRS_PER_BLOCK = 5_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How a recommender is fitted. By default the number of ``blocks`` follows the data's size."""
+    """How a recommender is fitted. The same counts and settings give the same model anywhere.
+
+    ``blocks`` is the number of tasks that share the users, and the words. Raise it to about one
+    for every five million pairs. Like the seed, it also decides the random start of the fit.
+    """
 
     factors: int = 16
     regularisation: float = 0.1
     iterations: int = 10
     seed: int = 1
-    blocks: int | None = None
+    blocks: int = 4
 
 
 class TrainingSet:
@@ -56,7 +57,6 @@ class TrainingSet:
         """Fit a model. Without any counts it has no vectors and recommends nothing."""
         if self.size == 0:
             return Recommender(no_rows(self.pairs.sparkSession, VECTORS), settings)
-        blocks = settings.blocks or self._blocks()
         fitted = ALS(
             userCol="user_index",
             itemCol="lemma_index",
@@ -65,8 +65,8 @@ class TrainingSet:
             regParam=settings.regularisation,
             maxIter=settings.iterations,
             seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
             implicitPrefs=True,
             nonnegative=True,
         ).fit(with_indexes(self.pairs, self._labels))
@@ -76,11 +76,6 @@ class TrainingSet:
         vectors = self._labels.join(factors, ["side", "index"]).select(*VECTORS.names)
         return Recommender(vectors, settings)
 
-    def _blocks(self) -> int:
-        cores = self.pairs.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.size / MIN_PAIRS_PER_BLOCK))
-        return max(worthwhile, math.ceil(self.size / MAX_PAIRS_PER_BLOCK))
-
 
 @dataclass(frozen=True)
 class Recommender:

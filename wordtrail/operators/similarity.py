@@ -1,15 +1,16 @@
 """Words that the same learners click, and learners who click the same words (Jaccard)."""
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.functions.times import floor_div
-from wordtrail.kernels.overlap import closest_in_block, count_partners
+from wordtrail.kernels.overlap import WORD_BITS, closest_in_block, count_pairs, rank_partners
 from wordtrail.operators.lookups import ANONYMOUS
-from wordtrail.operators.ranking import count_by, top_per_group
+from wordtrail.operators.ranking import top_per_group
 from wordtrail.operators.records import filled
 from wordtrail.operators.sequences import numbered
 from wordtrail.session import materialize
@@ -28,37 +29,49 @@ def words_checked_together(
 ) -> DataFrame:
     """For every word, exactly the ``k`` words whose users overlap most with its own.
 
-    This is a sparse matrix product by rows. A task takes on some words, receives the word lists
-    of their users, counts in memory and passes on only the best partners, so a user's word pairs
-    never become rows. A word with too many users for one task is shared out by user.
+    Users are dealt to tasks once. A task counts its users' word pairs in memory and sends one row
+    of counts per word. Those rows are added up by blocks of words, and only the best partners
+    leave a block, so a word that everyone clicks costs one row per task.
 
-    The user with the most words has no list. One user alone cannot make a pair, so a mark on
-    that user's words is enough to add them to the pairs that the others bring up.
+    A user with so many words that their pairs would weigh on a task, such as a crawler, sends
+    just the word list to each block instead. A list is bounded by the vocabulary.
     """
     pairs = materialize(personal_checks(checks).distinct())
-    is_busiest = _is_busiest_user(pairs) if min_shared > 1 else F.lit(False)
-    words = pairs.groupBy("lemma").agg(
-        F.count("*").alias("support"), F.bool_or(is_busiest).alias("busiest")
+    supports = pairs.groupBy("lemma").count().where(F.col("count") >= min_shared)
+    # A word's code holds its place among the lemmas and its users, which is all that ranks it.
+    code = F.shiftleft("word", WORD_BITS) + F.col("count")
+    vocabulary = numbered(supports, ["lemma"], "word").select("lemma", code.alias("word"))
+    entries = pairs.join(vocabulary, "lemma").groupBy("user_id")
+    lists = materialize(entries.agg(F.sort_array(F.collect_list("word")).alias("words")))
+
+    work = F.pow(F.size("words"), 2)
+    is_heavy = work > counts_per_task / 16
+    totals = lists.agg(F.sum(F.when(~is_heavy, work)), F.sum(work)).fillna(1).first()
+    tasks, blocks = (math.ceil(total / counts_per_task) for total in totals)
+    counted = (
+        lists.where(~is_heavy)
+        .select(F.pmod(F.xxhash64("user_id"), tasks).cast("int").alias("task"), "words")
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(count_pairs, "word bigint, words array<bigint>, counts array<bigint>")
     )
-    # Numbers in the order of the lemmas let a task break ties without seeing any text.
-    vocabulary = numbered(words.where(F.col("support") >= min_shared), ["lemma"], "word")
-    entries = materialize(pairs.where(~is_busiest).join(vocabulary, "lemma").drop("lemma"))
+    block = F.pmod(F.shiftright("word", WORD_BITS), blocks).cast("int").alias("block")
+    heavy = lists.where(is_heavy)
+    anchors = heavy.select("user_id", F.explode("words").alias("word")).groupBy("user_id", block)
+    uncounted = anchors.agg(F.collect_list("word").alias("anchors")).join(heavy, "user_id")
+    once_each = F.array_repeat(F.lit(1), F.size("words"))
 
-    def count(users: pa.Table) -> pa.Table:
-        return count_partners(users, k, min_shared)
+    def rank(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return rank_partners(rows, k, min_shared)
 
-    shared = F.col("counted") + (F.col("busiest") & F.col("other_busiest")).cast("int")
-    either = F.col("support") + F.col("other_support") - shared
     partners = (
-        _word_lists_by_task(entries, counts_per_task)
-        .groupBy("task", "share")
-        .applyInArrow(count, "word bigint, other_word bigint, counted bigint")
-        .groupBy("word", "other_word")
-        .agg(F.sum("counted").alias("counted"))
+        counted.select(block, F.array("word").alias("anchors"), "words", "counts")
+        .union(uncounted.select("block", "anchors", "words", once_each))
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(rank, "word bigint, other bigint, shared_users bigint, similarity double")
         .join(vocabulary, "word")
-        .join(vocabulary.toDF(*(f"other_{name}" for name in vocabulary.columns)), "other_word")
-        .where(shared >= min_shared)
-        .withColumns({"shared_users": shared, "similarity": shared / either})
+        .join(vocabulary.toDF("other_lemma", "other"), "other")
         .select("lemma", "other_lemma", "shared_users", "similarity")
     )
     return top_per_group(partners, ["lemma"], [F.desc("similarity"), "other_lemma"], k)
@@ -103,37 +116,3 @@ def similar_learners(
     # A learner has at most k rows per ordering, and one shuffle serves both of the last steps.
     distinct = found.repartition("user_id").distinct()
     return top_per_group(distinct, ["user_id"], [F.desc("similarity"), "other_user_id"], k)
-
-
-def _is_busiest_user(pairs: DataFrame) -> Column:
-    busiest = count_by(pairs, "user_id", name="words").orderBy(F.desc("words"), "user_id").first()
-    return F.col("user_id").eqNullSafe(busiest.user_id if busiest else None)
-
-
-def _word_lists_by_task(entries: DataFrame, counts_per_task: int) -> DataFrame:
-    """One row per task and user: the user's words that the task ranks, and all their words.
-
-    A list is bounded by the vocabulary. Ordinary words are dealt out to the tasks in turn, and a
-    crowded word gets ``shares`` tasks of its own.
-    """
-    word, support, length = F.col("word"), F.col("support"), F.col("length")
-    listed, counts = (
-        count_by(entries, "user_id", name="length")
-        .agg(F.sum(length), F.sum(length.cast("double") * length))
-        .fillna(1)
-        .first()
-    )
-    users_per_task = math.ceil(counts_per_task * listed / counts)
-    in_turn = word % math.ceil(counts / counts_per_task)
-    shares = F.ceil(support / users_per_task)
-    anchors = entries.groupBy(
-        "user_id",
-        F.when(support > users_per_task / 4, -1 - word).otherwise(in_turn).alias("task"),
-        F.pmod(F.xxhash64("user_id"), shares).alias("share"),
-        shares.alias("shares"),
-    ).agg(F.collect_list(word.cast("int")).alias("anchors"))
-    entry = F.collect_list(F.struct(word.cast("int").alias("words"), "support", "busiest"))
-    lists = entries.groupBy("user_id").agg(
-        *(entry[name].alias(name) for name in ("words", "support", "busiest"))
-    )
-    return anchors.join(lists, "user_id")
