@@ -68,12 +68,13 @@ class Awkward(random.Random):
     """Draws awkward rows."""
 
     def tables(self) -> dict[str, list[dict]]:
+        self.sent_texts = []
         taps = [self.tap(number) for number in range(150)]
         morphemes = [row for number in range(25) for row in self.tagged_sentence(number)]
         events = [self.choice([self.check_event, self.sentence_event])() for _ in range(400)]
         checks = [self.check(id=f"c{number}", ts=self.maybe(self.time())) for number in range(500)]
         newcomer = self.check(id="first", user_id="newcomer", lemma="猫", ts=at("2024-04-01"))
-        return {
+        tables = {
             "word_checks": [*checks, newcomer],
             "sentence_results": [self.result(f"s{number}") for number in range(40)],
             "event_feed": [event(*row) for row in self.arrivals(events)],
@@ -87,6 +88,8 @@ class Awkward(random.Random):
             "lexicon": lexicon_rows(),
             "pos_links": link_rows(),
         }
+        replies = [self.reply(number, self.choice(self.sent_texts)) for number in range(600)]
+        return tables | {"tagger_replies": replies}
 
     def maybe(self, value):
         return value if self.random() < 0.92 else None
@@ -127,7 +130,7 @@ class Awkward(random.Random):
         return self.check(event_type=kind, id=self.maybe(click_id), ts=self.client_time())
 
     def sentence_event(self) -> dict:
-        return {
+        sentence = {
             "id": self.sentence_id(),
             "text": self.choice([self.text(), self.text(), self.choice(RAW_TEXTS)]),
             "url": self.choice(URLS),
@@ -135,6 +138,13 @@ class Awkward(random.Random):
             "ts": self.client_time(),
             **self.choice([{}, {"status": "forged", "reason": "forged", "tab": {"n": [1]}}]),
         }
+        self.sent_texts.append(sentence["text"] or "")
+        return sentence
+
+    def reply(self, number: int, text: str) -> dict:
+        pieces = self.choices([*lexicon_rows(), {"lemma": "猫"}, None], k=self.randrange(7))
+        error = self.choice([None] * 8 + ["", "timed out"])
+        return {"reply_id": -number, "text": text, "morphemes": self.maybe(pieces), "error": error}
 
     def result(self, sentence_id: str | None) -> dict:
         tokens = self.maybe([self.maybe(self.token()) for _ in range(self.choice([0, 2, 5, 5, 9]))])

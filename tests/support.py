@@ -2,11 +2,14 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +98,32 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def tasks_run(spark: SparkSession, folder: Path) -> Iterator[pd.DataFrame]:
+    """On exit, what each task of the jobs inside read and shuffled, by an event log in a folder."""
+    context, jvm, name = spark._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    recorder = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    recorder.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(recorder)
+    tasks = pd.DataFrame()
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(recorder)
+        recorder.stop()
+    events = map(json.loads, (folder / name).read_bytes().splitlines())
+    metrics = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    tasks["rows_read"] = [m["Input Metrics"]["Records Read"] for m in metrics]
+    tasks["rows_fetched"] = [m["Shuffle Read Metrics"]["Total Records Read"] for m in metrics]
+    tasks["bytes_shuffled"] = [m["Shuffle Write Metrics"]["Shuffle Bytes Written"] for m in metrics]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any order, with floats equal up to summation error."""
     actual, expected = _as_table(actual), _as_table(expected)

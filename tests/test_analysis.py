@@ -7,6 +7,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     defined_result,
     frame,
+    message,
     physical_plan,
     records,
     tuples,
@@ -252,6 +254,22 @@ def test_a_text_that_the_outside_tagger_fails_on_gets_no_tokens(spark):
     assert rows[0]["tokens"][0]["conjugation"] == "past"
 
 
+def test_the_query_takes_any_tagger_and_then_reads_only_the_log(spark, tmp_path):
+    def load():
+        classes = {"見": "動詞", "た": "助動詞"}
+        return lambda batch: [[{"surface": c, "pos1": classes[c]} for c in text] for text in batch]
+
+    logged = [message(n, {"text": text}) for n, text in enumerate(["見た", "見る", "た見", None])]
+    pq.write_table(arrow_table(schemas.LOG, logged), tmp_path / "sentence_log.parquet")
+    analysed = queries.analyze_with_outside_tagger(spark, str(tmp_path), load)
+    assert tuples(analysed, "log_offset", "tokens.surface", "tokens.conjugation") == [
+        (0, ["見た"], ["past"]),
+        (1, [], []),
+        (2, ["た", "見"], ["", ""]),
+        (3, [], []),
+    ]
+
+
 def test_a_tagger_that_cannot_be_loaded_fails_the_job(spark):
     def load():
         raise OSError("no dictionary here")

@@ -4,13 +4,23 @@ import json
 import re
 import shlex
 import shutil
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import millis, records, tuples
+from tests.support import (
+    assert_same_rows,
+    defined_result,
+    millis,
+    physical_plan,
+    records,
+    tuples,
+    write_data_folder,
+)
 from wordtrail import cli
+from wordtrail.plans.dashboard.queries import top_words
 from wordtrail.sources.keyed import list_table, result_table
 from wordtrail.sources.snapshots import Snapshots
 
@@ -45,10 +55,12 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
     click = {"event_type": "word_check", "user_id": "u1", "ts": millis("2024-04-02")}
     events = [{"id": "s1", "text": " 食べた。\n"}, {"id": "s2", "text": "hello"}, {"id": "s3"}]
     events += [click | {"id": f"c{number}", "lemma": "食べる"} for number in (1, 2, 2)]
-    (tmp_path / "events.jsonl").write_text("\n".join(map(json.dumps, events)))
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming/events.jsonl").write_text("\n".join(map(json.dumps, events)))
     shutil.copy(f"{awkward_data}/lexicon.parquet", tmp_path)
     for command in (
-        "load-events --lines @/events.jsonl --feed @/feed",
+        "land-events --lines @/incoming --feed @/feed --progress @/p0",
+        "load-events --lines @/incoming/events.jsonl --feed @/feed",
         "intake --feed @/feed --check-log @/checks --sentence-log @/sentences"
         " --results @/sentence_results.parquet --progress @/p1",
         "analyze --sentence-log @/sentences --result-log @/results"
@@ -60,6 +72,8 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
         "ship lists --log @/recs --table @/lists --progress @/p5",
         "dashboard --checks @/word_checks.parquet --out @/dashboard --end 2024-04-03 --days 7",
         "report top_words --data @ --save @/top --end 2024-04-02T09:00+09:00 --user u1",
+        "report learner_stats --data @ --save @/stats --user u1",
+        "serve --checks @/word_checks.parquet --lists @/lists --user u1 --save @/panel",
     ):
         run(command.replace("@", str(tmp_path)))
 
@@ -75,6 +89,27 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
     assert tuples(latest("dashboard").where("panel = 'total'"), "checks") == [(2,)]
     (stored,) = records(list_table(spark, tmp_path / "lists").read())
     assert (stored["user_id"], stored["recs"][0]["lemma"]) == ("u1", "食べる")
+    assert tuples(latest("stats"), "term", "checks") == [("食べる", 2)]
+    assert tuples(latest("panel"), "section", "term") == [("stored", "食べる"), ("word", "食べる")]
+
+
+def test_day_folders_written_twice_give_the_original_dashboard(spark, awkward_data, tmp_path):
+    by_day, out = tmp_path / "word_checks.parquet", tmp_path / "dashboard"
+    for _ in range(2):
+        run(f"checks-by-day --checks {awkward_data}/word_checks.parquet --out {by_day}")
+    run(f"dashboard --checks {by_day} --out {out} --end 2024-05-01")
+    expected = defined_result(awkward_data, "dashboard_refresh")
+    panels = spark.read.parquet(Snapshots(spark, out).latest())
+    assert_same_rows(panels.select(expected.column_names), expected)
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(top_words(spark, str(tmp_path)))
+
+
+def test_a_report_covers_the_ninety_days_up_to_now_by_default(spark, tmp_path):
+    ages = [-1, 1, 89, 91]
+    checks = [{"id": str(age), "ts": datetime.now(UTC) - timedelta(days=age)} for age in ages]
+    data = write_data_folder(tmp_path, word_checks=checks)
+    run(f"report total_checks --data {data} --save {data}/total")
+    assert tuples(spark.read.parquet(Snapshots(spark, f"{data}/total").latest())) == [(2,)]
 
 
 @pytest.mark.parametrize(
@@ -94,6 +129,7 @@ def test_raw_events_become_results_a_dashboard_and_recommendations(spark, awkwar
         "live-engagement",
         "quarantine",
         "reanalyze",
+        "backfill-checks",
         "checks-by-day",
         "emit-checks",
         "republish",

@@ -13,6 +13,7 @@ from tests.support import (
     defined_result,
     event,
     frame,
+    message,
     physical_plan,
     records,
     tuples,
@@ -24,9 +25,14 @@ from wordtrail.operators import intake
 from wordtrail.operators.records import decode_feed
 from wordtrail.plans.inputs import longest_match
 from wordtrail.plans.stores.queries import republish_results
-from wordtrail.sources.data_folder import read_as, read_table
+from wordtrail.sources.data_folder import read_as, read_checks, read_table
 from wordtrail.sources.feed import Feed
+from wordtrail.sources.folders import ReplacingFolder
+from wordtrail.sources.keyed import check_table
+from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
+from wordtrail.streaming import Run
+from wordtrail.streaming.shipping import start_shipping_checks
 
 
 @pytest.fixture
@@ -96,8 +102,9 @@ def test_day_folders_hold_every_check_once_and_a_range_reads_only_its_own(spark,
     first, second = (maintenance.compact_checks_by_day(checks, target) for _ in range(2))
     assert_same_rows(first, second)
     assert_same_rows(read_as(spark, target.latest(), "word_checks"), checks)
+    assert_same_rows(read_as(spark, target.folder.path, "word_checks"), checks)
     period = Period(at("2024-02-05"), at("2024-02-12T00:10"))
-    in_period = maintenance.read_compacted_checks(target, period)
+    in_period = read_checks(spark, target.folder.path, period)
     assert_same_rows(in_period, checks.where(period.contains(F.col("ts"))))
     assert "PartitionFilters: [isnotnull(day" in physical_plan(in_period)
 
@@ -125,3 +132,67 @@ def test_an_extra_old_token_is_a_change_even_if_its_fields_are_null(spark, awkwa
     stored = [{"id": "s", "text": "。", "status": "analyzed", "tokens": tokens}]
     results, tokenizer = frame(spark, schemas.RESULT, stored), longest_match(spark, awkward_data)
     assert tuples(maintenance.reanalyze_results(results, tokenizer, target)) == [("s", 2, 1, 1)]
+
+
+def test_a_backfill_corrects_only_the_features_of_tokens_that_kept_their_place(
+    spark, awkward_data, target
+):
+    surfaces = ["𠮷", None, "食べた", "。", "食べ", "た", "食べた"]
+    stored = {"id": "s", "text": "𠮷食べた。食べた食べた", "status": "analyzed"}
+    results = frame(spark, schemas.RESULT, [stored | {"tokens": [{"surface": s} for s in surfaces]}])
+    clicks = [{"id": s, "sentence_id": "s", "surface": s, "lemma": "old"} for s in ("食べた", "た", "猫")]
+    checks, tokenizer = frame(spark, schemas.CHECK, clicks), longest_match(spark, awkward_data)
+
+    report = maintenance.backfill_checks(checks, results, tokenizer, target)
+    assert tuples(report, "id", "state", "old_lemma", "lemma", "conjugation") == [
+        ("た", "resplit", "old", "old", None),
+        ("猫", "unlinked", "old", "old", None),
+        ("食べた", "changed", "old", "食べる", "past"),
+    ]
+    written = read_as(spark, target.folder.path, "word_checks")
+    assert_same_rows(*(rows.drop(*report.columns[3:]) for rows in (written, checks)))
+    again = maintenance.backfill_checks(written, results, tokenizer, target)
+    assert tuples(again, "state") == [("resplit",), ("same",), ("unlinked",)]
+    assert_same_rows(read_as(spark, target.folder.path, "word_checks"), written)
+
+
+@pytest.fixture
+def ship(spark, tmp_path):
+    """Logs clicks, given as offset, id and lemma, and returns the table they are shipped to."""
+    log, checks = FileLog(spark, tmp_path / "log"), check_table(spark, tmp_path / "checks")
+
+    def run(*clicks: tuple):
+        messages = [message(offset, {"id": key, "lemma": lemma}) for offset, key, lemma in clicks]
+        log.append(frame(spark, schemas.LOG, messages))
+        start_shipping_checks(log, checks, Run(str(tmp_path / "progress"))).awaitTermination()
+        return checks
+
+    return run
+
+
+def test_expiry_frees_replaced_rows_and_models_and_shipping_goes_on(
+    spark, ship, target, monkeypatch
+):
+    ship((1, "c1", "old"), (2, "c2", "kept"))
+    checks = ship((5, "c1", "new"))
+    for _ in range(2):
+        target.publish_table(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ReplacingFolder, "discard", lambda *_: 1 / 0)
+        maintenance.expire_superseded([checks])
+
+    assert maintenance.expire_superseded([checks], [target]) == []
+    assert tuples(checks.all_versions(), "id", "lemma") == [("c1", "new"), ("c2", "kept")]
+    assert [target.folder.child(name) for name in target.folder.names()] == [target.latest()]
+    folders = checks.folder.names()
+    assert maintenance.expire_superseded([checks]) == [] and checks.folder.names() == folders
+    resumed = ship((3, "c1", "late"), (6, "c3", "added")).read()
+    assert tuples(resumed, "lemma") == [("added",), ("kept",), ("new",)]
+
+
+def test_expiry_only_names_what_an_earlier_run_wrote(ship, monkeypatch):
+    (earlier,) = ship((1, "c1", "old")).folder.names()
+    monkeypatch.setattr(ReplacingFolder, "_made_in_this_run", set())
+    checks = ship((2, "c1", "new"))
+    assert maintenance.expire_superseded([checks]) == [checks.folder.child(earlier)]
+    assert tuples(checks.all_versions(), "lemma") == [("new",), ("old",)]

@@ -14,7 +14,7 @@ from wordtrail.models import evaluation
 from wordtrail.models.interactions import interaction_counts, logged_interactions
 from wordtrail.models.recommender import VECTORS, Recommender, Settings
 from wordtrail.models.search import best_words
-from wordtrail.operators.lists import current_lists, list_entries
+from wordtrail.operators.lists import current_lists, learner_panel, list_entries
 from wordtrail.plans.defaults import TRAINING_CUTOFF
 from wordtrail.plans.inputs import stored_log
 from wordtrail.plans.recommendations import queries
@@ -136,6 +136,26 @@ def test_training_publishes_the_lists_of_the_saved_model(spark, medium_data, tmp
         assert key.decode() == json.loads(value)["user_id"]
 
 
+def test_the_block_count_is_saved_and_an_empty_log_leaves_the_model(spark, empty_data, tmp_path):
+    checks, lists = FileLog(spark, tmp_path / "checks"), FileLog(spark, tmp_path / "lists")
+    checks.append(frame(spark, schemas.LOG, [message(1, {"user_id": "u", "lemma": "猫"})]))
+    for log in (checks, stored_log(spark, empty_data, "check_log")):
+        training.train_and_publish(log, lists, str(tmp_path / "model"), Settings(iterations=1))
+    (saved,) = tmp_path.glob("model/*/_settings.json")
+    assert json.loads(saved.read_text())["blocks"] == Settings.blocks == 4
+    assert Recommender.load(spark, str(tmp_path / "model")).vectors.count() == 2
+
+
+def test_a_user_served_alone_gets_the_same_panel(spark, awkward_data):
+    lists = current_lists(read_table(spark, awkward_data, "rec_log"))
+    checks = read_table(spark, awkward_data, "word_checks")
+    panels = learner_panel(checks.select("user_id").dropna().distinct(), lists, checks).toArrow()
+    users = dict(tuples(panels, "section", "user_id"))
+    for user_id in (users["stored"], users["popular"]):
+        expected = [row for row in tuples(panels) if row[0] == user_id]
+        assert tuples(learner_panel(user_id, lists, checks)) == expected
+
+
 def test_the_fitted_vectors_are_close_to_a_minimum(spark, medium_data):
     rows = records(queries.recommender_factors(spark, medium_data))
     sides = [[row for row in rows if row["side"] == side] for side in ("user", "lemma")]

@@ -5,12 +5,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, tasks_run, tuples
+from wordtrail.models.difficulty import fit_difficulty
 from wordtrail.models.interactions import interaction_counts, interaction_matrix
-from wordtrail.operators import audits, learners, lookups, sessions, vocabulary
+from wordtrail.operators import audits, engagement, learners, lookups, sessions, vocabulary
+from wordtrail.operators.records import encode
+from wordtrail.operators.similarity import words_checked_together
 from wordtrail.plans.catalog import all_queries
 from wordtrail.session import materialize
 from wordtrail.sources.data_folder import read_table
+from wordtrail.sources.feed import Feed
+from wordtrail.sources.logs import FileLog
+from wordtrail.streaming import Run
+from wordtrail.streaming.alerts import RelookupAlerts
+from wordtrail.streaming.counts import InteractionCounts, LearnerStats
+from wordtrail.streaming.engagement import SentenceEngagement
+from wordtrail.streaming.sessions import LiveSessions
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -113,3 +123,88 @@ def test_the_users_of_a_hot_word_are_split(spark, medium_data, sql_settings):
     checks = read_table(spark, medium_data, "word_checks").withColumn("user_id", F.col("id"))
     pairs = interaction_counts(with_hot_third(checks, lemma="hot"))
     assert splits_a_join(interaction_matrix(pairs))
+
+
+def click_events(spark, start: int, end: int, history: int):
+    """Clicks over 80 days, a third of them in one endless session of the shared user."""
+    millis = f"1706745600000 + id % {history} * {80 * 86_400_000 // history}"
+    fields = {
+        "event_type": "'word_check'",
+        "id": "md5(string(id))",
+        "sentence_id": "string(id div 3)",
+        "user_id": "if(id % 3 = 0, 'anonymous', string(id div 60))",
+        "lemma": "string(pmod(hash(id), 1000))",
+        "ts": millis,
+    }
+    payload = encode(*(F.expr(value).alias(name) for name, value in fields.items()))
+    return spark.range(start, end).select(
+        *(F.col("id").alias(position) for position in ("feed_seq", "log_offset")),
+        F.timestamp_millis(F.expr(millis)).alias("received_at"),
+        payload.alias("payload"),
+        payload.cast("binary").alias("msg_value"),
+        F.lit(b"").alias("msg_key"),
+    )
+
+
+@pytest.mark.parametrize(
+    "live_table, source",
+    [
+        (InteractionCounts, FileLog),
+        (RelookupAlerts, FileLog),
+        (LiveSessions, FileLog),
+        (LearnerStats, Feed),
+        (SentenceEngagement, Feed),
+    ],
+)
+def test_new_clicks_read_no_more_of_a_history_ten_times_as_long(
+    spark, tmp_path, live_table, source
+):
+    def rows_read(history: int) -> int:
+        events, run = source(spark, tmp_path / f"in{history}"), Run(f"{tmp_path}/run{history}")
+        table = live_table(spark, f"{tmp_path}/out{history}")
+        events.append(click_events(spark, 0, history, history))
+        table.start(events, run).awaitTermination()
+        later = click_events(spark, history, 2 * history, history)
+        events.append(later.where(F.col("feed_seq").isin(history, 2 * history - 3)))
+        with tasks_run(spark, tmp_path) as tasks:
+            table.start(events, run).awaitTermination()
+        return tasks.rows_read.sum()
+
+    short, long = rows_read(15_000), rows_read(150_000)
+    assert long < 2 * short and long < 150_000 / 20
+
+
+def test_a_sentence_with_a_third_of_an_hours_clicks_is_spread(spark, tmp_path, sql_settings):
+    sql_settings(AS_IF_HUGE)
+    events = spark.range(30_000).selectExpr(
+        "id feed_seq",
+        "if(id % 3 = 0, 'hot', string(id div 30)) sentence_id",
+        "if(id % 29 > 0, string(id), null) check_id",
+        "string(id % 50) lemma",
+        "id * 60000 at",
+    )
+    with tasks_run(spark, tmp_path) as tasks:
+        engagement.sentence_engagement(engagement.in_slots(events)).collect()
+    assert tasks.rows_fetched.max() < 10_000
+
+
+def test_word_pairs_shuffle_in_proportion_to_the_learners(spark, tmp_path):
+    def bytes_shuffled(learners: int) -> int:
+        word = "string(int(pow(1500, pmod(hash(id), 1000003) / 1000003))) lemma"
+        checks = spark.range(40 * learners).selectExpr("string(id div 40) user_id", word)
+        crawlers = spark.range(3 * 1500).selectExpr("'crawler' || id % 3", "string(id div 3)")
+        with tasks_run(spark, tmp_path) as tasks:
+            words_checked_together(checks.union(crawlers), counts_per_task=1_000_000).collect()
+        return tasks.bytes_shuffled.sum()
+
+    assert bytes_shuffled(20_000) < 12 * bytes_shuffled(2000)
+
+
+def test_the_difficulty_fit_shuffles_its_trials_only_once(spark, tmp_path, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trials = spark.range(90_000).selectExpr(
+        "string(id div 300) user_id", "string(id % 300) lemma", "2 trials", "id % 7 div 3 checked"
+    )
+    with tasks_run(spark, tmp_path) as tasks:
+        fit_difficulty(trials)
+    assert tasks.rows_fetched.sum() < 1.5 * 90_000

@@ -18,7 +18,7 @@ from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.delimited import read_delimited, write_delimited
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Batch, Folder
-from wordtrail.sources.keyed import DELETED, VERSION, KeyedTable, check_table
+from wordtrail.sources.keyed import DELETED, EXPIRE_MINUTES, VERSION, KeyedTable, check_table
 from wordtrail.sources.logs import FileLog, KafkaLog, open_log
 from wordtrail.sources.snapshots import Snapshots
 from wordtrail.sources.tables import AppendOnlyTable
@@ -94,6 +94,28 @@ def test_compaction_keeps_the_rows_and_leaves_the_large_part_alone(spark, table)
     assert len(in_use) <= 3 and not in_use & {Path(path).name for path in table.superseded()}
 
 
+@pytest.mark.parametrize("minutes, most_folders", [("0", 3), ("60", 99)])
+def test_merged_subfolders_expire_after_their_time(spark, table, minutes, most_folders):
+    table.spark = spark.newSession()
+    table.spark.conf.set(EXPIRE_MINUTES, minutes)
+    for number in range(8):
+        table.upsert(rows_of(spark, ("ab"[number % 2], str(number))), Batch("one", number))
+    table.upsert(rows_of(spark, ("a", "repeat")), Batch("one", 0))
+    assert tuples(table.read()) == [("a", "6"), ("b", "7")]
+    assert len(table.folder.names()) <= most_folders
+    assert bool(table.superseded()) == (minutes != "0")
+
+
+@pytest.mark.parametrize("sought", [0, 1, 60, 3000])
+def test_a_lookup_finds_the_same_rows_however_many_keys_it_has(spark, tmp_path, sought):
+    table = KeyedTable(spark, tmp_path / "table", PAIR, ["key", "value"], for_lookups=True)
+    key = F.lit(["", "a", "～", "𠮷"])[(F.col("id") % 4).cast("int")].alias("key")
+    rows = spark.range(40_000).select("id", key, F.md5(F.col("id").cast("string")).alias("value"))
+    table.seed(rows)
+    wanted = rows.where(F.col("id") < sought).drop("id")
+    assert_same_rows(table.lookup(wanted).drop(VERSION), wanted)
+
+
 def test_filters_reach_the_scan_of_the_settled_rows(spark, table):
     table.seed(rows_of(spark, ("a", "x"), ("b", "x")))
     table.upsert(rows_of(spark, ("a", "y")))
@@ -143,6 +165,15 @@ def test_later_messages_get_higher_offsets(spark, tmp_path):
     assert len(set(offsets)) == 12 and b"".join(values) == b"111111222222"
 
 
+def test_offsets_rise_past_empty_batches_and_past_those_that_bring_their_own(spark, tmp_path):
+    log = FileLog(spark, tmp_path / "log")
+    own = frame(spark, schemas.LOG, [{"log_offset": 50}]).coalesce(1)
+    plain = own.drop("log_offset")
+    for messages in (plain, plain.limit(0), plain, own, plain, plain):
+        log.append(messages)
+    assert tuples(log.read(), "log_offset") == [(0,), (1,), (50,), (51,), (52,)]
+
+
 def test_the_json_feed_keeps_payloads_and_times_exactly(spark, tmp_path):
     # Made-up payloads, some of them broken on purpose.
     payloads = ['{"text":"a\\n𠮷"}', '{"cut', "", None, "two\nlines"]
@@ -161,13 +192,15 @@ def test_kafka_records_are_shown_as_log_messages(spark):
     reader = MagicMock()
     reader.format.return_value = reader.option.return_value = reader.options.return_value = reader
     reader.load.return_value = spark.sql(
-        "SELECT X'6B' key, X'76' value, * , now() timestamp"
-        " FROM VALUES (0, 1L), (1, 1L), (0, 2L) AS t(partition, offset)"
+        "SELECT X'6B' key, X'76' value, * , now() timestamp,"
+        " array(named_struct('key', header, 'value', X'37')) headers FROM VALUES"
+        " (0, 1L, 'feed_seq'), (1, 1L, 'other'), (0, 2L, NULL) AS t(partition, offset, header)"
     )
     log = open_log(SimpleNamespace(readStream=reader), "kafka://broker.example:9092/results", 500)
     assert isinstance(log, KafkaLog)
     messages = log.stream()
-    assert messages.dtypes == frame(spark, schemas.LOG, []).dtypes
+    assert messages.dtypes == frame(spark, schemas.MESSAGE, []).dtypes
+    assert [row.feed_seq for row in messages.collect()] == [7, None, None]
     first, other_partition, second = (row.log_offset for row in messages.collect())
     assert first < other_partition < second
     reader.options.assert_called_with(subscribe="results", startingOffsets="earliest")
@@ -175,17 +208,19 @@ def test_kafka_records_are_shown_as_log_messages(spark):
     reader.load.assert_called_with(**{"kafka.bootstrap.servers": "broker.example:9092"})
 
 
-def test_only_keys_and_values_are_published_to_kafka(spark, monkeypatch):
+def test_only_keys_values_and_feed_positions_are_published_to_kafka(spark, monkeypatch):
     saved = []
 
     def save(writer, **options):
-        saved.append((writer._df.columns, options))
+        saved.append((records(writer._df), options))
 
     monkeypatch.setattr(DataFrameWriter, "save", save)
-    KafkaLog(spark, "broker.example:9092", "results").append(frame(spark, schemas.LOG, []))
+    messages = frame(spark, schemas.MESSAGE, [{"msg_key": b"k", "log_offset": 1, "feed_seq": 7}])
+    KafkaLog(spark, "broker.example:9092", "results").append(messages)
     options = {"format": "kafka", "mode": "append", "topic": "results"}
     options["kafka.bootstrap.servers"] = "broker.example:9092"
-    assert saved == [(["key", "value"], options)]
+    headers = [{"key": "feed_seq", "value": b"7"}]
+    assert saved == [([{"key": b"k", "value": None, "headers": headers}], options)]
 
 
 def test_a_snapshot_replaces_the_last_without_disturbing_its_readers(spark, tmp_path):

@@ -1,8 +1,10 @@
 """Streams give the batch answer whatever the batch boundaries, and through crashes and replays."""
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -22,25 +24,25 @@ from tests.support import (
 )
 from wordtrail import schemas
 from wordtrail.operators.analysis import ANALYSIS_FIELDS
+from wordtrail.operators.intake import forwarded_events
 from wordtrail.operators.records import decode_log
 from wordtrail.plans.defaults import REPORT_PERIOD
 from wordtrail.plans.inputs import longest_match
 from wordtrail.sources.data_folder import read_table
-from wordtrail.sources.feed import Feed
+from wordtrail.sources.feed import Feed, LandingFeed
 from wordtrail.sources.folders import Folder
-from wordtrail.sources.keyed import VERSION, KeyedTable, check_table, list_table, result_table
+from wordtrail.sources.keyed import KeyedTable, check_table, list_table, result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.tables import AppendOnlyTable
 from wordtrail.streaming import Run, sentences, shipping
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats
 from wordtrail.streaming.engagement import SentenceEngagement
+from wordtrail.streaming.landing import start_landing
 from wordtrail.streaming.runner import COALESCE_CACHED_ROWS
 from wordtrail.streaming.sessions import LiveSessions
 from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords, distinct_clicks
 
-BATCHES = 3
-
 
 class Scenarios:
     """Runs each job over its input in several batches, restarting it whenever it crashes.
@@ -51,16 +53,16 @@ class Scenarios:
     def __init__(self, spark, data_dir: str, tables: dict, work: Path) -> None:
         self.spark, self.data_dir, self.tables, self.work = spark, data_dir, tables, work
         self.out = str(work / "out")
+        self.batches = 3
         self.crashes = 0
 
     def intake_stream(self):
-        checks, accepted = (FileLog(self.spark, f"{self.out}/{name}") for name in "ab")
+        checks, accepted, rejected = logs = [FileLog(self.spark, f"{self.out}/{n}") for n in "abc"]
         results = result_table(self.spark, f"{self.out}/results")
-        self._run(sentences.start_intake, self._feed(), checks, accepted, results)
-        logged = checks.read().union(accepted.read())
-        forwarded = logged.select("log_offset", F.col("msg_key").cast("string"))
-        rejected = results.all_versions().select(VERSION, "id")
-        return forwarded.union(rejected).toDF("feed_seq", "msg_key")
+        results.max_parts = 1
+        start = partial(sentences.start_intake, rejection_log=rejected)
+        self._run(start, self._feed(), checks, accepted, results)
+        return forwarded_events(*(log.read() for log in logs))
 
     def analysis_stream(self):
         results, tokenizer = FileLog(self.spark, self.out), longest_match(self.spark, self.data_dir)
@@ -128,8 +130,8 @@ class Scenarios:
         return self._fill(FileLog(self.spark, self.work / "in", files_per_batch=1), name)
 
     def _fill(self, source, name: str):
-        for part in range(BATCHES):
-            rows = frame(self.spark, source.schema, self.tables[name][part::BATCHES])
+        for part in range(self.batches):
+            rows = frame(self.spark, source.schema, self.tables[name][part :: self.batches])
             source.append(rows.coalesce(1))
         return source
 
@@ -183,6 +185,90 @@ class TestCrashes:
         assert_same_rows(rows, defined_result(awkward_data, name).select(rows.column_names))
 
 
+def test_intake_forwards_the_same_events_in_thirty_batches(
+    spark, awkward_data, awkward_tables, tmp_path
+):
+    scenarios = Scenarios(spark, awkward_data, awkward_tables, tmp_path)
+    scenarios.batches = 30
+    expected = defined_result(awkward_data, "intake_stream")
+    assert_same_rows(scenarios.intake_stream(), expected)
+    rejections = (row for row in records(expected.sort_by("feed_seq")) if row["reason"])
+    latest = {row["id"]: row["text"] for row in rejections if row["id"] is not None}
+    assert dict(tuples(result_table(spark, tmp_path / "out/results").read(), "id", "text")) == latest
+
+
+class BrokerLog(FileLog):
+    """A made-up stand-in for a topic, which gives messages large offsets of its own."""
+
+    def append(self, rows, batch=None) -> None:
+        offset = F.monotonically_increasing_id() + ((len(self.folder.names()) + 1) << 40)
+        super().append(rows.withColumn("log_offset", offset), batch)
+
+
+def test_the_later_event_wins_whether_it_was_accepted_or_rejected(spark, awkward_data, tmp_path):
+    feed, results = Feed(spark, tmp_path / "feed"), result_table(spark, tmp_path / "results")
+    checks, accepted, analysed = (BrokerLog(spark, tmp_path / name) for name in "abc")
+    sent = [("s1", "猫"), ("s1", "cat"), ("s2", "dog"), ("s2", "犬")]
+    events = [event(n, {"id": sentence, "text": text}) for n, (sentence, text) in enumerate(sent)]
+    feed.append(frame(spark, schemas.FEED, events))
+    for start, *arguments in (
+        (sentences.start_intake, feed, checks, accepted, results),
+        (sentences.start_analysis, accepted, analysed, longest_match(spark, awkward_data)),
+        (shipping.start_shipping_results, analysed, results),
+    ):
+        start(*arguments, Run(str(tmp_path / start.__name__))).awaitTermination()
+    assert tuples(results.read(), "id", "text") == [("s1", "cat"), ("s2", "犬")]
+
+
+@pytest.mark.parametrize(
+    "start, open_table, record",
+    [
+        (shipping.start_shipping_results, result_table, {"id": "echoed"}),
+        (shipping.start_shipping_checks, check_table, {"id": "echoed"}),
+        (shipping.start_shipping_lists, list_table, {"user_id": "echoed"}),
+    ],
+)
+def test_shipping_echoes_only_on_request(spark, tmp_path, capsys, start, open_table, record):
+    log, table = FileLog(spark, tmp_path / "log"), open_table(spark, tmp_path / "table")
+    log.append(frame(spark, schemas.LOG, [message(1, record)]))
+    for echo in (0, 5):
+        start(log, table, Run(str(tmp_path / str(echo)), echo=echo)).awaitTermination()
+        assert ("echoed" in capsys.readouterr().out) == bool(echo)
+
+
+def test_client_files_land_once_and_in_order(spark, tmp_path, sql_settings, monkeypatch):
+    sql_settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    clients, feed = tmp_path / "clients", LandingFeed(spark, tmp_path / "feed")
+    clients.mkdir()
+    # Made-up lines, some of them broken on purpose. The names are not in order of arrival.
+    files = {
+        "z": [json.dumps({"id": n, "text": "猫"}) if n % 7 else "" for n in range(300)],
+        "y": ["{}", "{}", " ", '{"cut', "a\rb\x00\u2028𠮷"],
+        "x": [""],
+        "w": ["", "last"],
+    }
+
+    def land(*names: str) -> list[tuple]:
+        for name in names:
+            (clients / name).write_bytes("\n".join(files[name]).encode() + b"\n")
+            os.utime(clients / name, (0, 1e9 + list(files).index(name)))
+        start_landing(str(clients), feed, Run(str(tmp_path / "progress")), 2).awaitTermination()
+        return tuples(feed.read(), "feed_seq", "line_number", "payload")
+
+    def commit_then_crash(*arguments, commit=Folder.commit):
+        commit(*arguments)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Folder, "commit", commit_then_crash)
+        land("z", "y")
+    first, second = land("x"), land("w")
+    expected = [(n, line) for lines in files.values() for n, line in enumerate(lines, 1) if line]
+    assert [row[1:] for row in second] == expected and second[:-1] == first and land() == second
+    assert len({row[0] for row in second}) == len(second)
+    assert Feed(spark, tmp_path / "feed").read().dropna().count() == len(expected)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Appends check events to a log, lets a live table catch up, and returns its rows."""

@@ -5,6 +5,7 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,18 +15,20 @@ from wordtrail.jobs import maintenance, publishing, training
 from wordtrail.kernels.taggers import load_mecab
 from wordtrail.models.recommender import Settings
 from wordtrail.operators.audits import LOG_RULES
+from wordtrail.operators.lists import asking_users, learner_panel
 from wordtrail.operators.tokenizers import DictionaryTokenizer, OutsideTokenizer, Tokenizer
 from wordtrail.plans.catalog import all_queries
 from wordtrail.session import build_session
-from wordtrail.sources.data_folder import read_as
-from wordtrail.sources.feed import Feed
-from wordtrail.sources.keyed import check_table, list_table, result_table
+from wordtrail.sources.data_folder import read_as, read_checks
+from wordtrail.sources.feed import Feed, LandingFeed
+from wordtrail.sources.keyed import EXPIRE_MINUTES, check_table, list_table, result_table
 from wordtrail.sources.logs import Log, open_log
 from wordtrail.sources.snapshots import Snapshots
 from wordtrail.streaming import Run, sentences, shipping
 from wordtrail.streaming.alerts import RelookupAlerts
 from wordtrail.streaming.counts import InteractionCounts, LearnerStats
 from wordtrail.streaming.engagement import SentenceEngagement
+from wordtrail.streaming.landing import start_landing
 from wordtrail.streaming.sessions import LiveSessions
 from wordtrail.streaming.tallies import CheckSeries, HotWords, PopularWords, distinct_clicks
 
@@ -57,9 +60,12 @@ OPTIONS = {
     "--sentence-log": dict(required=True, help=LOG_ADDRESS),
     "--result-log": dict(required=True, help=LOG_ADDRESS),
     "--rec-log": dict(required=True, help=LOG_ADDRESS),
+    "--rejection-log": dict(help=f"also log every rejected sentence to {LOG_ADDRESS}"),
     "--checks": dict(required=True, help="check table"),
     "--results": dict(required=True, help="result table"),
     "--requests": dict(required=True, help="table of the clients' reads"),
+    "--lists": dict(required=True, help="list table"),
+    "--asking": dict(help="table of the clients' reads: serve all who asked, not one user"),
     "--taps": dict(required=True, help="table of raw clicks"),
     "--table": dict(required=True, help="folder that the job keeps current"),
     "--seed": dict(help="Parquet table whose rows a new table starts from"),
@@ -69,10 +75,13 @@ OPTIONS = {
     "--every": dict(help="keep running at this interval, e.g. '1 second' (default: catch up once)"),
     "--echo": dict(type=int, default=0, help="print this many records of each micro-batch"),
     "--batch-limit": dict(type=int, help="most files, or Kafka messages, in one micro-batch"),
-    "--lexicon": dict(help="dictionary table to split by (default: use MeCab)"),
+    "--expire-minutes": dict(type=float, help="remove what this run merged away after this time"),
+    "--tagger": dict(type=resolve_name, help="module:function that loads an outside tagger"),
+    "--lexicon": dict(help="dictionary table to split by (default: --tagger, or else MeCab)"),
     "--links": dict(help="table of link costs: split by lowest cost, not by longest match"),
     "--factors": dict(type=int, default=Settings.factors),
     "--regularisation": dict(type=float, default=Settings.regularisation),
+    "--blocks": dict(type=int, default=Settings.blocks, help="about one per five million pairs"),
     "--end": dict(type=instant, help="end of the period (default: now)"),
     "--days": dict(type=int, help="length of the period (default: 90)"),
     "--user": dict(help="show only this user's checks"),
@@ -83,9 +92,9 @@ OPTIONS = {
     "--save": dict(help="write the result to this folder instead of showing its first rows"),
 }
 FEED = ("--feed", "--feed-format")
-STREAM = ("--progress", "--every", "--echo", "--batch-limit")
-TAGGER = ("--lexicon", "--links")
-TRAINING = ("--check-log", "--rec-log", "--model", "--factors", "--regularisation")
+STREAM = ("--progress", "--every", "--echo", "--batch-limit", "--expire-minutes")
+TAGGER = ("--tagger", "--lexicon", "--links")
+TRAINING = ("--check-log", "--rec-log", "--model", "--factors", "--regularisation", "--blocks")
 
 COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -100,25 +109,29 @@ def command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("query", "--data", "--save", "--end", "--days", "--user", "--zone", "--cutoff")
+@command("query", "--data", "--save", "--end", "--days", "--user", "--zone", "--cutoff", "--tagger")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     query = all_queries()[args.query]
-    given = {"user_id": args.user, "zone": args.zone, "cutoff": args.cutoff}
-    given["period"] = _period(args) if args.end or args.days else None
+    accepted = inspect.signature(query).parameters.keys()
+    given = dict(user_id=args.user, zone=args.zone, cutoff=args.cutoff, load_tagger=args.tagger)
+    given["period"] = _period(args) if args.end or args.days or "period" in accepted else None
     parameters = {name: value for name, value in given.items() if value is not None}
-    if unusable := parameters.keys() - inspect.signature(query).parameters.keys():
+    if unusable := parameters.keys() - accepted:
         raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unusable))}.")
-    rows = query(spark, args.data, **parameters)
-    if args.save:
-        Snapshots(spark, args.save).publish_table(rows)
-    else:
-        rows.show(50)
+    _save_or_show(query(spark, args.data, **parameters), args)
+
+
+@command("--lines", *FEED, *STREAM)
+def land_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Land each line of a folder of the clients' files in the feed, once and in order."""
+    feed = LandingFeed(spark, args.feed, args.feed_format)
+    return start_landing(args.lines, feed, _run(args), args.batch_limit)
 
 
 @command("--lines", *FEED)
 def load_events(spark: SparkSession, args: Namespace) -> None:
-    """Land files of bare JSON events in the feed."""
+    """Land files of bare JSON events in the feed, whether or not they were landed before."""
     _feed(spark, args).load_lines(args.lines)
 
 
@@ -135,12 +148,13 @@ def emit_checks(spark: SparkSession, args: Namespace) -> None:
     publishing.emit_checks(taps, _results(spark, args), _feed(spark, args))
 
 
-@command(*FEED, "--check-log", "--sentence-log", "--results", *STREAM)
+@command(*FEED, "--check-log", "--sentence-log", "--results", "--rejection-log", *STREAM)
 def intake(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Route the feed: checks and Japanese sentences to their logs, the rest to the results."""
     logs = _log(spark, args, "check_log"), _log(spark, args, "sentence_log")
     results = result_table(spark, args.results)
-    return sentences.start_intake(_feed(spark, args), *logs, results, _run(args))
+    rejections = _log(spark, args, "rejection_log") if args.rejection_log else None
+    return sentences.start_intake(_feed(spark, args), *logs, results, _run(args), rejections)
 
 
 @command("--sentence-log", "--result-log", *TAGGER, *STREAM)
@@ -177,7 +191,7 @@ def click_flow(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train the recommender on the whole check log, save it and publish its lists."""
     logs = _log(spark, args, "check_log"), _log(spark, args, "rec_log")
-    training.train_and_publish(*logs, args.model, Settings(args.factors, args.regularisation))
+    training.train_and_publish(*logs, args.model, _settings(args))
 
 
 @command(*TRAINING, "--table", "--progress", "--requests", "--checks", "--out")
@@ -191,15 +205,28 @@ def retrain_and_serve(spark: SparkSession, args: Namespace) -> None:
         progress=args.progress,
         requests=read_as(spark, args.requests, "panel_requests"),
         checks=_checks(spark, args),
-        settings=Settings(args.factors, args.regularisation),
+        settings=_settings(args),
     )
     Snapshots(spark, args.out).publish_table(served)
 
 
+@command("--checks", "--lists", "--user", "--asking", "--save")
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Serve one user's side panel, or that of all who asked, from the shipped tables."""
+    if (args.user is None) == (args.asking is None):
+        raise SystemExit("Give either --user or --asking.")
+    users = args.user
+    if args.asking:
+        users = asking_users(read_as(spark, args.asking, "panel_requests"))
+    lists = list_table(spark, args.lists).read()
+    _save_or_show(learner_panel(users, lists, _checks(spark, args)), args)
+
+
 @command("--checks", "--out", "--end", "--days")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh every panel of the dashboard."""
-    publishing.refresh_dashboard(_checks(spark, args), _period(args), Snapshots(spark, args.out))
+    period, target = _period(args), Snapshots(spark, args.out)
+    publishing.refresh_dashboard(read_checks(spark, args.checks, period), period, target)
 
 
 @command("--checks", "--results", "--out", "--delimiter")
@@ -272,6 +299,14 @@ def reanalyze(spark: SparkSession, args: Namespace) -> None:
     print(f"The words of {changed.count()} sentences changed.")
 
 
+@command("--checks", "--results", "--out", *TAGGER)
+def backfill_checks(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the check table with fresh word features, after a dictionary change."""
+    tables, target = (_checks(spark, args), _results(spark, args)), Snapshots(spark, args.out)
+    outcomes = maintenance.backfill_checks(*tables, _tokenizer(spark, args), target)
+    outcomes.groupBy("state").count().show()
+
+
 @command("--results", "--result-log")
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the stored results to a log, to rebuild or move the result table."""
@@ -295,7 +330,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def parse(argv: Sequence[str] | None = None) -> Namespace:
     """The parsed command line; ``command`` is the function to run."""
     parser = argparse.ArgumentParser(prog="wordtrail", description=__doc__)
-    parser.set_defaults(batch_limit=None)
+    parser.set_defaults(batch_limit=None, expire_minutes=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, options in COMMANDS.items():
         name, purpose = function.__name__.replace("_", "-"), inspect.getdoc(function)
@@ -309,7 +344,10 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and wait for its stream if it starts one."""
     args = parse(argv)
-    stream = args.command(build_session(f"wordtrail {args.command.__name__}"), args)
+    spark = build_session(f"wordtrail {args.command.__name__}")
+    if args.expire_minutes is not None:
+        spark.conf.set(EXPIRE_MINUTES, str(args.expire_minutes))
+    stream = args.command(spark, args)
     if stream:
         stream.awaitTermination()
 
@@ -338,8 +376,19 @@ def _run(args: Namespace) -> Run:
     return Run(args.progress, args.every, args.echo)
 
 
+def _settings(args: Namespace) -> Settings:
+    return Settings(args.factors, args.regularisation, blocks=args.blocks)
+
+
+def _save_or_show(rows: DataFrame, args: Namespace) -> None:
+    if args.save:
+        Snapshots(rows.sparkSession, args.save).publish_table(rows)
+    else:
+        rows.show(50)
+
+
 def _tokenizer(spark: SparkSession, args: Namespace) -> Tokenizer:
     if not args.lexicon:
-        return OutsideTokenizer(spark, load_mecab)
+        return OutsideTokenizer(spark, args.tagger or load_mecab)
     links = read_as(spark, args.links, "pos_links") if args.links else None
     return DictionaryTokenizer(read_as(spark, args.lexicon, "lexicon"), links)

@@ -1,29 +1,25 @@
-"""Jobs that keep the stores in order. None of them changes its input."""
+"""Jobs that keep the stores in order. None of them changes what a table's readers see."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from wordtrail import schemas
-from wordtrail.functions.times import Period, utc_day
 from wordtrail.operators import analysis, audits
 from wordtrail.operators.records import filled
 from wordtrail.operators.tokenizers import Tokenizer
+from wordtrail.sources.data_folder import DAY, day_folder
+from wordtrail.sources.keyed import KeyedTable
 from wordtrail.sources.snapshots import Snapshots
 
-UNKNOWN_DAY = "unknown"
-
 
 def compact_checks_by_day(checks: DataFrame, target: Snapshots) -> DataFrame:
     """Write the checks into one folder per UTC day, and describe each folder as read back."""
-    day = F.coalesce(utc_day(F.col("ts")).cast("string"), F.lit(UNKNOWN_DAY))
     # Rebalancing gathers a small day into one file, and splits a very large day over many tasks.
-    by_day = checks.withColumn("day", day).hint("rebalance", "day")
+    by_day = checks.withColumn(DAY, day_folder(F.col("ts"))).hint("rebalance", DAY)
     return (
-        target.publish_table(by_day, partition_by=["day"])
-        .groupBy("day")
+        target.publish_table(by_day, partition_by=[DAY])
+        .groupBy(DAY)
         .agg(
             F.count("*").alias("checks"),
             F.count_distinct("user_id").alias("users"),
@@ -33,15 +29,6 @@ def compact_checks_by_day(checks: DataFrame, target: Snapshots) -> DataFrame:
     )
 
 
-def read_compacted_checks(source: Snapshots, period: Period) -> DataFrame:
-    """The checks of a period, reading only that period's day folders."""
-    first, last = (utc_day(F.lit(moment)).cast("string") for moment in (period.start, period.end))
-    schema = StructType([*schemas.CHECK, StructField("day", schemas.STRING)])
-    checks = source.spark.read.schema(schema).parquet(source.latest())
-    in_folders = checks.where(F.col("day").between(first, last)).drop("day")
-    return in_folders.where(period.contains(F.col("ts")))
-
-
 def quarantine_faults(logs: Mapping[str, DataFrame], target: Snapshots) -> DataFrame:
     """Set the faulty messages aside, raw and with their fault, and return them as written."""
     return target.publish_table(audits.validate_logs(logs))
@@ -53,3 +40,30 @@ def reanalyze_results(results: DataFrame, tokenizer: Tokenizer, target: Snapshot
     return written.where(filled("first_difference")).select(
         "id", "old_count", F.col("token_count").alias("new_count"), "first_difference"
     )
+
+
+def backfill_checks(
+    checks: DataFrame, results: DataFrame, tokenizer: Tokenizer, target: Snapshots
+) -> DataFrame:
+    """Write the check table with fresh word features, and report what became of each check.
+
+    Statistics and training then count clicks from before and after a dictionary change together.
+    """
+    written = target.publish_table(analysis.corrected_checks(checks, results, tokenizer))
+    return written.select("id", "state", "old_lemma", *analysis.COPIED_FEATURES)
+
+
+def expire_superseded(tables: Sequence[KeyedTable], models: Sequence[Snapshots] = ()) -> list[str]:
+    """Free the space of replaced rows and models, and return the paths that it may not remove.
+
+    Each table's current rows are committed to one subfolder before anything goes, so a stop at any
+    point loses nothing. Only subfolders that this run wrote are removed. Those of earlier runs are
+    no longer read either, and are returned for the storage system's own tools to remove.
+    """
+    for table in tables:
+        if not table.is_compact():
+            table.compact()
+    stores = [*tables, *models]
+    for store in stores:
+        store.folder.discard(store.superseded())
+    return [path for store in stores for path in store.superseded()]

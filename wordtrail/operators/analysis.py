@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
@@ -10,14 +10,17 @@ from wordtrail.functions.grammar import ENDING_MEANINGS, POS_ENGLISH, phrase_tok
 from wordtrail.operators.intake import ACCEPTED, ANALYZED, REJECTED
 from wordtrail.operators.records import decode_log
 from wordtrail.operators.tokenizers import Tokenizer
+from wordtrail.session import materialize
 
 ANALYSIS_FIELDS = ("id", "text", "url", "ts", "status", "token_count", "tokens")
+COPIED_FEATURES = ("lemma", "reading", "pos", "pos_en", "cform", "conjugation")
 
 
 def parse_sentences(log: DataFrame) -> DataFrame:
     """What the analyser reads of each logged sentence. Unreadable messages stay, as nulls."""
     fields = ("id", "text", "url", "ts")
-    return decode_log(log, schemas.SENTENCE_EVENT, *fields).select("log_offset", *fields)
+    positions = (name for name in log.columns if name in ("log_offset", "feed_seq"))
+    return decode_log(log, schemas.SENTENCE_EVENT, *fields).select(*positions, *fields)
 
 
 def analyze(
@@ -86,3 +89,57 @@ def reanalyze(results: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         (F.nullifzero(place) - 1).cast("int").alias("first_difference"),
     )
     return after.unionByName(results.where(~was_analyzed), allowMissingColumns=True)
+
+
+def corrected_checks(checks: DataFrame, results: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The checks with the features that a new analysis of their sentences gives their words.
+
+    A check stands for the first stored token with its surface. ``state`` is ``unlinked`` if there
+    is none, and ``resplit`` if the new analysis has no token of that surface at that place; such
+    checks stay as they are. Otherwise it is ``same`` or ``changed``. ``old_lemma`` is the lemma
+    before. ``results`` must still hold the tokens that were clicked.
+    """
+    new, old = F.col("successor"), F.struct(*COPIED_FEATURES)
+    state = (
+        F.when(F.col("start").isNull(), "unlinked")
+        .when(new.isNull(), "resplit")
+        .when(new == old, "same")
+        .otherwise("changed")
+    )
+    features = {name: F.coalesce(new, old)[name] for name in COPIED_FEATURES}
+    successors = materialize(_successors(results, tokenizer))
+    return (
+        checks.join(successors, ["sentence_id", "surface"], "left")
+        .withColumns(features | {"state": state, "old_lemma": F.col("lemma")})
+        .select(*checks.columns, "state", "old_lemma")
+    )
+
+
+def _successors(results: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Per sentence and stored surface, its first ``start`` and the new token there, if any."""
+    sentences = results.where(F.col("status") == ANALYZED).select(
+        F.col("id").alias("sentence_id"), "text", F.col("tokens.surface").alias("old")
+    )
+
+    def entry(i: Column, surface: Column, successor: Column) -> Column:
+        return F.struct(i.alias("place"), surface.alias("surface"), successor.alias("successor"))
+
+    def features(token: Column) -> Column:
+        return F.struct(*(token[name].alias(name) for name in COPIED_FEATURES))
+
+    old = F.transform("old", lambda surface, i: entry(i, surface, F.lit(None)))
+    new = F.transform("tokens", lambda token, i: entry(i, token["surface"], features(token)))
+    is_old, length = F.col("successor").isNull(), F.length("surface")
+    start = F.sum(length).over(Window.partitionBy("sentence_id", is_old).orderBy("place")) - length
+    return (
+        analyze(sentences.where(F.size("old") > 0), tokenizer)
+        # One shuffle of whole sentences serves all three steps that follow.
+        .repartition("sentence_id")
+        .select("sentence_id", F.inline(F.concat(old, new)))
+        .withColumn("start", start)
+        .groupBy("sentence_id", "surface", "start")
+        .agg(F.bool_or(is_old).alias("was_stored"), F.max("successor").alias("successor"))
+        .where("was_stored")
+        .groupBy("sentence_id", "surface")
+        .agg(F.min("start").alias("start"), F.min_by("successor", "start").alias("successor"))
+    )

@@ -10,16 +10,19 @@ All times here are epoch microseconds in a column ``at``.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.functions.text import has_japanese
 from wordtrail.functions.times import MICROSECOND, floor_div
 from wordtrail.operators.intake import is_check
 from wordtrail.operators.records import decode_feed, filled
+from wordtrail.operators.sequences import min_of, sum_of, with_preceding
 
 REACH = timedelta(minutes=30)
 SLOT = ["sentence_id", "slot"]
+# A slot is summed in blocks of about a second, so that a much-clicked sentence is shared out.
+BLOCK_BITS = 20
 
 
 def engagement_events(feed: DataFrame) -> DataFrame:
@@ -56,34 +59,35 @@ def in_slots(events: DataFrame, reach: timedelta = REACH) -> DataFrame:
 def sentence_engagement(slotted: DataFrame) -> DataFrame:
     """For each delivery, the distinct clicks and words within reach, and the earliest click."""
     side, edge = F.col("side"), F.col("edge")
+    # Rising clicks are summed forwards in time and falling ones backwards. Deliveries are in both.
+    directions = F.when(side == 0, F.lit([-1, 1])).otherwise(F.array(-side))
     moments = (
         slotted.select(*SLOT, "side", "edge", "at")
         .unionByName(_distinct_value_edges(slotted.where(side != 0)), allowMissingColumns=True)
-        .groupBy(*SLOT, "side", "edge")
+        .withColumn("direction", F.explode(directions))
+        .groupBy(*SLOT, "direction", "side", "edge")
         .agg(
-            F.min("at").alias("at"),
-            F.count_if(F.col("field") == "check_id").alias("checks"),
-            F.count_if(F.col("field") == "lemma").alias("words"),
+            F.min(F.when(side != 0, F.col("at"))).alias("at"),
+            F.count_if(F.col("field") == "check_id").alias("new_checks"),
+            F.count_if(F.col("field") == "lemma").alias("new_words"),
         )
     )
-    forwards = Window.partitionBy(*SLOT).orderBy(edge)
-    backwards = Window.partitionBy(*SLOT).orderBy(edge.desc())
-
-    def in_reach(aggregate, column: str) -> list[Column]:
-        risen = aggregate(F.when(side < 0, F.col(column))).over(forwards)
-        not_fallen = aggregate(F.when(side > 0, F.col(column))).over(backwards)
-        return [risen, not_fallen]
-
-    def total(column: str) -> Column:
-        return sum(F.coalesce(part, F.lit(0)) for part in in_reach(F.sum, column)).alias(column)
-
-    first_check_ms = floor_div(F.col("first_click"), 1000) - floor_div(edge, 1000)
-    first_click = F.least(*in_reach(F.min, "at")).alias("first_click")
-    counts = moments.select(*SLOT, side, edge, total("checks"), total("words"), first_click)
+    onward = F.col("direction") * edge
+    reached = with_preceding(
+        moments,
+        group=[*SLOT, "direction"],
+        order=[onward, side == 0],
+        blocks=[F.shiftright(onward, BLOCK_BITS)],
+        checks=sum_of(F.col("new_checks")),
+        words=sum_of(F.col("new_words")),
+        first_click=min_of(F.col("at")),
+    )
+    first_check_ms = floor_div(F.min("first_click"), 1000) - floor_div(edge, 1000)
+    totals = F.sum("checks").alias("checks"), F.sum("words").alias("words")
+    counts = reached.where(side == 0).groupBy("sentence_id", "edge")
     return (
         slotted.where(side == 0)
-        .join(counts.where(side == 0), ["sentence_id", "edge"])
-        .withColumn("first_check_ms", first_check_ms)
+        .join(counts.agg(*totals, first_check_ms.alias("first_check_ms")), ["sentence_id", "edge"])
         .select("feed_seq", "sentence_id", "checks", "words", "first_check_ms")
     )
 

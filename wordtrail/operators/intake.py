@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordtrail import schemas
 from wordtrail.functions.text import has_japanese, normalize_text
 from wordtrail.functions.times import instant_from_millis, utc_day
-from wordtrail.operators.records import amend, decode_feed
+from wordtrail.operators.records import amend, decode_feed, decode_log
 
 # Values that clients and stored rows use for the event type, the status and the reason.
 CHECK_EVENT_TYPE = "word_check"
@@ -54,6 +54,21 @@ def route_events(feed: DataFrame) -> DataFrame:
     )
 
 
+def forwarded_events(checks: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every event in the intake's three logs, with its ``destination``."""
+
+    def logged(log: DataFrame, destination: str, *fields: str) -> DataFrame:
+        route = F.lit(destination).alias("destination"), F.col("msg_key").cast("string")
+        return decode_log(log, schemas.RESULT, *fields).select("feed_seq", *route, *fields)
+
+    fields = ("id", "text", "url", "ts", "status", "reason")
+    return (
+        logged(accepted, TO_SENTENCES, *fields)
+        .union(logged(rejected, TO_RESULTS, *fields))
+        .unionByName(logged(checks, TO_CHECKS, "id", "url", "ts"), allowMissingColumns=True)
+    )
+
+
 def feed_checks(feed: DataFrame) -> DataFrame:
     """The feed's checks in the types of the check table, each with its ``feed_seq``."""
     events = decode_feed(feed, *schemas.CHECK_EVENT.names)

@@ -7,6 +7,7 @@ from wordtrail import schemas
 from wordtrail.functions.display import dictionary_url, score_label
 from wordtrail.functions.times import utc_day
 from wordtrail.operators.dashboard import most_checked
+from wordtrail.operators.learners import learner_stats
 from wordtrail.operators.ranking import count_by, latest_per_key, ranked_list
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.operators.sequences import integer_blocks, max_of, with_preceding
@@ -62,6 +63,24 @@ def serve_lists(users: DataFrame, lists: DataFrame, checks: DataFrame) -> DataFr
     return list_entries(served, "source")
 
 
+def learner_panel(users: DataFrame | str, lists: DataFrame, checks: DataFrame) -> DataFrame:
+    """What the side panel shows a table of users, or one user, as ranked entries by ``section``.
+
+    The sections ``word`` and ``conjugation`` are the user's own statistics. They are followed by
+    the ``stored`` list, or by the ``popular`` words for a user who has none.
+    """
+    if isinstance(users, str):
+        is_theirs = F.col("user_id") == users
+        stats, lists = learner_stats(checks.where(is_theirs)), lists.where(is_theirs)
+        users = checks.sparkSession.range(1, numPartitions=1).select(F.lit(users).alias("user_id"))
+    else:
+        stats = learner_stats(checks).join(users, "user_id", "left_semi")
+    own = stats.select("user_id", "kind", "rank", "term", "label", F.col("checks").cast("double"))
+    served = serve_lists(users, lists, checks)
+    entries = own.union(served.select("user_id", "source", "rank", "lemma", "lemma", "score"))
+    return entries.toDF("user_id", "section", "rank", "term", "label", "score")
+
+
 def for_display(entries: DataFrame) -> DataFrame:
     """Add the score as shown and the link to the dictionary."""
     return entries.withColumns(

@@ -35,6 +35,11 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, lambda *parts: F.greatest(*parts) if parts[1:] else parts[0])
 
 
+def min_of(value: Column) -> Fold:
+    """The smallest non-null value; null over no rows."""
+    return Fold(value, F.min, lambda *parts: F.least(*parts) if parts[1:] else parts[0])
+
+
 def integer_blocks(number: Column) -> list[Column]:
     """Nested blocks for distinct BIGINT values, under which no scan exceeds 2**22 rows."""
     return [F.shiftright(number, 42), F.shiftright(number, 20)]

@@ -14,7 +14,7 @@ from wordtrail.functions.text import or_empty
 from wordtrail.kernels.arrays import text_runs
 from wordtrail.kernels.lattice import Lattice, split_with_entries
 from wordtrail.kernels.taggers import GuardedTagger, Tagger
-from wordtrail.operators.ranking import top_per_group
+from wordtrail.operators.ranking import latest_per_key, top_per_group
 from wordtrail.session import materialize
 
 MATCHED_MORPHEMES = ArrayType(
@@ -143,6 +143,26 @@ class OutsideTokenizer:
         return sentences.withColumn("morphemes", morphemes)
 
 
+class RecordedTokenizer:
+    """Splits text as an outside tagger did, from a table of its replies.
+
+    This serves a tagger that runs as a service, and saves calling any tagger twice for a text. The
+    latest reply counts. A text gets no morphemes if it has no reply, if the call raised an error,
+    or if a morpheme lacks its surface.
+    """
+
+    def __init__(self, replies: DataFrame) -> None:
+        is_whole = F.forall("morphemes", lambda morpheme: morpheme["surface"].isNotNull())
+        latest = latest_per_key(replies.where(F.col("text") != ""), ["text"], "reply_id")
+        usable = latest.where(F.col("error").isNull() & is_whole)
+        self._replies = materialize(usable.select("text", "morphemes"))
+
+    def tokenize(self, sentences: DataFrame) -> DataFrame:
+        """Add ``morphemes``. Works on streams too."""
+        morphemes = F.coalesce("morphemes", F.array()).alias("morphemes")
+        return sentences.join(self._replies, "text", "left").select(*sentences.columns, morphemes)
+
+
 def can_match(surface: Column) -> Column:
     """Whether an entry with this surface can be a morpheme, given that spaces separate them."""
     return (surface != "") & ~surface.contains(" ")

@@ -1,17 +1,16 @@
 """From text to morphemes, phrase tokens and glossary entries."""
 
-import logging
-from importlib.util import find_spec
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
 from wordtrail.jobs import maintenance
-from wordtrail.kernels.taggers import load_mecab
+from wordtrail.kernels.taggers import Tagger
 from wordtrail.operators import analysis, dictionary, lookups, morphemes
 from wordtrail.operators.records import decode_log
-from wordtrail.operators.tokenizers import OutsideTokenizer
+from wordtrail.operators.tokenizers import OutsideTokenizer, RecordedTokenizer
 from wordtrail.plans.inputs import landed_feed, longest_match, lowest_cost, stored_log
 from wordtrail.session import scratch_path, spread
 from wordtrail.sources.data_folder import read_table
@@ -21,8 +20,6 @@ from wordtrail.sources.snapshots import Snapshots
 from wordtrail.streaming import Run
 from wordtrail.streaming.sentences import start_analysis, start_sentence_flow
 
-logger = logging.getLogger(__name__)
-
 
 def analysis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse the sentence log as a stream, and list the results as they were published."""
@@ -44,18 +41,18 @@ def feed_to_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read()
 
 
-def analyze_with_outside_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analyse the sentence log with a plugged-in tagger; a text that it fails on gets no tokens.
+def analyze_with_outside_tagger(
+    spark: SparkSession, data_dir: str, load_tagger: Callable[[], Tagger] | None = None
+) -> DataFrame:
+    """Analyse the sentence log with an outside tagger; a text that it fails on gets no tokens.
 
-    The tagger is MeCab. Where that is not installed, the lowest-cost analyser over the data
-    folder's own dictionary is plugged in instead.
+    ``load_tagger``, such as ``kernels.taggers.load_mecab``, plugs in a tagger that runs in the
+    tasks. The default is the tagger whose replies the data folder has in ``tagger_replies``.
     """
-    if find_spec("fugashi"):
-        load = load_mecab
+    if load_tagger:
+        tokenizer = OutsideTokenizer(spark, load_tagger)
     else:
-        logger.warning("fugashi is not installed; tagging with the dictionary in %s", data_dir)
-        load = lowest_cost(spark, data_dir).as_tagger()
-    tokenizer = OutsideTokenizer(spark, load)
+        tokenizer = RecordedTokenizer(read_table(spark, data_dir, "tagger_replies"))
     return analysis.analyze(_logged_sentences(spark, data_dir), tokenizer).select(
         "log_offset", *analysis.ANALYSIS_FIELDS
     )
@@ -98,6 +95,14 @@ def reanalyze_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.reanalyze_results(results, longest_match(spark, data_dir), target)
 
 
+def backfill_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the word features that stored checks copied, and say what became of each check."""
+    checks = read_table(spark, data_dir, "word_checks")
+    results = spread(read_table(spark, data_dir, "sentence_results"))
+    target = Snapshots(spark, scratch_path(spark, "backfilled-checks"))
+    return maintenance.backfill_checks(checks, results, longest_match(spark, data_dir), target)
+
+
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagged words that the dictionary lacks, with how often learners clicked them."""
     tables = ("tagged_morphemes", "lexicon", "word_checks")

@@ -7,7 +7,7 @@ from wordtrail.jobs import publishing
 from wordtrail.operators import dashboard, sketches
 from wordtrail.plans.defaults import REPORT_PERIOD, VIEWER_ZONE
 from wordtrail.session import scratch_path
-from wordtrail.sources.data_folder import read_table
+from wordtrail.sources.data_folder import read_checks, read_table, table_path
 from wordtrail.sources.snapshots import Snapshots
 
 
@@ -16,54 +16,54 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write every panel, for all users together and for each user, and list the panels' rows."""
     target = Snapshots(spark, scratch_path(spark, "dashboard"))
-    return publishing.refresh_dashboard(read_table(spark, data_dir, "word_checks"), period, target)
+    return publishing.refresh_dashboard(_checks(spark, data_dir, period), period, target)
 
 
 def top_words(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, user_id: str | None = None
 ) -> DataFrame:
     """The 50 words checked most in the period."""
-    return dashboard.top_words(read_table(spark, data_dir, "word_checks"), period, user_id)
+    return dashboard.top_words(_checks(spark, data_dir, period), period, user_id)
 
 
 def top_conjugations(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, user_id: str | None = None
 ) -> DataFrame:
     """The 20 conjugation chains checked most in the period."""
-    return dashboard.top_conjugations(read_table(spark, data_dir, "word_checks"), period, user_id)
+    return dashboard.top_conjugations(_checks(spark, data_dir, period), period, user_id)
 
 
 def pos_distribution(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """How the period's checks divide among the 15 most-checked word classes."""
-    return dashboard.pos_distribution(read_table(spark, data_dir, "word_checks"), period)
+    return dashboard.pos_distribution(_checks(spark, data_dir, period), period)
 
 
 def checks_over_time(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, user_id: str | None = None
 ) -> DataFrame:
     """Checks per time bucket, with a width that suits the period."""
-    return dashboard.checks_over_time(read_table(spark, data_dir, "word_checks"), period, user_id)
+    return dashboard.checks_over_time(_checks(spark, data_dir, period), period, user_id)
 
 
 def daily_checks(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, zone: str = VIEWER_ZONE
 ) -> DataFrame:
     """Checks per calendar day in the viewer's time zone, and their total."""
-    return dashboard.daily_checks(read_table(spark, data_dir, "word_checks"), period, zone)
+    return dashboard.daily_checks(_checks(spark, data_dir, period), period, zone)
 
 
 def study_hours(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, zone: str = VIEWER_ZONE
 ) -> DataFrame:
     """Checks by weekday and hour in the viewer's time zone."""
-    return dashboard.study_hours(read_table(spark, data_dir, "word_checks"), period, zone)
+    return dashboard.study_hours(_checks(spark, data_dir, period), period, zone)
 
 
 def total_checks(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The number of checks in the period."""
-    return dashboard.total_checks(read_table(spark, data_dir, "word_checks"), period)
+    return dashboard.total_checks(_checks(spark, data_dir, period), period)
 
 
 def learner_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,7 @@ def approx_active_learners(
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, estimated quantiles of how late clicks reach the log."""
     return sketches.delivery_lag_quantiles(read_table(spark, data_dir, "check_log"))
+
+
+def _checks(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return read_checks(spark, table_path(data_dir, "word_checks"), period)

@@ -1,17 +1,16 @@
 """Getting events in: routing the feed, accounting for it, and preparing events for it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtrail import schemas
 from wordtrail.jobs import publishing
 from wordtrail.operators import intake
-from wordtrail.operators.records import decode_feed, decode_log
+from wordtrail.operators.records import decode_feed
 from wordtrail.plans.inputs import landed_feed
 from wordtrail.session import scratch_path
 from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.feed import Feed
-from wordtrail.sources.keyed import VERSION, result_table
+from wordtrail.sources.keyed import result_table
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
 from wordtrail.streaming import Run
@@ -23,25 +22,11 @@ def intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "intake")
     checks = FileLog(spark, f"{work}/check_log")
     sentences = FileLog(spark, f"{work}/sentence_log")
+    rejections = FileLog(spark, f"{work}/rejection_log")
     results = result_table(spark, f"{work}/sentence_results")
-    feed = landed_feed(spark, data_dir)
-    start_intake(feed, checks, sentences, results, Run(f"{work}/progress")).awaitTermination()
-
-    def logged(log: FileLog, destination: str, *fields: str) -> DataFrame:
-        return decode_log(log.read(), schemas.RESULT, *fields).select(
-            F.col("log_offset").alias("feed_seq"),
-            F.lit(destination).alias("destination"),
-            F.col("msg_key").cast("string"),
-            *fields,
-        )
-
-    fields = ("id", "text", "url", "ts", "status", "reason")
-    rejected = results.all_versions().select(VERSION, F.lit(intake.TO_RESULTS), "id", *fields)
-    return (
-        logged(sentences, intake.TO_SENTENCES, *fields)
-        .union(rejected)
-        .unionByName(logged(checks, intake.TO_CHECKS, "id", "url", "ts"), allowMissingColumns=True)
-    )
+    feed, run = landed_feed(spark, data_dir), Run(f"{work}/progress")
+    start_intake(feed, checks, sentences, results, run, rejections).awaitTermination()
+    return intake.forwarded_events(checks.read(), sentences.read(), rejections.read())
 
 
 def intake_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

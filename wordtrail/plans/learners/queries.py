@@ -14,9 +14,10 @@ from wordtrail.sources.data_folder import read_table
 from wordtrail.sources.snapshots import Snapshots
 
 
-def learner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten most-checked words and ten most-checked conjugations."""
-    return learners.learner_stats(read_table(spark, data_dir, "word_checks"))
+def learner_stats(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Each user's, or one user's, ten most-checked words and ten most-checked conjugations."""
+    checks = read_table(spark, data_dir, "word_checks")
+    return learners.learner_stats(checks if user_id is None else checks[checks.user_id == user_id])
 
 
 def learner_weak_grammar(spark: SparkSession, data_dir: str) -> DataFrame:

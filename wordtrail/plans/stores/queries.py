@@ -1,49 +1,43 @@
 """Shipping the logs into their tables, reading by key, and auditing and reorganising the stores."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
 from wordtrail.jobs import maintenance, publishing
-from wordtrail.operators import audits, lookups
+from wordtrail.operators import audits, lists, lookups
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.plans.inputs import stored_log
-from wordtrail.session import scratch_path
+from wordtrail.session import materialize, scratch_path, side_by_side
+from wordtrail.sources import keyed
 from wordtrail.sources.data_folder import read_table
-from wordtrail.sources.keyed import VERSION, check_table, list_table, result_table
+from wordtrail.sources.keyed import SEED_VERSION, VERSION, KeyedTable
 from wordtrail.sources.logs import FileLog
 from wordtrail.sources.snapshots import Snapshots
 from wordtrail.streaming import Run, shipping
 
+STORES = {
+    "sentence_results": (keyed.result_table, shipping.start_shipping_results, "result_log"),
+    "word_checks": (keyed.check_table, shipping.start_shipping_checks, "check_log"),
+    "recommendations": (keyed.list_table, shipping.start_shipping_lists, "rec_log"),
+}
+
 
 def ship_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the result table after the result log has been streamed into it."""
-    work = scratch_path(spark, "ship-results")
-    table = result_table(spark, f"{work}/sentence_results")
-    log = stored_log(spark, data_dir, "result_log")
-    stream = shipping.start_shipping_results(log, table, Run(f"{work}/progress"))
-    table.seed(read_table(spark, data_dir, "sentence_results"))
-    stream.awaitTermination()
-    return table.read()
+    return _shipped(spark, data_dir, "sentence_results").read()
 
 
 def ship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the check table after the check log has been streamed into it."""
-    work = scratch_path(spark, "ship-checks")
-    table = check_table(spark, f"{work}/word_checks")
-    log = stored_log(spark, data_dir, "check_log")
-    stream = shipping.start_shipping_checks(log, table, Run(f"{work}/progress"))
-    table.seed(read_table(spark, data_dir, "word_checks"))
-    stream.awaitTermination()
-    return table.read()
+    return _shipped(spark, data_dir, "word_checks").read()
 
 
 def ship_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the published lists into a table, and list its entries; an empty list has index 0."""
-    work = scratch_path(spark, "ship-recommendations")
-    table = list_table(spark, f"{work}/recommendations")
-    log = stored_log(spark, data_dir, "rec_log")
-    shipping.start_shipping_lists(log, table, Run(f"{work}/progress")).awaitTermination()
+    table = _shipped(spark, data_dir, "recommendations")
     entries = table.read(with_version=True).select("*", F.posexplode_outer("recs"))
     index = F.coalesce(F.col("pos") + 1, F.lit(0)).alias("entry_index")
     return entries.select("user_id", index, "col.*", F.col(VERSION).alias("log_offset"))
@@ -55,6 +49,34 @@ def serve_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.serve_results(requests, read_table(spark, data_dir, "sentence_results"))
 
 
+def serve_learner_panel(
+    spark: SparkSession, data_dir: str, user_id: str | None = None
+) -> DataFrame:
+    """Ship checks and lists, then serve each asking user's side panel from those two tables."""
+    shipments = [partial(_shipped, spark, data_dir, s) for s in ("recommendations", "word_checks")]
+    stored_lists, checks = (table.read() for table in side_by_side(spark, shipments))
+    if user_id is not None:
+        return lists.learner_panel(user_id, stored_lists, checks)
+    users = lists.asking_users(read_table(spark, data_dir, "panel_requests"))
+    return lists.learner_panel(users, stored_lists, checks)
+
+
+def expire_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship the three stores, remove their replaced versions, and list the versions left."""
+
+    def expire(store: str) -> DataFrame:
+        table = _shipped(spark, data_dir, store)
+        (key,) = table.key
+        before = materialize(table.all_versions().groupBy(key).count())
+        maintenance.expire_superseded([table])
+        offset = F.nullif(F.col(VERSION), F.lit(SEED_VERSION))
+        left = table.all_versions().join(before, key)
+        return left.select(F.lit(store), key, offset, F.col("count") - 1)
+
+    stores = reduce(DataFrame.union, side_by_side(spark, [partial(expire, s) for s in STORES]))
+    return stores.toDF("store", "record_key", "log_offset", "removed")
+
+
 def republish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored results out as a keyed JSON log, and list its messages."""
     log = FileLog(spark, scratch_path(spark, "republished-results"))
@@ -71,12 +93,12 @@ def compact_checks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row count and a sample key for each of the three keyed stores."""
-    lists = decode_log(read_table(spark, data_dir, "rec_log"), schemas.WORD_LIST, "user_id")
+    logged = decode_log(read_table(spark, data_dir, "rec_log"), schemas.WORD_LIST, "user_id")
     return audits.table_counts(
         {
             "word_checks": read_table(spark, data_dir, "word_checks").select("id"),
             "sentence_results": read_table(spark, data_dir, "sentence_results").select("id"),
-            "recommendations": lists.where(filled("user_id")).select("user_id").distinct(),
+            "recommendations": logged.where(filled("user_id")).select("user_id").distinct(),
         }
     )
 
@@ -103,3 +125,15 @@ def audit_check_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long learners waited for an analysis and how often the client gave up."""
     return audits.result_timeouts(read_table(spark, data_dir, "result_log"))
+
+
+def _shipped(spark: SparkSession, data_dir: str, store: str) -> KeyedTable:
+    """A new keyed table with the data folder's rows of a store, if it has any, and its log's."""
+    open_table, start, log = STORES[store]
+    work = scratch_path(spark, "shipping")
+    table = open_table(spark, f"{work}/{store}")
+    stream = start(stored_log(spark, data_dir, log), table, Run(f"{work}/progress"))
+    if store in schemas.TABLES:
+        table.seed(read_table(spark, data_dir, store))
+    stream.awaitTermination()
+    return table

@@ -65,12 +65,15 @@ WORD_LIST = record(user_id=STRING, recs=ArrayType(record(lemma=STRING, score=FLO
 
 FEED = record(feed_seq=BIGINT, payload=STRING, received_at=TIMESTAMP)
 LOG = record(log_offset=BIGINT, msg_key=BINARY, msg_value=BINARY, logged_at=TIMESTAMP)
+LANDED_EVENT = StructType([*FEED, *record(source_file=STRING, line_number=BIGINT)])
+MESSAGE = StructType([*LOG, FEED["feed_seq"]])
 
 TAP = record(id=STRING, sentence_id=STRING, token_index=INT, user_id=STRING, ts=BIGINT)
 REQUEST = record(request_id=BIGINT, kind=STRING, lookup_id=STRING, requested_at=TIMESTAMP)
 TAGGED_MORPHEME = record(sentence_id=STRING, morph_index=INT, **strings("surface", *FEATURES))
 LEXICON_ENTRY = record(entry_id=BIGINT, **strings("surface", *FEATURES), word_cost=INT)
 POS_LINK = record(left_pos=STRING, right_pos=STRING, link_cost=INT)
+TAGGER_REPLY = record(reply_id=BIGINT, text=STRING, morphemes=ArrayType(MORPHEME), error=STRING)
 
 TABLES = {
     "event_feed": FEED,
@@ -85,4 +88,5 @@ TABLES = {
     "tagged_morphemes": TAGGED_MORPHEME,
     "lexicon": LEXICON_ENTRY,
     "pos_links": POS_LINK,
+    "tagger_replies": TAGGER_REPLY,
 }

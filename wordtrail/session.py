@@ -5,14 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 SMALLEST_SHARE_BYTES = 200_000
+LARGEST_SHARE_BYTES = 32 * 2**20
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -62,8 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there goes when the application ends."""
+    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -81,14 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan or micro-batch evenly among the cores, ahead of costly work per row.
 
-    Input with a few partitions per core is not shuffled, and nor is input too small to share.
+    Input that is large enough for Spark to split by itself is not shuffled, and nor is input too
+    small to share. Only the planner's estimate is asked, so nothing is computed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    execution = rows._jdf.queryExecution()
-    shares = min(cores, execution.optimizedPlan().stats().sizeInBytes() // SMALLEST_SHARE_BYTES)
-    if shares > 1 and execution.toRdd().getNumPartitions() < 2 * cores:
-        return rows.repartition(shares)
-    return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    shares = min(cores, size // SMALLEST_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 1 and size < cores * LARGEST_SHARE_BYTES else rows
 
 
 def side_by_side(
@@ -98,3 +99,14 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@cache
+def _scratch_folder(context: SparkContext, parent: str) -> str:
+    """A folder that this application makes for itself, and removes as its JVM exits."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder

@@ -1,5 +1,5 @@
 """Where data is read and written: the event feed, keyed logs, keyed tables and snapshots.
 
-Every write lands in a new subfolder that appears all at once. Nothing is overwritten or deleted,
-so a job that stops at any point leaves its readers a consistent view.
+Every write lands in a new subfolder that appears all at once. Nothing is overwritten, so a job
+that stops at any point leaves its readers a consistent view.
 """

@@ -1,11 +1,18 @@
 """A data folder: the standard tables side by side, each under ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wordtrail import schemas
+from wordtrail.functions.times import Period, utc_day
+from wordtrail.sources.folders import Folder
 from wordtrail.sources.keyed import check_table, result_table
+from wordtrail.sources.snapshots import Snapshots
 
 KEYED_TABLES = {"word_checks": check_table, "sentence_results": result_table}
+DAY = "day"
+UNKNOWN_DAY = "unknown"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,10 +28,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The rows at ``path``, with the declared schema of the named standard table.
 
-    The checks and the results may be plain Parquet, or keyed tables that streams keep current.
+    The path may hold plain Parquet, or a job's snapshots, of which only the latest is read. The
+    checks and the results may also be keyed tables that streams keep current.
     """
     if name in KEYED_TABLES:
         table = KEYED_TABLES[name](spark, path)
         if table.exists():
             return table.read()
-    return spark.read.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=True)
+    reader = spark.read.schema(schemas.TABLES[name])
+    return reader.parquet(_current(spark, path), recursiveFileLookup=True)
+
+
+def read_checks(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The checks of a period. If they lie in one folder per day, no other day is opened."""
+    current = _current(spark, path)
+    if any(name.startswith(f"{DAY}=") for name in Folder(spark, current).names()):
+        schema = StructType([*schemas.CHECK, StructField(DAY, schemas.STRING)])
+        in_days = F.col(DAY).between(day_folder(F.lit(period.start)), day_folder(F.lit(period.end)))
+        checks = spark.read.schema(schema).parquet(current).where(in_days).drop(DAY)
+    else:
+        checks = read_as(spark, current, "word_checks")
+    return checks.where(period.contains(F.col("ts")))
+
+
+def day_folder(instant: Column) -> Column:
+    """The ``day`` folder that holds the checks of this time."""
+    return F.coalesce(utc_day(instant).cast("string"), F.lit(UNKNOWN_DAY))
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    snapshots = Snapshots(spark, path)
+    return snapshots.latest() if snapshots.exist() else str(path)

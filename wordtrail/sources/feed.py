@@ -1,9 +1,10 @@
 """The mixed feed of sentence and check events, as it lands from the clients."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
+from wordtrail.session import materialize
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.tables import AppendOnlyTable
 
@@ -28,8 +29,37 @@ class Feed(AppendOnlyTable):
         """Land the ``payload`` column, adding positions and an arrival time if there are none."""
         if "received_at" not in rows.columns:
             rows = rows.withColumn("received_at", F.current_timestamp())
-        super().append(self._positioned(rows, "feed_seq"), batch)
+        self._append_in_order(rows, batch, "feed_seq")
 
     def load_lines(self, path: str) -> None:
         """Land text files that hold one bare JSON event per line."""
         self.append(self.spark.read.text(path).toDF("payload"))
+
+
+class LandingFeed(Feed):
+    """A feed whose events also name the ``source_file`` and ``line_number`` that they came from."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "json") -> None:
+        super().__init__(spark, path, file_format)
+        self.schema = schemas.LANDED_EVENT
+
+    def land(self, lines: DataFrame, batch: Batch) -> None:
+        """Append the non-empty lines in order of their files' times and names, then of place.
+
+        ``lines`` come straight from a scan, as ``payload`` with their file's name and time and the
+        ``split_start`` of their part of it. A task reads a split in order, so only one summary row
+        per split is sorted, and a large file stays divided among the tasks.
+        """
+        split = ["modified_at", "source_file", "split_start"]
+        scanned = materialize(lines.withColumn("scan_id", F.monotonically_increasing_id()))
+        sizes = scanned.groupBy(*split).agg(F.min("scan_id").alias("base"), F.count("*").alias("n"))
+
+        def shift(*within: str) -> Column:
+            through = F.sum("n").over(Window.partitionBy(*within).orderBy(*split))
+            return through - F.col("n") - F.col("base")
+
+        shifts = sizes.withColumns({"in_batch": shift(), "in_file": shift("source_file") + 1})
+        events = scanned.where(F.col("payload") != "").join(shifts, split)
+        stamps = {"line_number": F.expr("scan_id + in_file"), "received_at": F.current_timestamp()}
+        place = F.expr("scan_id + in_batch")
+        self._append_in_order(events.withColumns(stamps), batch, "feed_seq", place)

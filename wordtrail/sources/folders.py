@@ -1,8 +1,8 @@
 """All-or-nothing writes on any file system that Spark can reach and that renames atomically."""
 
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +42,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        self._arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        self._sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -70,12 +70,10 @@ class Folder:
         """The entries that are not hidden."""
         if not self.exists():
             return []
-        # Printing the listing in the JVM takes one call, however many entries there are.
         paths = self._file_util.stat2Paths(self._files.listStatus(self._locate()))
-        if not len(paths):
-            return []
-        prefix = f"{paths[0].getParent().toString()}/"
-        names = (entry[:-1] for entry in self._arrays.toString(paths).split(prefix)[1:])
+        # Joined by a character that no path can hold, any number of entries come over in one call.
+        joined = self._sequences.unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return [name for name in names if not name.startswith(("_", "."))]
 
     def batches(self) -> list[Batch]:
@@ -116,3 +114,25 @@ class Folder:
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(self.child(name))
+
+
+class ReplacingFolder(Folder):
+    """A folder whose subfolders replace one another.
+
+    It can remove the subfolders that this process has committed, and nothing else. A wrong path
+    in an argument or a setting therefore cannot cost anyone their data.
+    """
+
+    _made_in_this_run: ClassVar[set[str]] = set()
+
+    def commit(self, batch: Batch, write: Callable[[str], None]) -> str:
+        """As :meth:`Folder.commit`, and remember the subfolder as this run's own."""
+        path = super().commit(batch, write)
+        self._made_in_this_run.add(path)
+        return path
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Remove those of the subfolders that this run has made, and leave the others."""
+        for path in self._made_in_this_run.intersection(paths):
+            self._files.delete(self._hadoop_path(path), True)
+            self._made_in_this_run.discard(path)

@@ -1,19 +1,22 @@
 """Current-state tables on plain Parquet: one row per key, kept up to date by upserts."""
 
 import json
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from itertools import accumulate
-from operator import ge, gt
+from functools import partial, reduce
+from itertools import accumulate, takewhile
+from operator import and_, ge, gt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from wordtrail import schemas
 from wordtrail.operators.ranking import latest_per_key
 from wordtrail.operators.records import filled
-from wordtrail.sources.folders import Batch, Folder
+from wordtrail.sources.folders import Batch, Folder, ReplacingFolder
 from wordtrail.sources.tables import KEYED_MARKER, no_rows
 
 VERSION = "row_version"
@@ -23,6 +26,12 @@ SEED = Batch("seed", 0)
 SEED_VERSION = -(2**63)
 COMPACTOR = "compacted"
 COMPACTION_NOTE = "_compaction.json"
+EXPIRE_MINUTES = "spark.wordtrail.expireMinutes"
+
+PAGE_ROWS = 512
+MAX_SOUGHT_KEYS = 1000
+# Parquet checks a longer list only against the range from its first value to its last.
+MAX_LISTED_VALUES = 10
 
 
 class KeyedTable:
@@ -30,7 +39,11 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, into a subfolder of their own, and readers pick
     the winners. So the order of batches does not matter, and several streams can share a table.
-    Once more than ``max_parts`` subfolders are in use, the small ones are merged.
+    Once more than ``max_parts`` subfolders are in use, the small ones are merged. If the session
+    sets ``spark.wordtrail.expireMinutes``, merged ones that this run wrote go after that time.
+
+    A table ``for_lookups`` is written in key order and in small Parquet pages, so that finding a
+    key reads about one page per subfolder, however large the table is.
     """
 
     def __init__(
@@ -40,12 +53,15 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         max_parts: int = 24,
+        for_lookups: bool = False,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self.max_parts = max_parts
-        self.folder = Folder(spark, path)
+        self.for_lookups = for_lookups
+        self.folder = ReplacingFolder(spark, path)
+        self._merged: deque[tuple[float, list[str]]] = deque()
         self._stored_schema = StructType(
             [*schema, StructField(VERSION, schemas.BIGINT), StructField(DELETED, BooleanType())]
         )
@@ -59,15 +75,22 @@ class KeyedTable:
         rows = self._winners(self._parts()).where(~F.col(DELETED)).drop(DELETED)
         return rows if with_version else rows.drop(VERSION)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows, with versions, that match ``keys`` on some or all key columns."""
-        stored = self._scan(self._parts())
-        matching = stored.join(keys.distinct(), keys.columns, "left_semi").select(*stored.columns)
+    def lookup(self, keys: DataFrame, before: Batch | None = None) -> DataFrame:
+        """The current rows, with versions, that match ``keys`` on the first or all key columns.
+
+        With ``before``, the table's latest batch is left out if it is that one. A writer that
+        repeats a batch after a failure then finds what it found the first time.
+        """
+        parts = [part for part in self._parts() if not before or part != before.name]
+        stored = self._scan(parts).where(self._may_match(keys, parts))
+        # Spark splits a hot key only if both sides are shuffled for the join itself.
+        wanted = keys.distinct().hint("rebalance")
+        matching = stored.join(wanted, keys.columns, "left_semi").select(*stored.columns)
         return latest_per_key(matching, self.key, VERSION).where(~F.col(DELETED)).drop(DELETED)
 
     def all_versions(self) -> DataFrame:
-        """The stored rows without a shuffle, with the outdated ones that are not yet compacted."""
-        return self._scan(self._parts())
+        """Every row that still takes up space, also in subfolders that are no longer in use."""
+        return self._scan(self.folder.names())
 
     def seed(self, rows: DataFrame) -> None:
         """Start from one row per key, which any upsert beats. Only the first call has an effect."""
@@ -91,11 +114,12 @@ class KeyedTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         typed = rows.select(*self._stored_schema.names).to(self._stored_schema)
-        self.folder.commit(batch, typed.write.parquet)
         if len(parts) >= self.max_parts:
             # Another writer of this table may get there first, which serves just as well.
             with suppress(FileExistsError):
                 self.compact(everything=False)
+        self.folder.commit(batch, partial(self._write, typed))
+        self._discard_merged()
 
     def compact(self, everything: bool = True) -> None:
         """Merge subfolders into one that holds only their winning rows, each file sorted by key.
@@ -109,10 +133,16 @@ class KeyedTable:
         note = {"reached": reached, "kept": [part for part in parts if part not in merged]}
 
         def write(path: str) -> None:
-            self._winners(merged).sortWithinPartitions(*self.key).write.parquet(path)
+            self._write(self._winners(merged).sortWithinPartitions(*self.key), path)
             Folder(self.spark, path).write_text(COMPACTION_NOTE, json.dumps(note))
 
         self.folder.commit(batch, write)
+        self._merged.append((time.monotonic(), merged))
+
+    def is_compact(self) -> bool:
+        """Whether the subfolders in use are known to hold no outdated row."""
+        parts = self._parts()
+        return len(parts) <= 1 and all(map(_has_each_key_once, parts))
 
     def superseded(self) -> list[str]:
         """The paths that compaction has replaced, for a retention job to remove."""
@@ -125,6 +155,37 @@ class KeyedTable:
             raise ValueError(f"{self.folder.path} holds other data; seed a new table from it.")
         self.folder.create(KEYED_MARKER)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.for_lookups:
+            in_order = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+            in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        else:
+            rows.write.parquet(path)
+
+    def _discard_merged(self) -> None:
+        """Remove merged subfolders once the queries that were reading them have had their time."""
+        minutes = self.spark.conf.get(EXPIRE_MINUTES, None)
+        if minutes is None:
+            self._merged.clear()
+        while self._merged and time.monotonic() >= self._merged[0][0] + 60 * float(minutes):
+            self.folder.discard(map(self.folder.child, self._merged.popleft()[1]))
+
+    def _may_match(self, keys: DataFrame, parts: list[str]) -> Column:
+        """A filter by which the scan skips pages, on as many leading key columns as is worthwhile.
+
+        It never changes what a lookup finds. Keys that are too many to list leave the scan whole.
+        """
+        pages = sum(map(self.folder.size, parts)) // (8 * PAGE_ROWS)
+        limit = min(MAX_SOUGHT_KEYS, MAX_LISTED_VALUES + pages)
+        names = list(takewhile(keys.columns.__contains__, self.key))
+        while parts and names:
+            sought = keys.select(*names).dropna().distinct().limit(limit + 1).toArrow()
+            if len(sought) <= limit:
+                values = (sorted(column.unique().to_pylist()) for column in sought)
+                return reduce(and_, map(_is_among, map(F.col, names), values))
+            names.pop()
+        return F.lit(True)
+
     def _state(self) -> tuple[list[str], dict[str, int]]:
         """The subfolders in use, and the last batch number of every writer."""
         batches = self.folder.batches()
@@ -157,7 +218,7 @@ class KeyedTable:
         The largest subfolder that has no key twice is only filtered by the keys of the others.
         While those are few, it is not shuffled and filters on any column reach its scan.
         """
-        unique = [part for part in parts if Batch.parse(part).writer in (SEED.writer, COMPACTOR)]
+        unique = [part for part in parts if _has_each_key_once(part)]
         if not unique:
             return latest_per_key(self._scan(parts), self.key, VERSION)
         largest = max(unique, key=self.folder.size)
@@ -181,11 +242,24 @@ def result_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.RESULT, ["id"])
 
 
-def check_table(spark: SparkSession, path: str) -> KeyedTable:
+def check_table(spark: SparkSession, path: str, for_lookups: bool = False) -> KeyedTable:
     """Typed checks, by click id."""
-    return KeyedTable(spark, path, schemas.CHECK, ["id"])
+    return KeyedTable(spark, path, schemas.CHECK, ["id"], for_lookups=for_lookups)
 
 
 def list_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current recommendation list of each user."""
     return KeyedTable(spark, path, schemas.WORD_LIST, ["user_id"])
+
+
+def _has_each_key_once(part: str) -> bool:
+    return Batch.parse(part).writer in (SEED.writer, COMPACTOR)
+
+
+def _is_among(column: Column, values: list) -> Column:
+    """A binary search among sorted values, which Parquet can also apply to a page's range."""
+    if len(values) <= MAX_LISTED_VALUES:
+        return column.isin(values)
+    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
+    in_lower = (column < F.lit(upper[0])) & _is_among(column, lower)
+    return in_lower | (column >= F.lit(upper[0])) & _is_among(column, upper)

@@ -2,13 +2,16 @@
 
 Both kinds show their messages as ``log_offset``, ``msg_key``, ``msg_value`` and ``logged_at``.
 Offsets are unique, have gaps, and are higher for later messages of the same key.
+
+A message that stems from an event of the feed also carries that event's ``feed_seq``, outside its
+value. Unlike offsets, these can be compared across logs.
 """
 
 from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtrail import schemas
@@ -28,19 +31,19 @@ class Log(Protocol):
         """The messages as a stream, from the earliest one."""
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Publish rows of ``msg_key`` and ``msg_value``."""
+        """Publish rows of ``msg_key``, ``msg_value`` and, if there is one, ``feed_seq``."""
 
 
 class FileLog(AppendOnlyTable):
     """A log in Parquet files, with one publisher at a time. Each batch lands exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
-        super().__init__(spark, path, schemas.LOG, files_per_batch=files_per_batch)
+        super().__init__(spark, path, schemas.MESSAGE, files_per_batch=files_per_batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Publish messages. Those that bring a ``log_offset`` keep it, and so keep their order."""
-        messages = self._positioned(rows, "log_offset")
-        super().append(messages.withColumn("logged_at", F.current_timestamp()), batch)
+        messages = rows.withColumns({"logged_at": F.current_timestamp(), "feed_seq": _origin(rows)})
+        self._append_in_order(messages, batch, "log_offset")
 
 
 class KafkaLog:
@@ -75,17 +78,23 @@ class KafkaLog:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Publish messages; the broker gives them their offsets."""
-        records = rows.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        origin = _origin(rows).cast("string").cast("binary")
+        headers = F.array(F.struct(F.lit("feed_seq").alias("key"), origin.alias("value")))
+        records = rows.select("msg_key", "msg_value", F.when(origin.isNotNull(), headers))
+        records = records.toDF("key", "value", "headers")
         records.write.save(format="kafka", mode="append", topic=self.topic, **self.options)
 
     def _subscribe(self, reader) -> DataFrame:
         reader = reader.format("kafka").options(subscribe=self.topic, startingOffsets="earliest")
         position = F.shiftleft("offset", KAFKA_PARTITION_BITS) + F.col("partition")
-        return reader.load(**self.options).select(
+        origin = F.get(F.filter("headers", lambda header: header["key"] == "feed_seq"), 0)["value"]
+        records = reader.option("includeHeaders", True).load(**self.options)
+        return records.select(
             position.alias("log_offset"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("logged_at"),
+            origin.cast("string").try_cast("bigint").alias("feed_seq"),
         )
 
 
@@ -95,3 +104,7 @@ def open_log(spark: SparkSession, address: str, batch_limit: int | None = None)
     if parts.scheme == "kafka":
         return KafkaLog(spark, parts.netloc, parts.path.lstrip("/"), batch_limit)
     return FileLog(spark, address, batch_limit)
+
+
+def _origin(rows: DataFrame) -> Column:
+    return F.col("feed_seq") if "feed_seq" in rows.columns else F.lit(None).cast("bigint")

@@ -1,10 +1,13 @@
 """Outputs that each run replaces as a whole: dashboards, exports and models."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtrail.sources.folders import Batch, Folder
+from wordtrail.sources.folders import Batch, ReplacingFolder
+
+WRITER = "version"
 
 
 class Snapshots:
@@ -16,12 +19,16 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = ReplacingFolder(spark, path)
+
+    def exist(self) -> bool:
+        """Whether the path holds versions, as opposed to a table of its own or nothing."""
+        return any(re.fullmatch(rf"{WRITER}-\d+", name) for name in self.folder.names())
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the next version, and return that version's path."""
         number = max((version.number for version in self.folder.batches()), default=0) + 1
-        return self.folder.commit(Batch("version", number), write)
+        return self.folder.commit(Batch(WRITER, number), write)
 
     def publish_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish the rows as Parquet, and return them as read back."""

@@ -1,6 +1,8 @@
 """Tables that only ever grow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,6 +10,7 @@ from wordtrail.sources.folders import Batch, Folder
 
 MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 KEYED_MARKER = "_keyed_table"
+POSITION_NOTES = "_positions"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -38,9 +41,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows so far. A path that does not exist is an error, not an empty table."""
-        return self.spark.read.load(
-            self.folder.path, self.file_format, self.schema, recursiveFileLookup=True
-        )
+        return self._load(self.folder.path)
 
     def stream(self) -> DataFrame:
         """All rows so far and all that follow. The writer need not have started yet."""
@@ -58,15 +59,37 @@ class AppendOnlyTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add all of the rows or none. Appending the same batch again adds nothing."""
-        batch = batch or Batch.one_off()
+        self._commit(rows, batch or Batch.one_off())
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.load(path, self.file_format, self.schema, recursiveFileLookup=True)
+
+    def _commit(self, rows: DataFrame, batch: Batch) -> None:
         if not self.folder.exists(batch.name):
             writer = rows.select(*self.schema.names).write.format(self.file_format)
             self.folder.commit(batch, writer.option("timestampFormat", MICROSECOND_TIMESTAMPS).save)
 
-    def _positioned(self, rows: DataFrame, position: str) -> DataFrame:
-        """The rows with a position column: their own, or new values above all stored ones."""
-        if position in rows.columns:
-            return rows
-        highest = self.read().agg(F.max(position)).first()[0] if self.folder.exists() else None
-        first = 0 if highest is None else highest + 1
-        return rows.withColumn(position, F.monotonically_increasing_id() + first)
+    def _append_in_order(
+        self, rows: DataFrame, batch: Batch | None, position: str, place: Column | None = None
+    ) -> None:
+        """Append rows with their own ``position``, or else by ``place`` above all stored ones.
+
+        A batch that is given its positions holds the highest. A note says so for as long as the
+        table has just these batches, which spares the next append a scan of all others.
+        """
+        batch = batch or Batch.one_off()
+        if position in rows.columns or self.folder.exists(batch.name):
+            return self._commit(rows, batch)
+        names = self.folder.names()
+        notes = Folder(self.spark, self.folder.child(self._note_on(names))).batches()
+        holder, first = notes[0] if notes else ("", 0)
+        if names:
+            (highest,) = self._load(self.folder.child(holder)).agg(F.max(position)).first()
+            first = first if highest is None else max(first, highest + 1)
+        place = F.monotonically_increasing_id() if place is None else place
+        self._commit(rows.withColumn(position, place + first), batch)
+        self.folder.create(f"{self._note_on([*names, batch.name])}/{batch.name}-{first}")
+
+    @staticmethod
+    def _note_on(names: list[str]) -> str:
+        return f"{POSITION_NOTES}/{sha256('/'.join(sorted(names)).encode()).hexdigest()}"

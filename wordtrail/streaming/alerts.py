@@ -31,7 +31,9 @@ class RelookupAlerts:
     ALERT = schemas.record(**schemas.strings(*PAIR), **CLICK, first_offset=BIGINT)
 
     def __init__(self, spark: SparkSession, path: str, nth: int = 3) -> None:
-        self.first_clicks = KeyedTable(spark, f"{path}/first_clicks", self.FIRST_CLICKS, PAIR)
+        self.first_clicks = KeyedTable(
+            spark, f"{path}/first_clicks", self.FIRST_CLICKS, PAIR, for_lookups=True
+        )
         self.alerts = KeyedTable(spark, f"{path}/alerts", self.ALERT, PAIR)
         self.nth = nth
 

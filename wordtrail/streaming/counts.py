@@ -31,8 +31,9 @@ class InteractionCounts:
     COUNT = schemas.record(user_id=STRING, lemma=STRING, checks=BIGINT)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["id"])
-        self.counts = KeyedTable(spark, f"{path}/counts", self.COUNT, ["user_id", "lemma"])
+        pair = ["user_id", "lemma"]
+        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["id"], for_lookups=True)
+        self.counts = KeyedTable(spark, f"{path}/counts", self.COUNT, pair, for_lookups=True)
 
     def seed(self, checks: DataFrame) -> None:
         """Start from a stored check table. Call this before the stream first runs."""
@@ -66,8 +67,10 @@ class LearnerStats:
     )
 
     def __init__(self, spark: SparkSession, path: str, k: int = TOP_TERMS) -> None:
-        self.checks = check_table(spark, f"{path}/word_checks")
-        self.counts = KeyedTable(spark, f"{path}/term_counts", self.COUNT, TERM_KEY)
+        self.checks = check_table(spark, f"{path}/word_checks", for_lookups=True)
+        self.counts = KeyedTable(
+            spark, f"{path}/term_counts", self.COUNT, TERM_KEY, for_lookups=True
+        )
         self.stats = KeyedTable(spark, f"{path}/learner_stats", self.TOP, ["user_id", "kind"])
         self.k = k
 
@@ -122,4 +125,5 @@ def _add_changes(counts: KeyedTable, changes: DataFrame, batch: Batch) -> None:
     """Add signed changes to a count table, removing the keys that fall to zero."""
     current = counts.lookup(changes.select(*counts.key)).drop(VERSION)
     totals = changes.unionByName(current).groupBy(*counts.key).agg(F.sum("checks").alias("checks"))
-    counts.upsert(totals.withColumn(DELETED, F.col("checks") == 0), batch)
+    with pinned(totals):
+        counts.upsert(totals.withColumn(DELETED, F.col("checks") == 0), batch)

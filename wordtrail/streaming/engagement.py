@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtrail import schemas
-from wordtrail.functions.times import MICROSECOND
 from wordtrail.operators import engagement
-from wordtrail.schemas import BIGINT, STRING
+from wordtrail.schemas import BIGINT, INT, STRING
 from wordtrail.sources.feed import Feed
 from wordtrail.sources.folders import Batch
 from wordtrail.sources.keyed import KeyedTable
@@ -20,25 +19,32 @@ class SentenceEngagement:
     """One row per delivered sentence, written at once and revised as its clicks come in.
 
     An outer stream-stream join would hold a sentence back until a watermark passed it, and would
-    pair every delivery with every click. Here a micro-batch reads back the events near its own in
-    time, and revises the deliveries that it can have affected.
+    pair every delivery with every click. Here events are stored in order of their time slots. A
+    micro-batch reads back only the slots and sentences that it touches, and revises those.
     """
 
     EVENT = schemas.record(
-        feed_seq=BIGINT, **schemas.strings("sentence_id", "check_id", "lemma"), at=BIGINT
+        slot=BIGINT,
+        side=INT,
+        edge=BIGINT,
+        feed_seq=BIGINT,
+        **schemas.strings("sentence_id", "check_id", "lemma"),
+        at=BIGINT,
     )
     ROW = schemas.record(
         feed_seq=BIGINT, sentence_id=STRING, checks=BIGINT, words=BIGINT, first_check_ms=BIGINT
     )
 
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = engagement.REACH) -> None:
-        self.events = KeyedTable(spark, f"{path}/events", self.EVENT, ["at", "feed_seq"])
+        key = ["slot", "sentence_id", "feed_seq"]
+        self.events = KeyedTable(spark, f"{path}/events", self.EVENT, key, for_lookups=True)
         self.table = KeyedTable(spark, f"{path}/engagement", self.ROW, ["feed_seq"])
         self.reach = reach
 
     def start(self, feed: Feed, run: Run) -> StreamingQuery:
         """Keep the table current."""
-        return run.start(engagement.engagement_events(feed.stream()), self._apply)
+        events = engagement.engagement_events(feed.stream())
+        return run.start(engagement.in_slots(events, self.reach), self._apply)
 
     def read(self) -> DataFrame:
         """Every delivery so far, with or without clicks."""
@@ -46,14 +52,7 @@ class SentenceEngagement:
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         with pinned(events):
-            self.events.upsert(events, batch)
-            # Two events can share a slot if each is a reach away from one end of it.
-            margin = 4 * self.reach // MICROSECOND
-            earliest, latest = events.agg(F.min("at") - margin, F.max("at") + margin).first()
-            nearby = self.events.all_versions().where(F.col("at").between(earliest, latest))
-            touched = engagement.in_slots(events, self.reach).select(*engagement.SLOT).distinct()
-            slotted = engagement.in_slots(nearby, self.reach)
-            # Spark splits a hot slot only if both sides are shuffled for the join itself.
-            affected = slotted.join(touched.hint("rebalance"), engagement.SLOT, "left_semi")
-            with pinned(affected):
+            earlier = self.events.lookup(events.select(*engagement.SLOT), before=batch)
+            with pinned(events.unionByName(earlier.select(*events.columns))) as affected:
                 self.table.upsert(engagement.sentence_engagement(affected), batch)
+            self.events.upsert(events, batch)

@@ -19,12 +19,18 @@ from wordtrail.streaming.runner import Run, pinned
 
 
 def start_intake(
-    feed: Feed, check_log: Log, sentence_log: Log, results: KeyedTable, run: Run
+    feed: Feed,
+    check_log: Log,
+    sentence_log: Log,
+    results: KeyedTable,
+    run: Run,
+    rejection_log: Log | None = None,
 ) -> StreamingQuery:
     """Send checks and accepted sentences to their logs, and rejected ones to the result table.
 
     Checks go on untouched. Accepted sentences go on with their cleaned text, their status and
-    whatever other fields the client sent.
+    whatever other fields the client sent. The result table keeps one row per id, whereas a
+    ``rejection_log`` gets every rejected event, redeliveries and those without an id included.
     """
     payload, destination = F.col("payload"), F.col("destination")
     cleaned = amend(payload, *schemas.SENTENCE_EVENT.names, "status", "reason")
@@ -39,8 +45,11 @@ def start_intake(
             partial(sentence_log.append, messages(intake.TO_SENTENCES, cleaned), batch),
             partial(results.upsert, rejected, batch),
         ]
+        if rejection_log:
+            rejections = messages(intake.TO_RESULTS, cleaned)
+            writes.append(partial(rejection_log.append, rejections, batch))
         with pinned(events):
-            side_by_side(events.sparkSession, writes)
+            side_by_side(events.sparkSession, writes, at_once=len(writes))
             run.show(events.select("feed_seq", "destination", "msg_key", "status", "payload"))
 
     return run.start(intake.route_events(feed.stream()), forward)

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtrail import schemas
-from wordtrail.functions.times import DAY, Period, bucket_number, instant_from_millis
+from wordtrail.functions.times import Period, instant_from_millis
 from wordtrail.operators import sessions
 from wordtrail.operators.records import decode_log, filled
 from wordtrail.schemas import BIGINT, STRING, TIMESTAMP
@@ -18,21 +18,26 @@ from wordtrail.streaming.runner import Run, pinned
 
 KEY = ["user_id", "started_at"]
 SPAN = [*KEY, "ended_at"]
+OWNER = ["user_id", "label"]
 
 
 class LiveSessions:
     """Every user's sessions, with their distinct clicks and words.
 
-    Spark's own session windows need a watermark, which would drop late clicks. Here the clicks
-    are kept in a table instead. A micro-batch merges its time spans with the stored sessions and
-    counts again only those sessions that gained a click.
+    Spark's own session windows need a watermark, which would drop late clicks. Here each session's
+    distinct ids and words, its *members*, are kept in a table under a label that the session keeps
+    as it grows. A micro-batch looks up only its own ids and words, and adds those that are new.
+    When a late click joins sessions, the members of the smaller ones move to the largest.
     """
 
-    CLICK = schemas.record(
-        day=BIGINT, log_offset=BIGINT, slot=BIGINT, **schemas.strings("user_id", "id", "lemma")
-    )
+    MEMBER = schemas.record(user_id=STRING, label=BIGINT, field=STRING, value=STRING)
     SESSION = schemas.record(
-        user_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, checks=BIGINT, words=BIGINT
+        user_id=STRING,
+        started_at=TIMESTAMP,
+        ended_at=TIMESTAMP,
+        checks=BIGINT,
+        words=BIGINT,
+        label=BIGINT,
     )
 
     def __init__(
@@ -42,8 +47,10 @@ class LiveSessions:
         period: Period | None = None,
         pause: timedelta = sessions.LONGEST_PAUSE,
     ) -> None:
-        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["day", "log_offset"])
-        self.sessions = KeyedTable(spark, f"{path}/sessions", self.SESSION, KEY)
+        self.members = KeyedTable(
+            spark, f"{path}/members", self.MEMBER, self.MEMBER.names, for_lookups=True
+        )
+        self.sessions = KeyedTable(spark, f"{path}/sessions", self.SESSION, KEY, for_lookups=True)
         self.period = period
         self.pause = pause
 
@@ -52,60 +59,77 @@ class LiveSessions:
         ts = F.col("ts")
         clicks = (
             decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "user_id", "lemma", "ts")
-            .select("log_offset", "id", "user_id", "lemma", instant_from_millis(ts).alias("ts"))
+            .select("id", "user_id", "lemma", instant_from_millis(ts).alias("ts"))
             .where(filled("id", "user_id"))
             .where(self.period.contains(ts) if self.period else filled("ts"))
-            .withColumn("day", bucket_number(ts, DAY))
         )
         return run.start(sessions.with_slot(clicks, self.pause), self._apply)
 
     def read(self) -> DataFrame:
         """All sessions, those that may still grow included."""
-        return self.sessions.read()
+        return self.sessions.read().drop("label")
 
     def _apply(self, clicks: DataFrame, batch: Batch) -> None:
-        with pinned(clicks), pinned(self._grown_sessions(clicks)) as grown:
-            self.clicks.upsert(clicks, batch)
-            absorbed = F.explode(F.array_remove("stored_starts", F.col("started_at")))
-            gone = grown.select("user_id", absorbed.alias("started_at"), F.lit(True).alias(DELETED))
-            counted = self._count(grown).withColumn(DELETED, F.lit(False))
-            self.sessions.upsert(counted.unionByName(gone, allowMissingColumns=True), batch)
-
-    def _grown_sessions(self, clicks: DataFrame) -> DataFrame:
-        """The sessions that hold a new click, with the starts of the stored ones they replace."""
-        stored = self.sessions.lookup(clicks.select("user_id"))
-        spans = (
-            sessions.slot_spans(clicks)
-            .select(*SPAN, F.lit(True).alias("is_new"))
-            .union(stored.select(*SPAN, F.lit(False)))
-        )
-        stored_start = F.when(~F.col("is_new"), F.col("started_at"))
+        with (
+            pinned(clicks),
+            pinned(self._grown_sessions(clicks, batch)) as grown,
+            pinned(self._arrivals(clicks, grown, batch)) as arrivals,
+            pinned(self._unknown(arrivals, batch)) as members,
+            pinned(self._revised(grown, members)) as revised,
+        ):
+            self.members.upsert(members, batch)
+            self.sessions.upsert(revised, batch)
+
+    def _grown_sessions(self, clicks: DataFrame, batch: Batch) -> DataFrame:
+        """The sessions with clicks in new ``slots``, and the ``stored`` ones that they take in.
+
+        A session has the label and the counts of the largest of those. A new one is labelled with
+        its first slot, which can never belong to another session of the user.
+        """
+        stored = self.sessions.lookup(clicks.select("user_id"), before=batch)
+        summary = F.struct("checks", "label", "words", "started_at").alias("stored")
+        spans = sessions.slot_spans(clicks).select(*SPAN, "slot")
+        spans = spans.unionByName(stored.select(*SPAN, summary), allowMissingColumns=True)
+        largest = F.max("stored")
         return (
             sessions.number_sessions(spans, self.pause)
             .groupBy(*sessions.SESSION)
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
-                F.bool_or("is_new").alias("grew"),
-                F.collect_list(stored_start).alias("stored_starts"),
+                F.coalesce(largest["label"], F.min("slot")).alias("label"),
+                *(F.zeroifnull(largest[count]).alias(count) for count in ("checks", "words")),
+                F.collect_list("slot").alias("slots"),
+                F.collect_list("stored").alias("stored"),
             )
-            .where("grew")
+            .where(F.size("slots") > 0)
         )
 
-    def _count(self, spans: DataFrame) -> DataFrame:
-        """The distinct clicks and words of each span, from the days of history that it covers."""
-
-        def covered(width: timedelta) -> Column:
-            first, last = (bucket_number(F.col(end), width) for end in ("started_at", "ended_at"))
-            return F.explode(F.sequence(first, last))
-
-        # The list is bounded by the calendar, and as a literal it lets the scan skip other days.
-        days = [day for (day,) in spans.select(covered(DAY)).distinct().collect()]
-        slots = spans.select(*SPAN, covered(self.pause).alias("slot"))
-        return (
-            self.clicks.all_versions()
-            .where(F.col("day").isin(days))
-            .join(slots, ["user_id", "slot"])
-            .groupBy(*SPAN)
-            .agg(F.count_distinct("id").alias("checks"), F.count_distinct("lemma").alias("words"))
+    def _arrivals(self, clicks: DataFrame, grown: DataFrame, batch: Batch) -> DataFrame:
+        """The ids and words that come to each session, from clicks and from smaller sessions."""
+        slots = grown.select(*OWNER, F.explode("slots").alias("slot"))
+        clicked = clicks.unpivot(["user_id", "slot"], ["id", "lemma"], "field", "value")
+        clicked = clicked.where(filled("value")).distinct().join(slots, ["user_id", "slot"])
+        smaller = grown.select(
+            "user_id", F.col("label").alias("heir"), F.explode("stored.label").alias("label")
+        ).where("label <> heir")
+        moved = self.members.lookup(smaller.select(*OWNER), before=batch).join(smaller, OWNER)
+        moved = moved.select("user_id", "heir", "field", "value")
+        return clicked.select(*self.members.key).union(moved).distinct()
+
+    def _unknown(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
+        known = self.members.lookup(arrivals, before=batch)
+        return arrivals.join(known, self.members.key, "left_anti")
+
+    def _revised(self, grown: DataFrame, members: DataFrame) -> DataFrame:
+        """The grown sessions with their new members counted, and the keys that they vacate."""
+        fields = {"checks": "id", "words": "lemma"}
+        gains = members.groupBy(*OWNER).agg(
+            *(F.count_if(F.col("field") == field).alias(field) for field in fields.values())
         )
+        counts = {count: F.col(count) + F.zeroifnull(field) for count, field in fields.items()}
+        counted = grown.join(gains, OWNER, "left").withColumns(counts | {DELETED: F.lit(False)})
+        vacated = F.explode(F.array_remove("stored.started_at", F.col("started_at")))
+        gone = grown.select("user_id", vacated.alias("started_at"), F.lit(True).alias(DELETED))
+        current = counted.select(*self.SESSION.names, DELETED)
+        return current.unionByName(gone, allowMissingColumns=True)

@@ -7,7 +7,7 @@ says and in whatever order the batches come. Shipping needs no state.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,8 +22,13 @@ from wordtrail.streaming.runner import Run
 
 
 def start_shipping_results(log: Log, table: KeyedTable, run: Run) -> StreamingQuery:
-    """Upsert analysis results by sentence id, exactly as they were sent."""
-    return _ship(log, partial(decode_log, schema=schemas.RESULT), table, run)
+    """Upsert analysis results by sentence id, exactly as they were sent.
+
+    The intake writes its rejections to the same table, in feed order. A result that stems from the
+    feed is therefore placed by its event's position there, and any other by its log offset.
+    """
+    version = F.coalesce("feed_seq", "log_offset")
+    return _ship(log, partial(decode_log, schema=schemas.RESULT), table, run, version)
 
 
 def start_shipping_checks(log: Log, table: KeyedTable, run: Run) -> StreamingQuery:
@@ -41,11 +46,17 @@ def start_shipping_lists(log: Log, table: KeyedTable, run: Run) -> StreamingQuer
 
 
 def _ship(
-    log: Log, to_rows: Callable[[DataFrame], DataFrame], table: KeyedTable, run: Run
+    log: Log,
+    to_rows: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    run: Run,
+    version: Column | None = None,
 ) -> StreamingQuery:
+    version = F.col("log_offset") if version is None else version
+
     def upsert(messages: DataFrame, batch: Batch) -> None:
         keyed = to_rows(spread(messages)).where(filled(*table.key))
-        rows = keyed.select(*table.schema.names, F.col("log_offset").alias(VERSION))
+        rows = keyed.select(*table.schema.names, version.alias(VERSION))
         table.upsert(rows, batch)
         run.show(rows)
 

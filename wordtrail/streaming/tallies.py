@@ -45,7 +45,7 @@ def distinct_clicks(check_log: Log) -> DataFrame:
         decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "lemma", "ts")
         .where(filled("id"))
         .select("id", "lemma", instant_from_millis(F.col("ts")).alias("ts"))
-        .transform(first_sightings)
+        .dropDuplicates()
     )
 
 
@@ -103,7 +103,7 @@ class PopularWords:
             decode_log(check_log.stream(), schemas.CHECK_EVENT, "id", "lemma")
             .where(filled("id", "lemma"))
             .select("id", "lemma")
-            .transform(first_sightings)
+            .dropDuplicates()
             .groupBy("lemma")
             .agg(F.count("*").alias("score"))
         )
