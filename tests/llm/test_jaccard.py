@@ -143,6 +143,11 @@ def test_one_unchanged_row_of_each_group_stays(awkward_rows):
     assert tuples(left, "doc_id", "text") == expected
 
 
+def test_blocks_that_hold_only_copies(spark):
+    texts = dict.fromkeys(range(40), "the same few words")
+    assert {row[2] for row in grouped(spark, texts, Likeness(block_shingles=10))} == {0}
+
+
 def test_an_empty_table(spark):
     assert grouped(spark, {}, Likeness()) == []
 

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from wordtrail.llm.columns import unused_name
 from wordtrail.llm.components import connected_components, with_root
 from wordtrail.llm.kernels import shingles
-from wordtrail.llm.staging import attach, share_count, stage
+from wordtrail.llm.staging import attach, share_count, stage, task_per
 
-TALLY = "shard long, block long, tags binary, counts binary"
+BLOCK_ROW = "block", "key", "node", "text"
+TALLY = "shard int, block int, tags binary, counts binary"
 CANDIDATE = (
     "node long, n_shingles long, typicality double, shingles binary, sketch array<long>, "
     "signatures array<long>"
@@ -73,8 +74,14 @@ def drop_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
     Ties in id go by a hash of the text, and of repeated rows one stays.
     """
-    groups = _find_groups(docs, likeness)
-    return _one_row_each(docs, groups.where(F.col("keeper") == _precedence()))
+    keepers = stage(_find_groups(docs, likeness).where(F.col("keeper") == _precedence()))
+    count, content = unused_name(docs, "n_rows"), unused_name(docs, "content")
+    marked = attach(docs, keepers.select(*_identity(), F.col("n_rows").alias(count)), **_identity())
+    single = marked.where(F.col(count) == 1)
+    if not _has_repeated_rows(keepers):
+        return single.drop(count)
+    repeated = marked.where(F.col(count) > 1).withColumn(content, _identity()["content"])
+    return single.union(repeated.dropDuplicates(["doc_id", content]).drop(content)).drop(count)
 
 
 def _identity() -> dict[str, Column]:
@@ -86,16 +93,8 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *_identity())
 
 
-def _one_row_each(docs: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
-    """One row of each chosen document, with the named columns. Only repeated rows are regrouped."""
-    count, content = unused_name(docs, "n_rows"), unused_name(docs, "content")
-    facts = chosen.select(*_identity(), *columns, F.col("n_rows").alias(count))
-    marked = attach(docs, facts, **_identity())
-    single = marked.where(F.col(count) == 1)
-    if chosen.where("n_rows > 1").isEmpty():
-        return single.drop(count)
-    repeated = marked.where(F.col(count) > 1).withColumn(content, _identity()["content"])
-    return single.union(repeated.dropDuplicates(["doc_id", content]).drop(content)).drop(count)
+def _has_repeated_rows(documents: DataFrame) -> bool:
+    return not documents.where("n_rows > 1").isEmpty()
 
 
 def _find_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -115,9 +114,9 @@ def _find_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     node = F.monotonically_increasing_id().alias("node")
     nodes = stage(sets.select(node, "fingerprint", "n_shingles", "first.*"))
 
-    texts = _one_row_each(docs, nodes.select("node", "n_rows", "keeper.*"), "node")
-    blocks = share_count(nodes, F.col("n_shingles"), likeness.block_shingles)
-    rooted = with_root(nodes, _link(_candidates(texts, blocks, likeness), likeness))
+    texts = docs.distinct() if _has_repeated_rows(members) else docs
+    blocks = share_count(members, F.col("n_shingles") + 1, likeness.block_shingles)
+    rooted = with_root(nodes, _link(_candidates(texts, nodes, blocks, likeness), likeness))
     keepers = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"))
     by_set = rooted.select("fingerprint", "root").join(keepers, "root")
     grouped = members.join(by_set, "fingerprint", "left")
@@ -125,8 +124,12 @@ def _find_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return grouped.select(*_identity(), "n_rows", "n_shingles", keeper)
 
 
-def _candidates(texts: DataFrame, blocks: int, likeness: Likeness) -> DataFrame:
-    """The nodes that may have a partner. A block counts its own signatures before any shuffle."""
+def _candidates(docs: DataFrame, nodes: DataFrame, blocks: int, likeness: Likeness) -> DataFrame:
+    """The nodes that may have a partner.
+
+    One shuffle deals the texts into blocks, and each node to the block of its first document. A
+    block counts its own signatures before it sends them on, so a common one is no hot key.
+    """
     settings = likeness.shingle_words, likeness.ratio, blocks
 
     def tally(block: pa.Table) -> pa.Table:
@@ -135,11 +138,15 @@ def _candidates(texts: DataFrame, blocks: int, likeness: Likeness) -> DataFrame:
     def pick(block: pa.Table, totals: pa.Table) -> pa.Table:
         return shingles.pick_signatures(block, totals, *settings)
 
-    block = F.pmod(F.xxhash64("node"), blocks).alias("block")
-    by_block = texts.select(block, "node", "text").repartition("block").groupBy("block")
+    place = F.xxhash64(F.lit(1), "doc_id", "content")
+    block, key = F.pmod(place, blocks).cast("int"), F.xxhash64("doc_id", "content")
+    rows = docs.withColumns(_identity()).unionByName(
+        nodes.select("node", "keeper.doc_id", "keeper.content"), allowMissingColumns=True
+    )
+    by_block = task_per("block", blocks, rows.select(block, key, "node", "text").toDF(*BLOCK_ROW))
     tallies = by_block.applyInArrow(tally, TALLY)
-    totals = tallies.groupBy("shard").applyInArrow(shingles.total_tallies, TALLY)
-    return stage(by_block.cogroup(totals.groupBy("block")).applyInArrow(pick, CANDIDATE))
+    totals = task_per("shard", blocks, tallies).applyInArrow(shingles.total_tallies, TALLY)
+    return stage(by_block.cogroup(task_per("block", blocks, totals)).applyInArrow(pick, CANDIDATE))
 
 
 def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:

@@ -18,7 +18,7 @@ CELLS = 3
 PARTS_PER_DIFFERENCE = 0.7
 SKETCH_WORDS = 16
 
-TALLY = pa.schema({"shard": "int64", "block": "int64", "tags": "binary", "counts": "binary"})
+TALLY = pa.schema({"shard": "int32", "block": "int32", "tags": "binary", "counts": "binary"})
 
 
 class Signatures(NamedTuple):
@@ -64,9 +64,9 @@ def sign(sets: list[np.ndarray], threshold: Fraction) -> Signatures:
     and so agree in the signature that covers the other two.
     """
     top, bottom = threshold.as_integer_ratio()
-    sizes = np.repeat([len(shingles) for shingles in sets], 2)
+    sizes = np.fromiter(map(len, sets), np.int64).repeat(2)
     band_ends = [0, bottom // top]
-    while band_ends[-2] < sizes.max():
+    while band_ends[-2] < sizes.max(initial=0):
         band_ends.append((band_ends[-1] + 1) * bottom // top)
     bands = np.searchsorted(band_ends, sizes) + np.arange(len(sizes)) % 2
     largest = np.array(band_ends)[bands]
@@ -76,7 +76,8 @@ def sign(sets: list[np.ndarray], threshold: Fraction) -> Signatures:
 
     parts = (PARTS_PER_DIFFERENCE * most_differences(2 * largest)).astype(np.int64) + 1
     first_cells = CELLS * (np.cumsum(parts) - parts)
-    shingles, contents = np.concatenate(sets), np.zeros(CELLS * parts.sum(), np.uint64)
+    shingles = np.concatenate([np.empty(0, np.uint64), *sets])
+    contents = np.zeros(CELLS * parts.sum(), np.uint64)
     for side in (0, 1):
         entry = np.repeat(np.arange(side, len(sizes), 2), sizes[::2])
         cell = (shingles >> 32).view(np.int64) * CELLS * parts[entry] >> 32
@@ -92,8 +93,8 @@ def sign(sets: list[np.ndarray], threshold: Fraction) -> Signatures:
 
 def tally_block(texts: pa.Table, length: int, threshold: Fraction, shards: int) -> pa.Table:
     """How often a block has each of its signatures, as one parcel per shard."""
-    signatures = sign(shingle_sets(texts["text"].combine_chunks(), length), threshold)
-    tags, counts = np.unique(signatures.tags(shards), return_counts=True)
+    _, sets = _node_sets(texts, length)
+    tags, counts = np.unique(sign(sets, threshold).tags(shards), return_counts=True)
     block = texts["block"][0].as_py()
     parcels = [
         {"shard": shard, "block": block, "tags": pack(tags[rows]), "counts": pack(counts[rows])}
@@ -121,7 +122,7 @@ def pick_signatures(
     A set needs only its rarest signatures, up to where avoiding them all would take more
     differences than a partner can have. If no other set has any of those, it has no partner.
     """
-    sets = shingle_sets(texts["text"].combine_chunks(), length)
+    nodes, sets = _node_sets(texts, length)
     signatures = sign(sets, threshold)
     counts = _look_up_counts(signatures.tags(shards), totals)
     owners, values = _rarest_shared(signatures, counts)
@@ -130,7 +131,7 @@ def pick_signatures(
     typicality = np.bincount(of_part, np.log(counts.min(axis=1))) / np.bincount(of_part)
     return pa.table(
         {
-            "node": texts["node"].take(rows),
+            "node": nodes.take(rows),
             "n_shingles": pa.array([len(sets[row]) for row in rows], pa.int64()),
             "typicality": typicality[rows],
             "shingles": pa.array([sets[row].tobytes() for row in rows], pa.binary()),
@@ -162,6 +163,13 @@ def keep_similar(
             yield pa.RecordBatch.from_pylist(links)
 
 
+def _node_sets(block: pa.Table, length: int) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """The nodes among a block's rows, and for each the set of the text that has its ``key``."""
+    nodes, texts = (block.select(["key", name]).drop_null() for name in ("node", "text"))
+    own_texts = texts["text"].take(pc.index_in(nodes["key"], texts["key"].combine_chunks()))
+    return nodes["node"], shingle_sets(own_texts.combine_chunks(), length)
+
+
 def _look_up_counts(tags: np.ndarray, totals: pa.Table) -> np.ndarray:
     found = pc.index_in(tags.ravel(), pa.array(unpack_all(totals["tags"]))).fill_null(-1)
     return np.append(unpack_all(totals["counts"]), 1)[np.asarray(found)].reshape(tags.shape)
