@@ -106,7 +106,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    placed = sharding.assign_shards(described, SHARDS)
+    placed = sharding.assign_shards(stage(described), SHARDS)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
