@@ -8,19 +8,34 @@ from hypothesis import strategies as st
 from tests.llm.support import smallest_reachable, table, words
 from tests.support import tuples
 from wordtrail.llm.components import connected_components
-from wordtrail.llm.kernels.parcels import pack, pack_strings, unpack, unpack_strings
+from wordtrail.llm.kernels.parcels import FAN_OUT, Route, pack, unpack
 from wordtrail.llm.kernels.words import find_words, hash_words
 from wordtrail.llm.staging import FREE_SHUFFLE_FILES, stage
 
+LONGS = st.integers(-(2**63), 2**63 - 1)
 quick = settings(deadline=None, database=None)
 
 
 @quick
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.text()))
-def test_parcels_round_trip(numbers, strings):
+@given(st.lists(LONGS))
+def test_packed_numbers_come_back(numbers):
     for values in (numbers, sorted(numbers)):
         assert unpack(pack(np.array(values, np.int64))).tolist() == values
-    assert unpack_strings(pack_strings(pa.array(strings, pa.string()))).to_pylist() == strings
+
+
+@quick
+@given(st.lists(st.tuples(st.integers(0, 2), LONGS, st.text(), st.lists(st.integers(-9, 9)))))
+def test_parcels_hold_the_rows_that_were_sent(rows):
+    route = Route(3, number="int64", text="string", ids=pa.list_(pa.int32()))
+    sent = pa.Table.from_pylist([dict(zip(route.schema.names, row)) for row in rows], route.schema)
+    assert route.receive(route.send(0, sent)["parcel"]) == sent.sort_by("to")
+
+
+def test_parcels_stay_large_among_millions_of_destinations():
+    route = Route(12_000_000)
+    parcels = route.send(7, {"to": np.random.default_rng(0).integers(0, 12_000_000, 1_000_000)})
+    assert len(route.widths) == 2 and len(parcels) <= FAN_OUT
+    assert np.median(parcels["size"]) > 200 and np.max(parcels["address"]) < route.addresses
 
 
 @quick

@@ -58,7 +58,7 @@ def grouped(spark, texts: dict[int, str | None], likeness: Likeness) -> list[tup
         Likeness(2, 1.0),
     ],
 )
-def test_matches_brute_force_around_the_threshold(spark, likeness):
+def test_matches_brute_force_around_the_threshold(spark, long_routes, likeness):
     rng = random.Random(likeness.shingle_words)
     boilerplate = prose(rng, 60)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Ärger IM Haus", "Ärger im haus", "ärger im haus"]

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import physical_plan, records, tuples
 from wordtrail.llm.kernels.chunks import PieceModel, assemble_ids, index_blocks, segment_shard
-from wordtrail.llm.kernels.parcels import pack_strings
+from wordtrail.llm.kernels.parcels import Route
 from wordtrail.llm.pieces import DEFAULT_MODEL, PieceCodec
 from wordtrail.llm.queries import piece_round_trip
 
@@ -34,10 +34,12 @@ def codec(spark):
     return PieceCodec(spark)
 
 
-@pytest.mark.parametrize("block_bytes", [2000, 2**24])
-def test_ids_and_decoded_texts_equal_the_librarys(spark, codec, library, block_bytes):
+@pytest.mark.parametrize("block_bytes, long_text", [(2000, 1000), (2**24, 250_000)])
+def test_ids_and_decoded_texts_equal_the_librarys(
+    spark, long_routes, codec, library, block_bytes, long_text
+):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, prose(rng, 250_000)]
+    texts = [*ODD_TEXTS, prose(rng, long_text)]
     texts += ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 12))) for _ in range(1500)]
     docs = documents(spark, enumerate(texts))
     encoded = codec.encode(docs, with_decoded=True, block_bytes=block_bytes)
@@ -52,11 +54,8 @@ def test_each_distinct_chunk_is_segmented_once(proto, monkeypatch):
     model, segmented = PieceModel(proto), []
     segment = model.segment
     monkeypatch.setattr(model, "segment", lambda new: segmented.extend(new) or segment(new))
-    batches = [
-        pa.record_batch({"block": [1], "places": [b""], "chunks": [pack_strings(pa.array(chunks))]})
-        for chunks in (["▁a", "▁b"], ["▁b", "▁c"], ["▁a"])
-    ]
-    assert len(list(segment_shard(iter(batches), model))) == 3
+    requests = (pa.table({"chunk": chunks}) for chunks in (["▁a", "▁b"], ["▁b", "▁c"], ["▁a"]))
+    assert len(list(segment_shard(requests, model))) == 3
     assert [chunk.as_py() for chunk in segmented] == ["▁a", "▁b", "▁c"]
 
 
@@ -69,9 +68,9 @@ def test_texts_are_cut_into_chunks_only_once(spark, codec):
 def test_a_block_formed_anew_after_a_failure_needs_no_answers(proto, library):
     model, docs = PieceModel(proto), pa.record_batch({"doc_id": [1], "text": ["lost and found"]})
     (block,) = index_blocks([docs], model, block_bytes=1000)
-    answer = pa.struct(dict.fromkeys(["places", "counts", "ids"], pa.binary()))
-    unanswered = block.append_column("answers", pa.array([[]], pa.list_(answer)))
-    ((_, ids),) = assemble_ids([unanswered], model, begin_and_end=True)
+    unanswered = block.append_column("answers", pa.array([[]]))
+    way_back = Route(1, block="int64", place="int64")
+    ((_, ids),) = assemble_ids([unanswered], model, way_back, begin_and_end=True)
     assert ids.to_pylist() == [library.encode("lost and found")]
 
 

@@ -24,7 +24,7 @@ def kept_words(texts: dict[int, str | None], window: int) -> dict[int, list[str]
 
 
 @pytest.mark.parametrize("window, block_bytes", [(1, 2**20), (3, 500), (20, 4000), (20, 2**23)])
-def test_matches_brute_force_whatever_the_block_size(spark, window, block_bytes):
+def test_matches_brute_force_whatever_the_block_size(spark, long_routes, window, block_bytes):
     rng = random.Random(window)
     passages = [prose(rng, size) for size in (19, 20, 21, 60)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "la " * 300, "tick tock " * 100]

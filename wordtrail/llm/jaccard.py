@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from wordtrail.llm.columns import unused_name
 from wordtrail.llm.components import connected_components, with_root
 from wordtrail.llm.kernels import shingles
-from wordtrail.llm.staging import attach, share_count, stage, task_per
+from wordtrail.llm.kernels.parcels import Route
+from wordtrail.llm.shares import PARCELS, by_address, deliver, share_count
+from wordtrail.llm.staging import attach, stage
 
-BLOCK_ROW = "block", "key", "node", "text"
-TALLY = "shard int, block int, tags binary, counts binary"
 CANDIDATE = (
     "node long, n_shingles long, typicality double, shingles binary, sketch array<long>, "
     "signatures array<long>"
@@ -109,10 +109,9 @@ def _find_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     described = docs.withColumns(_identity() | {"set": describe("text")})
     described = described.groupBy(*_identity(), "set.n_shingles", "set.fingerprint")
     members = stage(described.agg(F.count("*").alias("n_rows")))
-    first = F.min(F.struct(_precedence().alias("keeper"), "n_rows")).alias("first")
+    first = F.min(_precedence()).alias("keeper")
     sets = members.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(first)
-    node = F.monotonically_increasing_id().alias("node")
-    nodes = stage(sets.select(node, "fingerprint", "n_shingles", "first.*"))
+    nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
     texts = docs.distinct() if _has_repeated_rows(members) else docs
     blocks = share_count(members, F.col("n_shingles") + 1, likeness.block_shingles)
@@ -130,23 +129,28 @@ def _candidates(docs: DataFrame, nodes: DataFrame, blocks: int, likeness: Likene
     One shuffle deals the texts into blocks, and each node to the block of its first document. A
     block counts its own signatures before it sends them on, so a common one is no hot key.
     """
-    settings = likeness.shingle_words, likeness.ratio, blocks
+    length, threshold = likeness.shingle_words, likeness.ratio
+    to_shards = Route(blocks, block="int64", tag="int64", count="int64")
+    to_blocks = Route(blocks, tag="int64", count="int64")
 
     def tally(block: pa.Table) -> pa.Table:
-        return shingles.tally_block(block, *settings)
+        return shingles.tally_block(block, length, threshold, to_shards)
 
-    def pick(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return shingles.pick_signatures(block, totals, *settings)
+    def total(shard: pa.Table) -> pa.Table:
+        return shingles.total_tallies(shard, to_shards, to_blocks)
 
-    place = F.xxhash64(F.lit(1), "doc_id", "content")
-    block, key = F.pmod(place, blocks).cast("int"), F.xxhash64("doc_id", "content")
+    def pick(block: pa.Table, replies: pa.Table) -> pa.Table:
+        totals = to_blocks.receive(replies["parcel"])
+        return shingles.pick_signatures(block, totals, length, threshold, blocks)
+
+    address = F.pmod(F.xxhash64(F.lit(1), "doc_id", "content"), blocks).cast("int").alias("address")
+    key = F.xxhash64("doc_id", "content").alias("key")
     rows = docs.withColumns(_identity()).unionByName(
         nodes.select("node", "keeper.doc_id", "keeper.content"), allowMissingColumns=True
     )
-    by_block = task_per("block", blocks, rows.select(block, key, "node", "text").toDF(*BLOCK_ROW))
-    tallies = by_block.applyInArrow(tally, TALLY)
-    totals = task_per("shard", blocks, tallies).applyInArrow(shingles.total_tallies, TALLY)
-    return stage(by_block.cogroup(task_per("block", blocks, totals)).applyInArrow(pick, CANDIDATE))
+    by_block = by_address(rows.select(address, key, "node", "text"), to_blocks)
+    totals = deliver(by_block.applyInArrow(tally, PARCELS), to_shards).applyInArrow(total, PARCELS)
+    return stage(by_block.cogroup(deliver(totals, to_blocks)).applyInArrow(pick, CANDIDATE))
 
 
 def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:

@@ -11,14 +11,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from wordtrail.kernels.arrays import runs_by_size, text_runs, to_lists
-from wordtrail.llm.kernels.parcels import (
-    pack,
-    pack_strings,
-    rows_by,
-    unpack,
-    unpack_all,
-    unpack_strings,
-)
+from wordtrail.llm.kernels.parcels import Route, pack, pack_column, unpack, unpack_column
 from wordtrail.llm.kernels.words import Words, hash_words, strings_of, text_blocks, text_bytes
 
 MARK = "▁"
@@ -26,8 +19,7 @@ MARK = "▁"
 # the leading mark and the folding of white space.
 NO_NORMALIZATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 RUN_CHUNKS = 2**17
-
-REQUEST = pa.schema({"shard": "int32", "block": "binary", "places": "binary", "chunks": "binary"})
+FOLD_CHUNKS = 2**18
 
 
 class PieceModel:
@@ -98,11 +90,12 @@ def index_blocks(
         codes = np.asarray(coded.indices)
         order = np.asarray(pc.sort_indices(coded.dictionary), np.int64)
         order = order[np.argsort(-np.bincount(codes)[order], kind="stable")]
-        distinct = pack_strings(coded.dictionary.take(order))
+        distinct = pack_column(coded.dictionary.take(order))
         doc_ids = pa.concat_arrays([run["doc_id"] for run in block])
+        name = blake2b(b"".join([*distinct, str(doc_ids[0]).encode()]), digest_size=8).digest()
         yield pa.record_batch(
             {
-                "block": [blake2b(distinct + str(doc_ids[0]).encode(), digest_size=16).digest()],
+                "block": [int.from_bytes(name, signed=True)],
                 "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
                 "counts": [pack(np.concatenate(counts))],
                 "places": [pack(np.argsort(order).astype(np.int32)[codes])],
@@ -111,52 +104,43 @@ def index_blocks(
         )
 
 
-def deal_chunks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct chunks and their places, as one parcel per shard."""
+def deal_chunks(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
+    """Send each block's distinct chunks, with their places, to the shards that segment them."""
     for block in _rows(batches):
-        chunks = unpack_strings(block["chunks"].as_py())
+        name, chunks = block["block"].as_py(), _distinct_chunks(block)
         data, bounds = text_bytes(chunks)
         hashes = hash_words(Words(data, bounds, bounds[:-1], bounds[1:], np.ones(len(chunks))))
-        parcels = [
-            {
-                "shard": shard,
-                "block": block["block"].as_py(),
-                "places": pack(places),
-                "chunks": pack_strings(chunks.take(places)),
-            }
-            for shard, places in rows_by(hashes % shards)
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, REQUEST)
+        origin = {"block": np.full(len(chunks), name), "place": np.arange(len(chunks))}
+        yield route.send(name, {"to": hashes % route.destinations, "chunk": chunks, **origin})
 
 
-def segment_shard(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    """Answer each parcel from the shard's table, in which every chunk is segmented only once."""
+def segment_shard(requests: Iterator[pa.Table], model: PieceModel) -> Iterator[pa.Table]:
+    """Add the ``ids`` of each ``chunk`` from the shard's table, which segments each only once."""
     known = pa.array([], pa.string())
     table = model.segment(known)
-    for parcels in (batch[run] for batch in batches for run in text_runs(batch["chunks"])):
-        asked = [unpack_strings(cell.as_py()) for cell in parcels["chunks"]]
-        coded = pa.concat_arrays([known, *asked]).dictionary_encode()
+    for asked in requests:
+        coded = pa.concat_arrays([known, *asked["chunk"].chunks]).dictionary_encode()
         table = pa.concat_arrays([table, model.segment(coded.dictionary[len(known) :])])
-        ends = np.cumsum([len(known), *map(len, asked)])
-        answers = [table.take(coded.indices[start:end]) for start, end in zip(ends, ends[1:])]
+        yield asked.append_column("ids", table.take(coded.indices[len(known) :]))
         known = coded.dictionary
-        yield pa.record_batch(
-            {
-                "block": parcels["block"],
-                "places": parcels["places"],
-                "counts": [pack(pc.list_value_length(ids)) for ids in answers],
-                "ids": [pack(ids.flatten()) for ids in answers],
-            }
-        )
+
+
+def answer_blocks(
+    parcels: Iterator[pa.RecordBatch], model: PieceModel, route: Route, way_back: Route
+) -> Iterator[pa.RecordBatch]:
+    """Send the ids of a shard's chunks back to the blocks that asked."""
+    for answers in segment_shard(route.receive_in_parts(parcels, FOLD_CHUNKS), model):
+        homes = np.asarray(answers["block"]) % way_back.destinations
+        yield way_back.send(answers["to"][0].as_py(), answers.set_column(0, "to", [homes]))
 
 
 def assemble_ids(
-    batches: Iterator[pa.RecordBatch], model: PieceModel, begin_and_end: bool
+    batches: Iterator[pa.RecordBatch], model: PieceModel, way_back: Route, begin_and_end: bool
 ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """Short runs of documents, and for each document the ids that stand at its places."""
     marks = [model.begin, model.end] if begin_and_end else []
     for block in _rows(batches):
-        table = _ids_by_place(block, model)
+        table = _ids_by_place(block, way_back.receive(block["answers"].values), model)
         counts, places = unpack(block["counts"].as_py()), unpack(block["places"].as_py())
         bounds = np.append(0, np.cumsum(counts))
         for docs in runs_by_size(counts, RUN_CHUNKS):
@@ -174,14 +158,18 @@ def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
     return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
 
 
-def _ids_by_place(block: pa.StructScalar, model: PieceModel) -> pa.ListArray:
-    places, counts, ids = map(unpack_all, block["answers"].values.flatten())
-    answered, first = np.unique(places, return_index=True)
-    chunks = unpack_strings(block["chunks"].as_py())
+def _ids_by_place(block: pa.StructScalar, answers: pa.Table, model: PieceModel) -> pa.ListArray:
+    chunks = _distinct_chunks(block)
+    own = answers.filter(pc.equal(answers["block"], block["block"]))
+    answered, first = np.unique(own["place"], return_index=True)
     if len(answered) < len(chunks):
         # Rows that are read again after the loss of an executor may form other blocks than before.
         return model.segment(chunks)
-    return to_lists(pa.array(ids, pa.int32()), counts).take(first)
+    return own["ids"].combine_chunks().take(first)
+
+
+def _distinct_chunks(block: pa.StructScalar) -> pa.StringArray:
+    return unpack_column(iter(block["chunks"].as_py()), pa.string())
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

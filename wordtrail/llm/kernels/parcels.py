@@ -1,27 +1,85 @@
 """Packing the many small values that one task sends to another into a single row.
 
 A shuffled Spark row costs tens of bytes, several times a word's share of the text. A *parcel*
-holds all the values that a block has for one destination, column by column and compressed.
+holds all the values that a task has for one address, column by column and compressed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+from wordtrail.kernels.arrays import runs_by_size, to_lists
 from wordtrail.llm.kernels.words import strings_of, text_bytes
 
 LEVEL = 1
-
-
-def pack(numbers: np.ndarray) -> bytes:
+FAN_OUT = 4096
+PARCELS = pa.schema({"address": pa.int32(), "size": pa.int64(), "parcel": pa.list_(pa.binary())})
+
+
+class Route:
+    """How rows of the given columns travel to destinations that are numbered from 0.
+
+    Among millions of destinations, a task would have a single row for each, and nothing to pack.
+    So no task addresses more than ``FAN_OUT``. Beyond that, rows first go to the tasks in charge of
+    a range of destinations, which pack them anew: two hops reach 16 million.
+    """
+
+    def __init__(self, destinations: int, **columns: pa.DataType | str) -> None:
+        self.schema = pa.schema({"to": "int64"} | columns)
+        self.destinations = destinations
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= destinations)
+        ranges = next(ranges for ranges in count(1) if ranges**hops >= destinations)
+        self.widths = [ranges**hop for hop in reversed(range(hops))]
+        self.addresses = ranges**hops
+
+    def send(self, sender: int, rows: Mapping | pa.Table, hop: int = 0) -> pa.RecordBatch:
+        """Parcels of rows, each on its way to the destination in its column ``to``.
+
+        Senders share out the tasks of a range by their numbers, which a retry must not change.
+        """
+        columns, width = [rows[name] for name in self.schema.names], self.widths[hop]
+        ranges = (np.asarray(rows["to"]) // width).astype(np.min_scalar_type(self.addresses))
+        order = np.argsort(ranges, kind="stable")
+        table = pa.table(columns, schema=self.schema).take(order)
+        columns = [column.combine_chunks() for column in table.columns]
+        starts = np.flatnonzero(np.diff(ranges[order], prepend=-1)).tolist()
+        parcels = [
+            {
+                "address": int(ranges[order[start]]) * width + sender % width,
+                "size": end - start,
+                "parcel": [blob for column in columns for blob in pack_column(column[start:end])],
+            }
+            for start, end in zip(starts, [*starts[1:], len(order)])
+        ]
+        return pa.RecordBatch.from_pylist(parcels, PARCELS)
+
+    def receive(self, parcels: Iterable[pa.ListScalar]) -> pa.Table:
+        """The rows of some parcels."""
+        batches = []
+        for parcel in parcels:
+            blobs = iter(parcel.as_py())
+            columns = [unpack_column(blobs, field.type) for field in self.schema]
+            batches.append(pa.record_batch(columns, schema=self.schema))
+        return pa.Table.from_batches(batches, self.schema).combine_chunks()
+
+    def receive_in_parts(self, batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+        """The rows of any number of parcels, about ``rows`` at a time."""
+        for batch in batches:
+            for run in runs_by_size(np.asarray(batch["size"]), rows):
+                yield self.receive(batch["parcel"][run])
+
+
+def pack(numbers: np.ndarray | pa.Array) -> bytes:
     """Integers as compressed byte planes. Ascending ones are stored as their gaps."""
     numbers = np.asarray(numbers).astype("<i8")
     ascending = bool((numbers[1:] >= numbers[:-1]).all())
-    stored = (np.diff(numbers, prepend=0) if ascending else numbers).view("<u8")
-    width = (int(stored.max(initial=1)).bit_length() + 7) // 8
-    planes = stored.view(np.uint8).reshape(-1, 8)[:, :width].T
+    if ascending:
+        numbers[1:] -= numbers[:-1]
+    width = (int(numbers.view("<u8").max(initial=1)).bit_length() + 7) // 8
+    planes = numbers.view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([ascending, width]) + zstandard.compress(planes.tobytes(), LEVEL)
 
 
@@ -35,29 +93,21 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(numbers) if ascending else numbers
 
 
-def unpack_all(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The integers of a column of parcels, end to end."""
-    return np.concatenate([np.empty(0, np.int64), *(unpack(cell.as_py()) for cell in column)])
-
-
-def pack_strings(strings: pa.Array) -> bytes:
-    """Strings as their packed offsets and their compressed bytes."""
-    data, bounds = text_bytes(strings)
-    offsets = pack(bounds)
-    return len(offsets).to_bytes(4) + offsets + zstandard.compress(data.tobytes(), LEVEL)
-
-
-def unpack_strings(packed: bytes) -> pa.StringArray:
-    """The inverse of :func:`pack_strings`."""
-    middle = 4 + int.from_bytes(packed[:4])
-    data = np.frombuffer(zstandard.decompress(packed[middle:]), np.uint8)
-    return strings_of(data, unpack(packed[4:middle]))
-
-
-def rows_by(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each destination, numbered from 0, with the places that have it in ascending order."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(narrow[order])) + 1):
-        if len(rows):
-            yield int(narrow[rows[0]]), rows
+def pack_column(column: pa.Array) -> list[bytes]:
+    """A column of integers, strings or integer lists, without nulls, as one or two blobs."""
+    if pa.types.is_string(column.type):
+        data, bounds = text_bytes(column)
+        return [pack(bounds), zstandard.compress(data.tobytes(), LEVEL)]
+    if pa.types.is_list(column.type):
+        return [pack(column.value_lengths()), pack(column.flatten())]
+    return [pack(column)]
+
+
+def unpack_column(blobs: Iterator[bytes], kind: pa.DataType) -> pa.Array:
+    """The inverse of :func:`pack_column`, which takes only the blobs that it needs."""
+    numbers = unpack(next(blobs))
+    if pa.types.is_string(kind):
+        return strings_of(np.frombuffer(zstandard.decompress(next(blobs)), np.uint8), numbers)
+    if pa.types.is_list(kind):
+        return to_lists(unpack_column(blobs, kind.value_type), numbers)
+    return pa.array(numbers, kind)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordtrail.kernels.arrays import expand_ranges, text_runs, to_lists
-from wordtrail.llm.kernels.parcels import pack, rows_by, unpack, unpack_all
+from wordtrail.llm.kernels.parcels import Route
 from wordtrail.llm.kernels.words import find_words, hash_windows, hash_words, scramble
 
 CELLS = 3
@@ -18,8 +18,6 @@ CELLS = 3
 PARTS_PER_DIFFERENCE = 0.7
 SKETCH_WORDS = 16
 
-TALLY = pa.schema({"shard": "int32", "block": "int32", "tags": "binary", "counts": "binary"})
-
 
 class Signatures(NamedTuple):
     """The signatures of some sets. Set ``i`` has entries ``2i`` and ``2i + 1``, for two bands."""
@@ -91,27 +89,21 @@ def sign(sets: list[np.ndarray], threshold: Fraction) -> Signatures:
     return Signatures(values, entries, most_differences(sizes + partner_sizes))
 
 
-def tally_block(texts: pa.Table, length: int, threshold: Fraction, shards: int) -> pa.Table:
-    """How often a block has each of its signatures, as one parcel per shard."""
-    _, sets = _node_sets(texts, length)
-    tags, counts = np.unique(sign(sets, threshold).tags(shards), return_counts=True)
-    block = texts["block"][0].as_py()
-    parcels = [
-        {"shard": shard, "block": block, "tags": pack(tags[rows]), "counts": pack(counts[rows])}
-        for shard, rows in rows_by(tags >> 32)
-    ]
-    return pa.Table.from_pylist(parcels, TALLY)
+def tally_block(texts: pa.Table, length: int, threshold: Fraction, route: Route) -> pa.Table:
+    """Tell the shards how often a block has each of their signatures."""
+    block, (_, sets) = texts["address"][0].as_py(), _node_sets(texts, length)
+    tags, counts = np.unique(sign(sets, threshold).tags(route.destinations), return_counts=True)
+    tallies = {"to": tags >> 32, "block": np.full(len(tags), block), "tag": tags, "count": counts}
+    return pa.table(route.send(block, tallies))
 
 
-def total_tallies(parcels: pa.Table) -> pa.Table:
-    """A shard's parcels with counts over all blocks, less the signatures that occur only once."""
-    asked = [unpack(cell.as_py()) for cell in parcels["tags"]]
-    _, which = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(which, unpack_all(parcels["counts"]))[which]
-    counts = np.split(totals, np.cumsum([len(tags) for tags in asked])[:-1])
-    shared_tags = [pack(tags[totals > 1]) for tags, totals in zip(asked, counts)]
-    shared_counts = [pack(totals[totals > 1]) for totals in counts]
-    return pa.table([parcels["shard"], parcels["block"], shared_tags, shared_counts], schema=TALLY)
+def total_tallies(parcels: pa.Table, route: Route, way_back: Route) -> pa.Table:
+    """Tell the blocks the totals of a shard's signatures, less those that occur only once."""
+    tallies = route.receive(parcels["parcel"])
+    _, which = np.unique(tallies["tag"], return_inverse=True)
+    totals = np.bincount(which, tallies["count"]).astype(np.int64)[which]
+    replies = pa.table({"to": tallies["block"], "tag": tallies["tag"], "count": totals})
+    return pa.table(way_back.send(parcels["address"][0].as_py(), replies.filter(totals > 1)))
 
 
 def pick_signatures(
@@ -171,8 +163,8 @@ def _node_sets(block: pa.Table, length: int) -> tuple[pa.ChunkedArray, list[np.n
 
 
 def _look_up_counts(tags: np.ndarray, totals: pa.Table) -> np.ndarray:
-    found = pc.index_in(tags.ravel(), pa.array(unpack_all(totals["tags"]))).fill_null(-1)
-    return np.append(unpack_all(totals["counts"]), 1)[np.asarray(found)].reshape(tags.shape)
+    found = pc.index_in(tags.ravel(), totals["tag"].combine_chunks()).fill_null(-1)
+    return np.append(totals["count"], 1)[np.asarray(found)].reshape(tags.shape)
 
 
 def _rarest_shared(signatures: Signatures, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordtrail.kernels.arrays import expand_ranges, text_runs, to_lists
-from wordtrail.llm.kernels.parcels import pack, rows_by, unpack_all
+from wordtrail.llm.kernels.parcels import Route
 from wordtrail.llm.kernels.words import (
     MIX_2,
     find_words,
@@ -21,47 +21,49 @@ from wordtrail.llm.kernels.words import (
     text_blocks,
 )
 
-COLUMNS = ("hashes", "doc_ids", "starts")
+COLUMNS = ("hash", "doc_id", "start")
 # Stands for the hash of a window that its own block has already found to be a repeat.
 KNOWN_REPEAT = 0
-FOLD_BYTES = 16 * 2**20
+FOLD_WINDOWS = 2**21
 
 
 def deal_windows(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], length: int, block_bytes: int, by_hash: Route
 ) -> Iterator[pa.RecordBatch]:
-    """One parcel of windows per block and bucket. A block sends each hash only once."""
+    """Send each block's windows to their buckets. A block sends each hash only once."""
+    buckets = by_hash.destinations
     for block in text_blocks(batches, block_bytes):
         hashed = np.hstack([_hash_run(run, length, buckets) for run in block])
-        windows, bucket = hashed[:3], hashed[3]
-        first, later = _first_and_later(windows)
-        windows[0, later] = KNOWN_REPEAT
-        bucket[later] = scramble(windows[1, later]) % buckets
-        sent = np.flatnonzero(first | later)
-        yield _parcels(bucket[sent], windows[:, sent])
+        first, later = _first_and_later(hashed[:3])
+        hashed[0, later], hashed[3, later] = KNOWN_REPEAT, scramble(hashed[1, later]) % buckets
+        sender = int(scramble(np.asarray(block[0]["doc_id"]))[0])
+        yield by_hash.send(sender, dict(zip((*COLUMNS, "to"), hashed.compress(first | later, 1))))
 
 
-def find_repeats(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a bucket that also occur earlier, dealt into new buckets by document.
+def find_repeats(
+    bucket: int, batches: Iterator[pa.RecordBatch], by_hash: Route, by_document: Route
+) -> Iterator[pa.RecordBatch]:
+    """Send the windows of a bucket that also occur earlier on to the buckets of their documents.
 
     Only the earliest window of each hash is held between parcels, however often one recurs.
     """
     earliest = np.empty((3, 0), np.int64)
-    for batch in batches:
-        for run in text_runs(batch["hashes"], FOLD_BYTES):
-            arrived = np.stack([unpack_all(batch[name][run]) for name in COLUMNS])
-            known = arrived[0] == KNOWN_REPEAT
-            windows = np.hstack([earliest, arrived[:, ~known]])
-            first, later = _first_and_later(windows)
-            earliest = windows[:, first]
-            repeats = np.hstack([arrived[1:, known], windows[1:, later]])
-            yield _parcels(scramble(repeats[0]) % buckets, repeats)
-
-
-def merge_repeats(parcels: pa.Table, length: int) -> pa.Table:
+    for part in by_hash.receive_in_parts(batches, FOLD_WINDOWS):
+        arrived = np.stack([part[name] for name in COLUMNS])
+        known = arrived[0] == KNOWN_REPEAT
+        windows = np.hstack([earliest, arrived.compress(~known, 1)])
+        first, later = _first_and_later(windows)
+        earliest = windows.compress(first, 1)
+        _, doc_ids, starts = np.hstack([arrived.compress(known, 1), windows.compress(later, 1)])
+        to = scramble(doc_ids) % by_document.destinations
+        yield by_document.send(bucket, {"to": to, "doc_id": doc_ids, "start": starts})
+
+
+def merge_repeats(repeats: pa.Table, length: int) -> pa.Table:
     """Per document, the spans that its repeated windows cover. Windows that touch are joined."""
-    repeats = np.stack([unpack_all(parcels[name]) for name in COLUMNS[1:]])
-    doc_ids, starts = repeats[:, np.lexsort(repeats[::-1])]
+    doc_ids, starts = (np.asarray(repeats[name]) for name in ("doc_id", "start"))
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order], starts[order]
     is_gap = (np.diff(doc_ids) != 0) | (np.diff(starts) > length)
     opens, closes = np.append(True, is_gap), np.append(is_gap, True)
     spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + length], ["start", "end"])
@@ -74,17 +76,6 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_run(texts[run], spans[run]) for run in text_runs(texts)])
 
 
-def _parcels(buckets: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    """Windows, with or without their row of hashes, packed into one row per bucket."""
-    names = COLUMNS[-len(windows) :]
-    schema = pa.schema({"bucket": "int32"} | dict.fromkeys(names, "binary"))
-    parcels = [
-        {"bucket": bucket} | dict(zip(names, map(pack, windows[:, rows])))
-        for bucket, rows in rows_by(buckets)
-    ]
-    return pa.RecordBatch.from_pylist(parcels, schema)
-
-
 def _hash_run(docs: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
     """The windows of some texts, with their buckets, from a second hash, as a fourth row."""
     words = find_words(docs["text"])

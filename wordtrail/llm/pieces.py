@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 
 from wordtrail.kernels import broadcast
 from wordtrail.llm.kernels import chunks
-from wordtrail.llm.staging import share_count, task_per
+from wordtrail.llm.kernels.parcels import Route
+from wordtrail.llm.shares import PARCELS, deliver, share_count
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 2**20
 BLOCK_BYTES = 16 * 2**20
-BLOCKS_PER_SHARD = 2
 
-BLOCK = "block binary, doc_ids array<long>, counts binary, places binary, chunks binary"
-REQUEST = "shard int, block binary, places binary, chunks binary"
-ANSWER = "block binary, places binary, counts binary, ids binary"
+BLOCK = "block long, doc_ids array<long>, counts binary, places binary, chunks array<binary>"
 
 
 class PieceCodec:
@@ -64,16 +62,17 @@ class PieceCodec:
         if begin_and_end and not self._has_marks:
             raise ValueError("The model has no begin or no end id.")
         model = self._model
+        blocks, way_back = self._answered_blocks(docs, block_bytes)
 
-        def assemble(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, ids in chunks.assemble_ids(blocks, model.value, begin_and_end):
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, ids in chunks.assemble_ids(batches, model.value, way_back, begin_and_end):
                 encoded = {"doc_id": doc_ids, "ids": chunks.id_bytes(ids) if as_bytes else ids}
                 decoded = {"decoded": model.value.decode(ids)} if with_decoded else {}
                 yield pa.record_batch(encoded | decoded)
 
         columns = ["doc_id long", "ids binary" if as_bytes else "ids array<int>"]
         columns += ["decoded string"] if with_decoded else []
-        return self._answered_blocks(docs, block_bytes).mapInArrow(assemble, ", ".join(columns))
+        return blocks.mapInArrow(assemble, ", ".join(columns))
 
     def decode(self, ids: Column | str) -> Column:
         """The text for an array of ids: empty for no ids, and null for a null array."""
@@ -85,26 +84,26 @@ class PieceCodec:
 
         return decode(ids)
 
-    def _answered_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
-        """The blocks, each with the ids of its distinct chunks as ``answers`` from the shards."""
-        model = self._model
+    def _answered_blocks(self, docs: DataFrame, block_bytes: int) -> tuple[DataFrame, Route]:
+        """The blocks with the shards' ``answers`` to them, and the route by which those came."""
+        model, texts = self._model, docs.select(F.col("doc_id").cast("long"), "text")
+        count = share_count(texts, F.octet_length("text"), block_bytes)
+        to_shards = Route(count // 2 + 1, block="int64", place="int64", chunk="string")
+        # Blocks pick their address by name, and with this many, few have to share one.
+        way_back = Route(2 * count, block="int64", place="int64", ids=pa.list_(pa.int32()))
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return chunks.index_blocks(batches, model.value, block_bytes)
 
-        def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return chunks.segment_shard(batches, model.value)
+        def answer(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return chunks.answer_blocks(parcels, model.value, to_shards, way_back)
 
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
-        shards = share_count(texts, F.octet_length("text"), BLOCKS_PER_SHARD * block_bytes)
+        address = F.pmod("block", way_back.destinations).cast("int")
+        blocks = texts.mapInArrow(index, BLOCK).withColumn("address", address)
         # This one shuffle serves both the requests and the join, so no other copy is written.
-        blocks = texts.mapInArrow(index, BLOCK).repartition("block")
-        requests = blocks.mapInArrow(partial(chunks.deal_chunks, shards=shards), REQUEST)
-        answers = (
-            task_per("shard", shards, requests)
-            .applyInArrow(segment, ANSWER)
-            .groupBy("block")
-            .agg(F.collect_list(F.struct("places", "counts", "ids")).alias("answers"))
-        )
-        joined = blocks.join(answers, "block", "left")
-        return joined.withColumn("answers", F.coalesce("answers", F.array()))
+        blocks = blocks.repartitionById(way_back.addresses, "address")
+        requests = blocks.mapInArrow(partial(chunks.deal_chunks, route=to_shards), PARCELS)
+        replies = deliver(requests, to_shards).applyInArrow(answer, PARCELS)
+        answers = deliver(replies, way_back).agg(F.collect_list("parcel").alias("answers"))
+        joined = blocks.join(answers, "address", "left")
+        return joined.withColumn("answers", F.coalesce("answers", F.array())), way_back

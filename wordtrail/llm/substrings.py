@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from wordtrail.llm.columns import unused_name
 from wordtrail.llm.kernels import windows
-from wordtrail.llm.staging import attach, share_count, task_per
+from wordtrail.llm.kernels.parcels import Route
+from wordtrail.llm.shares import PARCELS, deliver, share_count
+from wordtrail.llm.staging import attach
 
 WINDOW = 20
 BLOCK_BYTES = 8 * 2**20
@@ -37,19 +39,22 @@ def repeated_spans(
         raise ValueError("A window needs at least one word.")
     texts = docs.select("doc_id", "text").dropna()
     buckets = share_count(texts, F.octet_length("text"), block_bytes)
-    deal = partial(windows.deal_windows, length=window, buckets=buckets, block_bytes=block_bytes)
+    by_hash = Route(buckets, hash="int64", doc_id="int64", start="int64")
+    by_document = Route(buckets, doc_id="int64", start="int64")
+    deal = partial(windows.deal_windows, length=window, block_bytes=block_bytes, by_hash=by_hash)
 
-    def find_repeats(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return windows.find_repeats(parcels, buckets)
+    def find_repeats(
+        key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return windows.find_repeats(key[0].as_py(), parcels, by_hash, by_document)
 
     def merge_repeats(parcels: pa.Table) -> pa.Table:
-        return windows.merge_repeats(parcels, window)
+        return windows.merge_repeats(by_document.receive(parcels["parcel"]), window)
 
-    hashed = texts.mapInArrow(deal, "bucket int, hashes binary, doc_ids binary, starts binary")
-    repeats = task_per("bucket", buckets, hashed).applyInArrow(
-        find_repeats, "bucket int, doc_ids binary, starts binary"
-    )
-    return task_per("bucket", buckets, repeats).applyInArrow(
+    # What a block sends depends on its other texts, so a repeated task must form the same blocks.
+    hashed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(deal, PARCELS)
+    repeats = deliver(hashed, by_hash).applyInArrow(find_repeats, PARCELS)
+    return deliver(repeats, by_document).applyInArrow(
         merge_repeats, "doc_id long, spans array<struct<start: long, end: long>>"
     )
 
