@@ -8,7 +8,7 @@ only ever reduced to their minimum, so no task holds all the links of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtrail.llm.staging import stage
+from wordtrail.llm.staging import join_back, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _only_stars(links: DataFrame) -> bool:
 def _skip_to_lower(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = links.join(lowest, "root", "left")
+    moved = join_back(links, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -46,4 +46,4 @@ def _join_roots(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(upper, "lowest").toDF("node", "root").distinct()
+    return join_back(links, lowest, "node").select(upper, "lowest").toDF("node", "root").distinct()

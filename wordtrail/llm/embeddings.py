@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wordtrail.llm.components import connected_components, with_root
 from wordtrail.llm.kernels import grid
-from wordtrail.llm.staging import attach, stage
+from wordtrail.llm.staging import attach, join_back, stage
 from wordtrail.operators.sequences import numbered
 
 FAN_OUT_BITS = 4
@@ -58,7 +58,7 @@ def group_embeddings(
     rooted = with_root(points, connected_components(tiles.select("node", "root")))
     smallest = rooted.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
-    by_point = rooted.join(counts, "node", "left").join(smallest, "root")
+    by_point = join_back(rooted.join(counts, "node", "left"), smallest, "root")
     found = members.join(by_point.select("key", n_links, "component_id"), "key")
 
     component = F.coalesce("component_id", "vec_id")

@@ -26,7 +26,7 @@ from wordtrail.llm.components import connected_components, with_root
 from wordtrail.llm.kernels import shingles
 from wordtrail.llm.kernels.parcels import Route
 from wordtrail.llm.shares import PARCELS, by_address, deliver, share_count
-from wordtrail.llm.staging import attach, stage
+from wordtrail.llm.staging import attach, join_back, stage
 
 CANDIDATE = (
     "node long, n_shingles long, typicality double, shingles binary, sketch array<long>, "
@@ -117,7 +117,7 @@ def _find_groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     blocks = share_count(members, F.col("n_shingles") + 1, likeness.block_shingles)
     rooted = with_root(nodes, _link(_candidates(texts, nodes, blocks, likeness), likeness))
     keepers = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"))
-    by_set = rooted.select("fingerprint", "root").join(keepers, "root")
+    by_set = join_back(rooted.select("fingerprint", "root"), keepers, "root")
     grouped = members.join(by_set, "fingerprint", "left")
     keeper = F.coalesce("keeper", _precedence()).alias("keeper")
     return grouped.select(*_identity(), "n_rows", "n_shingles", keeper)
@@ -189,7 +189,7 @@ def _pairs_still_apart(entries: DataFrame, candidates: DataFrame, likeness: Like
         (F.sum("count") - F.max("count")).alias("others"),
     )
     members = stage(
-        entries.join(contested.where("others > 0"), "signature")
+        join_back(entries, contested.where("others > 0"), "signature")
         .join(candidates.select("node", "n_shingles", "sketch"), "node")
         .drop("leader")
     )
@@ -228,13 +228,13 @@ def _similar(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
     """
     pairs = stage(pairs.toDF("node", "partner").distinct())
     slots = share_count(candidates, F.col("n_shingles"), 4 * likeness.block_shingles)
-    slot = F.pmod(F.xxhash64("partner"), slots).alias("slot")
+    slot = F.pmod(F.xxhash64("partner"), slots).cast("int").alias("slot")
     residents = pairs.select(slot, F.col("partner").alias("node")).distinct()
     visitors = pairs.groupBy(slot, "node").agg(F.collect_list("partner").alias("partners"))
     return (
         visitors.unionByName(residents, allowMissingColumns=True)
         .join(candidates.select("node", "shingles"), "node")
-        .repartition("slot")
+        .repartitionById(slots, "slot")
         .sortWithinPartitions("slot", F.isnotnull("partners"))
         .mapInArrow(
             partial(shingles.keep_similar, threshold=likeness.ratio), "node long, partner long"

@@ -86,8 +86,7 @@ class PieceCodec:
 
     def _answered_blocks(self, docs: DataFrame, block_bytes: int) -> tuple[DataFrame, Route]:
         """The blocks with the shards' ``answers`` to them, and the route by which those came."""
-        model, texts = self._model, docs.select(F.col("doc_id").cast("long"), "text")
-        count = share_count(texts, F.octet_length("text"), block_bytes)
+        model, count = self._model, share_count(docs, F.octet_length("text"), block_bytes)
         to_shards = Route(count // 2 + 1, block="int64", place="int64", chunk="string")
         # Blocks pick their address by name, and with this many, few have to share one.
         way_back = Route(2 * count, block="int64", place="int64", ids=pa.list_(pa.int32()))
@@ -98,6 +97,7 @@ class PieceCodec:
         def answer(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return chunks.answer_blocks(parcels, model.value, to_shards, way_back)
 
+        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         address = F.pmod("block", way_back.destinations).cast("int")
         blocks = texts.mapInArrow(index, BLOCK).withColumn("address", address)
         # This one shuffle serves both the requests and the join, so no other copy is written.

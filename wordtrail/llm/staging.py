@@ -37,3 +37,12 @@ def attach(rows: DataFrame, facts: DataFrame, hint: str | None = None, **keys: C
     staged = stage(facts).select(F.struct(*keys).alias(key), F.struct(*values).alias(found))
     joined = keyed.join(staged.hint(hint) if hint else staged, key, "left").drop(key)
     return joined.withColumns({name: F.col(found)[name] for name in values}).drop(found)
+
+
+def join_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their key, which may hold a large share of them.
+
+    Spark splits a hot key over tasks only if both sides are shuffled for the join itself, so the
+    aggregate must not arrive partitioned by it.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wordtrail.llm.columns import or_empty
 from wordtrail.llm.kernels import bundles
-from wordtrail.llm.staging import attach, stage
+from wordtrail.llm.staging import attach, join_back, stage
 from wordtrail.sources.folders import Folder
 
 
@@ -97,5 +97,5 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     groups = digests.groupBy("content").agg(
         F.max("page_id").alias("revisits"), F.count("*").alias("pages")
     )
-    copies = digests.join(groups.where("pages > 1").drop("pages"), "content")
+    copies = join_back(digests, groups.where("pages > 1").drop("pages"), "content")
     return copies.where(~F.col("page_id").eqNullSafe(F.col("revisits")))
