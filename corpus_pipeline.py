@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept and the data folder. Its
 output is written to the shared folder and read back, so a lost executor costs one stage's tasks at
-most. All stages but the last return the columns that they were given.
+most. Every stage reads whole texts and gives no rows for an empty table. All but the last return
+the columns that they were given, whatever the names of any extra ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from wordtrail.sources.data_folder import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that fit none of them.
 
-    Null and empty texts go, having no letters. A document without a label is judged like any other.
+    Null and empty texts go, having no letters. A row with a null label or id is judged like any
+    other, and repeated rows share their fate.
     """
     return language.keep_identified(docs, language.train_languages(docs))
 
@@ -34,13 +36,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every run of 20 or more words that occurred before, and count ``n_chars`` anew.
 
     A document that loses all its words goes. One that loses none, null or empty ones included,
-    keeps its text.
+    keeps its text. A row with a null id is left whole, and a repeated row is no repeat of itself.
     """
     return substrings.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to two times, so that the sources get their shares of the words."""
+    """Take each document zero to two times, so that the sources get their shares of the words.
+
+    Copies keep their id. A null source is a source, a null text has no words, and repeated rows
+    are taken equally often.
+    """
     return mixing.mix_sources(docs, TRAINING_MIX)
 
 

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 
 from tests.llm.support import ODD_TEXTS, assert_extras_kept, documents, prose, with_clashes
 from tests.support import physical_plan, records, tuples
+from wordtrail.llm.__main__ import main
 from wordtrail.llm.license_rules import LicenseRule, RuleBook
 from wordtrail.llm.licenses import scan_licenses
 from wordtrail.llm.queries import license_scan
+from wordtrail.sources.snapshots import Snapshots
 
 # Shortened licence texts. The copyright holder is made up for the test.
 HOLDER = "Copyright (c) 2020 Example Inc. All rights reserved.\n"
@@ -24,7 +26,7 @@ BSD = """# Redistribution and use in source and binary forms, with or without
 BSD_NAME = """# 3. Neither the name of Example Inc. nor the names of its contributors may be
 #    used to endorse or promote products derived from this software without permission.
 """
-BSD_AS_IS = '#\n# THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
+BSD_AS_IS = '#\n# THIS SOFTWARE IS PROVIDED BY US "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES'
 
 STATEMENTS = {
     HOLDER + MIT_GRANT + MIT_NOTICE + MIT_AS_IS: (["MIT"], "permissive"),
@@ -64,7 +66,7 @@ def test_statements_are_recognised_by_their_sentences_in_order(spark):
 
 
 def test_a_book_of_ones_own_is_applied_in_order_and_flags_unknown_sentences(spark):
-    rules = [LicenseRule("Both", "copyleft", "take give"), LicenseRule("Free", "permissive", "take")]
+    rules = LicenseRule("Both", "copyleft", "take give"), LicenseRule("Free", "permissive", "take")
     book = RuleBook("may|must", {"take": "you may copy it", "give": "you must share"}, rules)
     texts = ["You may copy it. You must share!", "You must share. You may copy it.", "My licence."]
     scanned = scan_licenses(documents(spark, enumerate(texts)), book)
@@ -99,3 +101,9 @@ def test_the_query_finds_what_a_plain_search_finds(spark, medium_data):
     result = license_scan(spark, medium_data)
     assert {row["doc_id"]: sorted(row["licenses"]) for row in records(result)} == expected
     assert any(expected.values()) and "Exchange" not in physical_plan(result)
+
+
+def test_the_command_publishes_the_result(spark, small_data, tmp_path):
+    main(["license_scan", "--data", small_data, "--out", str(tmp_path)])
+    published = spark.read.parquet(Snapshots(spark, tmp_path).latest())
+    assert tuples(published) == tuples(license_scan(spark, small_data))

@@ -99,7 +99,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, codec, library):
 
 def test_tables_without_any_text(spark, codec):
     assert tuples(codec.encode(documents(spark, []))) == []
-    assert tuples(codec.encode(documents(spark, [(1, None), (2, "")]))) == [(1, [1, 2]), (2, [1, 2])]
+    blank = documents(spark, [(1, None), (2, "")])
+    assert tuples(codec.encode(blank)) == [(1, [1, 2]), (2, [1, 2])]
     lists = table(spark, "ids array<int>", [(None,), ([],)])
     assert tuples(lists.select(codec.decode("ids"))) == [(None,), ("",)]
 

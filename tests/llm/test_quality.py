@@ -65,7 +65,8 @@ def test_tied_or_one_sided_examples_give_no_rules():
 def test_the_first_rule_that_holds_is_named(spark):
     digits, long = Condition("digit_share", True, 0.5), Condition("words", True, 11)
     texts = [" ".join(map(str, range(12))), " ".join("abcdefghijkl"), " ".join("abcdefghij"), "1"]
-    judged = judge_quality(documents(spark, enumerate(texts)), [Rule((digits, long)), Rule((long,))])
+    rules = [Rule((digits, long)), Rule((long,))]
+    judged = judge_quality(documents(spark, enumerate(texts)), rules)
     assert tuples(judged, "doc_id", "kept", "rule") == [
         (0, False, "digit_share > 0.5 and words > 11"),
         (1, False, "words > 11"),

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_extras_kept, documents, prose, with_clashes, words
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 from wordtrail.llm.queries import substring_dedup
 from wordtrail.llm.substrings import remove_repeats, repeated_spans, without_repeats
 
@@ -71,7 +71,7 @@ def test_only_emptied_documents_are_dropped(spark):
     docs = documents(spark, enumerate(["a b", "a b", "a b c", "", None]))
     docs = with_clashes(docs, "spans", "n_words")
     left = without_repeats(docs, window=2)
-    assert left.dtypes == docs.dtypes
+    assert left.dtypes == docs.dtypes and physical_plan(left).count("cut_spans(") == 1
     assert tuples(left, "doc_id", "text") == [(0, "a b"), (2, "c"), (3, ""), (4, None)]
 
 

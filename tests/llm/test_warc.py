@@ -84,7 +84,7 @@ def test_one_record_is_read_without_the_other_frames(write, pages, tmp_path):
 
 
 def test_small_payloads_are_not_revisited(write):
-    archive = write([(1, "u", "é"), (2, "u", "é"), (3, "u", "e"), (4, "u", "e")], min_revisit_bytes=2)
+    archive = write([(i, "u", html) for i, html in enumerate("ééee")], min_revisit_bytes=2)
     kinds = [kind for _, kind in tuples(archive.read(), "page_id", "record_type")]
     assert kinds == ["revisit", "response", "response", "response"]
 

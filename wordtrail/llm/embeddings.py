@@ -41,6 +41,7 @@ def group_embeddings(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing
     and is kept. So is a row with a null id, whose component is null. Repeated rows count as one
     vector and get equal results; other rows that share an id are each judged by their own vector.
+    The results replace columns of the same name, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")

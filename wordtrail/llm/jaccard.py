@@ -63,6 +63,8 @@ def group_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame
     A to Z are lower-cased. A text shorter than a shingle is one shingle; a text without words has
     none and links with nothing. Rows that share an id are each judged by their own text. A row
     with a null id links like any other, and its component's id is null only if all ids in it are.
+    Texts are compared whole, a pair exactly on the threshold links, and repeated rows get equal
+    results. Those replace columns of the same name, and an empty table gives no rows.
     """
     groups = _find_groups(docs, likeness)
     found = groups.select(*_identity(), "n_shingles", F.col("keeper.doc_id").alias("component_id"))

@@ -23,8 +23,9 @@ def scan_licenses(docs: DataFrame, book: RuleBook | None = None) -> DataFrame:
     ``licenses`` names each once, in text order. ``sentences`` has the identifiers behind them, and
     ``unknown`` for a sentence that speaks of a licence but is not in the book. Case, punctuation,
     line wrapping and comment marks do not matter. A text without a statement, such as a null or
-    empty one, gets empty lists and null terms. Only ``text`` is read, so repeated rows get equal
-    results. Nothing is shuffled.
+    empty one, gets empty lists and null terms. Only ``text`` is read, and all of it, so repeated
+    rows get equal results. Those replace columns of the same name, and an empty table gives no
+    rows. Nothing is shuffled.
     """
     book = book or standard_rule_book()
     strictness = F.create_map(

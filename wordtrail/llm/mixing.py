@@ -44,7 +44,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``copies`` to take.
 
     A null source is a source, and a null id an id. A source without words gets no copies. Ties in
-    size are ordered by a seeded hash. Repeated rows all count, and are taken equally often.
+    size are ordered by a seeded hash. Repeated rows all count, and are taken equally often. A null
+    or empty text has size 0, and a long one is taken whole or not at all. The results replace
+    columns of the same name, and an empty table gives no rows.
     """
     return attach(docs, _draw_copies(docs, recipe), **_identity())
 

@@ -56,8 +56,8 @@ class PieceCodec:
         The ids are an array, or ``as_bytes`` the little-endian 32-bit integers that trainers read.
         ``with_decoded`` adds the text that they decode to, at less cost than :meth:`decode`.
 
-        A null or empty text gets only the begin and end ids. Null ids and repeated rows are
-        carried through as they are.
+        A null or empty text gets only the begin and end ids, and a long one is never cut. Null ids
+        and repeated rows are carried through as they are. An empty table gives no rows.
         """
         if begin_and_end and not self._has_marks:
             raise ValueError("The model has no begin or no end id.")

@@ -49,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ``n_dup_lines``, the lines with a word that equal an earlier line; and ``n_repeat_words``, the
     words in five-word windows that occur more than once. The fixed rules fail a text with fewer
     than ten words, so also a null or empty one, or with over a fifth of its words in repeats. Only
-    ``text`` is read, so repeated rows get equal verdicts. Nothing is shuffled.
+    ``text`` is read, and all of it, so repeated rows get equal verdicts. The results replace
+    columns of the same name, and an empty table gives no rows. Nothing is shuffled.
     """
     name = unused_name(docs, "counts")
     counts = F.col(name)

@@ -70,7 +70,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Row counts differ by at most one between shards, however the input is partitioned. Null ids are
     numbered first, and rows that share an id by a hash of their strings and numbers. Repeated rows
-    and equal texts get places of their own, and are scattered like any others.
+    and equal texts get places of their own, and are scattered like any others. A text counts as
+    one row, be it null, empty or very long. The results replace columns of the same name, and an
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -66,7 +66,9 @@ def remove_repeats(
 
     Both counts refer to the text as it came. The words that stay keep their white space. A null
     text stays null, a text that loses all its words becomes empty, and a row with a null id is
-    left whole. Rows that share an id all lose the spans found in any of them.
+    left whole. Rows that share an id all lose the spans found in any of them. Texts of any length
+    are searched to their end. The results replace columns of the same name, and an empty table
+    gives no rows.
     """
     name = unused_name(docs, "cut")
     results = {field: F.col(name)[field] for field in ("text", "spans", "n_words", "n_removed")}

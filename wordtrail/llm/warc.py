@@ -42,7 +42,8 @@ class WebArchive:
         Rows that agree in id and payload are each written, as one kind and under one record id.
 
         Null html is an empty payload. A null or empty url becomes ``about:blank``, and spaces and
-        control characters in one are percent-encoded. Other columns are ignored.
+        control characters in one are percent-encoded. A page larger than a frame or a bundle makes
+        that one larger. Other columns are ignored, and an empty table gives an empty archive.
         """
         if self._folder.exists("index"):
             raise FileExistsError(f"{self._folder.path} holds an archive already.")
