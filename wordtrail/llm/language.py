@@ -22,6 +22,7 @@ from wordtrail.llm.staging import stage
 
 UNDETERMINED = "und"
 EMPTY_CONTEXT = 1
+GRADES_PER_DOUBLING = 4
 # The first bytes of a text have no context yet, and cost more in any language.
 START_UP_BITS = 64
 
@@ -127,18 +128,19 @@ def _last_bytes(length: Column) -> Column:
 
 
 def _prune(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's single bytes, and its longer grams down to the count that fills its share.
+    """Each language's single bytes, and its longer grams down to the counts that fill its share.
 
     A gram is never more frequent than its shorter ends, so those stay whenever it does.
     """
     languages = nodes.select("lang").distinct().count()
     if 256 * languages > max_nodes:
         raise ValueError(f"{languages} languages do not fit into {max_nodes} nodes.")
-    histogram = nodes.where("length > 1").groupBy("lang", "count").agg(F.count("*").alias("grams"))
-    as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    graded = nodes.withColumn("grade", F.floor(GRADES_PER_DOUBLING * F.log2("count")))
+    histogram = graded.where("length > 1").groupBy("lang", "grade").count()
+    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
     fitting = histogram.withColumn("fits", (as_frequent + 256) * languages <= max_nodes)
-    floors = fitting.where("fits").groupBy("lang").agg(F.min("count").alias("floor"))
-    return nodes.join(F.broadcast(floors), "lang", "left").where("length = 1 or count >= floor")
+    floors = fitting.where("fits").groupBy("lang").agg(F.min("grade").alias("floor"))
+    return graded.join(F.broadcast(floors), "lang", "left").where("length = 1 or grade >= floor")
 
 
 def _prices(nodes: DataFrame) -> DataFrame:
