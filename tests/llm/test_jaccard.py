@@ -108,6 +108,22 @@ def test_near_copies_and_boilerplate_cost_about_one_comparison_each(spark, monke
     assert sum(compared) < 1100
 
 
+def test_texts_from_one_template_are_not_paired_with_each_other(spark, monkeypatch):
+    rng = random.Random(5)
+    template = prose(rng, 100)
+    tails = [" ".join(f"{n}-{place}" for place in range(1 + n % 35)) for n in range(700)]
+    texts = {n: f"{template} {tail}" for n, tail in enumerate(tails)}
+    paired, pairs_still_apart = [], jaccard._pairs_still_apart
+
+    def counting(members, likeness):
+        paired.append(members.count())
+        return pairs_still_apart(members, likeness)
+
+    monkeypatch.setattr(jaccard, "_pairs_still_apart", counting)
+    assert grouped(spark, texts, Likeness()) == brute_force(texts, Likeness())
+    assert paired == [0]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(4)
     opening, ending = prose(rng, 100_000), prose(rng, 100_000)

@@ -9,6 +9,7 @@ Joins*, 2006): two similar sets of one size band are certain to share a signatur
 3. Each remaining node is compared with one typical node that shares a signature with it. That joins
    a group of near copies, however large, at one comparison per member.
 4. Nodes that share a signature but are still apart are compared too, so that no link is missed.
+   Texts made from one template are first ruled out by how many shingles each has to itself.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -29,7 +30,7 @@ from wordtrail.llm.shares import PARCELS, by_address, deliver, share_count
 from wordtrail.llm.staging import attach, join_back, stage
 
 CANDIDATE = (
-    "node long, n_shingles long, typicality double, shingles binary, sketch array<long>, "
+    "node long, n_shingles long, typicality double, shingles array<long>, sketch array<long>, "
     "signatures array<long>"
 )
 
@@ -161,7 +162,8 @@ def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     leaders = entries.groupBy("node").agg(F.max("leader")["node"].alias("partner"))
     to_leaders = leaders.where("node <> partner").select("partner", "node")
     joined = connected_components(_similar(to_leaders, candidates, likeness))
-    apart = _pairs_still_apart(with_root(entries, joined), candidates, likeness)
+    unsettled = _contested(with_root(entries.drop("leader"), joined))
+    apart = _pairs_still_apart(_contested(_within_reach(unsettled, candidates, likeness)), likeness)
     return connected_components(joined.union(_similar(apart, candidates, likeness)))
 
 
@@ -178,23 +180,43 @@ def _distinct_buckets(candidates: DataFrame) -> DataFrame:
     return entries.join(chosen, "signature").select("signature", "node", "leader")
 
 
-def _pairs_still_apart(entries: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs from different components that share a signature and whose sketches are close.
-
-    The largest component of a bucket is never paired with itself, and a large bucket is cut into
-    tiles that go to different tasks.
-    """
+def _contested(entries: DataFrame) -> DataFrame:
+    """The buckets with several components: their ``size``, ``main`` component and ``others``."""
     shares = entries.groupBy("signature", "root").count()
-    contested = shares.groupBy("signature").agg(
+    buckets = shares.groupBy("signature").agg(
         F.max(F.struct("count", "root"))["root"].alias("main"),
         F.sum("count").alias("size"),
         (F.sum("count") - F.max("count")).alias("others"),
     )
-    members = stage(
-        join_back(entries, contested.where("others > 0"), "signature")
-        .join(candidates.select("node", "n_shingles", "sketch"), "node")
-        .drop("leader")
+    return stage(join_back(entries, buckets.where("others > 0"), "signature"))
+
+
+def _within_reach(entries: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The entries whose node may still link within their bucket, with its size and sketch.
+
+    The differences that a pair may have are the sum of two allowances, one for each node's size.
+    Shingles that none of the other nodes has are certain to differ. What they leave of a node's
+    allowance is its ``slack``, and the slacks of a similar pair add up to zero or more.
+    """
+    top, bottom = likeness.ratio.as_integer_ratio()
+    nodes = candidates.join(entries, "node", "left_semi")
+    holders = nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    slack = F.col("n_shingles") * (bottom - top) - F.zeroifnull("count") * (bottom + top)
+    described = nodes.join(unshared.groupBy("node").count(), "node", "left").select(
+        "node", "n_shingles", "sketch", slack.alias("slack")
     )
+    entries = entries.select("signature", "node", "root").join(stage(described), "node")
+    roomiest = entries.groupBy("signature").agg(F.max("slack").alias("most_slack"))
+    return stage(join_back(entries, roomiest, "signature").where("slack + most_slack >= 0"))
+
+
+def _pairs_still_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs from different components of a contested bucket whose sketches are close.
+
+    The largest component of a bucket is never paired with itself, and a large bucket is cut into
+    tiles that go to different tasks.
+    """
 
     def own_tile(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / likeness.tile_nodes))

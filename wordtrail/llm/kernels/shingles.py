@@ -126,7 +126,7 @@ def pick_signatures(
             "node": nodes.take(rows),
             "n_shingles": pa.array([len(sets[row]) for row in rows], pa.int64()),
             "typicality": typicality[rows],
-            "shingles": pa.array([sets[row].tobytes() for row in rows], pa.binary()),
+            "shingles": pa.array([sets[row].view(np.int64) for row in rows], pa.list_(pa.int64())),
             "sketch": pa.array([_sketch(sets[row]) for row in rows], pa.list_(pa.int64())),
             "signatures": to_lists(pa.array(values.view(np.int64)), per_set),
         }
@@ -140,10 +140,10 @@ def keep_similar(
     slot, residents = None, {}
     for batch in batches:
         links = []
-        for row in (r for run in text_runs(batch["shingles"]) for r in batch[run].to_pylist()):
+        for row, stored in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
             if row["slot"] != slot:
                 slot, residents = row["slot"], {}
-            own = np.frombuffer(row["shingles"], np.uint64)
+            own = stored.values.to_numpy().view(np.uint64)
             if row["partners"] is None:
                 residents[row["node"]] = own
             for partner in row["partners"] or ():

@@ -69,7 +69,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read. One that is null or has no letter gets ``und`` with score 0 and null
     bits, as does every text if the model has no language. Of tied languages the first one wins.
-    Nothing is shuffled.
+    A long text is scored whole, and repeated rows get equal results. Those replace columns of the
+    same name, and an empty table gives no rows. Nothing is shuffled.
     """
     name = unused_name(docs, "verdict")
     found = {field: F.col(name)[field] for field in ("lang_pred", "score", "bits_per_byte")}
