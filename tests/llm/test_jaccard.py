@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -91,37 +92,36 @@ def test_a_pair_on_the_threshold_links_and_one_just_below_does_not(spark):
     assert [row[2] for row in grouped(spark, texts, Likeness(1, 0.85))] == [1, 1, 3, 4]
 
 
-def test_near_copies_and_boilerplate_cost_about_one_comparison_each(spark, monkeypatch):
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs of sets each step of the join has asked to be compared."""
+    counts, compare = [], jaccard._compare
+
+    def counting(members, *arguments):
+        buckets = members.groupBy("bucket").agg(F.count_if(~F.col("passive")), F.count("*"))
+        counts.append(sum(active * (size - 1) for _, active, size in buckets.collect()))
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    return counts
+
+
+def test_near_copies_and_boilerplate_cost_about_one_comparison_each(spark, comparisons):
     rng = random.Random(3)
     original, boilerplate = prose(rng, 300), prose(rng, 60)
     texts = [edited(rng, original, 2) for _ in range(1000)] + [original] * 1000
     texts += [f"{boilerplate} {prose(rng, 80)}" for _ in range(1000)]
-    compared, similar = [], jaccard._similar
-
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return similar(pairs, *arguments)
-
-    monkeypatch.setattr(jaccard, "_similar", counting)
     roots = [row[2] for row in grouped(spark, dict(enumerate(texts)), Likeness())]
     assert roots == [0] * 2000 + list(range(2000, 3000))
-    assert sum(compared) < 1100
+    assert sum(comparisons) < 1100
 
 
-def test_texts_from_one_template_are_not_paired_with_each_other(spark, monkeypatch):
-    rng = random.Random(5)
-    template = prose(rng, 100)
+def test_texts_from_one_template_are_not_compared_with_each_other(spark, comparisons):
+    template = prose(random.Random(5), 100)
     tails = [" ".join(f"{n}-{place}" for place in range(1 + n % 35)) for n in range(700)]
     texts = {n: f"{template} {tail}" for n, tail in enumerate(tails)}
-    paired, pairs_still_apart = [], jaccard._pairs_still_apart
-
-    def counting(members, likeness):
-        paired.append(members.count())
-        return pairs_still_apart(members, likeness)
-
-    monkeypatch.setattr(jaccard, "_pairs_still_apart", counting)
     assert grouped(spark, texts, Likeness()) == brute_force(texts, Likeness())
-    assert paired == [0]
+    assert sum(comparisons) < len(texts)
 
 
 def test_very_long_texts_are_compared_whole(spark):

@@ -11,12 +11,12 @@ Joins*, 2006): two similar sets of one size band are certain to share a signatur
 4. Nodes that share a signature but are still apart are compared too, so that no link is missed.
    Texts made from one template are first ruled out by how many shingles each has to itself.
 
-Shingles are compared as 64-bit hashes.
+Sets are compared whole, as 64-bit hashes of their shingles, in tiles of a bounded size. Pairs never
+become rows.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,7 @@ from wordtrail.llm.shares import PARCELS, by_address, deliver, share_count
 from wordtrail.llm.staging import attach, join_back, stage
 
 CANDIDATE = (
-    "node long, n_shingles long, typicality double, shingles array<long>, sketch array<long>, "
-    "signatures array<long>"
+    "node long, n_shingles long, typicality double, shingles array<long>, signatures array<long>"
 )
 
 
@@ -40,13 +39,13 @@ class Likeness:
     """Documents link if their sets of ``shingle_words``-word shingles reach ``threshold``.
 
     The other two settings only size the work: the shingles that a task holds at once, and the
-    nodes of one signature that it compares with as many others.
+    nodes that it compares with as many others.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     block_shingles: int = 600_000
-    tile_nodes: int = 1024
+    tile_nodes: int = 2048
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.ratio <= 1:
@@ -159,108 +158,114 @@ def _candidates(docs: DataFrame, nodes: DataFrame, blocks: int, likeness: Likene
 def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the graph of all similar pairs of nodes."""
     entries = stage(_distinct_buckets(candidates))
-    leaders = entries.groupBy("node").agg(F.max("leader")["node"].alias("partner"))
-    to_leaders = leaders.where("node <> partner").select("partner", "node")
-    joined = connected_components(_similar(to_leaders, candidates, likeness))
+    followers = entries.groupBy("node").agg(F.max("leader").alias("leader"))
+    with_leaders = (
+        followers.where("node <> leader.node")
+        .select("leader.node", F.explode(F.array("node", "leader.node")))
+        .toDF("bucket", "node")
+        .distinct()
+        .withColumn("passive", F.col("node") != F.col("bucket"))
+    )
+    joined = connected_components(_compare(with_leaders, candidates, likeness))
+
     unsettled = _contested(with_root(entries.drop("leader"), joined))
-    apart = _pairs_still_apart(_contested(_within_reach(unsettled, candidates, likeness)), likeness)
-    return connected_components(joined.union(_similar(apart, candidates, likeness)))
+    if unsettled.isEmpty():
+        return joined
+    merged = _merge_overlapping(_within_reach(unsettled, candidates, likeness), followers, likeness)
+    return connected_components(joined.union(_compare(_contested(merged), candidates, likeness)))
 
 
 def _distinct_buckets(candidates: DataFrame) -> DataFrame:
     """The nodes of each shared signature and the most typical of them, once per set of nodes."""
-    entries = candidates.select("node", "typicality", F.explode("signatures").alias("signature"))
-    buckets = entries.groupBy("signature").agg(
+    entries = candidates.select("node", "typicality", F.explode("signatures").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("members"),
         F.max(F.struct("typicality", "node")).alias("leader"),
     )
     distinct = buckets.where("size > 1").groupBy("leader", "size", "members")
-    chosen = distinct.agg(F.min("signature").alias("signature"))
-    return entries.join(chosen, "signature").select("signature", "node", "leader")
+    chosen = distinct.agg(F.min("bucket").alias("bucket"))
+    return entries.join(chosen, "bucket").select("bucket", "node", "leader")
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The buckets with several components: their ``size``, ``main`` component and ``others``."""
-    shares = entries.groupBy("signature", "root").count()
-    buckets = shares.groupBy("signature").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"),
-        F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("others"),
+    """The buckets with several components. The nodes of the largest one are ``passive``."""
+    shares = entries.groupBy("bucket", "root").count()
+    buckets = shares.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("components")
     )
-    return stage(join_back(entries, buckets.where("others > 0"), "signature"))
+    contested = join_back(entries, buckets.where("components > 1"), "bucket")
+    return stage(contested.selectExpr("bucket", "node", "root", "root = largest as passive"))
 
 
 def _within_reach(entries: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The entries whose node may still link within their bucket, with its size and sketch.
+    """The entries whose node may still link within their bucket.
 
     The differences that a pair may have are the sum of two allowances, one for each node's size.
     Shingles that none of the other nodes has are certain to differ. What they leave of a node's
-    allowance is its ``slack``, and the slacks of a similar pair add up to zero or more.
+    allowance is its slack, and the slacks of a similar pair add up to zero or more.
     """
     top, bottom = likeness.ratio.as_integer_ratio()
     nodes = candidates.join(entries, "node", "left_semi")
     holders = nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
     slack = F.col("n_shingles") * (bottom - top) - F.zeroifnull("count") * (bottom + top)
-    described = nodes.join(unshared.groupBy("node").count(), "node", "left").select(
-        "node", "n_shingles", "sketch", slack.alias("slack")
-    )
-    entries = entries.select("signature", "node", "root").join(stage(described), "node")
-    roomiest = entries.groupBy("signature").agg(F.max("slack").alias("most_slack"))
-    return stage(join_back(entries, roomiest, "signature").where("slack + most_slack >= 0"))
+    counted = nodes.join(unshared.groupBy("node").count(), "node", "left")
+    entries = stage(entries.join(counted.select("node", slack.alias("slack")), "node"))
+    roomiest = entries.groupBy("bucket").agg(F.max("slack").alias("most_slack"))
+    return join_back(entries, roomiest, "bucket").where("slack + most_slack >= 0")
 
 
-def _pairs_still_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs from different components of a contested bucket whose sketches are close.
+def _merge_overlapping(entries: DataFrame, followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """Unite the buckets around one leader wherever that is less work than taking them singly.
 
-    The largest component of a bucket is never paired with itself, and a large bucket is cut into
-    tiles that go to different tasks.
+    Variants of a text share many signatures, and would be compared again for each.
     """
 
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / likeness.tile_nodes))
+    def work_per_node(bucket_size: Column) -> Column:
+        return bucket_size.cast("double") + likeness.tile_nodes
 
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / likeness.tile_nodes) - 1))
+    led = entries.join(followers, "node").groupBy("bucket")
+    buckets = led.agg(F.max("leader")["node"].alias("family"), F.count("*").alias("size"))
+    entries = stage(join_back(entries, buckets, "bucket"))
+    nodes = F.count_distinct("node")
+    unite = nodes * work_per_node(nodes) <= F.sum(work_per_node(F.col("size")))
+    decided = join_back(entries, entries.groupBy("family").agg(unite.alias("unite")), "family")
+    return stage(decided.selectExpr("if(unite, family, bucket) bucket", "node", "root").distinct())
 
-    others = members.where("root <> main").withColumn("row", own_tile("others"))
-    others = others.withColumn("column", every_tile("size")).alias("a")
-    everyone = members.withColumn("column", own_tile("size"))
-    everyone = everyone.withColumn("row", every_tile("others")).alias("b")
 
-    top, bottom = likeness.ratio.as_integer_ratio()
-    size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing_bits = sum(
-        F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i]))
-        for i in range(shingles.SKETCH_WORDS)
-    )
-    differences = F.greatest(differing_bits, F.abs(size_a - size_b))
-    return (
-        others.join(everyone, ["signature", "row", "column"])
-        .where("b.root = b.main or a.root < b.root")
-        .where(differences * (bottom + top) <= (size_a + size_b) * (bottom - top))
-        .select("a.node", "b.node")
-    )
+def _compare(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links that connect the similar nodes of each bucket, at most one per node and task.
 
+    A large bucket is cut into tiles, and a task takes two of them. Nodes that are ``passive`` need
+    not meet each other, so they get tiles of their own, which come last.
+    """
 
-def _similar(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of nodes whose whole sets reach the threshold.
+    def tiles_for(chosen: Column) -> Column:
+        by_size = F.sum(F.when(chosen, F.col("n_shingles"))) / likeness.block_shingles
+        return F.ceil(F.greatest(by_size, F.count_if(chosen) / likeness.tile_nodes))
 
-    The second nodes are dealt into slots. A first node travels once to each slot that holds any of
-    its partners, and not once per pair.
-    """
-    pairs = stage(pairs.toDF("node", "partner").distinct())
-    slots = share_count(candidates, F.col("n_shingles"), 4 * likeness.block_shingles)
-    slot = F.pmod(F.xxhash64("partner"), slots).cast("int").alias("slot")
-    residents = pairs.select(slot, F.col("partner").alias("node")).distinct()
-    visitors = pairs.groupBy(slot, "node").agg(F.collect_list("partner").alias("partners"))
+    def link(tiles: pa.Table) -> pa.Table:
+        return shingles.link_tiles(tiles, threshold)
+
+    threshold, passive, tile = likeness.ratio, F.col("passive"), F.col("tile")
+    members = stage(members.join(candidates.select("node", "n_shingles"), "node"))
+    is_large = tiles_for(F.lit(True)) > 1
+    tilings = members.groupBy("bucket").agg(
+        tiles_for(~passive).alias("active_tiles"),
+        F.when(is_large, tiles_for(passive)).otherwise(0).alias("passive_tiles"),
+    )
+    active_tiles, passive_tiles = F.col("active_tiles"), F.col("passive_tiles")
+    draw = F.xxhash64("node")
+    own = F.when(passive & (passive_tiles > 0), active_tiles + F.pmod(draw, passive_tiles))
+    to_meet = active_tiles + F.when(tile < active_tiles, passive_tiles).otherwise(0)
     return (
-        visitors.unionByName(residents, allowMissingColumns=True)
+        join_back(members, tilings, "bucket")
+        .withColumn("tile", own.otherwise(F.pmod(draw, active_tiles)))
         .join(candidates.select("node", "shingles"), "node")
-        .repartitionById(slots, "slot")
-        .sortWithinPartitions("slot", F.isnotnull("partners"))
-        .mapInArrow(
-            partial(shingles.keep_similar, threshold=likeness.ratio), "node long, partner long"
-        )
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        .withColumns({"left": F.least(tile, "other"), "right": F.greatest(tile, "other")})
+        .select("bucket", "left", "right", "tile", "node", "shingles")
+        .groupBy("bucket", "left", "right")
+        .applyInArrow(link, "node long, root long")
     )

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordtrail.kernels.arrays import expand_ranges, to_lists, to_matrix
+from wordtrail.llm.kernels.forest import unite
 
 LEAF_VECTORS = 512
 
@@ -60,7 +61,7 @@ def join_blocks(blocks: pa.Table, threshold: float, epsilon: float) -> pa.Table:
         one, other = one + left.start, other + right.start
         np.add.at(counts, one, copies[other])
         np.add.at(counts, other, copies[one])
-        _unite(roots, one, other)
+        unite(roots, one, other)
     found = np.flatnonzero(counts)
     return pa.table({"node": nodes[found], "n_links": counts[found], "root": nodes[roots[found]]})
 
@@ -87,12 +88,3 @@ def _halves(interval: slice) -> list[slice]:
         return [interval]
     middle = (interval.start + interval.stop) // 2
     return [slice(interval.start, middle), slice(middle, interval.stop)]
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
-    """Give both ends of every link the same root."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]

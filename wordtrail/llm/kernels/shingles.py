@@ -1,6 +1,5 @@
 """Shingle sets and their PartEnum signatures, for one block of texts at a time."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
 from typing import NamedTuple
@@ -9,14 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordtrail.kernels.arrays import expand_ranges, text_runs, to_lists
+from wordtrail.kernels.arrays import expand_ranges, runs_by_size, text_runs, to_lists
+from wordtrail.llm.kernels.forest import unite
 from wordtrail.llm.kernels.parcels import Route
 from wordtrail.llm.kernels.words import find_words, hash_windows, hash_words, scramble
 
 CELLS = 3
 # Just over one part for two differences is enough. The spare ones let sets skip common signatures.
 PARTS_PER_DIFFERENCE = 0.7
-SKETCH_WORDS = 16
+COLUMNS_PER_PASS = 1024
+LINKS_PER_PASS = 2**18
 
 
 class Signatures(NamedTuple):
@@ -127,32 +128,42 @@ def pick_signatures(
             "n_shingles": pa.array([len(sets[row]) for row in rows], pa.int64()),
             "typicality": typicality[rows],
             "shingles": pa.array([sets[row].view(np.int64) for row in rows], pa.list_(pa.int64())),
-            "sketch": pa.array([_sketch(sets[row]) for row in rows], pa.list_(pa.int64())),
             "signatures": to_lists(pa.array(values.view(np.int64)), per_set),
         }
     )
 
 
-def keep_similar(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """Compare visiting sets with the ``partners`` that they name, which come first in each slot."""
-    slot, residents = None, {}
-    for batch in batches:
-        links = []
-        for row, stored in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
-            if row["slot"] != slot:
-                slot, residents = row["slot"], {}
-            own = stored.values.to_numpy().view(np.uint64)
-            if row["partners"] is None:
-                residents[row["node"]] = own
-            for partner in row["partners"] or ():
-                other = residents[partner]
-                shared = int((own.take(own.searchsorted(other), mode="clip") == other).sum())
-                if shared >= threshold * (len(own) + len(other) - shared):
-                    links.append({"node": row["node"], "partner": partner})
-        if links:
-            yield pa.RecordBatch.from_pylist(links)
+def link_tiles(sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """Compare the sets of tile ``left`` with those of tile ``right``, which may be the same one.
+
+    The overlaps are one matrix product, in which shingles with the same holders share a column.
+    Each linked ``node`` is returned with just one ``root``.
+    """
+    tiles, sizes = np.asarray(sets["tile"]), np.asarray(pc.list_value_length(sets["shingles"]))
+    left, right = (np.flatnonzero(tiles == sets[side][0].as_py()) for side in ("left", "right"))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shingle = np.unique(pc.list_flatten(sets["shingles"]), return_inverse=True)[1]
+    is_shared = np.bincount(shingle) > 1
+    holders = np.zeros(len(is_shared), np.uint64)
+    np.add.at(holders, shingle, scramble(owner))
+    columns = np.unique(holders * is_shared, return_inverse=True)[1]
+    weights, column = np.bincount(columns, is_shared), columns[shingle]
+
+    overlaps = np.zeros((len(left), len(right)))
+    for first in range(0, len(weights), COLUMNS_PER_PASS):
+        weight = weights[first : first + COLUMNS_PER_PASS]
+        has, here = np.zeros((len(sets), len(weight))), column - column % COLUMNS_PER_PASS == first
+        has[owner[here], column[here] - first] = 1
+        overlaps += (has[left] * weight) @ has[right].T
+
+    top, bottom = map(float, threshold.as_integer_ratio())
+    linked = overlaps * (top + bottom) >= top * (sizes[left, None] + sizes[right])
+    roots = np.arange(len(sets))
+    for rows in runs_by_size(linked.sum(axis=1), LINKS_PER_PASS):
+        one, other = np.nonzero(linked[rows])
+        unite(roots, left[rows][one], right[other])
+    links = pa.table({"node": sets["node"], "root": sets["node"].take(roots)})
+    return links.filter(roots != np.arange(len(sets)))
 
 
 def _node_sets(block: pa.Table, length: int) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
@@ -187,9 +198,3 @@ def _rarest_shared(signatures: Signatures, counts: np.ndarray) -> tuple[np.ndarr
     spent -= spent[np.searchsorted(entries, entries)]
     needed = (spent <= allowances[entries]) & (counts[order] > 1)
     return entries[needed] // 2, values[order][needed]
-
-
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Parity bits of a set. Two sets differ in at least as many shingles as bits."""
-    bits = 64 * SKETCH_WORDS
-    return np.packbits(np.bincount((shingles % bits).astype(int), minlength=bits) & 1).view("i8")
