@@ -278,9 +278,10 @@ def test_a_tagger_that_cannot_be_loaded_fails_the_job(spark):
         analyze(texts(spark, "猫"), OutsideTokenizer(spark, load)).collect()
 
 
-def test_the_dictionary_can_stand_in_for_an_outside_tagger(spark, lexicon, links):
-    built_in, sentences = DictionaryTokenizer(lexicon, links), texts(spark, "食べられたて猫舌", None)
-    plugged_in = OutsideTokenizer(spark, built_in.as_tagger())
+def test_a_tagger_may_answer_in_arrow(spark, lexicon, links):
+    lattice, sentences = Lattice(lexicon.toArrow(), links.toArrow()), texts(spark, "食べられたて猫舌", None)
+    plugged_in = OutsideTokenizer(spark, lambda: lambda batch: lattice.split(pa.array(batch)))
+    built_in = DictionaryTokenizer(lexicon, links)
     assert_same_rows(analyze(sentences, plugged_in), analyze(sentences, built_in))
 
 

@@ -139,8 +139,9 @@ def test_a_backfill_corrects_only_the_features_of_tokens_that_kept_their_place(
 ):
     surfaces = ["𠮷", None, "食べた", "。", "食べ", "た", "食べた"]
     stored = {"id": "s", "text": "𠮷食べた。食べた食べた", "status": "analyzed"}
-    results = frame(spark, schemas.RESULT, [stored | {"tokens": [{"surface": s} for s in surfaces]}])
-    clicks = [{"id": s, "sentence_id": "s", "surface": s, "lemma": "old"} for s in ("食べた", "た", "猫")]
+    stored["tokens"] = [{"surface": surface} for surface in surfaces]
+    results, click = frame(spark, schemas.RESULT, [stored]), {"sentence_id": "s", "lemma": "old"}
+    clicks = [click | {"id": surface, "surface": surface} for surface in ("食べた", "た", "猫")]
     checks, tokenizer = frame(spark, schemas.CHECK, clicks), longest_match(spark, awkward_data)
 
     report = maintenance.backfill_checks(checks, results, tokenizer, target)

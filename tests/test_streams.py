@@ -194,7 +194,8 @@ def test_intake_forwards_the_same_events_in_thirty_batches(
     assert_same_rows(scenarios.intake_stream(), expected)
     rejections = (row for row in records(expected.sort_by("feed_seq")) if row["reason"])
     latest = {row["id"]: row["text"] for row in rejections if row["id"] is not None}
-    assert dict(tuples(result_table(spark, tmp_path / "out/results").read(), "id", "text")) == latest
+    stored = result_table(spark, tmp_path / "out/results").read()
+    assert dict(tuples(stored, "id", "text")) == latest
 
 
 class BrokerLog(FileLog):

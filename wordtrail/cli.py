@@ -310,7 +310,9 @@ def backfill_checks(spark: SparkSession, args: Namespace) -> None:
 @command("--results", "--result-log")
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the stored results to a log, to rebuild or move the result table."""
-    publishing.republish_results(_results(spark, args), _log(spark, args, "result_log"))
+    table = result_table(spark, args.results)
+    results = table.read(with_version=True) if table.exists() else _results(spark, args)
+    publishing.republish_results(results, _log(spark, args, "result_log"))
 
 
 @command("--checks", "--out")

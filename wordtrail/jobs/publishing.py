@@ -8,6 +8,7 @@ from wordtrail.operators import dashboard, intake, learners, lookups
 from wordtrail.operators.records import encode, to_messages
 from wordtrail.sources.delimited import read_delimited, write_delimited
 from wordtrail.sources.feed import Feed
+from wordtrail.sources.keyed import VERSION
 from wordtrail.sources.logs import Log
 from wordtrail.sources.snapshots import Snapshots
 
@@ -41,5 +42,9 @@ def stamp_events(events: DataFrame, target: Snapshots) -> DataFrame:
 
 
 def republish_results(results: DataFrame, log: Log) -> None:
-    """Publish every stored result, so that shipping the log rebuilds the table elsewhere."""
-    log.append(to_messages(results, "id", encode(*schemas.RESULT.names)))
+    """Publish every stored result, so that shipping the log rebuilds the table elsewhere.
+
+    Results that bring their ``row_version`` keep that place among the events of the feed.
+    """
+    placed = results.withColumnRenamed(VERSION, "feed_seq")
+    log.append(to_messages(placed, "id", encode(*schemas.RESULT.names)))

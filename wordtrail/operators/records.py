@@ -79,7 +79,7 @@ def amend(payload: Column, *fields: str) -> Column:
     """
 
     def unless_named(member: Column, key: Column) -> Column:
-        return F.when(~key.isin(*fields), member)
+        return F.when(F.coalesce(~key.isin(*fields), member.contains(":")), member)
 
     own = F.regexp_extract(encode(*fields), r"(?s)\{(.*)\}", 1)
     others = F.zip_with(_members(payload), F.json_object_keys(payload), unless_named)

@@ -84,13 +84,6 @@ class DictionaryTokenizer:
 
         return sentences.withColumn("morphemes", split(F.make_valid_utf8("text")))
 
-    def as_tagger(self) -> Callable[[], Tagger]:
-        """This dictionary in the form that :class:`OutsideTokenizer` loads."""
-        if self._lattice is None:
-            raise ValueError("The lexicon is too large to be loaded by every worker.")
-        lattice = self._lattice.value
-        return lambda: lambda texts: lattice.split(pa.array(texts, pa.string()))
-
     def _tokenize_by_join(self, sentences: DataFrame) -> DataFrame:
         links = self._links
 

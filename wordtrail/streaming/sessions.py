@@ -18,7 +18,7 @@ from wordtrail.streaming.runner import Run, pinned
 
 KEY = ["user_id", "started_at"]
 SPAN = [*KEY, "ended_at"]
-OWNER = ["user_id", "label"]
+OWNER = ["label", "user_id"]
 
 
 class LiveSessions:
@@ -30,7 +30,7 @@ class LiveSessions:
     When a late click joins sessions, the members of the smaller ones move to the largest.
     """
 
-    MEMBER = schemas.record(user_id=STRING, label=BIGINT, field=STRING, value=STRING)
+    MEMBER = schemas.record(label=BIGINT, user_id=STRING, field=STRING, value=STRING)
     SESSION = schemas.record(
         user_id=STRING,
         started_at=TIMESTAMP,
@@ -114,7 +114,7 @@ class LiveSessions:
             "user_id", F.col("label").alias("heir"), F.explode("stored.label").alias("label")
         ).where("label <> heir")
         moved = self.members.lookup(smaller.select(*OWNER), before=batch).join(smaller, OWNER)
-        moved = moved.select("user_id", "heir", "field", "value")
+        moved = moved.select("heir", "user_id", "field", "value")
         return clicked.select(*self.members.key).union(moved).distinct()
 
     def _unknown(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
