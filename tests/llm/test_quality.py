@@ -87,6 +87,17 @@ def test_odd_labels_repeated_rows_and_clashing_columns(spark):
     assert all(row["kept"] == bool((row["doc_id"] or 0) % 3) for row in judged)
 
 
+def test_a_rule_against_short_stuttering_texts_spares_long_clean_ones(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(30):
+        texts += [" ".join(f"{word} {word}" for word in words(prose(rng, 15))), prose(rng, 30)]
+    docs = documents(spark, enumerate([*texts, prose(rng, 30_000)]))
+    rules = learn_quality_rules(docs, table(spark, LABEL, [(i, i % 2) for i in range(60)]))
+    verdicts = [kept for _, kept in tuples(judge_quality(docs, rules), "doc_id", "kept")]
+    assert verdicts == [False, True] * 30 + [True]
+
+
 def test_empty_tables(spark):
     assert learn_quality_rules(documents(spark, []), table(spark, LABEL, [])) == []
     assert judge_quality(documents(spark, []), []).count() == 0

@@ -68,7 +68,7 @@ def _with_counts(docs: DataFrame, name: str = "counts") -> DataFrame:
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -116,7 +116,7 @@ def _fails_base(counts: Column) -> Column:
 
 
 def _features(counts: Column) -> dict[str, Column]:
-    """The statistics on which rules may set thresholds."""
+    """The statistics on which rules may set thresholds. No ratio drifts as a text gets longer."""
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -125,7 +125,7 @@ def _features(counts: Column) -> dict[str, Column]:
         "words": counts["n_words"],
         "word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "stutter_share": ratio("n_stutters", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "symbol_share": ratio("n_symbols", "word_chars"),
