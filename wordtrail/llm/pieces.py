@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wordtrail.kernels import broadcast
 from wordtrail.llm.kernels import chunks
 from wordtrail.llm.kernels.parcels import Route
-from wordtrail.llm.shares import PARCELS, deliver, share_count
+from wordtrail.llm.shares import PARCELS, deliver, share_count, shuffle_by_address
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 2**20
@@ -101,7 +101,7 @@ class PieceCodec:
         address = F.pmod("block", way_back.destinations).cast("int")
         blocks = texts.mapInArrow(index, BLOCK).withColumn("address", address)
         # This one shuffle serves both the requests and the join, so no other copy is written.
-        blocks = blocks.repartitionById(way_back.addresses, "address")
+        blocks = shuffle_by_address(blocks, way_back)
         requests = blocks.mapInArrow(partial(chunks.deal_chunks, route=to_shards), PARCELS)
         replies = deliver(requests, to_shards).applyInArrow(answer, PARCELS)
         answers = deliver(replies, way_back).agg(F.collect_list("parcel").alias("answers"))

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wordtrail.llm.kernels import parcels
 
 PARCELS = from_arrow_schema(parcels.PARCELS)
+MAX_OWN_TASKS = 2000
 
 
 def share_count(rows: DataFrame, amount: Column, per_share: int) -> int:
@@ -15,9 +16,19 @@ def share_count(rows: DataFrame, amount: Column, per_share: int) -> int:
     return (rows.agg(F.sum(amount)).first()[0] or 0) // per_share + 1
 
 
+def shuffle_by_address(rows: DataFrame, route: parcels.Route) -> DataFrame:
+    """Deal the addresses of a route to the tasks in turn, so that all get equally many.
+
+    Up to ``MAX_OWN_TASKS`` addresses get a task each. Beyond that they share the tasks that
+    ``spark.sql.shuffle.partitions`` allows, as a shuffle's own bookkeeping grows with its tasks.
+    """
+    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(route.addresses, max(allowed, MAX_OWN_TASKS)), "address")
+
+
 def by_address(rows: DataFrame, route: parcels.Route) -> GroupedData:
-    """Rows grouped by ``address``, each group in a task of its own whatever the settings."""
-    return rows.repartitionById(route.addresses, "address").groupBy("address")
+    """Rows grouped by ``address``. A task works on one group at a time."""
+    return shuffle_by_address(rows, route).groupBy("address")
 
 
 def deliver(sent: DataFrame, route: parcels.Route) -> GroupedData:
