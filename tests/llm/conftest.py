@@ -3,6 +3,6 @@ import pytest
 
 @pytest.fixture
 def long_routes(monkeypatch):
-    """Makes parcels take several hops and addresses share tasks, as they do on a very large corpus."""
+    """Makes parcels take several hops and addresses share tasks, as on a very large corpus."""
     monkeypatch.setattr("wordtrail.llm.kernels.parcels.FAN_OUT", 5)
     monkeypatch.setattr("wordtrail.llm.shares.MAX_OWN_TASKS", 1)
