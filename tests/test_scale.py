@@ -1,6 +1,7 @@
 """Properties of the plans that matter only on large or lopsided data."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,19 +160,22 @@ def click_events(spark, start: int, end: int, history: int):
 def test_new_clicks_read_no_more_of_a_history_ten_times_as_long(
     spark, tmp_path, live_table, source
 ):
-    def rows_read(history: int) -> int:
+    def rows_read(history: int) -> Iterator[int]:
+        """By micro-batches with one click of the shared user and one of an ordinary user."""
         events, run = source(spark, tmp_path / f"in{history}"), Run(f"{tmp_path}/run{history}")
         table = live_table(spark, f"{tmp_path}/out{history}")
         events.append(click_events(spark, 0, history, history))
         table.start(events, run).awaitTermination()
         later = click_events(spark, history, 2 * history, history)
-        events.append(later.where(F.col("feed_seq").isin(history, 2 * history - 3)))
-        with tasks_run(spark, tmp_path) as tasks:
-            table.start(events, run).awaitTermination()
-        return tasks.rows_read.sum()
-
-    short, long = rows_read(15_000), rows_read(150_000)
-    assert long < 2 * short and long < 150_000 / 20
+        for step in (0, 3):
+            new = F.col("feed_seq").isin(history + step, 2 * history - 2 - step)
+            events.append(later.where(new))
+            with tasks_run(spark, tmp_path) as tasks:
+                table.start(events, run).awaitTermination()
+            yield tasks.rows_read.sum()
+
+    short, long = list(rows_read(15_000)), list(rows_read(150_000))
+    assert sum(long) < 2 * sum(short) and max(long) < 150_000 / 20
 
 
 def test_a_sentence_with_a_third_of_an_hours_clicks_is_spread(spark, tmp_path, sql_settings):

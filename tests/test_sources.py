@@ -11,9 +11,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, event, frame, physical_plan, records, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    physical_plan,
+    records,
+    tasks_run,
+    tuples,
+)
 from wordtrail import schemas, session
 from wordtrail.plans.inputs import stored_log
+from wordtrail.sources import layout
 from wordtrail.sources.data_folder import read_table, table_path
 from wordtrail.sources.delimited import read_delimited, write_delimited
 from wordtrail.sources.feed import Feed
@@ -107,13 +117,29 @@ def test_merged_subfolders_expire_after_their_time(spark, table, minutes, most_f
 
 
 @pytest.mark.parametrize("sought", [0, 1, 60, 3000])
-def test_a_lookup_finds_the_same_rows_however_many_keys_it_has(spark, tmp_path, sought):
-    table = KeyedTable(spark, tmp_path / "table", PAIR, ["key", "value"], for_lookups=True)
+def test_a_lookup_finds_its_rows_however_many_keys_it_has(spark, tmp_path, monkeypatch, sought):
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 3000)
+    table = KeyedTable(spark, tmp_path / "table", PAIR, PAIR.names, sought_by=PAIR.names)
     key = F.lit(["", "a", "～", "𠮷"])[(F.col("id") % 4).cast("int")].alias("key")
     rows = spark.range(40_000).select("id", key, F.md5(F.col("id").cast("string")).alias("value"))
-    table.seed(rows)
+    table.seed(rows.where("id % 10 > 1"))
+    table.upsert(rows.where("id % 10 = 1"))
+    KeyedTable(spark, table.folder.path, PAIR, PAIR.names).upsert(rows.where("id % 10 = 0"))
     wanted = rows.where(F.col("id") < sought).drop("id")
     assert_same_rows(table.lookup(wanted).drop(VERSION), wanted)
+    assert table.lookup(wanted.select("key")).count() == 10_000 * min(sought, 4)
+
+
+def test_keys_too_many_to_list_still_read_only_their_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 500)
+    monkeypatch.setattr(layout, "MAX_SOUGHT_KEYS", 2)
+    for size in (4000, 40_000):
+        table = KeyedTable(spark, tmp_path / str(size), PAIR, ["key"], sought_by=["key"])
+        table.seed(spark.range(size).selectExpr("string(id) key", "'x' value"))
+        keys = rows_of(spark, *((key, "x") for key in "123"))
+        with tasks_run(spark, tmp_path) as tasks:
+            assert_same_rows(table.lookup(keys.select("key")).drop(VERSION), keys)
+        assert tasks.rows_read.sum() <= 3 * 500
 
 
 def test_filters_reach_the_scan_of_the_settled_rows(spark, table):

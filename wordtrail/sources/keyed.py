@@ -5,11 +5,11 @@ import time
 from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from functools import partial, reduce
-from itertools import accumulate, takewhile
-from operator import and_, ge, gt
+from functools import partial
+from itertools import accumulate
+from operator import ge, gt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -17,6 +17,7 @@ from wordtrail import schemas
 from wordtrail.operators.ranking import latest_per_key
 from wordtrail.operators.records import filled
 from wordtrail.sources.folders import Batch, Folder, ReplacingFolder
+from wordtrail.sources.layout import LookupLayout
 from wordtrail.sources.tables import KEYED_MARKER, no_rows
 
 VERSION = "row_version"
@@ -28,11 +29,6 @@ COMPACTOR = "compacted"
 COMPACTION_NOTE = "_compaction.json"
 EXPIRE_MINUTES = "spark.wordtrail.expireMinutes"
 
-PAGE_ROWS = 512
-MAX_SOUGHT_KEYS = 1000
-# Parquet checks a longer list only against the range from its first value to its last.
-MAX_LISTED_VALUES = 10
-
 
 class KeyedTable:
     """A table in which the row with the highest version wins for each key.
@@ -42,8 +38,8 @@ class KeyedTable:
     Once more than ``max_parts`` subfolders are in use, the small ones are merged. If the session
     sets ``spark.wordtrail.expireMinutes``, merged ones that this run wrote go after that time.
 
-    A table ``for_lookups`` is written in key order and in small Parquet pages, so that finding a
-    key reads about one page per subfolder, however large the table is.
+    If lookups will name the key columns ``sought_by``, the table is written in a layout in which
+    they read only their own keys' share of it.
     """
 
     def __init__(
@@ -53,13 +49,13 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         max_parts: int = 24,
-        for_lookups: bool = False,
+        sought_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self.max_parts = max_parts
-        self.for_lookups = for_lookups
+        self._layout = LookupLayout(self.key, sought_by) if sought_by else None
         self.folder = ReplacingFolder(spark, path)
         self._merged: deque[tuple[float, list[str]]] = deque()
         self._stored_schema = StructType(
@@ -82,7 +78,12 @@ class KeyedTable:
         repeats a batch after a failure then finds what it found the first time.
         """
         parts = [part for part in self._parts() if not before or part != before.name]
-        stored = self._scan(parts).where(self._may_match(keys, parts))
+        if self._layout and parts:
+            keys = keys.to(schemas.only(self.schema, *keys.columns))
+            stored = self._scan(self._layout.buckets_with(keys, self.folder, parts))
+            stored = stored.where(self._layout.pages_with(keys))
+        else:
+            stored = self._scan(parts)
         # Spark splits a hot key only if both sides are shuffled for the join itself.
         wanted = keys.distinct().hint("rebalance")
         matching = stored.join(wanted, keys.columns, "left_semi").select(*stored.columns)
@@ -156,9 +157,8 @@ class KeyedTable:
         self.folder.create(KEYED_MARKER)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        if self.for_lookups:
-            in_order = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-            in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        if self._layout:
+            self._layout.write(rows, path)
         else:
             rows.write.parquet(path)
 
@@ -170,22 +170,6 @@ class KeyedTable:
         while self._merged and time.monotonic() >= self._merged[0][0] + 60 * float(minutes):
             self.folder.discard(map(self.folder.child, self._merged.popleft()[1]))
 
-    def _may_match(self, keys: DataFrame, parts: list[str]) -> Column:
-        """A filter by which the scan skips pages, on as many leading key columns as is worthwhile.
-
-        It never changes what a lookup finds. Keys that are too many to list leave the scan whole.
-        """
-        pages = sum(map(self.folder.size, parts)) // (8 * PAGE_ROWS)
-        limit = min(MAX_SOUGHT_KEYS, MAX_LISTED_VALUES + pages)
-        names = list(takewhile(keys.columns.__contains__, self.key))
-        while parts and names:
-            sought = keys.select(*names).dropna().distinct().limit(limit + 1).toArrow()
-            if len(sought) <= limit:
-                values = (sorted(column.unique().to_pylist()) for column in sought)
-                return reduce(and_, map(_is_among, map(F.col, names), values))
-            names.pop()
-        return F.lit(True)
-
     def _state(self) -> tuple[list[str], dict[str, int]]:
         """The subfolders in use, and the last batch number of every writer."""
         batches = self.folder.batches()
@@ -210,7 +194,8 @@ class KeyedTable:
     def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self.folder.child, parts))
+        reader = self.spark.read.schema(self._stored_schema)
+        return reader.parquet(*map(self.folder.child, parts), recursiveFileLookup=True)
 
     def _winners(self, parts: list[str]) -> DataFrame:
         """The highest version of each key in the given subfolders.
@@ -242,9 +227,9 @@ def result_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.RESULT, ["id"])
 
 
-def check_table(spark: SparkSession, path: str, for_lookups: bool = False) -> KeyedTable:
+def check_table(spark: SparkSession, path: str, sought_by: Sequence[str] = ()) -> KeyedTable:
     """Typed checks, by click id."""
-    return KeyedTable(spark, path, schemas.CHECK, ["id"], for_lookups=for_lookups)
+    return KeyedTable(spark, path, schemas.CHECK, ["id"], sought_by=sought_by)
 
 
 def list_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -254,12 +239,3 @@ def list_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def _has_each_key_once(part: str) -> bool:
     return Batch.parse(part).writer in (SEED.writer, COMPACTOR)
-
-
-def _is_among(column: Column, values: list) -> Column:
-    """A binary search among sorted values, which Parquet can also apply to a page's range."""
-    if len(values) <= MAX_LISTED_VALUES:
-        return column.isin(values)
-    lower, upper = values[: len(values) // 2], values[len(values) // 2 :]
-    in_lower = (column < F.lit(upper[0])) & _is_among(column, lower)
-    return in_lower | (column >= F.lit(upper[0])) & _is_among(column, upper)

@@ -32,7 +32,7 @@ class RelookupAlerts:
 
     def __init__(self, spark: SparkSession, path: str, nth: int = 3) -> None:
         self.first_clicks = KeyedTable(
-            spark, f"{path}/first_clicks", self.FIRST_CLICKS, PAIR, for_lookups=True
+            spark, f"{path}/first_clicks", self.FIRST_CLICKS, PAIR, sought_by=PAIR
         )
         self.alerts = KeyedTable(spark, f"{path}/alerts", self.ALERT, PAIR)
         self.nth = nth

@@ -32,8 +32,8 @@ class InteractionCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         pair = ["user_id", "lemma"]
-        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["id"], for_lookups=True)
-        self.counts = KeyedTable(spark, f"{path}/counts", self.COUNT, pair, for_lookups=True)
+        self.clicks = KeyedTable(spark, f"{path}/clicks", self.CLICK, ["id"], sought_by=["id"])
+        self.counts = KeyedTable(spark, f"{path}/counts", self.COUNT, pair, sought_by=pair)
 
     def seed(self, checks: DataFrame) -> None:
         """Start from a stored check table. Call this before the stream first runs."""
@@ -67,9 +67,9 @@ class LearnerStats:
     )
 
     def __init__(self, spark: SparkSession, path: str, k: int = TOP_TERMS) -> None:
-        self.checks = check_table(spark, f"{path}/word_checks", for_lookups=True)
+        self.checks = check_table(spark, f"{path}/word_checks", sought_by=["id"])
         self.counts = KeyedTable(
-            spark, f"{path}/term_counts", self.COUNT, TERM_KEY, for_lookups=True
+            spark, f"{path}/term_counts", self.COUNT, TERM_KEY, sought_by=["user_id"]
         )
         self.stats = KeyedTable(spark, f"{path}/learner_stats", self.TOP, ["user_id", "kind"])
         self.k = k

@@ -36,7 +36,7 @@ class SentenceEngagement:
 
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = engagement.REACH) -> None:
         key = ["slot", "sentence_id", "feed_seq"]
-        self.events = KeyedTable(spark, f"{path}/events", self.EVENT, key, for_lookups=True)
+        self.events = KeyedTable(spark, f"{path}/events", self.EVENT, key, sought_by=key[:2])
         self.table = KeyedTable(spark, f"{path}/engagement", self.ROW, ["feed_seq"])
         self.reach = reach
 

@@ -47,10 +47,9 @@ class LiveSessions:
         period: Period | None = None,
         pause: timedelta = sessions.LONGEST_PAUSE,
     ) -> None:
-        self.members = KeyedTable(
-            spark, f"{path}/members", self.MEMBER, self.MEMBER.names, for_lookups=True
-        )
-        self.sessions = KeyedTable(spark, f"{path}/sessions", self.SESSION, KEY, for_lookups=True)
+        member = self.MEMBER.names
+        self.members = KeyedTable(spark, f"{path}/members", self.MEMBER, member, sought_by=member)
+        self.sessions = KeyedTable(spark, f"{path}/sessions", self.SESSION, KEY, sought_by=KEY[:1])
         self.period = period
         self.pause = pause
 
