@@ -84,24 +84,7 @@ def index_blocks(
 
     A block is named after its chunks, so it can never be given the answers for other chunks.
     """
-    for block in text_blocks(batches, block_bytes):
-        chunks, counts = zip(*(model.split(run["text"]) for run in block))
-        coded = pa.concat_arrays(chunks).dictionary_encode()
-        codes = np.asarray(coded.indices)
-        order = np.asarray(pc.sort_indices(coded.dictionary), np.int64)
-        order = order[np.argsort(-np.bincount(codes)[order], kind="stable")]
-        distinct = pack_column(coded.dictionary.take(order))
-        doc_ids = pa.concat_arrays([run["doc_id"] for run in block])
-        name = blake2b(b"".join([*distinct, str(doc_ids[0]).encode()]), digest_size=8).digest()
-        yield pa.record_batch(
-            {
-                "block": [int.from_bytes(name, signed=True)],
-                "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
-                "counts": [pack(np.concatenate(counts))],
-                "places": [pack(np.argsort(order).astype(np.int32)[codes])],
-                "chunks": [distinct],
-            }
-        )
+    return (_index_block(block, model) for block in text_blocks(batches, block_bytes))
 
 
 def deal_chunks(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
@@ -158,6 +141,27 @@ def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
     return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
 
 
+def _index_block(block: list[pa.RecordBatch], model: PieceModel) -> pa.RecordBatch:
+    runs = (model.split(run["text"]) for run in block)
+    coded, counts = zip(*((chunks.dictionary_encode(), counts) for chunks, counts in runs))
+    coded = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+    codes = np.asarray(coded.indices)
+    order = np.asarray(pc.sort_indices(coded.dictionary), np.int64)
+    order = order[np.argsort(-np.bincount(codes)[order], kind="stable")]
+    distinct = pack_column(coded.dictionary.take(order))
+    doc_ids = pa.concat_arrays([run["doc_id"] for run in block])
+    name = blake2b(b"".join([*distinct, str(doc_ids[0]).encode()]), digest_size=8).digest()
+    return pa.record_batch(
+        {
+            "block": [int.from_bytes(name, signed=True)],
+            "doc_ids": to_lists(doc_ids, [len(doc_ids)]),
+            "counts": [pack(np.concatenate(counts))],
+            "places": [pack(np.argsort(order).astype(np.int32)[codes])],
+            "chunks": [distinct],
+        }
+    )
+
+
 def _ids_by_place(block: pa.StructScalar, answers: pa.Table, model: PieceModel) -> pa.ListArray:
     chunks = _distinct_chunks(block)
     own = answers.filter(pc.equal(answers["block"], block["block"]))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 
 from wordtrail.kernels.arrays import runs_by_size, to_lists
-from wordtrail.llm.kernels.words import strings_of, text_bytes
+from wordtrail.llm.kernels.words import release_memory, strings_of, text_bytes
 
 LEVEL = 1
 FAN_OUT = 4096
@@ -40,24 +40,21 @@ class Route:
 
         Senders share out the tasks of a range by their numbers, which a retry must not change.
         """
-        columns, width = [rows[name] for name in self.schema.names], self.widths[hop]
+        table = pa.table([rows[name] for name in self.schema.names], schema=self.schema)
+        width = self.widths[hop]
         ranges = (np.asarray(rows["to"]) // width).astype(np.min_scalar_type(self.addresses))
         order = np.argsort(ranges, kind="stable")
-        table = pa.table(columns, schema=self.schema).take(order)
-        columns = [column.combine_chunks() for column in table.columns]
-        starts = np.flatnonzero(np.diff(ranges[order], prepend=-1)).tolist()
-        parcels = [
-            {
-                "address": int(ranges[order[start]]) * width + sender % width,
-                "size": end - start,
-                "parcel": [blob for column in columns for blob in pack_column(column[start:end])],
-            }
-            for start, end in zip(starts, [*starts[1:], len(order)])
-        ]
+        parcels = []
+        for own in filter(len, np.split(order, np.flatnonzero(np.diff(ranges[order])) + 1)):
+            columns = (column.combine_chunks() for column in table.take(own).columns)
+            blobs = [blob for column in columns for blob in pack_column(column)]
+            address = int(ranges[own[0]]) * width + sender % width
+            parcels.append({"address": address, "size": len(own), "parcel": blobs})
         return pa.RecordBatch.from_pylist(parcels, PARCELS)
 
     def receive(self, parcels: Iterable[pa.ListScalar]) -> pa.Table:
         """The rows of some parcels."""
+        release_memory()
         batches = []
         for parcel in parcels:
             blobs = iter(parcel.as_py())

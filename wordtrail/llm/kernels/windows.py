@@ -31,13 +31,7 @@ def deal_windows(
     batches: Iterator[pa.RecordBatch], length: int, block_bytes: int, by_hash: Route
 ) -> Iterator[pa.RecordBatch]:
     """Send each block's windows to their buckets. A block sends each hash only once."""
-    buckets = by_hash.destinations
-    for block in text_blocks(batches, block_bytes):
-        hashed = np.hstack([_hash_run(run, length, buckets) for run in block])
-        first, later = _first_and_later(hashed[:3])
-        hashed[0, later], hashed[3, later] = KNOWN_REPEAT, scramble(hashed[1, later]) % buckets
-        sender = int(scramble(np.asarray(block[0]["doc_id"]))[0])
-        yield by_hash.send(sender, dict(zip((*COLUMNS, "to"), hashed.compress(first | later, 1))))
+    return (_deal_block(block, length, by_hash) for block in text_blocks(batches, block_bytes))
 
 
 def find_repeats(
@@ -48,13 +42,12 @@ def find_repeats(
     Only the earliest window of each hash is held between parcels, however often one recurs.
     """
     earliest = np.empty((3, 0), np.int64)
-    for part in by_hash.receive_in_parts(batches, FOLD_WINDOWS):
-        arrived = np.stack([part[name] for name in COLUMNS])
-        known = arrived[0] == KNOWN_REPEAT
-        windows = np.hstack([earliest, arrived.compress(~known, 1)])
+    for windows in by_hash.receive_in_parts(batches, FOLD_WINDOWS):
+        windows = np.hstack([earliest, np.stack([windows[name] for name in COLUMNS])])
         first, later = _first_and_later(windows)
-        earliest = windows.compress(first, 1)
-        _, doc_ids, starts = np.hstack([arrived.compress(known, 1), windows.compress(later, 1)])
+        known = windows[0] == KNOWN_REPEAT
+        earliest = windows.compress(first & ~known, 1)
+        _, doc_ids, starts = windows.compress(later | known, 1)
         to = scramble(doc_ids) % by_document.destinations
         yield by_document.send(bucket, {"to": to, "doc_id": doc_ids, "start": starts})
 
@@ -76,6 +69,23 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_run(texts[run], spans[run]) for run in text_runs(texts)])
 
 
+def _deal_block(block: list[pa.RecordBatch], length: int, by_hash: Route) -> pa.RecordBatch:
+    buckets = by_hash.destinations
+    # Room for a window at every other byte. What is not written to takes up no memory.
+    hashed, used = np.empty((4, sum(run["text"].nbytes for run in block) // 2), np.int64), 0
+    for run in block:
+        found = _hash_run(run, length, buckets)
+        hashed[:, used : used + found.shape[1]] = found
+        used += found.shape[1]
+    hashed = hashed[:, :used]
+    first, later = _first_and_later(hashed[:3])
+    hashed[0, later], hashed[3, later] = KNOWN_REPEAT, scramble(hashed[1, later]) % buckets
+    if not (first | later).all():
+        hashed = hashed.compress(first | later, 1)
+    sender = int(scramble(np.asarray(block[0]["doc_id"]))[0])
+    return by_hash.send(sender, dict(zip((*COLUMNS, "to"), hashed)))
+
+
 def _hash_run(docs: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
     """The windows of some texts, with their buckets, from a second hash, as a fourth row."""
     words = find_words(docs["text"])

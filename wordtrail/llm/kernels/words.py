@@ -44,6 +44,11 @@ def strings_of(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. NumPy cannot reuse it, so their peaks would add up."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
     """Whole rows in blocks of about ``size`` bytes of ``text``, each a list of short runs."""
     block, held = [], 0
@@ -55,8 +60,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[p
             if held >= size:
                 yield block
                 block, held = [], 0
+                release_memory()
     if held:
         yield block
+        release_memory()
 
 
 def find_words(texts: pa.Array) -> Words:
