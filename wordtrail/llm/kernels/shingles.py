@@ -157,7 +157,9 @@ def link_tiles(sets: pa.Table, threshold: Fraction) -> pa.Table:
         overlaps += (has[left] * weight) @ has[right].T
 
     top, bottom = map(float, threshold.as_integer_ratio())
-    linked = overlaps * (top + bottom) >= top * (sizes[left, None] + sizes[right])
+    overlaps *= top + bottom
+    overlaps -= top * sizes[left, None]
+    linked = overlaps >= top * sizes[right]
     roots = np.arange(len(sets))
     for rows in runs_by_size(linked.sum(axis=1), LINKS_PER_PASS):
         one, other = np.nonzero(linked[rows])
