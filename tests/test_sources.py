@@ -222,7 +222,8 @@ def test_kafka_records_are_shown_as_log_messages(spark):
         " array(named_struct('key', header, 'value', X'37')) headers FROM VALUES"
         " (0, 1L, 'feed_seq'), (1, 1L, 'other'), (0, 2L, NULL) AS t(partition, offset, header)"
     )
-    log = open_log(SimpleNamespace(readStream=reader), "kafka://broker.example:9092/results", 500)
+    stand_in = SimpleNamespace(readStream=reader, sparkContext=spark.sparkContext)
+    log = open_log(stand_in, "kafka://broker.example:9092/results", 500)
     assert isinstance(log, KafkaLog)
     messages = log.stream()
     assert messages.dtypes == frame(spark, schemas.MESSAGE, []).dtypes

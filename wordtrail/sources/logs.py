@@ -72,6 +72,8 @@ class KafkaLog:
     def stream(self) -> DataFrame:
         """The messages as a stream, carrying on past any that retention has removed."""
         reader = self.spark.readStream.option("failOnDataLoss", False)
+        # A topic with few partitions would otherwise leave most cores idle.
+        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         if self.messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self._subscribe(reader)
