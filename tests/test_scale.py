@@ -1,12 +1,23 @@
 """Properties of the plans that matter only on large or lopsided data."""
 
 import re
+import tracemalloc
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, tasks_run, tuples
+from tests.support import (
+    assert_same_rows,
+    defined_result,
+    physical_plan,
+    tasks_run,
+    tuples,
+    write_data_folder,
+)
+from wordtrail.kernels import overlap
 from wordtrail.models.difficulty import fit_difficulty
 from wordtrail.models.interactions import interaction_counts, interaction_matrix
 from wordtrail.operators import audits, engagement, learners, lookups, sessions, vocabulary
@@ -204,6 +215,57 @@ def test_word_pairs_shuffle_in_proportion_to_the_learners(spark, tmp_path):
     assert bytes_shuffled(20_000) < 12 * bytes_shuffled(2000)
 
 
+@pytest.fixture
+def little_memory_for_pairs(monkeypatch):
+    """Fails any task that allocates more than 64 MB while it sums word pairs."""
+    sum_cells = overlap._sum_cells
+
+    def traced(rows):
+        tracemalloc.start()
+        try:
+            yield from sum_cells(rows)
+            peak = tracemalloc.get_traced_memory()[1] / 2**20
+        finally:
+            tracemalloc.stop()
+        if peak > 64:
+            raise MemoryError(f"summing word pairs took {peak:.0f} MB")
+
+    monkeypatch.setattr(overlap, "_sum_cells", traced)
+
+
+def test_a_task_does_not_hold_all_of_its_word_pairs(spark, tmp_path, little_memory_for_pairs):
+    draw = np.random.default_rng(3)
+    words = {f"u{number}": draw.choice(3000, 100, replace=False) for number in range(1000)}
+    words |= {"crawler": range(3000), "second crawler": range(0, 3000, 2)}
+    rows = [{"user_id": user, "lemma": str(word)} for user in words for word in words[user]]
+    folder = write_data_folder(tmp_path, word_checks=rows)
+    partners = words_checked_together(read_table(spark, folder, "word_checks"))
+    assert_same_rows(partners, defined_result(folder, "words_checked_together"))
+
+
+def test_learners_with_few_words_do_not_crowd_into_one_task(spark, little_memory_for_pairs):
+    checks = spark.range(1_600_000).selectExpr("string(id div 2) user_id", "string(id % 100) lemma")
+    found = tuples(words_checked_together(checks), "lemma", "other_lemma", "shared_users")
+    assert found == sorted((str(word), str(word ^ 1), 16_000) for word in range(100))
+
+
+def test_ranking_a_word_that_everyone_clicks_takes_no_more_memory_for_more_rows():
+    def peak_bytes(rows: int) -> int:
+        word, *others = ((number << overlap.WORD_BITS) + rows for number in range(5000))
+        row = pa.record_batch({"anchors": [[word]], "words": [others], "counts": [[1] * 4999]})
+        batch = row.take([0] * rows)
+        tracemalloc.start()
+        try:
+            found = pa.Table.from_batches(overlap.rank_partners([batch], k=3, min_shared=2))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert tuples(found) == [(word, other, rows, 1.0) for other in others[:3]]
+        return peak
+
+    assert peak_bytes(1200) < 1.5 * peak_bytes(300)
+
+
 def test_the_difficulty_fit_shuffles_its_trials_only_once(spark, tmp_path, sql_settings):
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     trials = spark.range(90_000).selectExpr(

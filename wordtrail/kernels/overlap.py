@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from wordtrail.kernels.arrays import expand_ranges, runs_by_size, to_lists
 
 CELLS_PER_PASS = 2**20
+PAIRS_PER_PASS = 2**18
 SIMILARITY_LEVELS = 128
-FOLD_BYTES = 256 * 2**20
+FOLD_BYTES = 8 * 2**20
 # A word's code has its number in the upper bits, and its count of users in this many lower ones.
 WORD_BITS = 32
 
@@ -68,11 +69,15 @@ def closest_in_block(learners: pa.Table, k: int) -> pa.Table:
     )
 
 
-def count_pairs(users: pa.Table) -> pa.Table:
-    """For each ``word`` of some users, their other ``words``, and ``counts`` of users with both."""
-    words, sizes = _flatten(users["words"])
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each ``word`` of some users, their other ``words``, and ``counts`` of users with both.
+
+    Only the users' lists are held. The counts leave a few words at a time.
+    """
+    lists = pa.chunked_array([batch["words"] for batch in batches])
+    words, sizes = _flatten(lists)
     ones = to_lists(pa.array(np.ones_like(words)), sizes)
-    return _summed(pa.table({"anchors": users["words"], "words": users["words"], "counts": ones}))
+    yield from _summed(pa.table({"anchors": lists, "words": lists, "counts": ones}))
 
 
 def rank_partners(
@@ -83,15 +88,16 @@ def rank_partners(
     A row adds its ``counts`` to the pair of each of its ``anchors`` with each of its ``words``.
     Rows are summed as they pile up, so memory follows the distinct pairs and not the users.
     """
-    held, unsummed_bytes = [], 0
-    for batch in batches:
-        held.append(pa.table(batch).select(["anchors", "words", "counts"]))
-        unsummed_bytes += batch.nbytes
-        if unsummed_bytes > FOLD_BYTES:
-            sums = _summed(pa.concat_tables(held))
+    held, summed_bytes, unsummed_bytes = [], 0, 0
+    for rows in _in_passes(batches):
+        held.append(rows)
+        unsummed_bytes += rows.nbytes
+        # Waiting until the new rows outweigh the sums keeps the repeated summing linear.
+        if unsummed_bytes > max(FOLD_BYTES, summed_bytes):
+            sums = pa.Table.from_batches(_summed(pa.concat_tables(held)))
             anchors = to_lists(sums["word"].combine_chunks(), np.ones(len(sums)))
-            held = [pa.table([anchors, sums["words"], sums["counts"]], schema=held[0].schema)]
-            unsummed_bytes = 0
+            held = [pa.table([anchors, sums["words"], sums["counts"]], schema=rows.schema)]
+            summed_bytes, unsummed_bytes = sums.nbytes, 0
     for word, other, shared in _sum_cells(pa.concat_tables(held)):
         enough = shared >= min_shared
         word, other, shared = word[enough], other[enough], shared[enough]
@@ -100,14 +106,20 @@ def rank_partners(
         yield pa.record_batch(found).take(best_partners(word, other, similarity, k))
 
 
-def _summed(rows: pa.Table) -> pa.Table:
+def _in_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of whole rows, so that a batch of long ones is not summed all at once."""
+    for batch in batches:
+        rows = pa.table(batch).select(["anchors", "words", "counts"])
+        for run in runs_by_size(np.asarray(pc.list_value_length(rows["words"])), PAIRS_PER_PASS):
+            yield rows[run]
+
+
+def _summed(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """The sums of some rows, as one row per anchor ``word``."""
-    parts = []
     for word, other, count in _sum_cells(rows):
         anchors, sizes = np.unique(word, return_counts=True)
         lists = (to_lists(pa.array(values), sizes) for values in (other, count))
-        parts.append(pa.table([anchors, *lists], ["word", "words", "counts"]))
-    return pa.concat_tables(parts)
+        yield pa.record_batch([anchors, *lists], ["word", "words", "counts"])
 
 
 def _sum_cells(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -119,7 +131,7 @@ def _sum_cells(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     owners = np.repeat(np.arange(len(rows)), anchor_counts)[by_anchor]
     codes, firsts, numbers = np.unique(anchors[by_anchor], return_index=True, return_inverse=True)
     bounds = np.append(firsts, len(anchors))
-    for run in runs_by_size(np.add.reduceat(sizes[owners], firsts), CELLS_PER_PASS):
+    for run in runs_by_size(np.add.reduceat(sizes[owners], firsts), PAIRS_PER_PASS):
         span = slice(bounds[run.start], bounds[run.stop])
         at, row = expand_ranges(starts[owners[span]], sizes[owners[span]])
         cells = (numbers[span] - run.start)[row] * len(vocabulary) + words[at]

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtrail.functions.times import floor_div
-from wordtrail.kernels.overlap import WORD_BITS, closest_in_block, count_pairs, rank_partners
+from wordtrail.kernels.overlap import (
+    PAIRS_PER_PASS,
+    WORD_BITS,
+    closest_in_block,
+    count_pairs,
+    rank_partners,
+)
 from wordtrail.operators.lookups import ANONYMOUS
 from wordtrail.operators.ranking import top_per_group
 from wordtrail.operators.records import filled
@@ -16,6 +22,8 @@ from wordtrail.operators.sequences import numbered
 from wordtrail.session import materialize
 
 SIGNATURE_LENGTH = 4
+# A task holds its users' lists, so a word of a short list weighs on it as much as this many pairs.
+LEAST_WORD_WEIGHT = 32
 
 
 def personal_checks(checks: DataFrame) -> DataFrame:
@@ -31,7 +39,8 @@ def words_checked_together(
 
     Users are dealt to tasks once. A task counts its users' word pairs in memory and sends one row
     of counts per word. Those rows are added up by blocks of words, and only the best partners
-    leave a block, so a word that everyone clicks costs one row per task.
+    leave a block, so a word that everyone clicks costs one row per task. Spark sorts a block into
+    small groups of words, and Python holds the sums of only one group at a time.
 
     A user with so many words that their pairs would weigh on a task, such as a crawler, sends
     just the word list to each block instead. A list is bounded by the vocabulary.
@@ -44,10 +53,12 @@ def words_checked_together(
     entries = pairs.join(vocabulary, "lemma").groupBy("user_id")
     lists = materialize(entries.agg(F.sort_array(F.collect_list("word")).alias("words")))
 
-    work = F.pow(F.size("words"), 2)
+    size = F.size("words").cast("double")
+    work, weight = size * size, size * F.greatest(size, F.lit(LEAST_WORD_WEIGHT))
     is_heavy = work > counts_per_task / 16
-    totals = lists.agg(F.sum(F.when(~is_heavy, work)), F.sum(work)).fillna(1).first()
+    totals = lists.agg(F.sum(F.when(~is_heavy, weight)), F.sum(work)).fillna(1).first()
     tasks, blocks = (math.ceil(total / counts_per_task) for total in totals)
+    groups = blocks * math.ceil(totals[1] / blocks / PAIRS_PER_PASS)
     counted = (
         lists.where(~is_heavy)
         .select(F.pmod(F.xxhash64("user_id"), tasks).cast("int").alias("task"), "words")
@@ -61,6 +72,9 @@ def words_checked_together(
     uncounted = anchors.agg(F.collect_list("word").alias("anchors")).join(heavy, "user_id")
     once_each = F.array_repeat(F.lit(1), F.size("words"))
 
+    def group_of(word: Column) -> Column:
+        return F.pmod(F.shiftright(word, WORD_BITS), groups)
+
     def rank(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rank_partners(rows, k, min_shared)
 
@@ -68,7 +82,10 @@ def words_checked_together(
         counted.select(block, F.array("word").alias("anchors"), "words", "counts")
         .union(uncounted.select("block", "anchors", "words", once_each))
         .repartitionById(blocks, "block")
-        .groupBy("block")
+        # An uncounted list is shuffled once per block, and only then copied to the block's groups.
+        .withColumn("group", F.explode(F.array_distinct(F.transform("anchors", group_of))))
+        .withColumn("anchors", F.filter("anchors", lambda word: group_of(word) == F.col("group")))
+        .groupBy("block", "group")
         .applyInArrow(rank, "word bigint, other bigint, shared_users bigint, similarity double")
         .join(vocabulary, "word")
         .join(vocabulary.toDF("other_lemma", "other"), "other")
